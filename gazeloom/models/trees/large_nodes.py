@@ -1,0 +1,186 @@
+"""Splitting the nodes that are too large for one task, with Spark aggregations.
+
+A *member* is a row in one tree of one fit. Nodes are numbered from 1 at the root, the children of
+``n`` being ``2n`` and ``2n + 1``. Each level takes two passes over the members, both combined on
+the map side: one finds the range of every feature in every node, and one builds histograms over
+those ranges. Cells, amounts and purity are as in ``small_nodes``.
+"""
+
+from __future__ import annotations
+
+import functools
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from gazeloom.functions.draws import bootstrap_weight, uniform
+from gazeloom.models.trees.settings import Forest
+from gazeloom.runtime import checkpoint, no_rows
+
+NODE = ["fit", "tree", "node"]
+HISTOGRAM_BINS = 256
+BROADCAST_NODES = 100_000
+SPLIT_SCHEMA = "fit int, tree bigint, node bigint, feature bigint, threshold double, gain double"
+
+
+@dataclass(frozen=True)
+class Crown:
+    """The top of a forest: its ``splits``, and the members at the nodes where splitting stopped."""
+
+    forest: Forest
+    splits: DataFrame
+    in_small_nodes: DataFrame
+    in_large_leaves: DataFrame
+
+    def votes(self) -> DataFrame:
+        """The votes of the large leaves for the held-out rows that reach them."""
+        cells = checkpoint(
+            self.in_large_leaves.where("NOT held_out")
+            .groupBy(*NODE, _cell(self.forest))
+            .agg(F.sum("weight").alias("weight"), F.sum(_amount(self.forest)).alias("amount"))
+        )
+        if self.forest.classifies:
+            label, share = F.col("cell"), F.col("weight") / F.col("node_weight")
+        else:
+            label, share = F.col("amount") / F.col("weight"), F.lit(1.0)
+        node_weights = cells.groupBy(*NODE).agg(F.sum("weight").alias("node_weight"))
+        ballots = cells.join(node_weights, NODE).select(*NODE, label.alias("label"), share.alias("share"))
+        voters = self.in_large_leaves.where("held_out").select(*NODE, "row_id")
+        return voters.join(_broadcast_if_small(ballots, cells.count()), NODE).select("fit", "row_id", "label", "share")
+
+
+def grow_crown(examples: DataFrame, forest: Forest, n_features: int, limit: int) -> Crown:
+    """Split until every node has at most ``limit`` members or is a leaf."""
+    weight = bootstrap_weight(uniform(forest.seed, "tree", "row_hash")) if forest.bootstrap else F.lit(1)
+    members = (
+        examples.withColumn("tree", F.expr(f"explode(sequence(0L, {forest.n_trees - 1}L))"))
+        .withColumns({"node": F.lit(1).cast("bigint"), "weight": weight})
+        .where("held_out OR weight > 0")
+    )
+    all_splits = [no_rows(examples.sparkSession, SPLIT_SCHEMA)]
+    all_large, n_all_large = [all_splits[0].select(*NODE)], 0
+    for depth in range(forest.max_depth + 1):
+        frontier = members.where(F.col("node") >= 2**depth)
+        large = checkpoint(_measure_nodes(frontier, n_features).where(F.col("n_members") > limit))
+        n_large = large.count()
+        all_large.append(large.select(*NODE))
+        n_all_large += n_large
+        if n_large == 0 or depth == forest.max_depth:
+            break
+        trials = _broadcast_if_small(_feature_trials(large.where("is_impure"), forest), n_large)
+        splits = checkpoint(_best_splits(_histograms(frontier.where("NOT held_out").join(trials, NODE), forest)))
+        all_splits.append(splits)
+        members = _descend(members, _broadcast_if_small(splits, n_large))
+        # Broadcast joins are cheaper to repeat than the members are to store; shuffled ones are not.
+        if n_large > BROADCAST_NODES:
+            members = checkpoint(members)
+
+    splits = functools.reduce(DataFrame.unionByName, all_splits)
+    large = _broadcast_if_small(functools.reduce(DataFrame.unionByName, all_large), n_all_large)
+    return Crown(forest, splits, members.join(large, NODE, "left_anti"), members.join(large, NODE, "left_semi"))
+
+
+def _broadcast_if_small(nodes: DataFrame, n_nodes: int) -> DataFrame:
+    return F.broadcast(nodes) if n_nodes <= BROADCAST_NODES else nodes
+
+
+def _cell(forest: Forest) -> Column:
+    return (F.col("label") if forest.classifies else F.lit(0.0)).alias("cell")
+
+
+def _amount(forest: Forest) -> Column:
+    return F.col("weight") * (1.0 if forest.classifies else F.col("label"))
+
+
+def _measure_nodes(members: DataFrame, n_features: int) -> DataFrame:
+    """Each node's size and, over its training rows, the range of each feature."""
+
+    def extremes(function: str) -> Column:
+        return F.expr(f"array({', '.join(f'{function}(get(seen, {place}))' for place in range(n_features))})")
+
+    return (
+        members.selectExpr(*NODE, "IF(held_out, NULL, x) AS seen", "IF(held_out, NULL, label) AS label")
+        .groupBy(*NODE)
+        .agg(
+            F.count("*").alias("n_members"),
+            F.expr("min(label) < max(label) AS is_impure"),
+            extremes("min").alias("lows"),
+            extremes("max").alias("highs"),
+        )
+    )
+
+
+def _feature_trials(nodes: DataFrame, forest: Forest) -> DataFrame:
+    """Per node, the varying features that compete for its split, with their ranges."""
+    n_features = F.size(F.array_compact("lows"))
+    per_split = F.sqrt(n_features).cast("int") if forest.samples_features else n_features
+    ranges = F.transform(
+        "lows",
+        lambda low, feature: F.struct(
+            F.xxhash64(F.lit(forest.seed), "tree", "node", feature).alias("turn"),
+            feature.cast("bigint").alias("feature"),
+            low.alias("low"),
+            F.get("highs", feature).alias("high"),
+        ),
+    )
+    varying = F.array_sort(F.filter(ranges, lambda trial: trial.low < trial.high))
+    return nodes.select(*NODE, F.slice(varying, 1, per_split).alias("trials"))
+
+
+def _histograms(members: DataFrame, forest: Forest) -> DataFrame:
+    """Weight and amount per node, feature, bin and cell. A random threshold makes just two bins."""
+    tried = members.select(*NODE, "x", "label", "weight", F.inline("trials")).withColumn("value", F.expr("x[feature]"))
+    position = F.expr("(value - low) / (high - low)")
+    if forest.random_thresholds:
+        bin_no = (position > uniform(forest.seed, "turn")).cast("bigint")
+    else:
+        bin_no = F.floor(position * HISTOGRAM_BINS)
+    return tried.groupBy(*NODE, "turn", "feature", bin_no.alias("bin_no"), _cell(forest)).agg(
+        F.sum("weight").alias("weight"),
+        F.sum(_amount(forest)).alias("amount"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
+
+
+def _best_splits(histograms: DataFrame) -> DataFrame:
+    """Per node, the purest cut between two neighbouring bins."""
+    trial = [*NODE, "turn", "feature"]
+    of_cell = Window.partitionBy(*trial, "cell")
+    left = F.sum("amount").over(of_cell.orderBy("bin_no"))
+    right = F.sum("amount").over(of_cell) - left
+    amount = F.col("amount")
+    # Moving a bin from right to left changes each side's sum of squared amounts by this much.
+    bins = (
+        histograms.withColumns({"to_left": amount * (2 * left - amount), "from_right": amount * (2 * right + amount)})
+        .groupBy(*trial, "bin_no")
+        .agg(
+            *[F.sum(name).alias(name) for name in ("weight", "to_left", "from_right")],
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+        )
+    )
+    in_order = Window.partitionBy(*trial).orderBy("bin_no")
+
+    def purity(squares: str, first: int, last: int) -> Column:
+        side = in_order.rowsBetween(first, last)
+        return F.sum(squares).over(side) / F.sum("weight").over(side)
+
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+    gain = purity("to_left", first, 0) + purity("from_right", 1, last) - purity("to_left", first, last)
+    next_low = F.lead("low").over(in_order)
+    halfway = F.col("high") + (next_low - F.col("high")) / 2
+    threshold = F.when(halfway < next_low, halfway).otherwise(F.col("high"))
+    return (
+        bins.select(*trial, gain.alias("gain"), threshold.alias("threshold"))
+        .where("gain IS NOT NULL")
+        .groupBy(*NODE)
+        .agg(F.max(F.struct("gain", "turn", "feature", "threshold")).alias("best"))
+        .selectExpr(*NODE, "best.feature", "best.threshold", "greatest(best.gain, 0) AS gain")
+    )
+
+
+def _descend(members: DataFrame, splits: DataFrame) -> DataFrame:
+    child = F.expr("coalesce(2 * node + CAST(x[feature] > threshold AS BIGINT), node)")
+    return members.join(splits, NODE, "left").withColumn("node", child).select(*members.columns)

@@ -1,0 +1,274 @@
+"""Finishing the subtrees below a node whose rows fit into one task, a whole level at a time.
+
+Both criteria are scored alike. A *cell* is the rows of one class in a node or, in regression, all
+its rows. A row adds its *amount* to its cell: its weight or, in regression, weight times label. A
+node's *purity* is the sum of its cells' squared amounts over its weight, and the purity that a
+split gains equals its decrease in weighted Gini impurity or in squared error.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from gazeloom.models.trees.settings import Forest
+from gazeloom.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Trees are grown side by side until they hold this many rows, which still fits the processor's cache.
+ROWS_AT_ONCE = 1 << 15
+
+
+@dataclass
+class _Level:
+    """The nodes at one depth of several trees. The first five arrays have one entry per tree and row."""
+
+    row: np.ndarray
+    weight: np.ndarray
+    amount: np.ndarray
+    node: np.ndarray
+    cell: np.ndarray
+    cell_node: np.ndarray
+    cell_class: np.ndarray
+    node_tree: np.ndarray
+    node_seed: np.ndarray
+
+    def __post_init__(self) -> None:
+        self.n_nodes = len(self.node_tree)
+        self.node_weight = np.bincount(self.node, self.weight, self.n_nodes)
+        self.cell_amount = np.bincount(self.cell, self.amount, len(self.cell_node))
+        self.node_squares = self.squares(self.cell_amount)
+        self.feature = np.zeros(self.n_nodes, np.intp)
+        self.threshold = np.zeros(self.n_nodes)
+        self.purity_after = np.full(self.n_nodes, -np.inf)
+
+    def squares(self, cell_amount: np.ndarray) -> np.ndarray:
+        return np.bincount(self.cell_node, cell_amount**2, self.n_nodes)
+
+    @property
+    def splits(self) -> np.ndarray:
+        return self.purity_after > -np.inf
+
+    def route(self, x: np.ndarray, row: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of some rows are in nodes that split, and the children they go to."""
+        moving = np.flatnonzero(self.splits[node])
+        row, node = row[moving], node[moving]
+        goes_right = x.ravel()[(self.feature * x.shape[1])[node] + row] > self.threshold[node]
+        return moving, (2 * np.cumsum(self.splits) - 2)[node] + goes_right
+
+    def children(self, x: np.ndarray) -> _Level:
+        moving, node = self.route(x, self.row, self.node)
+        cell, halves = _renumber(2 * self.cell[moving] + (node & 1), 2 * len(self.cell_node))
+        cell_node = (2 * np.cumsum(self.splits) - 2)[self.cell_node[halves >> 1]] + (halves & 1)
+        node_tree, node_seed = np.repeat(self.node_tree[self.splits], 2), _draws(self.node_seed[self.splits], 2)
+        entries = self.row[moving], self.weight[moving], self.amount[moving], node, cell
+        return _Level(*entries, cell_node, self.cell_class[halves >> 1], node_tree, node_seed.ravel())
+
+
+class Subtrees:
+    """The trees of one group of rows. Its ``weight`` is null if the bootstrap is still to be drawn."""
+
+    def __init__(self, forest: Forest, group: pa.Table) -> None:
+        self.forest = forest
+        self.fit, self.root, first, step = (group[name][0].as_py() for name in ("fit", "node", "tree", "tree_step"))
+        self.trees = np.arange(first, forest.n_trees, step)
+        self.held_out = group.filter(pc.field("held_out"))
+        self.training = group.filter(~pc.field("held_out")).sort_by("row_hash")
+        self.x, self.label = _by_feature(self.training), self.training["label"].to_numpy()
+        self.classes, self.row_class = np.unique(self.label * forest.classifies, return_inverse=True)
+        if not forest.random_thresholds:
+            self.rank = np.array([np.unique(values, return_inverse=True)[1] for values in self.x])
+
+    def votes(self) -> pa.Table:
+        """Per held-out row: the summed leaf shares of each class, or the mean leaf value and the number of trees."""
+        x = _by_feature(self.held_out)
+        tally = np.zeros((len(self.held_out), len(self.classes)))
+        for trees in self._batches() if tally.size else ():
+            node, row = np.divmod(np.arange(len(trees) * len(tally)), len(tally))
+            ballots = []
+            for level in self._levels(trees):
+                arrived = ~level.splits[node]
+                if arrived.any():
+                    voter, cell = _cells_of(level, row[arrived], node[arrived])
+                    share = level.cell_amount / level.node_weight[level.cell_node]
+                    ballots.append((voter * len(self.classes) + level.cell_class[cell], share[cell]))
+                moving, node = level.route(x, row, node)
+                row = row[moving]
+            np.add.at(tally.ravel(), *map(np.concatenate, zip(*ballots)))
+        row, of_class = np.nonzero(tally if self.forest.classifies else np.ones_like(tally))
+        if self.forest.classifies:
+            label, share = self.classes[of_class], tally[row, of_class]
+        else:
+            label, share = tally.ravel() / len(self.trees), np.full(len(row), float(len(self.trees)))
+        return self._table(row_id=self.held_out["row_id"].to_numpy()[row], label=label, share=share)
+
+    def gains(self) -> pa.Table:
+        """Per tree and feature, the purity gained by the splits on that feature."""
+        gained = np.zeros((max(self.trees) + 1, len(self.x)))
+        for trees in self._batches() if len(self.training) else ():
+            for level in self._levels(trees):
+                gain = level.purity_after - level.node_squares / level.node_weight
+                np.add.at(gained, (level.node_tree, level.feature), np.maximum(gain, 0))
+        tree, feature = np.nonzero(gained)
+        return self._table(tree=tree, feature=feature, gain=gained[tree, feature])
+
+    def _table(self, **columns: np.ndarray) -> pa.Table:
+        table = pa.table(columns)
+        return table.add_column(0, "fit", pa.array(np.full(len(table), self.fit, np.int32)))
+
+    def _batches(self) -> list[np.ndarray]:
+        n_batches = len(self.trees) * len(self.label) // ROWS_AT_ONCE
+        return np.array_split(self.trees, min(max(n_batches, 1), len(self.trees)))
+
+    def _weights(self, tree: int) -> np.ndarray:
+        n_rows = len(self.label)
+        if self.training["weight"].null_count == 0:
+            return self.training["weight"].to_numpy()
+        drawn = np.random.default_rng([self.forest.seed, tree]).integers(n_rows, size=n_rows)
+        return np.bincount(drawn, minlength=n_rows)
+
+    def _levels(self, trees: np.ndarray) -> Iterator[_Level]:
+        weights = np.array([self._weights(tree) for tree in trees], dtype=float)
+        node, row = np.nonzero(weights)
+        weight = weights[node, row]
+        amount = weight if self.forest.classifies else weight * self.label[row]
+        cell, pairs = _renumber(node * len(self.classes) + self.row_class[row], len(trees) * len(self.classes))
+        seed = _mixed(_mixed(trees.astype(np.uint64) + np.uint64(self.forest.seed << 32)) + np.uint64(self.root))
+        level = _Level(row, weight, amount, node, cell, *np.divmod(pairs, len(self.classes)), trees, seed)
+        for _ in range(self.root.bit_length() - 1, self.forest.max_depth):
+            self._choose_splits(level)
+            if not level.splits.any():
+                break
+            yield level
+            level = level.children(self.x)
+        yield level
+
+    def _choose_splits(self, level: _Level) -> None:
+        """Try each impure node's features in a random order until enough of them have varied."""
+        n_features = len(self.x)
+        label = self.label[level.row]
+        some_label = np.empty(level.n_nodes)
+        some_label[level.node] = label
+        to_try = np.zeros(level.n_nodes, np.intp)
+        to_try[level.node[label != some_label[level.node]]] = self.forest.features_per_split(n_features)
+        draws = _draws(~level.node_seed, n_features)
+        find_cuts = self._random_cuts if self.forest.random_thresholds else self._best_cuts
+        trying = None
+        for feature, draw in zip(np.argsort(draws, axis=1).T, draws.T):
+            if not np.array_equal(trying, to_try > 0):
+                trying = to_try > 0
+                if not trying.any():
+                    break
+                chosen = slice(None) if trying.all() else np.flatnonzero(trying[level.node])
+                entries = [values[chosen] for values in (level.row, level.weight, level.amount, level.node, level.cell)]
+            with np.errstate(divide="ignore", invalid="ignore"):
+                purity, threshold = find_cuts(level, feature * len(self.label), draw, *entries)
+            better = purity > level.purity_after
+            level.feature[better], level.threshold[better] = feature[better], threshold[better]
+            level.purity_after[better] = purity[better]
+            to_try -= purity > -np.inf
+
+    def _random_cuts(self, level, offset, draw, row, weight, amount, node, cell) -> tuple[np.ndarray, np.ndarray]:
+        """Purity and threshold of one cut per node, uniform between the feature's extremes there."""
+        value = self.x.ravel()[offset[node] + row]
+        low, high = np.full(level.n_nodes, np.inf), np.full(level.n_nodes, -np.inf)
+        np.minimum.at(low, node, value)
+        np.maximum.at(high, node, value)
+        threshold = _between(low, high, _mixed(draw) / 2.0**64)
+        is_left = value <= threshold[node]
+        left = np.bincount(cell, amount * is_left, len(level.cell_node))
+        left_weight = np.bincount(node, weight * is_left, level.n_nodes)
+        right_squares = level.squares(level.cell_amount - left)
+        purity = level.squares(left) / left_weight + right_squares / (level.node_weight - left_weight)
+        return np.where(low < high, purity, -np.inf), threshold
+
+    def _best_cuts(self, level, offset, draw, row, weight, amount, node, cell) -> tuple[np.ndarray, np.ndarray]:
+        """Purity and threshold of the best cut per node, among all gaps between the feature's values."""
+        place = offset[node] + row
+        key, order = _sorted(node * len(self.label) + self.rank.ravel()[place])
+        node, amount = node[order], amount[order]
+        starts, sizes = _stretches(node)
+        left_weight = _running(weight[order], starts, sizes)
+        if self.forest.classifies:
+            cell = cell[order]
+            sorted_cell, by_cell = _sorted(cell)
+            left_in_cell = np.empty(len(cell))
+            left_in_cell[by_cell] = _running(amount[by_cell], *_stretches(sorted_cell))
+            growth = amount * (2 * left_in_cell - amount)
+            left_squares = _running(growth, starts, sizes)
+            lost = _running(2 * amount * level.cell_amount[cell] - growth, starts, sizes)
+            right_squares = level.node_squares[node] - lost
+        else:
+            left = _running(amount, starts, sizes)
+            left_squares, right_squares = left**2, (level.cell_amount[node] - left) ** 2
+        at_cut = left_squares / left_weight + right_squares / (level.node_weight[node] - left_weight)
+        at_cut[:-1][key[:-1] == key[1:]] = at_cut[starts + sizes - 1] = -np.inf
+
+        purity, threshold = np.full(level.n_nodes, -np.inf), np.zeros(level.n_nodes)
+        purity[node[starts]] = np.maximum.reduceat(at_cut, starts)
+        best = np.flatnonzero((at_cut == purity[node]) & (at_cut > -np.inf))
+        threshold[node[best]] = _between(*self.x.ravel()[place[order[[best, best + 1]]]], 0.5)
+        return purity, threshold
+
+
+def _by_feature(rows: pa.Table) -> np.ndarray:
+    """The ``x`` arrays of some rows as a matrix with one line per feature."""
+    values = pc.list_flatten(rows["x"]).to_numpy()
+    return np.ascontiguousarray(values.reshape(len(rows), -1).T) if len(rows) else np.empty((0, 0))
+
+
+def _between(low: np.ndarray, high: np.ndarray, share: np.ndarray | float) -> np.ndarray:
+    """A threshold that keeps ``low`` on the left and ``high`` on the right, even after rounding."""
+    threshold = low + share * (high - low)
+    return np.where(threshold < high, threshold, low)
+
+
+def _cells_of(level: _Level, row: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row, repeated for every cell of its node, and those cells."""
+    n_cells = np.bincount(level.cell_node, minlength=level.n_nodes)
+    repeats = n_cells[node]
+    shift = np.cumsum(n_cells)[node] - np.cumsum(repeats)
+    return np.repeat(row, repeats), np.argsort(level.cell_node)[np.arange(repeats.sum()) + np.repeat(shift, repeats)]
+
+
+def _renumber(ids: np.ndarray, n_possible: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids renumbered without gaps, and the old id of each new one."""
+    occurs = np.zeros(n_possible, bool)
+    occurs[ids] = True
+    return (np.cumsum(occurs) - 1)[ids], np.flatnonzero(occurs)
+
+
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys and their stable order. Sorting key and index as one integer beats ``argsort``."""
+    bits = len(keys).bit_length()
+    packed = np.sort(keys << bits | np.arange(len(keys)))
+    return packed >> bits, packed & ((1 << bits) - 1)
+
+
+def _stretches(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each stretch of equal keys starts, and its length."""
+    edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
+    return edges[:-1], edges[1:] - edges[:-1]
+
+
+def _running(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Running totals that start afresh in each stretch."""
+    totals = np.cumsum(values)
+    return totals - np.repeat(totals[starts] - values[starts], sizes)
+
+
+def _draws(seeds: np.ndarray, count: int) -> np.ndarray:
+    """``count`` random integers per node. Seeding each node keeps trees independent of their batch."""
+    return _mixed(seeds[:, None] + np.arange(1, count + 1, dtype=np.uint64))
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 hash."""
+    values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> np.uint64(31)
