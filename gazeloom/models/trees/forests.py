@@ -15,6 +15,8 @@ from gazeloom.models.trees.settings import Forest
 from gazeloom.models.trees.small_nodes import Subtrees
 from gazeloom.runtime import checkpoint, group_limit, small_frame
 
+Report = Callable[[Subtrees], pa.Table]
+
 VOTE_SCHEMA = "fit int, row_id bigint, label double, share double"
 GAIN_SCHEMA = "fit int, tree bigint, feature bigint, gain double"
 MEMBERS_PER_TASK = 4_000_000
@@ -29,14 +31,16 @@ class Fit:
     held_out: Column
 
 
-def predict_held_out(rows: DataFrame, keys: Sequence[str], fits: Sequence[Fit], forest: Forest) -> DataFrame:
+def predict_held_out(
+    rows: DataFrame, keys: Sequence[str], fits: Sequence[Fit], forest: Forest, vote: Report = Subtrees.votes
+) -> DataFrame:
     """Each fit's held-out rows, with the fit's place in ``fits`` as ``fit`` and its ``prediction``.
 
     A classifier predicts the class with the highest mean leaf share, the lowest winning a tie; a
     regressor the mean of its trees. Random draws depend on the ``keys``, not on the order of rows.
     """
     identified = _identify(rows, keys)
-    votes, crown = _grow(identified, fits, forest, Subtrees.votes, VOTE_SCHEMA)
+    votes, crown = _grow(identified, fits, forest, vote, VOTE_SCHEMA)
     if crown:
         votes = votes.unionByName(crown.votes())
     if forest.classifies:
@@ -75,7 +79,7 @@ def _identify(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _grow(
-    rows: DataFrame, fits: Sequence[Fit], forest: Forest, report: Callable[[Subtrees], pa.Table], schema: str
+    rows: DataFrame, fits: Sequence[Fit], forest: Forest, report: Report, schema: str
 ) -> tuple[DataFrame, Crown | None]:
     """What ``report`` says of all small nodes, and the crown above them unless the roots are small."""
     spark = rows.sparkSession

@@ -85,28 +85,26 @@ class Subtrees:
             self.rank = np.array([np.unique(values, return_inverse=True)[1] for values in self.x])
 
     def votes(self) -> pa.Table:
-        """Per held-out row: the summed leaf shares of each class, or the mean leaf value and the number of trees."""
-        x = _by_feature(self.held_out)
-        tally = np.zeros((len(self.held_out), len(self.classes)))
-        for trees in self._batches() if tally.size else ():
-            node, row = np.divmod(np.arange(len(trees) * len(tally)), len(tally))
-            ballots = []
-            for level in self._levels(trees):
-                arrived = ~level.splits[node]
-                if arrived.any():
-                    voter, cell = _cells_of(level, row[arrived], node[arrived])
-                    share = level.cell_amount / level.node_weight[level.cell_node]
-                    ballots.append((voter * len(self.classes) + level.cell_class[cell], share[cell]))
-                moving, node = level.route(x, row, node)
-                row = row[moving]
-            np.add.at(tally.ravel(), *map(np.concatenate, zip(*ballots)))
-        row, of_class = np.nonzero(tally if self.forest.classifies else np.ones_like(tally))
+        """Per held-out row: each class with its summed leaf shares, or the mean leaf value with the number of trees."""
+        tally = self._tally(_by_feature(self.held_out))
         if self.forest.classifies:
+            row, of_class = np.nonzero(tally)
             label, share = self.classes[of_class], tally[row, of_class]
         else:
+            row = np.arange(tally.size)
             label, share = tally.ravel() / len(self.trees), np.full(len(row), float(len(self.trees)))
         return self._table(row_id=self.held_out["row_id"].to_numpy()[row], label=label, share=share)
 
+    def boosted_votes(self, n_stages: int, learning_rate: float) -> pa.Table:
+        """Like :meth:`votes`, from the mean label plus a series of trees, each fitted to what is left."""
+        n_rows, row_id = len(self.label), self.held_out["row_id"].to_numpy()
+        x = _by_feature(pa.concat_tables([self.training, self.held_out]))
+        target, fitted = self.label, np.full(x.shape[1], self.label.mean())
+        for _ in range(n_stages):
+            self.label = target - fitted[:n_rows]
+            fitted += learning_rate * self._tally(x).ravel()
+        return self._table(row_id=row_id, label=fitted[n_rows:], share=np.ones(len(row_id)))
+
     def gains(self) -> pa.Table:
         """Per tree and feature, the purity gained by the splits on that feature."""
         gained = np.zeros((max(self.trees) + 1, len(self.x)))
@@ -117,6 +115,20 @@ class Subtrees:
         tree, feature = np.nonzero(gained)
         return self._table(tree=tree, feature=feature, gain=gained[tree, feature])
 
+    def _tally(self, x: np.ndarray) -> np.ndarray:
+        """Grow the trees and sum, per row of ``x`` and class, the amount per weight in the leaves it reaches."""
+        tally = np.zeros((x.shape[1], len(self.classes)))
+        for trees in self._batches() if tally.size else ():
+            node, row = np.divmod(np.arange(len(trees) * len(tally)), len(tally))
+            for level in self._levels(trees):
+                arrived = ~level.splits[node]
+                voter, cell = _cells_of(level, row[arrived], node[arrived])
+                share = level.cell_amount / level.node_weight[level.cell_node]
+                np.add.at(tally.ravel(), voter * len(self.classes) + level.cell_class[cell], share[cell])
+                moving, node = level.route(x, row, node)
+                row = row[moving]
+        return tally
+
     def _table(self, **columns: np.ndarray) -> pa.Table:
         table = pa.table(columns)
         return table.add_column(0, "fit", pa.array(np.full(len(table), self.fit, np.int32)))
