@@ -27,15 +27,13 @@ def clean_diameters(samples: DataFrame, identity: Sequence[str] = SAMPLE, strict
     The not-measured marker becomes null. So does text that is no number, unless ``strict`` is
     set: then it stops the job with an error that names the sample by its ``identity`` columns.
     """
-
-    def parsed(name: str) -> Column:
-        text = F.col(name)
-        if not strict:
-            return diameter(text)
-        message = F.format_string(f"{name} of sample %s is no number: '%s'", F.concat_ws(":", *identity), text)
-        return F.when(is_unparsable(text), F.raise_error(message)).otherwise(diameter(text))
-
-    return samples.where(is_complete()).select(*identity, *RECORDING, *[parsed(name).alias(name) for name in DIAMETERS])
+    kept = samples.where(is_complete())
+    if strict:
+        for name in DIAMETERS:
+            message = F.format_string(f"{name} of sample %s is no number: '%s'", F.concat_ws(":", *identity), name)
+            # As a filter, the check runs even when a query does not use the diameters.
+            kept = kept.where(F.assert_true(~(is_complete() & is_unparsable(F.col(name))), message).isNull())
+    return kept.select(*identity, *RECORDING, *[diameter(F.col(name)).alias(name) for name in DIAMETERS])
 
 
 def unparsable_diameters(samples: DataFrame) -> DataFrame:

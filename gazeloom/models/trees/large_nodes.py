@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from gazeloom.functions.draws import bootstrap_weight, uniform
 from gazeloom.models.trees.settings import Forest
-from gazeloom.runtime import checkpoint, no_rows
+from gazeloom.runtime import no_rows, written
 
 NODE = ["fit", "tree", "node"]
 HISTOGRAM_BINS = 256
 BROADCAST_NODES = 100_000
+LEVELS_PER_WRITE = 5
 SPLIT_SCHEMA = "fit int, tree bigint, node bigint, feature bigint, threshold double, gain double"
 
 
@@ -35,7 +36,7 @@ class Crown:
 
     def votes(self) -> DataFrame:
         """The votes of the large leaves for the held-out rows that reach them."""
-        cells = checkpoint(
+        cells = written(
             self.in_large_leaves.where("NOT held_out")
             .groupBy(*NODE, _cell(self.forest))
             .agg(F.sum("weight").alias("weight"), F.sum(_amount(self.forest)).alias("amount"))
@@ -59,28 +60,34 @@ def grow_crown(examples: DataFrame, forest: Forest, n_features: int, limit: int)
         .where("held_out OR weight > 0")
     )
     all_splits = [no_rows(examples.sparkSession, SPLIT_SCHEMA)]
-    all_large, n_all_large = [all_splits[0].select(*NODE)], 0
+    all_large, n_all_large, settled = [], 0, []
     for depth in range(forest.max_depth + 1):
         frontier = members.where(F.col("node") >= 2**depth)
-        large = checkpoint(_measure_nodes(frontier, n_features).where(F.col("n_members") > limit))
+        large = written(_measure_nodes(frontier, n_features).where(F.col("n_members") > limit))
         n_large = large.count()
         all_large.append(large.select(*NODE))
         n_all_large += n_large
         if n_large == 0 or depth == forest.max_depth:
             break
         trials = _broadcast_if_small(_feature_trials(large.where("is_impure"), forest), n_large)
-        splits = checkpoint(_best_splits(_histograms(frontier.where("NOT held_out").join(trials, NODE), forest)))
+        splits = written(_best_splits(_histograms(frontier.where("NOT held_out").join(trials, NODE), forest)))
         all_splits.append(splits)
         members = _descend(members, _broadcast_if_small(splits, n_large))
-        # Broadcast joins are cheaper to repeat than the members are to store; shuffled ones are not.
-        if n_large > BROADCAST_NODES:
-            members = checkpoint(members)
-
-    splits = functools.reduce(DataFrame.unionByName, all_splits)
-    large = _broadcast_if_small(functools.reduce(DataFrame.unionByName, all_large), n_all_large)
+        # A few broadcast joins are cheaper to repeat than the members are to store; shuffled ones are not.
+        if n_large > BROADCAST_NODES or (depth + 1) % LEVELS_PER_WRITE == 0:
+            members = written(members)
+            settled.append(members.where(F.col("node") < 2 ** (depth + 1)))
+            members = members.where(F.col("node") >= 2 ** (depth + 1))
+
+    members, splits = _together([*settled, members]), _together(all_splits)
+    large = _broadcast_if_small(_together(all_large), n_all_large)
     return Crown(forest, splits, members.join(large, NODE, "left_anti"), members.join(large, NODE, "left_semi"))
 
 
+def _together(parts: list[DataFrame]) -> DataFrame:
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 def _broadcast_if_small(nodes: DataFrame, n_nodes: int) -> DataFrame:
     return F.broadcast(nodes) if n_nodes <= BROADCAST_NODES else nodes
 

@@ -92,7 +92,9 @@ class Subtrees:
             label, share = self.classes[of_class], tally[row, of_class]
         else:
             row = np.arange(tally.size)
-            label, share = tally.ravel() / len(self.trees), np.full(len(row), float(len(self.trees)))
+            label_range = self.label.min(initial=np.inf), self.label.max(initial=-np.inf)
+            label = np.clip(tally.ravel() / len(self.trees), *label_range)
+            share = np.full(len(row), float(len(self.trees)))
         return self._table(row_id=self.held_out["row_id"].to_numpy()[row], label=label, share=share)
 
     def boosted_votes(self, n_stages: int, learning_rate: float) -> pa.Table:
@@ -148,7 +150,7 @@ class Subtrees:
         weights = np.array([self._weights(tree) for tree in trees], dtype=float)
         node, row = np.nonzero(weights)
         weight = weights[node, row]
-        amount = weight if self.forest.classifies else weight * self.label[row]
+        amount = weight if self.forest.classifies else weight * _on_grid(self.label)[row]
         cell, pairs = _renumber(node * len(self.classes) + self.row_class[row], len(trees) * len(self.classes))
         seed = _mixed(_mixed(trees.astype(np.uint64) + np.uint64(self.forest.seed << 32)) + np.uint64(self.root))
         level = _Level(row, weight, amount, node, cell, *np.divmod(pairs, len(self.classes)), trees, seed)
@@ -234,6 +236,12 @@ def _by_feature(rows: pa.Table) -> np.ndarray:
     return np.ascontiguousarray(values.reshape(len(rows), -1).T) if len(rows) else np.empty((0, 0))
 
 
+def _on_grid(values: np.ndarray) -> np.ndarray:
+    """The values rounded to 34 bits of the largest. Their sums are exact, so rounding never breaks a tie."""
+    step = np.spacing(np.abs(values).max()) * 2**19
+    return np.round(values / step) * step
+
+
 def _between(low: np.ndarray, high: np.ndarray, share: np.ndarray | float) -> np.ndarray:
     """A threshold that keeps ``low`` on the left and ``high`` on the right, even after rounding."""
     threshold = low + share * (high - low)

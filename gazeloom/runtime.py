@@ -61,6 +61,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: slower to start, more compact, and with a known size.
+
+    A checkpoint inherits its plan's size estimate, which grows without bound in a loop of joins.
+    """
+    folder = new_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def small_frame(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
     """A DataFrame of a few records, such as a model's terms. Absent fields are null."""
     struct = StructType.fromDDL(schema)

@@ -6,9 +6,15 @@ import math
 from collections.abc import Iterable
 
 import duckdb
+import numpy as np
 import pandas as pd
+import pytest
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
+from gazeloom.names import FEATURES, RECORDING
+from gazeloom.plans.scores_sql import DESIGN_MATRIX
+from tests.brute_force import standardise
 from tests.made_up import SCHEMAS
 
 
@@ -49,3 +55,27 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     result = run_sql(sql, data_dir)
     assert actual.columns == [column[0] for column in result.description]
     assert_rows(actual, result.fetchall())
+
+
+def close(expected: ArrayLike, tolerance: float = 1e-7):
+    """Matches numbers or an array of them, to nine digits or an absolute tolerance."""
+    values = np.asarray(expected, dtype=float)
+    return pytest.approx(values if values.ndim else float(values), rel=1e-9, abs=tolerance, nan_ok=True)
+
+
+def in_key_order(rows: DataFrame | pd.DataFrame) -> pd.DataFrame:
+    table = rows.toPandas() if isinstance(rows, DataFrame) else rows
+    return table.sort_values(list(RECORDING), ignore_index=True)
+
+
+class Design:
+    """A study's model input as computed by DuckDB, in key order."""
+
+    def __init__(self, data_dir: str) -> None:
+        self.data_dir = data_dir
+        self.rows = in_key_order(sql_frame(DESIGN_MATRIX, data_dir))
+        self.x, self.y = self.rows[list(FEATURES)].to_numpy(), self.rows.label.to_numpy()
+        self.scaled = standardise(self.x)
+
+    def folds(self, n_folds: int) -> np.ndarray:
+        return np.repeat(np.arange(n_folds), [len(part) for part in np.array_split(self.y, n_folds)])
