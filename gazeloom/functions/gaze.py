@@ -37,18 +37,14 @@ def is_not_measured(text: Column) -> Column:
     return text.isin(*NOT_MEASURED)
 
 
-def _comma_number(text: Column) -> Column:
-    return decimal_number(F.replace(text, F.lit(","), F.lit(".")))
-
-
 def diameter(text: Column) -> Column:
     """Millimetres from text such as ``3,25``; null if not measured or no number."""
-    return F.when(~is_not_measured(text), _comma_number(text))
+    return F.when(~is_not_measured(text), decimal_number(text, decimal_comma=True))
 
 
 def is_unparsable(text: Column) -> Column:
     """Whether diameter text is present but no number."""
-    return text.isNotNull() & _comma_number(text).isNull()
+    return text.isNotNull() & decimal_number(text, decimal_comma=True).isNull()
 
 
 def duration_class(duration: Column) -> Column:

@@ -7,10 +7,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ASCII digits with an optional sign, point, exponent and outer spaces. Spark's own cast accepts
-# more, such as "1d", "0x1p3" and "Infinity".
-DECIMAL_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
-
 
 def finite(value: Column) -> Column:
     """The value, or null if it is NaN or infinite."""
@@ -18,6 +14,8 @@ def finite(value: Column) -> Column:
     return F.nanvl(value % math.inf, F.lit(None))
 
 
-def decimal_number(text: Column) -> Column:
-    """The finite number that the text spells, or null."""
-    return finite(F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double")))
+def decimal_number(text: Column, decimal_comma: bool = False) -> Column:
+    """The finite number that ASCII digits spell, with an optional sign, exponent and outer spaces; else null."""
+    pointed = F.replace(text, F.lit(","), F.lit(".")) if decimal_comma else text
+    # The cast checks the form, but on its own it would also take "1d", "0x1p3" and "Infinity".
+    return finite(F.when(text.rlike(r"\A[0-9.,eE +-]*+\z"), pointed.try_cast("double")))

@@ -7,8 +7,9 @@ import shutil
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -90,6 +91,19 @@ def concurrently(spark: SparkSession, calls: Iterable[Callable[[], T]]) -> list[
         return [future.result() for future in futures]
 
 
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply performance settings for a while, except those that the session sets itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with each task, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

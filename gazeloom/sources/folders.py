@@ -6,6 +6,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazeloom.runtime import ship_with_tasks
+from gazeloom.runtime import ship_with_tasks, tuned
 
 ship_with_tasks(__name__)
 
@@ -40,6 +41,22 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager:
+    """Settings for reading raw folders.
+
+    By default Spark reckons 4 MB for opening a file, which makes a task and an output file of every
+    32 small files, and it starts a task for each file that a stream looks up.
+    """
+    lookup_tasks = 4 * spark.sparkContext.defaultParallelism
+    return tuned(
+        spark,
+        {
+            "spark.sql.files.openCostInBytes": "128k",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(lookup_tasks),
+        },
+    )
+
+
 def scanned_depth(spark: SparkSession, folder: str) -> Column:
     """In a file scan, 1 for a file directly in ``folder``, 2 for one in a subfolder, and so on."""
     _, path = hadoop_path(spark, folder)
@@ -80,7 +97,8 @@ def unpack(archive: DataFrame, path_parts: Column, content: Column, folder: str)
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
     files = archive.select(path_parts.alias("parts"), content.cast("binary").alias("content"))
-    files.mapInArrow(write, "n_files bigint").write.format("noop").mode("append").save()
+    with many_small_files(spark):
+        files.mapInArrow(write, "n_files bigint").write.format("noop").mode("append").save()
 
 
 def _stored_name(name: str) -> str:

@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from gazeloom.sources.folders import many_small_files
+
 
 class StreamJob(ABC):
     """A job whose tables and stream offsets live together in ``folder``."""
@@ -27,6 +29,7 @@ class StreamJob(ABC):
         writer = stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", f"{self.folder}/offsets")
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Handle everything that has arrived, then stop."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, every: str | None = None) -> None:
+        """Like :meth:`start`, but wait until the stream ends."""
+        with many_small_files(self.spark):
+            self.start(stream, every).awaitTermination()

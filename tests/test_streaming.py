@@ -45,9 +45,9 @@ def test_feed_jobs_are_right_after_every_batch(spark, tmp_path, monkeypatch, job
             dying = job_type(spark, folder, piece_ids=16)
             monkeypatch.setattr(getattr(dying, last_table), "_write", stop)
             with pytest.raises(StreamingQueryException, match="stopped for the test"):
-                dying.catch_up(stream)
+                dying.run(stream)
         job = job_type(spark, folder, piece_ids=16)
-        job.catch_up(stream)
+        job.run(stream)
         assert_matches_sql(job.result(), sql, so_far)
 
     job.apply(spark.read.parquet(str(inbox)), batch_id=3)
