@@ -33,7 +33,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    job = LiveExports(spark, options.output_dir)
+    job = LiveExports(spark, options.output_dir, options.export_dir)
     job.run(watch_exports(spark, options.export_dir), options.every)
     return job.result()
 

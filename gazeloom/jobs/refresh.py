@@ -56,23 +56,27 @@ class FeatureRefresh:
         if finished and month < finished[-1]:
             raise ValueError(f"The batch of {month:%Y-%m} cannot follow that of {finished[-1]:%Y-%m}.")
         version = month.year * 100 + month.month
-        changed = self.summaries.upsert(version, lambda: self._summarise(month))
+        changed = self.summaries.upsert(version, lambda: self._changed_pieces(month))
         self.features.upsert(version, lambda: self._merge(changed.where(_exported_in(month)).select(*RECORDING)))
 
     def result(self) -> DataFrame:
         """The stored features, with each recording's number of batches and its latest export time."""
         return self.features.current() if self.features.versions() else no_rows(self.samples.sparkSession, FEATURE_SCHEMA)
 
-    def _summarise(self, month: datetime.date) -> DataFrame:
+    def _changed_pieces(self, month: datetime.date) -> DataFrame:
         named = in_pieces(self.samples.where(is_named()), PIECE_ROWS)
-        rows = named.where(_exported_in(month))
-        if self.summaries.versions():
-            # A file that arrived in parts adds to stored pieces, which are then summarised afresh.
-            reopened = self.summaries.current(rows.select(PER_RECORDING.piece_key).distinct())
-            if not reopened.isEmpty():
-                earlier = named.where(f"exported_at < TIMESTAMP_NTZ '{month}'")
-                rows = rows.unionByName(earlier.join(reopened, PER_RECORDING.piece_key, "left_semi"))
-        return self.steps.summarise(PER_RECORDING.gather(rows), PER_RECORDING, [F.expr("max(exported_at) AS exported_at")])
+        arrived = checkpoint(self._summarise(named.where(_exported_in(month))))
+        piece = PER_RECORDING.piece_key
+        if not self.summaries.versions() or (reopened := self.summaries.current(arrived.select(piece))).isEmpty():
+            return arrived
+        # A file that arrives in parts adds rows to stored pieces, which are then summarised afresh.
+        so_far = named.where(f"exported_at < TIMESTAMP_NTZ '{month}' + INTERVAL 1 MONTH")
+        redone = self._summarise(so_far.join(reopened, piece, "left_semi"))
+        return arrived.join(reopened, piece, "left_anti").unionByName(redone)
+
+    def _summarise(self, rows: DataFrame) -> DataFrame:
+        latest = F.expr("max(exported_at) AS exported_at")
+        return self.steps.summarise(PER_RECORDING.gather(rows), PER_RECORDING, [latest])
 
     def _merge(self, touched: DataFrame) -> DataFrame:
         summaries = checkpoint(self.summaries.current(touched))

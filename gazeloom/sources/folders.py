@@ -60,8 +60,9 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager:
 def scanned_depth(spark: SparkSession, folder: str) -> Column:
     """In a file scan, 1 for a file directly in ``folder``, 2 for one in a subfolder, and so on."""
     _, path = hadoop_path(spark, folder)
-    below_root = F.regexp_replace("_metadata.file_path", r"\A[^/]*(?://[^/]*)?", "")
-    return F.regexp_count(below_root, F.lit("/")) - path.depth()
+    # The slashes in "scheme://" are the only ones that separate no folders.
+    location = F.replace("_metadata.file_path", F.lit("://"), F.lit(":"))
+    return F.octet_length(location) - F.octet_length(F.replace(location, F.lit("/"))) - path.depth()
 
 
 def scanned_name(levels_up: int = 0) -> Column:

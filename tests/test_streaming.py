@@ -94,4 +94,5 @@ def test_a_file_counts_however_late_it_comes(spark, tmp_path):
         os.utime(export_dir / name, (modified, modified))
         main(["watch", str(export_dir), folder])
     main(["watch", str(export_dir), folder])
-    assert_rows(LiveExports(spark, folder).result().select("file_name"), [("new.csv",), ("years older.csv",)])
+    samples = LiveExports(spark, folder, str(export_dir)).result()
+    assert_rows(samples.select("file_name"), [("new.csv",), ("years older.csv",)])
