@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from gazeloom.features.order import PER_RECORDING, PIECE_ROWS, in_pieces, is_named
 from gazeloom.features.recordings import feature_steps, merge_summaries
 from gazeloom.names import FEATURES, RECORDING
-from gazeloom.runtime import checkpoint, no_rows
+from gazeloom.operators.pieces import Layout
+from gazeloom.runtime import checkpoint, no_rows, written
 from gazeloom.sources.store import KeyedTable
 
 FEATURE_SCHEMA = (
@@ -29,6 +31,7 @@ class FeatureRefresh:
 
     def __init__(self, samples: DataFrame, folder: str) -> None:
         self.samples = samples
+        self.pieces = in_pieces(samples.where(is_named()), PIECE_ROWS)
         self.steps = feature_steps()
         self.summaries = KeyedTable(samples.sparkSession, f"{folder}/piece_summaries", PER_RECORDING.piece_key)
         self.features = KeyedTable(samples.sparkSession, f"{folder}/features", RECORDING)
@@ -38,55 +41,71 @@ class FeatureRefresh:
         return [datetime.date(*divmod(version, 100), 1) for version in self.features.versions()]
 
     def catch_up(self, before: datetime.date = datetime.date.max) -> DataFrame:
-        """Apply the months that start before a date, oldest first, and return the feature table.
+        """Apply the months that start before a date, and return the feature table.
 
         A month is applied once, so leave out one whose files are still arriving.
         """
-        months = self.samples.selectExpr("trunc(CAST(exported_at AS DATE), 'month')").distinct().collect()
-        for (month,) in sorted(months):
-            if month < before:
-                self.apply(month)
+        months = self.samples.select(_month()).distinct().collect()
+        self.apply(*[month for (month,) in months if month < before])
         return self.result()
 
-    def apply(self, month: datetime.date) -> None:
-        """Upsert the recordings that have samples in a month, unless that has been done."""
+    def apply(self, *months: datetime.date) -> None:
+        """Upsert the recordings of each month that is not finished yet, oldest first.
+
+        The samples are scanned once for all these months; each is then committed on its own.
+        """
         finished = self.finished_months()
-        if month in finished:
+        pending = sorted({month.replace(day=1) for month in months} - set(finished))
+        if not pending:
             return
-        if finished and month < finished[-1]:
-            raise ValueError(f"The batch of {month:%Y-%m} cannot follow that of {finished[-1]:%Y-%m}.")
-        version = month.year * 100 + month.month
-        changed = self.summaries.upsert(version, lambda: self._changed_pieces(month))
-        self.features.upsert(version, lambda: self._merge(changed.where(_exported_in(month)).select(*RECORDING)))
+        if finished and pending[0] < finished[-1]:
+            raise ValueError(f"The batch of {pending[0]:%Y-%m} cannot follow that of {finished[-1]:%Y-%m}.")
+        by_month = replace(PER_RECORDING, piece=(*PER_RECORDING.piece, "month"))
+        backlog = self.pieces.where(_since(pending[0]) & _through(pending[-1])).withColumn("month", _month())
+        arrivals = written(self._summarise(backlog, by_month).drop("month"))
+        for month in pending:
+            self._commit(month, arrivals.where(_since(month) & _through(month)))
 
     def result(self) -> DataFrame:
         """The stored features, with each recording's number of batches and its latest export time."""
-        return self.features.current() if self.features.versions() else no_rows(self.samples.sparkSession, FEATURE_SCHEMA)
+        if not self.features.versions():
+            return no_rows(self.samples.sparkSession, FEATURE_SCHEMA)
+        return self.features.current()
+
+    def _commit(self, month: datetime.date, arrived: DataFrame) -> None:
+        version = month.year * 100 + month.month
+        self.summaries.upsert(version, lambda: self._changed_pieces(month, arrived))
+        self.features.upsert(version, lambda: self._changed_recordings(arrived.select(*RECORDING).distinct()))
+
+    def _summarise(self, rows: DataFrame, layout: Layout) -> DataFrame:
+        return self.steps.summarise(layout.gather(rows), layout, [F.max("exported_at").alias("exported_at")])
 
-    def _changed_pieces(self, month: datetime.date) -> DataFrame:
-        named = in_pieces(self.samples.where(is_named()), PIECE_ROWS)
-        arrived = checkpoint(self._summarise(named.where(_exported_in(month))))
+    def _changed_pieces(self, month: datetime.date, arrived: DataFrame) -> DataFrame:
         piece = PER_RECORDING.piece_key
         if not self.summaries.versions() or (reopened := self.summaries.current(arrived.select(piece))).isEmpty():
             return arrived
         # A file that arrives in parts adds rows to stored pieces, which are then summarised afresh.
-        so_far = named.where(f"exported_at < TIMESTAMP_NTZ '{month}' + INTERVAL 1 MONTH")
-        redone = self._summarise(so_far.join(reopened, piece, "left_semi"))
+        redone = self._summarise(self.pieces.where(_through(month)).join(reopened, piece, "left_semi"), PER_RECORDING)
         return arrived.join(reopened, piece, "left_anti").unionByName(redone)
 
-    def _summarise(self, rows: DataFrame) -> DataFrame:
-        latest = F.expr("max(exported_at) AS exported_at")
-        return self.steps.summarise(PER_RECORDING.gather(rows), PER_RECORDING, [latest])
-
-    def _merge(self, touched: DataFrame) -> DataFrame:
+    def _changed_recordings(self, touched: DataFrame) -> DataFrame:
         summaries = checkpoint(self.summaries.current(touched))
-        merged = merge_summaries(summaries, self.steps, PER_RECORDING, [F.expr("max(exported_at) AS last_exported_at")])
+        merged = merge_summaries(summaries, self.steps, PER_RECORDING, [F.max("exported_at").alias("last_exported_at")])
         if self.features.versions():
-            merged = merged.join(self.features.current(touched).select(*RECORDING, "n_batches"), list(RECORDING), "left")
-        n_batches = "coalesce(n_batches, 0) + 1" if "n_batches" in merged.columns else "1L"
-        return merged.selectExpr(*RECORDING, *FEATURES, f"{n_batches} AS n_batches", "last_exported_at")
+            stored = self.features.current(touched).select(*RECORDING, "n_batches")
+            merged = merged.join(stored, list(RECORDING), "left")
+        else:
+            merged = merged.withColumn("n_batches", F.lit(None))
+        return merged.selectExpr(*RECORDING, *FEATURES, "coalesce(n_batches, 0) + 1L AS n_batches", "last_exported_at")
+
+
+def _month() -> Column:
+    return F.trunc(F.col("exported_at").cast("date"), "month")
+
+
+def _since(month: datetime.date) -> Column:
+    return F.expr(f"exported_at >= TIMESTAMP_NTZ '{month}'")
 
 
-def _exported_in(month: datetime.date) -> Column:
-    start = f"TIMESTAMP_NTZ '{month}'"
-    return F.expr(f"exported_at >= {start} AND exported_at < {start} + INTERVAL 1 MONTH")
+def _through(month: datetime.date) -> Column:
+    return F.expr(f"exported_at < TIMESTAMP_NTZ '{month}' + INTERVAL 1 MONTH")

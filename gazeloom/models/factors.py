@@ -89,13 +89,12 @@ def factor_groups(rows: DataFrame, features: Sequence[str], group: str | Column)
         blocks = (pair for batch in batches for pair in batch.groupby("group"))
         yield from _packed(_merged((key, Factor.of(columns, block[list(columns)].to_numpy())) for key, block in blocks))
 
-    def merge_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield from _packed(_merged(_unpacked(columns, record) for batch in batches for record in batch.itertuples()))
+    def merge(records: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat(_packed(_merged(_unpacked(columns, record) for record in records.itertuples())))
 
-    partial = selected.mapInPandas(factor_partition, schema)
-    if selected.rdd.getNumPartitions() > MERGE_TASKS:
-        partial = partial.repartition(MERGE_TASKS).mapInPandas(merge_partition, schema)
-    return dict(sorted(_merged(_unpacked(columns, record) for record in partial.collect()).items()))
+    per_task = selected.mapInPandas(factor_partition, schema).withColumn("lot", F.spark_partition_id() % MERGE_TASKS)
+    records = per_task.groupBy("lot").applyInPandas(merge, schema).collect()
+    return dict(sorted(_merged(_unpacked(columns, record) for record in records).items()))
 
 
 def factor_all(rows: DataFrame, features: Sequence[str]) -> Factor | None:

@@ -20,6 +20,8 @@ Report = Callable[[Subtrees], pa.Table]
 VOTE_SCHEMA = "fit int, row_id bigint, label double, share double"
 GAIN_SCHEMA = "fit int, tree bigint, feature bigint, gain double"
 MEMBERS_PER_TASK = 4_000_000
+CROWN_BATCHES = 10
+MAX_TALLY = 1 << 25
 MAX_TASKS = 200_000
 
 
@@ -83,35 +85,45 @@ def _grow(
 ) -> tuple[DataFrame, Crown | None]:
     """What ``report`` says of all small nodes, and the crown above them unless the roots are small."""
     spark = rows.sparkSession
-    n_rows, limit = rows.count(), group_limit(spark)
+    n_rows, n_labels = rows.select(F.count("*"), F.approx_count_distinct("label")).first()
+    limit = group_limit(spark)
+    if forest.classifies:
+        # A task tallies votes per row and class, and a node has no more classes than rows.
+        limit = min(limit, max(MAX_TALLY // max(n_labels, 1), math.isqrt(MAX_TALLY)))
     n_members = n_rows * len(fits) * forest.n_trees
     n_tasks = min(max(2 * spark.sparkContext.defaultParallelism, n_members // MEMBERS_PER_TASK), MAX_TASKS)
-    per_fit = [
-        F.struct(F.expr(f"array({', '.join(f'`{name}`' for name in fit.features)}) AS x"), fit.held_out.alias("held_out"))
-        for fit in fits
-    ]
-    examples = rows.select("row_id", "row_hash", "label", F.posexplode(F.array(*per_fit)).alias("fit", "example"))
-    examples = examples.select("fit", "row_id", "row_hash", "label", "example.*")
 
     def finish(group: pa.Table) -> pa.Table:
         return report(Subtrees(forest, group))
 
     if n_rows <= limit:
         n_batches = min(forest.n_trees, math.ceil(n_tasks / len(fits)))
-        roots = _roots_in_batches(examples, forest, n_batches).repartitionById(len(fits) * n_batches, F.col("task"))
-        return roots.groupBy("task").applyInArrow(finish, schema), None
+        return _examples(rows, fits, forest, n_batches, n_blocks=1).groupBy("task").applyInArrow(finish, schema), None
 
+    n_batches = min(forest.n_trees, CROWN_BATCHES)
+    n_blocks = math.ceil(n_tasks / (len(fits) * n_batches))
+    examples = checkpoint(_examples(rows, fits, forest, n_batches, n_blocks).drop("task"))
     crown = grow_crown(examples, forest, max(len(fit.features) for fit in fits), limit)
-    nodes = crown.in_small_nodes.withColumn("tree_step", F.lit(forest.n_trees)).repartition(n_tasks, *NODE)
-    return nodes.groupBy(*NODE).applyInArrow(finish, schema), crown
-
-
-def _roots_in_batches(examples: DataFrame, forest: Forest, n_batches: int) -> DataFrame:
-    """All roots of a fit hold the same rows, so one copy of them serves every ``n_batches``-th tree."""
-    return examples.selectExpr("*", f"explode(sequence(0, {n_batches - 1})) AS tree").selectExpr(
-        "*",
-        f"fit * {n_batches} + tree AS task",
-        f"{n_batches} AS tree_step",
-        "1L AS node",
-        f"CAST({'NULL' if forest.bootstrap else 1} AS INT) AS weight",
+    return crown.in_small_nodes.repartition(n_tasks, *NODE).groupBy(*NODE).applyInArrow(finish, schema), crown
+
+
+def _examples(rows: DataFrame, fits: Sequence[Fit], forest: Forest, n_batches: int, n_blocks: int) -> DataFrame:
+    """The rows at the roots, with one task for each fit, batch of trees and block of rows.
+
+    All roots of a fit hold the same rows, so one copy serves every ``n_batches``-th tree. A task
+    sees many rows of few trees, which is what lets its histograms shrink before the shuffle.
+    """
+    per_fit = [F.struct(F.array(*fit.features).alias("x"), fit.held_out.alias("held_out")) for fit in fits]
+    return (
+        rows.select("row_id", "row_hash", "label", F.posexplode(F.array(*per_fit)).alias("fit", "example"))
+        .selectExpr("*", "example.*", f"explode(sequence(0L, {n_batches - 1}L)) AS tree")
+        .drop("example")
+        .selectExpr(
+            "*",
+            f"{n_batches}L AS tree_step",
+            "1L AS node",
+            f"CAST({'NULL' if forest.bootstrap else 1} AS INT) AS weight",
+            f"CAST((fit * {n_batches} + tree) * {n_blocks} + pmod(row_hash, {n_blocks}) AS INT) AS task",
+        )
+        .repartitionById(len(fits) * n_batches * n_blocks, F.col("task"))
     )

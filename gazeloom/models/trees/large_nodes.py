@@ -19,7 +19,7 @@ from gazeloom.models.trees.settings import Forest
 from gazeloom.runtime import no_rows, written
 
 NODE = ["fit", "tree", "node"]
-HISTOGRAM_BINS = 256
+HISTOGRAM_BINS = 64
 BROADCAST_NODES = 100_000
 LEVELS_PER_WRITE = 5
 SPLIT_SCHEMA = "fit int, tree bigint, node bigint, feature bigint, threshold double, gain double"
@@ -52,18 +52,22 @@ class Crown:
 
 
 def grow_crown(examples: DataFrame, forest: Forest, n_features: int, limit: int) -> Crown:
-    """Split until every node has at most ``limit`` members or is a leaf."""
+    """Split until every node has at most ``limit`` members or is a leaf.
+
+    Each of the ``examples`` stands for a row in every ``tree_step``-th tree from ``tree`` on.
+    """
     weight = bootstrap_weight(uniform(forest.seed, "tree", "row_hash")) if forest.bootstrap else F.lit(1)
     members = (
-        examples.withColumn("tree", F.expr(f"explode(sequence(0L, {forest.n_trees - 1}L))"))
-        .withColumns({"node": F.lit(1).cast("bigint"), "weight": weight})
+        examples.withColumn("tree", F.expr(f"explode(sequence(tree, {forest.n_trees - 1}L, tree_step))"))
+        .withColumns({"tree_step": F.lit(forest.n_trees), "weight": weight})
         .where("held_out OR weight > 0")
     )
     all_splits = [no_rows(examples.sparkSession, SPLIT_SCHEMA)]
     all_large, n_all_large, settled = [], 0, []
     for depth in range(forest.max_depth + 1):
         frontier = members.where(F.col("node") >= 2**depth)
-        large = written(_measure_nodes(frontier, n_features).where(F.col("n_members") > limit))
+        large = _measure_nodes(frontier, n_features).where(F.col("n_members") > limit)
+        large = written(large if depth < forest.max_depth else large.select(*NODE))
         n_large = large.count()
         all_large.append(large.select(*NODE))
         n_all_large += n_large
@@ -189,5 +193,5 @@ def _best_splits(histograms: DataFrame) -> DataFrame:
 
 
 def _descend(members: DataFrame, splits: DataFrame) -> DataFrame:
-    child = F.expr("coalesce(2 * node + CAST(x[feature] > threshold AS BIGINT), node)")
+    child = F.expr("coalesce(2 * node + CAST(get(x, feature) > threshold AS BIGINT), node)")
     return members.join(splits, NODE, "left").withColumn("node", child).select(*members.columns)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gazeloom.features.inventory import tracked_participants
-from gazeloom.features.scores import Pairing, model_input, score_changes
+from gazeloom.features.scores import Pairing, attach_scores, model_input, score_changes
 from gazeloom.models import selection, splits
 from gazeloom.models.scaling import Scaler
-from gazeloom.names import FEATURES, RECORDING, SCORES
+from gazeloom.names import FEATURES, SCORES
 from gazeloom.operators.correlation import correlate_all
+from gazeloom.plans.features import recording_features_literal
 from gazeloom.plans.inputs import design, labelled, labels
 from gazeloom.sources.tables import load
 
@@ -40,6 +41,11 @@ def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled(spark, data_dir).drop("cohort")
 
 
+def labelled_features_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the labelled table by the literal rules throughout: literal features, and scores by position."""
+    return attach_scores(recording_features_literal(spark, data_dir), _pairing(spark, data_dir).scores())
+
+
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the model input: fifteen zero-filled features and the extended score as the label."""
     return model_input(labelled_features(spark, data_dir))

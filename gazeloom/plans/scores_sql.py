@@ -1,7 +1,7 @@
 """The queries of ``scores`` as plain single-machine SQL for DuckDB, which the tests compare them with."""
 
 from gazeloom.names import FEATURES, SCORES
-from gazeloom.plans.features_sql import RECORDING_FEATURES, long_form
+from gazeloom.plans.features_sql import RECORDING_FEATURES, RECORDING_FEATURES_LITERAL, long_form
 from gazeloom.plans.samples_sql import NAMED, finite
 
 _PLACES = f"""
@@ -46,6 +46,10 @@ SCORE_CHANGE_BY_COHORT = f"""
 LABELLED_FEATURES = f"""
     SELECT * FROM ({RECORDING_FEATURES}) JOIN ({_latest_forms("questionnaire_post")}) USING (participant)"""
 
+LABELLED_FEATURES_LITERAL = f"""
+    SELECT * EXCLUDE (place, response_id)
+    FROM ({RECORDING_FEATURES_LITERAL}) JOIN ({SCORES_BY_POSITION}) USING (participant)"""
+
 _ZERO_FILLED = ", ".join(f"coalesce({name}, 0)::DOUBLE AS {name}" for name in FEATURES)
 DESIGN_MATRIX = f"""
     SELECT participant, recording, {_ZERO_FILLED}, score_extended AS label

@@ -86,30 +86,27 @@ class KeyedTable(StoredTable):
 
     keys: Sequence[str]
 
-    def upsert(self, version: int, changes: Callable[[], DataFrame]) -> DataFrame:
-        """Compute and apply a version's changes unless it exists, and return the version as read back."""
+    def upsert(self, version: int, changes: Callable[[], DataFrame]) -> None:
+        """Compute and apply a version's changes unless it exists."""
         versions = self.versions()
         if version in versions:
-            folder = versions[version]
-        elif len(_since_snapshot(versions)) < SNAPSHOT_EVERY:
-            folder = self._write(version, changes(), "changes")
+            return
+        if len(_since_snapshot(versions)) < SNAPSHOT_EVERY:
+            self._write(version, changes(), "changes")
         else:
             changed = checkpoint(changes())
-            unchanged = self.current().join(changed, list(self.keys), "left_anti")
-            folder = self._write(version, changed.unionByName(unchanged), "snapshot")
-        return self._read([folder]).drop("version")
+            unchanged = self.current().join(changed.select(*self.keys).distinct(), list(self.keys), "left_anti")
+            self._write(version, changed.unionByName(unchanged), "snapshot")
 
     def current(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it stands, or just the rows that match a DataFrame of some of its keys."""
+        """The table as it stands, or just the rows that match distinct values of some of its keys."""
         live = _since_snapshot(self.versions())
         rows = self._read(live)
-        columns = [name for name in rows.columns if name != "version"]
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+        wanted = rows if matching is None else rows.join(matching, matching.columns, "left_semi")
         if len(live) > 1:
-            newest = rows.groupBy(*self.keys).agg(F.max("version").alias("version"))
-            rows = rows.join(newest, [*self.keys, "version"], "left_semi")
-        return rows.select(*columns)
+            newest = wanted.groupBy(*self.keys).agg(F.max("version").alias("version"))
+            wanted = rows.join(newest, [*self.keys, "version"], "left_semi")
+        return wanted.select(rows["*"]).drop("version")
 
 
 def _since_snapshot(versions: dict[int, str]) -> list[str]:

@@ -30,7 +30,8 @@ class Planted:
         self.y = self.y.round(-1) if classifies else self.y
         self.held_out = np.arange(n_rows) % 4 == 0
         table = pd.DataFrame(self.x, columns=NAMES).assign(label=self.y, key=range(n_rows), fold=1 - self.held_out)
-        self.rows = spark.createDataFrame(table)
+        # As in the real model input, the columns are known not to be null.
+        self.rows = spark.createDataFrame(table).fillna(0)
         self.training = self.x[~self.held_out], self.y[~self.held_out]
 
     def predict(self, forest, rows=None):
@@ -111,8 +112,9 @@ def test_predictions_ignore_storage_batching_and_held_out_labels(spark, monkeypa
 
 def test_no_task_gets_more_than_the_limit_even_with_a_mass_of_copies(spark):
     x = "IF(id % 3 = 0, array(0.5D, 0.5D), array(id % 101 / 101, id % 89 / 89)) AS x"
-    examples = spark.range(3_000).selectExpr("0 AS fit", "id AS row_id", "id AS row_hash", x, "id % 10 = 0 AS held_out")
-    examples = examples.withColumn("label", F.expr("x[0] + x[1] + row_id % 2 / 10"))
+    rows = spark.range(3_000).selectExpr("id AS row_id", "id AS row_hash", x, "id % 10 = 0 AS held_out")
+    label = "x[0] + x[1] + row_id % 2 / 10 AS label"
+    examples = rows.selectExpr("*", label, "0 AS fit", "0L AS tree", "1L AS tree_step", "1L AS node")
     crown = large_nodes.grow_crown(examples, Forest(classifies=False), n_features=2, limit=700)
     assert crown.in_small_nodes.groupBy(*large_nodes.NODE).count().agg(F.max("count")).first()[0] <= 700
     assert (crown.in_small_nodes.count(), crown.in_large_leaves.count()) == (2_000, 1_000)

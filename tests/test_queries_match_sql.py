@@ -47,6 +47,7 @@ SQL = {
     scores.score_alignment_audit: scores_sql.SCORE_ALIGNMENT_AUDIT,
     scores.score_change_by_cohort: scores_sql.SCORE_CHANGE_BY_COHORT,
     scores.labelled_features: scores_sql.LABELLED_FEATURES,
+    scores.labelled_features_literal: scores_sql.LABELLED_FEATURES_LITERAL,
     scores.design_matrix: scores_sql.DESIGN_MATRIX,
     scores.standardized_features: scores_sql.STANDARDIZED_FEATURES,
     scores.correlation_matrix: scores_sql.CORRELATION_MATRIX,
