@@ -108,10 +108,12 @@ def monthly_reach(samples: DataFrame) -> DataFrame:
     The running figure is a union of the months' sketches, so the samples are scanned only once.
     """
     month = F.trunc(F.col("exported_at").cast("date"), "month").alias("export_month")
+    cohort = cohort_of_file(F.col("file_name")).alias("cohort")
     # Sketches are slow to update, so each recording's samples are counted down to one row first.
-    recordings = samples.where(is_named()).groupBy(cohort_of_file(F.col("file_name")).alias("cohort"), month, *RECORDING)
     months = (
-        recordings.count()
+        samples.where(is_named())
+        .groupBy(cohort, month, *RECORDING)
+        .count()
         .groupBy("cohort", "export_month")
         .agg(
             F.sum("count").alias("n_samples"),

@@ -31,7 +31,10 @@ class Scaler:
         values = rows.unpivot([], list(features), "feature", "value")
         measured = values.groupBy("feature").agg(F.avg("value").alias("mean"), F.expr(spread)).collect()
         zeros = dict.fromkeys(features, 0.0)
-        return cls(zeros | {row.feature: row.mean for row in measured}, zeros | {row.feature: row.std for row in measured})
+        return cls(
+            mean=zeros | {row.feature: row.mean for row in measured},
+            std=zeros | {row.feature: row.std for row in measured},
+        )
 
     def scaled_sql(self, feature: str) -> str:
         """The SQL expression of one scaled feature."""

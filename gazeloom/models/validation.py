@@ -46,7 +46,8 @@ def linear_learner(solve: Callable[[Regression], LinearModel], scale_per_fold: b
     def learn(folds: Folds, features: Sequence[str]) -> DataFrame:
         factors = factor_groups(folds.rows, features, "fold")
         scaler = None if scale_per_fold else scaler_of(combined(factors.values()))
-        return predict_by_fold(folds.rows, {fold: solve(Regression.of(without(factors, fold), scaler)) for fold in factors})
+        models = {fold: solve(Regression.of(without(factors, fold), scaler)) for fold in factors}
+        return predict_by_fold(folds.rows, models)
 
     return learn
 
@@ -70,7 +71,8 @@ def mllib_learner(fit: Callable[[DataFrame, Sequence[str]], Transformer]) -> Lea
             model = fit(folds.rows.where(~held_out), features)
             return model.transform(folds.rows.where(held_out)).select(*folds.rows.columns, "prediction")
 
-        parts = concurrently(folds.rows.sparkSession, [functools.partial(predict, fold) for fold in range(folds.n_folds)])
+        calls = [functools.partial(predict, fold) for fold in range(folds.n_folds)]
+        parts = concurrently(folds.rows.sparkSession, calls)
         return checkpoint(functools.reduce(DataFrame.unionByName, parts))
 
     return learn

@@ -89,7 +89,9 @@ class Steps:
     counts: Mapping[str, Step]
 
     def __add__(self, other: Steps) -> Steps:
-        return Steps({**self.channels, **other.channels}, {**self.values, **other.values}, {**self.counts, **other.counts})
+        return Steps(
+            {**self.channels, **other.channels}, {**self.values, **other.values}, {**self.counts, **other.counts}
+        )
 
     def suffixed(self, suffix: str) -> Steps:
         """The same steps under longer names, so that they can be measured beside their namesakes."""
@@ -177,10 +179,11 @@ def link(summaries: DataFrame, layout: Layout, channels: Sequence[str]) -> DataF
 def _with_one_more_value(name: str) -> dict[str, str]:
     """Welford's update of a summary by the nullable value ``_<name>``."""
     n, total, value = f"n_{name}", f"sum_{name}", f"_{name}"
+    added_square = f"pow({value} - try_divide({total}, {n}), 2) * {n} / ({n} + 1)"
     return {
         n: f"{n} + IF({value} IS NULL, 0, 1)",
         total: f"{total} + coalesce({value}, 0)",
-        f"squares_{name}": f"squares_{name} + coalesce(pow({value} - try_divide({total}, {n}), 2) * {n} / ({n} + 1), 0)",
+        f"squares_{name}": f"squares_{name} + coalesce({added_square}, 0)",
         f"max_{name}": f"greatest(max_{name}, {value})",
     }
 

@@ -3,7 +3,12 @@
 from collections.abc import Sequence
 
 from gazeloom.names import FEATURES
-from gazeloom.plans.movements_sql import FIXATION_EPISODES, FIXATION_EPISODES_LITERAL, SACCADE_COUNTS, episode_statistics
+from gazeloom.plans.movements_sql import (
+    FIXATION_EPISODES,
+    FIXATION_EPISODES_LITERAL,
+    SACCADE_COUNTS,
+    episode_statistics,
+)
 from gazeloom.plans.samples_sql import PUPIL_DELTAS, PUPIL_DELTAS_LITERAL, change_statistics
 
 

@@ -104,7 +104,8 @@ def bayesian_ridge_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare five regressors on shared folds, with box-plot statistics of their errors, and name the best."""
-    return publish(comparison.regressor_comparison(design(spark, data_dir)), new_folder(spark, "comparison"), "regressors")
+    compared = comparison.regressor_comparison(design(spark, data_dir))
+    return publish(compared, new_folder(spark, "comparison"), "regressor_comparison")
 
 
 def bayesian_ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +138,8 @@ def ridge_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def participant_ridge_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how well the ridge predicts people it has never seen."""
-    return studies.validate_on_new_people(design(spark, data_dir)).select(*_PREDICTED, "participant_prediction", "fold_rmse")
+    validated = studies.validate_on_new_people(design(spark, data_dir))
+    return validated.select(*_PREDICTED, "participant_prediction", "fold_rmse")
 
 
 def nested_study_cv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,8 @@ class LiveTrackingLoss(FeedJob):
         if not self.minutes.versions():
             return counts
         stored = self.minutes.current(counts.select(*self.minutes.keys))
-        return counts.unionByName(stored).groupBy(*self.minutes.keys).agg(*[F.sum(name).alias(name) for name in tallies])
+        totals = [F.sum(name).alias(name) for name in tallies]
+        return counts.unionByName(stored).groupBy(*self.minutes.keys).agg(*totals)
 
 
 class LiveFixations(FeedJob):
@@ -111,7 +112,8 @@ class LiveFixations(FeedJob):
         )
 
     def _fragments(self, fresh: DataFrame) -> DataFrame:
-        rows = self.log.whole_pieces(fresh).select(*LIVE_RECORDING.piece_key, "sample_id", fixation_state(), known_duration())
+        samples = self.log.whole_pieces(fresh)
+        rows = samples.select(*LIVE_RECORDING.piece_key, "sample_id", fixation_state(), known_duration())
         return run_fragments(rows, LIVE_RECORDING, "fixating").where("fixating OR at_edge")
 
     def _edge_runs(self, fresh: DataFrame) -> DataFrame:
@@ -141,7 +143,8 @@ class LiveFeatures(FeedJob):
 
     def _changed_recordings(self, fresh: DataFrame) -> DataFrame:
         summaries = checkpoint(self.summaries.current(fresh.select(*RECORDING).distinct()))
-        return merge_summaries(summaries, self.steps, LIVE_RECORDING).selectExpr(*RECORDING, "n_rows AS n_samples", *FEATURES)
+        merged = merge_summaries(summaries, self.steps, LIVE_RECORDING)
+        return merged.selectExpr(*RECORDING, "n_rows AS n_samples", *FEATURES)
 
 
 class LiveScores(LiveFeatures):

@@ -38,4 +38,5 @@ class LiveRidge(StreamJob):
         return latest_forms(arrived.unionByName(self.forms.current(arrived.select("participant"))))
 
     def _refit(self) -> DataFrame:
-        return model_to_frame(self.spark, train_ridge(model_input(attach_scores(self.recordings, self.forms.current()))))
+        labelled = attach_scores(self.recordings, self.forms.current())
+        return model_to_frame(self.spark, train_ridge(model_input(labelled)))

@@ -48,4 +48,5 @@ class SampleLog:
         listed = [str(number) for (number,) in numbers.take(MAX_LISTED_PIECES + 1)]
         if len(listed) <= MAX_LISTED_PIECES:
             return self.table.appended().where(f"piece_no IN ({', '.join(listed) or 'NULL'})")
-        return self.table.appended().where(F.col("piece_no").between(*numbers.selectExpr("min(piece_no)", "max(piece_no)").first()))
+        first, last = numbers.selectExpr("min(piece_no)", "max(piece_no)").first()
+        return self.table.appended().where(F.col("piece_no").between(first, last))

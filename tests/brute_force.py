@@ -39,7 +39,8 @@ def export_samples(files: Iterable[dict]) -> list[tuple]:
         name = file["file_path"]
         if "/" not in name and name.endswith(".csv"):
             cohort = "Test group experiment" if "letter" in name else "Control group experiment"
-            for place, (*texts, duration, event) in _by_header(export_lines(file["file_text"]), exports.HEADERS.values()):
+            lines = export_lines(file["file_text"])
+            for place, (*texts, duration, event) in _by_header(lines, exports.HEADERS.values()):
                 rows.append((name, place, cohort, *texts, number(duration), event))
     return rows
 
@@ -78,7 +79,9 @@ def least_squares(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
     return weights, y.mean() - x.mean(axis=0) @ weights
 
 
-def ridge(x: np.ndarray, y: np.ndarray, settings: RidgeSettings = DEFAULT_SETTINGS) -> tuple[np.ndarray, float, float, float]:
+def ridge(
+    x: np.ndarray, y: np.ndarray, settings: RidgeSettings = DEFAULT_SETTINGS
+) -> tuple[np.ndarray, float, float, float]:
     """Weights, intercept, noise precision and weight precision, from the rows themselves."""
     centred, target = x - x.mean(axis=0), y - y.mean()
     gram = centred.T @ centred
@@ -93,7 +96,8 @@ def ridge(x: np.ndarray, y: np.ndarray, settings: RidgeSettings = DEFAULT_SETTIN
         weights = solve()
         gamma = np.sum(alpha * eigenvalues / (lambda_ + alpha * eigenvalues))
         lambda_ = (gamma + 2 * settings.lambda_1) / (weights @ weights + 2 * settings.lambda_2)
-        alpha = (len(y) - gamma + 2 * settings.alpha_1) / (np.sum((target - centred @ weights) ** 2) + 2 * settings.alpha_2)
+        squared_error = np.sum((target - centred @ weights) ** 2)
+        alpha = (len(y) - gamma + 2 * settings.alpha_1) / (squared_error + 2 * settings.alpha_2)
         if earlier is not None and np.abs(weights - earlier).sum() < 1e-3:
             break
         earlier = weights

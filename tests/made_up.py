@@ -20,7 +20,13 @@ _READINGS = {
     "movement_type": TEXT,
     "duration": NUMBER,
 }
-_FORM = {"response_id": WHOLE, "participant": TEXT, "submitted_at": TIME, "score_original": NUMBER, "score_extended": NUMBER}
+_FORM = {
+    "response_id": WHOLE,
+    "participant": TEXT,
+    "submitted_at": TIME,
+    "score_original": NUMBER,
+    "score_extended": NUMBER,
+}
 SCHEMAS = {
     "gaze_samples": {"file_name": TEXT, "row_in_file": WHOLE, "exported_at": TIME, "project_name": TEXT, **_READINGS},
     "gaze_feed": {"sample_id": WHOLE, "received_at": TIME, **_READINGS},
@@ -61,7 +67,8 @@ def readings(rng: random.Random, count: int) -> list[dict]:
         if "duration" not in row or rng.random() < 0.4:
             row["movement_type"], row["duration"] = rng.choice(MOVEMENTS), rng.choice(DURATIONS)
         for eye in ("pupil_right", "pupil_left"):
-            row[eye] = rng.choice(DIRTY_DIAMETERS) if rng.random() < 0.15 else f"{rng.randint(2, 5)},{rng.randint(10, 99)}"
+            is_dirty = rng.random() < 0.15
+            row[eye] = rng.choice(DIRTY_DIAMETERS) if is_dirty else f"{rng.randint(2, 5)},{rng.randint(10, 99)}"
             row[eye] = None if rng.random() < 0.08 else row[eye]
         clock = None if rng.random() < 0.05 else START + datetime.timedelta(seconds=number * 0.7)
         rows.append({**row, "sampled_at": clock})
@@ -93,7 +100,8 @@ def messy_feed(rng: random.Random, count: int = 500) -> list[dict]:
     for number, row in enumerate(readings(rng, count)):
         sample_id += rng.choice([1, 1, 1, 3, 2000])
         delay = rng.choice([0.2, 0.2, 10, 10.001, 200])
-        rows.append({**row, "sample_id": sample_id, "received_at": START + datetime.timedelta(seconds=number * 0.7 + delay)})
+        received_at = START + datetime.timedelta(seconds=number * 0.7 + delay)
+        rows.append({**row, "sample_id": sample_id, "received_at": received_at})
     rows += rng.choices(rows, k=count // 5)
     rng.shuffle(rows)
     return rows

@@ -52,4 +52,5 @@ def test_reach(spark, data_dir):
         month = to_date[to_date.month == str(row.export_month)]
         counts = [month.participant.nunique(), len(month.drop_duplicates()), to_date.participant.nunique()]
         assert row.n_samples == len(month)
-        assert [row.n_participants, row.n_recordings, row.participants_to_date] == pytest.approx(counts, rel=0.05, abs=2)
+        estimates = [row.n_participants, row.n_recordings, row.participants_to_date]
+        assert estimates == pytest.approx(counts, rel=0.05, abs=2)

@@ -62,7 +62,8 @@ def test_both_readings(spark, limit_groups, limit):
 def test_bad_text_is_reported_or_stops_a_strict_run(spark, tmp_path):
     samples = spark.createDataFrame([*SAMPLES, ("p2.csv", 6, "P2", "R3", None, None, "2,00", "2,5 mm")], SCHEMA)
     assert clean_and_report(samples, str(tmp_path)).count() == 11
-    assert published(spark, str(tmp_path), "unparsable_diameters").collect() == [("p2.csv", 6, "P2", "R3", "left", "2,5 mm")]
+    report = published(spark, str(tmp_path), "unparsable_diameters")
+    assert report.collect() == [("p2.csv", 6, "P2", "R3", "left", "2,5 mm")]
     with pytest.raises(PySparkException, match="pupil_left of sample p2.csv:6 is no number: '2,5 mm'"):
         pupil.clean_diameters(samples, strict=True).count()
     assert len(pupil.clean_diameters(spark.createDataFrame(SAMPLES, SCHEMA), strict=True).collect()) == 10
@@ -70,7 +71,7 @@ def test_bad_text_is_reported_or_stops_a_strict_run(spark, tmp_path):
 
 def test_unequal_counts_are_refused_with_both(spark, caplog):
     people = spark.createDataFrame([("a",), ("b",), ("c",)], "participant string")
-    forms = spark.createDataFrame([(4, "b", 1.0, 2.0), (2, "a", 3.0, 4.0)], ["response_id", "participant", "score_original", "score_extended"])
+    forms = spark.createDataFrame([(4, "b", 1.0, 2.0), (2, "a", 3.0, 4.0)], ["response_id", "participant", *SCORES])
     pairing = Pairing.of(people, forms, ["response_id"])
     assert pairing.scores().isEmpty()
     assert "3 participants with 2 forms" in caplog.text

@@ -82,7 +82,9 @@ def test_importance_is_the_share_of_the_gini_decrease(spark, limit_groups, limit
 
 @LIMITS
 @pytest.mark.parametrize(
-    "forest", [settings.EXTRA_TREES, settings.FOREST_CLASSIFIER, settings.FOREST_REGRESSOR], ids=["extra", "classifier", "regressor"]
+    "forest",
+    [settings.EXTRA_TREES, settings.FOREST_CLASSIFIER, settings.FOREST_REGRESSOR],
+    ids=["extra", "classifier", "regressor"],
 )
 def test_ensembles_learn_the_signal(spark, limit_groups, limit, forest):
     limit_groups(limit)

@@ -61,7 +61,8 @@ def test_decimal_numbers_agree_with_python(spark, texts):
 def test_records_round_trip(spark, records, quoting):
     written = io.StringIO()
     python_csv.writer(written, quoting=quoting).writerows(records)
-    assert evaluate(spark, lambda text: F.transform(csv.records(text), csv.column_names), [written.getvalue()]) == [records]
+    (parsed,) = evaluate(spark, lambda text: F.transform(csv.records(text), csv.column_names), [written.getvalue()])
+    assert parsed == records
 
 
 def test_a_huge_field_is_read_whole(spark):

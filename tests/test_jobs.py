@@ -60,7 +60,8 @@ def test_the_whole_study_from_the_command_line(spark, small_study, tmp_path):
         weights, intercept, *_ = brute_force.ridge(x[is_training], y[is_training], settings)
         assert result[f"{variant}_prediction"].to_numpy() == close(x @ weights + intercept)
         for _, side in result.groupby("split"):
-            assert side[f"{variant}_rmse"].to_numpy() == close(brute_force.rmse(side[f"{variant}_prediction"], side.label))
+            error = brute_force.rmse(side[f"{variant}_prediction"], side.label)
+            assert side[f"{variant}_rmse"].to_numpy() == close(error)
 
 
 def test_queries_from_the_command_line(spark, small_study, tmp_path, capsys):
@@ -97,7 +98,8 @@ def test_the_search_hands_over_its_refitted_winner(spark, small_study, tmp_path)
     found = training.tune_and_save(inputs.design(spark, small_study), str(tmp_path))
     model = training.load_model(spark, str(tmp_path))
     assert list(model.coefficients) == list(FEATURES)
-    assert list(model.coefficients.values()) == close(brute_force.ridge(design.scaled, design.y, GRID[found.best_candidate])[0])
+    weights, *_ = brute_force.ridge(design.scaled, design.y, GRID[found.best_candidate])
+    assert list(model.coefficients.values()) == close(weights)
 
 
 def test_refresh_is_right_after_each_month_despite_stops_and_repeats(spark, messy_study, tmp_path, monkeypatch):

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from gazeloom.models import studies
 from gazeloom.models.tuning import GRID
-from gazeloom.names import FEATURES
 from gazeloom.plans import inputs, models
 from gazeloom.plans.scores_sql import STRATIFIED_KFOLD_ASSIGN
 from tests import brute_force
@@ -26,7 +25,8 @@ def assert_sensible_ranking(ranking):
     ranking = ranking.sort_values(["importance", "feature"], ascending=[False, True]).set_index("feature")
     assert ranking.feature_rank.tolist() == list(range(1, 16))
     assert ranking.importance.sum() == pytest.approx(1)
-    assert ranking.feature_rank[["mean_diff_right", "mean_diff_left"]].max() < ranking.feature_rank[["mean_long", "std_long"]].min()
+    rank = ranking.feature_rank
+    assert max(rank.mean_diff_right, rank.mean_diff_left) < min(rank.mean_long, rank.std_long)
 
 
 @pytest.mark.parametrize("query", [models.extra_trees_cv, models.tree_classifier_cv, models.forest_classifier_cv])
@@ -41,7 +41,8 @@ def test_classifiers(spark, design, query):
 
 
 @pytest.mark.parametrize(
-    ("query", "worst"), [(models.tree_regressor_cv, 0.95), (models.forest_regressor_cv, 0.8), (models.boosted_regressor_cv, 0.8)]
+    ("query", "worst"),
+    [(models.tree_regressor_cv, 0.95), (models.forest_regressor_cv, 0.8), (models.boosted_regressor_cv, 0.8)],
 )
 def test_regressors(spark, design, query, worst):
     result = in_key_order(query(spark, design.data_dir))
@@ -53,11 +54,13 @@ def test_regressors(spark, design, query, worst):
 
 def test_classifier_comparison(spark, design):
     result = models.compare_classifiers(spark, design.data_dir).toPandas()
-    assert result.groupby("model").size().to_dict() == {"chance": 1, "decision_tree": 10, "extra_trees": 10, "random_forest": 10}
+    sizes = result.groupby("model").size().to_dict()
+    assert sizes == {"chance": 1, "decision_tree": 10, "extra_trees": 10, "random_forest": 10}
     assert result.accuracy.to_numpy() == close(result.n_correct / result.n_rows)
     for _, rows in result.groupby("model"):
         assert rows.n_rows.sum() == len(design.y)
-        assert rows[["mean_accuracy", "std_accuracy"]].to_numpy() == close([[rows.accuracy.mean(), rows.accuracy.std(ddof=0)]] * len(rows))
+        assert rows.mean_accuracy.to_numpy() == close(rows.accuracy.mean())
+        assert rows.std_accuracy.to_numpy() == close(rows.accuracy.std(ddof=0))
     trees = result[result.fold >= 0]
     assert trees.mean_accuracy.between(chance_of(design), 0.5).all()
     assert result.model[result.is_best].tolist() == [trees.model[trees.mean_accuracy.idxmax()]] * 10
@@ -70,8 +73,9 @@ def test_regressor_comparison(spark, design):
     for _, rows in result.groupby("model"):
         _, q1, q2, q3, _ = sorted(rows.rmse)
         inside = rows.rmse.between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))
-        expected = [rows.rmse.mean(), rows.rmse.std(ddof=0), q1, q2, q3, rows.rmse[inside].min(), rows.rmse[inside].max()]
-        assert rows[["mean_rmse", "std_rmse", "q1", "q2", "q3", "whisker_low", "whisker_high"]].to_numpy() == close([expected] * 5)
+        whiskers = rows.rmse[inside].min(), rows.rmse[inside].max()
+        figures = rows[["mean_rmse", "std_rmse", "q1", "q2", "q3", "whisker_low", "whisker_high"]].to_numpy()
+        assert figures == close([[rows.rmse.mean(), rows.rmse.std(ddof=0), q1, q2, q3, *whiskers]] * 5)
         assert rows.is_outlier.tolist() == (~inside).tolist()
 
 
@@ -97,7 +101,8 @@ def test_nested_validation_is_leak_free(spark, small_study):
     for fold, rows in result.groupby("fold"):
         ((names, candidate),) = set(zip(rows.features, rows.candidate))
         training = (result.fold != fold).to_numpy()
-        scaled = brute_force.standardise(design.x, like=design.x[training])[:, [FEATURES.index(name) for name in names.split(",")]]
+        x = design.rows[names.split(",")].to_numpy()
+        scaled = brute_force.standardise(x, like=x[training])
         weights, intercept, *_ = brute_force.ridge(scaled[training], design.y[training], GRID[candidate])
         assert rows.prediction.to_numpy() == close(scaled[~training] @ weights + intercept)
 

@@ -15,7 +15,12 @@ ROWS_WITHOUT_DATA = {
     "export_folder_correlations": 289,
 }
 # Models that need neither folds nor a split.
-ROWS_FOR_ONE_RECORDING = {"chance_baseline": 1, "linear_regression_fit": 1, "bayesian_ridge_fit": 16, "score_recordings": 1}
+ROWS_FOR_ONE_RECORDING = {
+    "chance_baseline": 1,
+    "linear_regression_fit": 1,
+    "bayesian_ridge_fit": 16,
+    "score_recordings": 1,
+}
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -25,7 +30,8 @@ def test_empty_tables(spark, empty_study, name):
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.__module__ == models.__name__])
 def test_one_recording(spark, tmp_path, name):
-    sample = {"file_name": "a.csv", "row_in_file": 1, "exported_at": made_up.START, "participant": "P", "recording": "R"}
+    line = {"file_name": "a.csv", "row_in_file": 1, "exported_at": made_up.START}
+    sample = {**line, "participant": "P", "recording": "R"}
     form = {"response_id": 1, "participant": "P", "score_extended": 120.0}
     data_dir = made_up.write_tables(tmp_path, gaze_samples=[sample], questionnaire_post=[form])
     assert len(QUERIES[name](spark, data_dir).collect()) == ROWS_FOR_ONE_RECORDING.get(name, 0)

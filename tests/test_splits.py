@@ -51,7 +51,8 @@ def test_participant_split_keeps_people_whole(spark, request, data):
 @pytest.mark.parametrize(("n_rows", "sizes"), [(13, [3, 3, 3, 2, 2]), (10, [2] * 5), (3, [1, 1, 1])])
 def test_contiguous_fold_sizes(spark, n_rows, sizes):
     folds = splits.contiguous_folds(labelled(spark, n_rows), 5)
-    assert [row.fold for row in sorted(folds.rows.collect())] == [fold for fold, size in enumerate(sizes) for _ in range(size)]
+    expected = [fold for fold, size in enumerate(sizes) for _ in range(size)]
+    assert [row.fold for row in sorted(folds.rows.collect())] == expected
     assert folds.are_filled == (n_rows >= 5)
 
 

@@ -59,10 +59,11 @@ def test_feed_jobs_are_right_after_every_batch(spark, tmp_path, monkeypatch, job
 
 def test_a_late_sample_splits_a_fixation_and_another_moves_its_start(spark, tmp_path):
     job = feed.LiveFixations(spark, str(tmp_path), piece_ids=4)
+    names = {"participant": "P", "recording": "R"}
 
     def deliver(batch_id, movements):
         rows = [
-            {"sample_id": sample_id, "participant": "P", "recording": "R", "movement_type": movement, "duration": sample_id}
+            {**names, "sample_id": sample_id, "movement_type": movement, "duration": sample_id}
             for sample_id, movement in movements.items()
         ]
         job.apply(spark.createDataFrame(made_up.table("gaze_feed", rows)), batch_id)
