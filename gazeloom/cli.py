@@ -15,8 +15,16 @@ from gazeloom.jobs.study import run_study
 from gazeloom.plans.catalog import QUERIES
 from gazeloom.session import build_session
 from gazeloom.sources.store import publish
+from gazeloom.streaming import feed
 from gazeloom.streaming.exports import LiveExports, watch_exports
 
+FEED_JOBS = {
+    "pupils": feed.LivePupils,
+    "fixations": feed.LiveFixations,
+    "features": feed.LiveFeatures,
+    "tracking-loss": feed.LiveTrackingLoss,
+}
+
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     rows = QUERIES[options.name](spark, options.data_dir)
@@ -38,6 +46,12 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return job.result()
 
 
+def _feed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    job = FEED_JOBS[options.job](spark, options.output_dir)
+    job.run(feed.watch_feed(spark, options.feed_dir), options.every)
+    return job.result()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gazeloom", description="Eye-tracking analytics on Spark.")
     parser.add_argument("--master", help="the Spark master; by default that of spark-submit, or local[*]")
@@ -70,8 +84,16 @@ def _parser() -> argparse.ArgumentParser:
     watch = commands.add_parser("watch", help="append new export files to a stored sample table")
     watch.add_argument("export_dir")
     watch.add_argument("output_dir")
-    watch.add_argument("--every", help='keep watching at an interval such as "1 minute"; by default stop when done')
     watch.set_defaults(run=_watch)
+
+    live = commands.add_parser("feed", help="keep a stored table current from a folder of live Parquet samples")
+    live.add_argument("job", choices=FEED_JOBS)
+    live.add_argument("feed_dir")
+    live.add_argument("output_dir", help="each job needs a folder of its own")
+    live.set_defaults(run=_feed)
+
+    for stream in (watch, live):
+        stream.add_argument("--every", help='keep going at an interval such as "1 minute"; by default stop when done')
     return parser
 
 

@@ -13,6 +13,7 @@ from gazeloom.features.order import is_named
 from gazeloom.functions.gaze import cohort_label, is_test_file
 from gazeloom.functions.numbers import finite
 from gazeloom.names import FEATURES, SCORES
+from gazeloom.operators.lookup import look_up
 from gazeloom.operators.timeline import Timeline
 from gazeloom.runtime import checkpoint, small_frame
 
@@ -36,9 +37,9 @@ def latest_forms(forms: DataFrame) -> DataFrame:
     )
 
 
-def attach_scores(recordings: DataFrame, scores: DataFrame) -> DataFrame:
-    """The recordings of the participants in ``scores``, which has one row each, with both scores."""
-    return recordings.join(scores.select("participant", *SCORES), "participant")
+def attach_scores(recordings: DataFrame, scores: DataFrame, how: str = "inner") -> DataFrame:
+    """Add both scores from a table with one row per participant. A left join keeps those it lacks."""
+    return look_up(recordings, scores.select("participant", *SCORES), ["participant"], how)
 
 
 def zero_filled(recordings: DataFrame) -> DataFrame:

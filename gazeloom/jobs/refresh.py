@@ -38,7 +38,7 @@ class FeatureRefresh:
 
     def finished_months(self) -> list[datetime.date]:
         """The record of finished batches: the feature table has one version, such as 202403, for each."""
-        return [datetime.date(*divmod(version, 100), 1) for version in self.features.versions()]
+        return [datetime.date(*divmod(version, 100), 1) for version in self.features.versions]
 
     def catch_up(self, before: datetime.date = datetime.date.max) -> DataFrame:
         """Apply the months that start before a date, and return the feature table.
@@ -68,7 +68,7 @@ class FeatureRefresh:
 
     def result(self) -> DataFrame:
         """The stored features, with each recording's number of batches and its latest export time."""
-        if not self.features.versions():
+        if not self.features.versions:
             return no_rows(self.samples.sparkSession, FEATURE_SCHEMA)
         return self.features.current()
 
@@ -82,7 +82,7 @@ class FeatureRefresh:
 
     def _changed_pieces(self, month: datetime.date, arrived: DataFrame) -> DataFrame:
         piece = PER_RECORDING.piece_key
-        if not self.summaries.versions() or (reopened := self.summaries.current(arrived.select(piece))).isEmpty():
+        if not self.summaries.versions or (reopened := self.summaries.current(arrived.select(piece))).isEmpty():
             return arrived
         # A file that arrives in parts adds rows to stored pieces, which are then summarised afresh.
         redone = self._summarise(self.pieces.where(_through(month)).join(reopened, piece, "left_semi"), PER_RECORDING)
@@ -91,7 +91,7 @@ class FeatureRefresh:
     def _changed_recordings(self, touched: DataFrame) -> DataFrame:
         summaries = checkpoint(self.summaries.current(touched))
         merged = merge_summaries(summaries, self.steps, PER_RECORDING, [F.max("exported_at").alias("last_exported_at")])
-        if self.features.versions():
+        if self.features.versions:
             stored = self.features.current(touched).select(*RECORDING, "n_batches")
             merged = merged.join(stored, list(RECORDING), "left")
         else:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazeloom.names import RECORDING
+from gazeloom.operators.lookup import look_up
 from gazeloom.operators.timeline import Timeline, number_rows
 from gazeloom.runtime import checkpoint
 
@@ -42,7 +43,8 @@ def stratified_split(
         "label", "label_rows", (F.col("whole") + (F.col("claim") <= n_spare).cast("int")).alias("label_test_rows")
     )
     side = F.expr("IF(draw <= label_test_rows, 'test', 'train') AS split")
-    return shuffled.numbered("draw").join(quotas, "label").select(*rows.columns, side, "label_rows", "label_test_rows")
+    drawn = look_up(shuffled.numbered("draw"), quotas, ["label"])
+    return drawn.select(*rows.columns, side, "label_rows", "label_test_rows")
 
 
 def split_by_participant(rows: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
@@ -51,7 +53,7 @@ def split_by_participant(rows: DataFrame, test_share: Fraction = TEST_SHARE, see
     sides = stratified_split(people, ["participant"], test_share, seed).selectExpr(
         "participant", "split", "label_rows AS label_participants", "label_test_rows AS label_test_participants"
     )
-    return rows.join(sides, "participant")
+    return look_up(rows, sides, ["participant"])
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,7 @@ def contiguous_folds(rows: DataFrame, n_folds: int, keys: Sequence[str] = RECORD
 def participant_folds(rows: DataFrame, n_folds: int) -> Folds:
     """Contiguous folds of whole participants."""
     people = contiguous_folds(checkpoint(rows.select("participant").distinct()), n_folds, ["participant"])
-    return Folds(checkpoint(rows.join(people.rows, "participant")), n_folds, people.n_units)
+    return Folds(checkpoint(look_up(rows, people.rows, ["participant"])), n_folds, people.n_units)
 
 
 def stratified_folds(rows: DataFrame, n_folds: int, keys: Sequence[str] = RECORDING) -> Folds:
@@ -109,9 +111,6 @@ def stratified_folds(rows: DataFrame, n_folds: int, keys: Sequence[str] = RECORD
 
     filled_at = f"transform(sequence(1, {n_folds}), folds -> {dealt('start + size')} - {dealt('start')}) AS filled_at"
     within_label = Timeline.of(rows, ["label"], keys)
-    folded = (
-        within_label.numbered("turn")
-        .join(spans.selectExpr("label", filled_at), "label")
-        .select(*rows.columns, F.expr("size(filter(filled_at, last_turn -> last_turn < turn)) AS fold"))
-    )
+    turns = look_up(within_label.numbered("turn"), spans.selectExpr("label", filled_at), ["label"])
+    folded = turns.select(*rows.columns, F.expr("size(filter(filled_at, last_turn -> last_turn < turn)) AS fold"))
     return Folds(checkpoint(folded), n_folds, within_label.n_rows)

@@ -122,6 +122,7 @@ class Steps:
                 f"count(_{name}) AS n_{name}",
                 f"coalesce(sum(_{name}), 0) AS sum_{name}",
                 f"coalesce(var_pop(_{name}) * count(_{name}), 0) AS squares_{name}",
+                f"min(_{name}) AS min_{name}",
                 f"max(_{name}) AS max_{name}",
             ]
         return paired.withColumns(inner_steps).groupBy(*layout.piece_key).agg(*map(F.expr, aggregates), *extras)
@@ -157,7 +158,7 @@ class Steps:
             .withColumns(
                 {
                     **{name: F.lit(0) for name in ("n_rows", *self.counts, *sums)},
-                    **{f"max_{name}": F.lit(None) for name in self.values},
+                    **{f"{part}_{name}": F.lit(None) for name in self.values for part in ("min", "max")},
                     **{name: F.lit(None) if name in followed else F.col(f"last_{name}") for name in self.channels},
                     channel: F.lit(False),
                     f"previous_{channel}": F.col(f"last_{channel}"),
@@ -184,6 +185,7 @@ def _with_one_more_value(name: str) -> dict[str, str]:
         n: f"{n} + IF({value} IS NULL, 0, 1)",
         total: f"{total} + coalesce({value}, 0)",
         f"squares_{name}": f"squares_{name} + coalesce({added_square}, 0)",
+        f"min_{name}": f"least(min_{name}, {value})",
         f"max_{name}": f"greatest(max_{name}, {value})",
     }
 
@@ -193,14 +195,14 @@ def _pooled_statistics(name: str) -> list[str]:
 
     The squares between pieces, sum(n * (piece mean - mean)^2), are written with covariances. That
     needs one pass and, unlike a difference of raw squares, keeps its precision when the spread is
-    tiny next to the mean.
+    tiny next to the mean. Equal values give exactly 0, so that scaling never blows up rounding noise.
     """
     n, total = f"n_{name}", f"sum_{name}"
     piece_mean, mean = f"try_divide({total}, {n})", f"try_divide(sum({total}), sum({n}))"
     between = f"count({piece_mean}) * (covar_pop({total}, {piece_mean}) - {mean} * covar_pop({n}, {piece_mean}))"
-    squares = f"sum(squares_{name}) + greatest({between}, 0)"
+    squares = f"IF(min(min_{name}) = max(max_{name}), 0, sum(squares_{name}) + greatest({between}, 0))"
     return [
         f"{mean} AS mean_{name}",
         f"max(max_{name}) AS max_{name}",
-        f"CASE WHEN sum({n}) > 1 THEN sqrt(({squares}) / (sum({n}) - 1)) END AS std_{name}",
+        f"CASE WHEN sum({n}) > 1 THEN sqrt({squares} / (sum({n}) - 1)) END AS std_{name}",
     ]

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,59 +22,74 @@ from gazeloom.runtime import checkpoint
 from gazeloom.sources.folders import hadoop_path, without_wildcards
 
 SNAPSHOT_EVERY = 16
-_WRITE_FOLDER = re.compile(r"(.*/version=(\d+)/write=[^/]+)/_SUCCESS", re.DOTALL)
+_WRITE_FOLDER = re.compile(r"(.*/version=(\d+)/write=([^/]+)-\w+)/_SUCCESS", re.DOTALL)
+
+
+class Version(NamedTuple):
+    """Where a version lies, and the label in its folder's name that says what it holds."""
+
+    folder: str
+    label: str
 
 
 @dataclass
 class StoredTable:
-    """A table whose versions are either whole results or batches of appended rows."""
+    """A table whose versions are either whole results or batches of appended rows.
+
+    A table has one writer at a time. An instance sees the versions that were complete when it was
+    made, and those it writes itself.
+    """
 
     spark: SparkSession
     path: str
 
     def __post_init__(self) -> None:
-        self._schema: StructType | None = None
-
-    def versions(self) -> dict[int, str]:
-        """The folder of each complete version, oldest first."""
         file_system, pattern = hadoop_path(self.spark, f"{without_wildcards(self.path)}/version=*/write=*/_SUCCESS")
         found = [_WRITE_FOLDER.fullmatch(marker.getPath().toString()) for marker in file_system.globStatus(pattern)]
-        return dict(sorted((int(match[2]), match[1]) for match in found))
+        self.versions = dict(sorted((int(match[2]), Version(match[1], match[3])) for match in found))
+        self._schema: StructType | None = None
 
     def next_version(self) -> int:
         """The number after that of the newest version; 0 for a new table."""
-        return max(self.versions(), default=-1) + 1
+        return max(self.versions, default=-1) + 1
+
+    def write(self, version: int, rows: DataFrame, label: str = "rows") -> None:
+        """Write a version that does not exist yet."""
+        folder = f"{self.path}/version={version}/write={label}-{uuid.uuid4().hex}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        self.versions = {**self.versions, version: Version(folder, label)}
+        self._schema = rows.schema
+
+    def read(self, versions: Iterable[int]) -> DataFrame:
+        """The rows of some versions together."""
+        return self._scan(versions).drop("version")
 
     def write_once(self, version: int, compute: Callable[[], DataFrame]) -> DataFrame:
         """Compute and write a version unless it exists, and return it as read back."""
-        folder = self.versions().get(version) or self._write(version, compute(), "rows")
-        return self._read([folder]).drop("version")
+        if version not in self.versions:
+            self.write(version, compute())
+        return self.read([version])
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as the newest version and return them as read back."""
-        return self._read([self._write(self.next_version(), rows, "rows")]).drop("version")
+        return self.write_once(self.next_version(), lambda: rows)
 
     def latest(self) -> DataFrame:
         """The newest version."""
-        return self._read(list(self.versions().values())[-1:]).drop("version")
+        return self.read(sorted(self.versions)[-1:])
 
     def appended(self) -> DataFrame:
         """The rows of all versions together."""
-        return self._read(list(self.versions().values())).drop("version")
+        return self.read(self.versions)
 
-    def _write(self, version: int, rows: DataFrame, kind: str) -> str:
-        folder = f"{self.path}/version={version}/write={kind}-{uuid.uuid4().hex}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        self._schema = rows.schema
-        return folder
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, versions: Iterable[int]) -> DataFrame:
+        folders = [without_wildcards(self.versions[version].folder) for version in versions]
         if not folders:
             raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
         reader = self.spark.read.option("basePath", self.path)
         if self._schema is not None:
             reader = reader.schema(self._schema)
-        return reader.parquet(*map(without_wildcards, folders)).drop("write")
+        return reader.parquet(*folders).drop("write")
 
 
 @dataclass
@@ -88,31 +104,28 @@ class KeyedTable(StoredTable):
 
     def upsert(self, version: int, changes: Callable[[], DataFrame]) -> None:
         """Compute and apply a version's changes unless it exists."""
-        versions = self.versions()
-        if version in versions:
+        if version in self.versions:
             return
-        if len(_since_snapshot(versions)) < SNAPSHOT_EVERY:
-            self._write(version, changes(), "changes")
+        if len(self._since_snapshot()) < SNAPSHOT_EVERY:
+            self.write(version, changes(), "changes")
         else:
             changed = checkpoint(changes())
             unchanged = self.current().join(changed.select(*self.keys).distinct(), list(self.keys), "left_anti")
-            self._write(version, changed.unionByName(unchanged), "snapshot")
+            self.write(version, changed.unionByName(unchanged), "snapshot")
 
     def current(self, matching: DataFrame | None = None) -> DataFrame:
         """The table as it stands, or just the rows that match distinct values of some of its keys."""
-        live = _since_snapshot(self.versions())
-        rows = self._read(live)
+        live = self._since_snapshot()
+        rows = self._scan(live)
         wanted = rows if matching is None else rows.join(matching, matching.columns, "left_semi")
         if len(live) > 1:
             newest = wanted.groupBy(*self.keys).agg(F.max("version").alias("version"))
             wanted = rows.join(newest, [*self.keys, "version"], "left_semi")
         return wanted.select(rows["*"]).drop("version")
 
-
-def _since_snapshot(versions: dict[int, str]) -> list[str]:
-    folders = list(versions.values())
-    snapshots = [place for place, folder in enumerate(folders) if "/write=snapshot-" in folder]
-    return folders[max(snapshots, default=0) :]
+    def _since_snapshot(self) -> list[int]:
+        snapshot = max((number for number, version in self.versions.items() if version.label == "snapshot"), default=0)
+        return [number for number in self.versions if number >= snapshot]
 
 
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:

@@ -12,13 +12,23 @@ from gazeloom.features.recordings import feature_steps, merge_summaries
 from gazeloom.functions.gaze import diameter
 from gazeloom.jobs.training import load_model, with_predictions
 from gazeloom.names import FEATURES, RECORDING
+from gazeloom.operators.lookup import look_up
 from gazeloom.operators.runs import edge_runs, inner_runs, run_fragments
 from gazeloom.runtime import checkpoint
 from gazeloom.sources.store import KeyedTable, StoredTable
-from gazeloom.streaming.job import StreamJob
+from gazeloom.streaming.job import StreamJob, watch_folder
 from gazeloom.streaming.sample_log import LIVE_RECORDING, PIECE_IDS, SampleLog
 
 LATE_AFTER_SECONDS = 10
+FEED_SCHEMA = (
+    "sample_id bigint, received_at timestamp_ntz, participant string, recording string, sampled_at timestamp_ntz,"
+    " pupil_right string, pupil_left string, movement_type string, duration double"
+)
+
+
+def watch_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The stream of the samples in the Parquet files that appear in a folder."""
+    return watch_folder(spark, feed_dir, "parquet", FEED_SCHEMA)
 
 
 class FeedJob(StreamJob):
@@ -72,7 +82,7 @@ class LiveTrackingLoss(FeedJob):
         }
         timed = fresh.where(is_named() & F.col("sampled_at").isNotNull())
         counts = timed.groupBy(*RECORDING, minute).agg(*[tally.alias(name) for name, tally in tallies.items()])
-        if not self.minutes.versions():
+        if not self.minutes.versions:
             return counts
         stored = self.minutes.current(counts.select(*self.minutes.keys))
         totals = [F.sum(name).alias(name) for name in tallies]
@@ -120,7 +130,7 @@ class LiveFixations(FeedJob):
         # Runs of other movements are kept too, so a recording always has rows to replace its old ones.
         edges = checkpoint(self.fragments.current(fresh.select(*RECORDING).distinct()).where("at_edge"))
         ends = edges.groupBy(*RECORDING).agg(F.max("last_place").alias("end"))
-        joined = edge_runs(edges, LIVE_RECORDING, "fixating").join(ends, list(RECORDING))
+        joined = look_up(edge_runs(edges, LIVE_RECORDING, "fixating"), ends, RECORDING)
         return joined.withColumn("is_open", F.expr("last_place = end")).drop("end")
 
 

@@ -33,7 +33,7 @@ class LiveRidge(StreamJob):
 
     def _changed_forms(self, batch: DataFrame) -> DataFrame:
         arrived = latest_forms(batch)
-        if not self.forms.versions():
+        if not self.forms.versions:
             return arrived
         return latest_forms(arrived.unionByName(self.forms.current(arrived.select("participant"))))
 

@@ -6,8 +6,20 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from gazeloom.sources.folders import many_small_files
+from gazeloom.sources.folders import many_small_files, without_wildcards
+
+FILES_PER_BATCH = 20_000
+
+
+def watch_folder(
+    spark: SparkSession, folder: str, file_format: str, schema: StructType | str, **options: object
+) -> DataFrame:
+    """The stream of the files that appear in a folder, however late. Files must appear complete."""
+    # By default Spark ignores a new file whose time is a week older than the newest it has seen.
+    reader = spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=FILES_PER_BATCH, **options)
+    return reader.load(without_wildcards(folder), file_format, schema)
 
 
 class StreamJob(ABC):

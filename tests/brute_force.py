@@ -23,7 +23,7 @@ def number(text: str | None) -> float | None:
 
 
 def export_lines(text: str) -> list[list[str]]:
-    return list(csv.reader(line for line in re.split(r"\r?\n", text.removeprefix("﻿")) if line.strip()))
+    return list(csv.reader(line for line in re.split(r"\r?\n", text.removeprefix("\ufeff")) if line.strip()))
 
 
 def _by_header(records: list[list[str]], wanted: Iterable[str]) -> Iterable[tuple[int, list[str | None]]]:

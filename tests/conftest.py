@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import SparkSession
 from gazeloom.runtime import CHECKPOINT_SETTING, GROUP_LIMIT_SETTING
 from gazeloom.session import build_session
 from tests import made_up
+from tests.running import changed_setting
 
 
 @pytest.fixture(scope="session")
@@ -49,18 +51,8 @@ def empty_study(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change a session setting for one test."""
-    earlier = {}
-
-    def change(name: str, value: object) -> None:
-        earlier.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, str(value))
-
-    yield change
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda name, value: stack.enter_context(changed_setting(spark, name, value))
 
 
 @pytest.fixture

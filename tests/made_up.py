@@ -39,9 +39,9 @@ SCHEMAS = {
 
 # Clocks in New York skip the hour that follows this time.
 START = datetime.datetime(2024, 3, 10, 1, 58)
-PEOPLE = ["Ann", "ann", "Ann ", "Bo, pilot", 'Cy "C"', "Zoë", "Zoë", "Ａ", "\U0001f600", "", "Di", "Ed"]
+PEOPLE = ["Ann", "ann", "Ann ", "Bo, pilot", 'Cy "C"', "Zoë", "Zoe\u0308", "\uff21", "\U0001f600", "", "Di", "Ed"]
 DIRTY_DIAMETERS = [None, "0,00", "0.00", "0,0", "0", " 0,00", "-1,00", " 3,25 ", "3,1E+00", "+.5", "4,", "3,1,4", "err"]
-DIRTY_DIAMETERS += ["", "NaN", "Infinity", "1e999", "3d", "0x1p2", "3,25 mm", "3,2\n", "\t3,2", "٣", "1_0", ","]
+DIRTY_DIAMETERS += ["", "NaN", "Infinity", "1e999", "3d", "0x1p2", "3,25 mm", "3,2\n", "\t3,2", "\u0663", "1_0", ","]
 MOVEMENTS = ["Fixation"] * 6 + ["Saccade"] * 4 + ["EyesNotFound", "Unclassified", "fixation", "Fixation ", None]
 DURATIONS = [20.0, 150.0, 150.5, 151.0, 400.0, 400.0, 899.0, 900.0, 9000.0, 0.0, -5.0, None, math.nan, math.inf]
 

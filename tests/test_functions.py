@@ -27,7 +27,7 @@ def test_diameters(spark):
         "0.00": None,
         "0,0": 0.0,
         " 0,00": 0.0,
-        **dict.fromkeys(["", "NaN", "Infinity", "1e999", "3,1,4", "3,25 mm", "2d", "0x10", "3\n", "٣", None]),
+        **dict.fromkeys(["", "NaN", "Infinity", "1e999", "3,1,4", "3,25 mm", "2d", "0x10", "3\n", "\u0663", None]),
     }
     assert evaluate(spark, gaze.diameter, expected) == list(expected.values())
 

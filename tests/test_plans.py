@@ -13,7 +13,7 @@ from gazeloom.features.order import PER_RECORDING, in_pieces, is_named
 from gazeloom.features.recordings import feature_steps
 from gazeloom.sources.exports import read_exports
 from gazeloom.sources.tables import load
-from gazeloom.streaming.sample_log import SampleLog
+from gazeloom.streaming import sample_log
 
 
 def plan_of(rows):
@@ -48,11 +48,17 @@ def test_small_exports_are_read_without_a_shuffle(spark, tmp_path):
     assert n_shuffles(plan_of(read_exports(spark, str(tmp_path)))) == 0
 
 
-def test_a_live_batch_looks_up_only_its_own_span_of_the_log(spark, small_study, tmp_path):
-    feed = load(spark, small_study, "gaze_feed")
-    log = SampleLog(spark, str(tmp_path), piece_ids=100)
-    one_sample = log.admit(feed, batch_id=0).where(is_named()).orderBy("sample_id").limit(1)
-    assert f"EqualTo(piece_no,{one_sample.first().piece_no})" in plan_of(log.whole_pieces(one_sample))
+@pytest.mark.parametrize("max_listed", [10, 0])
+def test_a_live_batch_looks_up_only_its_own_span_of_the_log(spark, tmp_path, monkeypatch, max_listed):
+    monkeypatch.setattr(sample_log, "MAX_LISTED_PIECES", max_listed)
+    log = sample_log.SampleLog(spark, str(tmp_path), piece_ids=100)
+    for batch_id, (first, end) in enumerate([(-300, 0), (100, 450), (440, 460)]):
+        batch = spark.range(first, end).selectExpr("id AS sample_id", "'P' AS participant", "'R' AS recording")
+        admitted = log.admit(batch, batch_id)
+    pieces = log.whole_pieces(admitted)
+    assert (admitted.count(), pieces.count()) == (10, 60)
+    assert not any("/version=0/" in path for path in pieces.inputFiles())
+    assert re.search(r"PushedFilters: .*Equal(To)?\(piece_no,4\)", plan_of(pieces))
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark):

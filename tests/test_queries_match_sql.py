@@ -16,7 +16,9 @@ from gazeloom.plans import (
     scores,
     scores_sql,
 )
+from gazeloom.runtime import GROUP_LIMIT_SETTING
 from tests.compare import assert_matches_sql
+from tests.running import changed_setting, run_together, selected
 
 SQL = {
     samples.sample_order: samples_sql.SAMPLE_ORDER,
@@ -66,11 +68,23 @@ SQL = {
 pytestmark = pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
 
 
-def test_on_the_study(spark, small_study, query):
-    assert_matches_sql(query(spark, small_study), SQL[query], small_study)
+@pytest.fixture(scope="module")
+def on_the_study(spark, small_study, request):
+    return run_together(spark, selected(request, test_on_the_study), small_study)
 
 
-def test_on_dirty_rows_cut_into_many_slices(spark, messy_study, limit_groups, setting, query):
-    limit_groups(16)
-    setting("spark.sql.session.timeZone", "America/New_York")
-    assert_matches_sql(query(spark, messy_study), SQL[query], messy_study)
+@pytest.fixture(scope="module")
+def on_dirty_rows(spark, messy_study, request):
+    with (
+        changed_setting(spark, GROUP_LIMIT_SETTING, 16),
+        changed_setting(spark, "spark.sql.session.timeZone", "America/New_York"),
+    ):
+        return run_together(spark, selected(request, test_on_dirty_rows_cut_into_many_slices), messy_study)
+
+
+def test_on_the_study(on_the_study, small_study, query):
+    assert_matches_sql(on_the_study[query].result(), SQL[query], small_study)
+
+
+def test_on_dirty_rows_cut_into_many_slices(on_dirty_rows, messy_study, query):
+    assert_matches_sql(on_dirty_rows[query].result(), SQL[query], messy_study)

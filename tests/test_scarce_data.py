@@ -23,15 +23,27 @@ ROWS_FOR_ONE_RECORDING = {
 }
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_study, name):
-    assert len(QUERIES[name](spark, empty_study).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, empty_study, request):
+    return run_together(spark, selected(request, test_empty_tables), empty_study)
 
 
-@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.__module__ == models.__name__])
-def test_one_recording(spark, tmp_path, name):
+@pytest.fixture(scope="module")
+def on_one_recording(spark, tmp_path_factory, request):
     line = {"file_name": "a.csv", "row_in_file": 1, "exported_at": made_up.START}
-    sample = {**line, "participant": "P", "recording": "R"}
-    form = {"response_id": 1, "participant": "P", "score_extended": 120.0}
-    data_dir = made_up.write_tables(tmp_path, gaze_samples=[sample], questionnaire_post=[form])
-    assert len(QUERIES[name](spark, data_dir).collect()) == ROWS_FOR_ONE_RECORDING.get(name, 0)
+    data_dir = made_up.write_tables(
+        tmp_path_factory.mktemp("one"),
+        gaze_samples=[{**line, "participant": "P", "recording": "R"}],
+        questionnaire_post=[{"response_id": 1, "participant": "P", "score_extended": 120.0}],
+    )
+    return run_together(spark, selected(request, test_one_recording), data_dir)
+
+
+@pytest.mark.parametrize("query", QUERIES.values())
+def test_empty_tables(on_empty_tables, query):
+    assert on_empty_tables[query].result().count() == ROWS_WITHOUT_DATA.get(query.__name__, 0)
+
+
+@pytest.mark.parametrize("query", [query for query in QUERIES.values() if query.__module__ == models.__name__])
+def test_one_recording(on_one_recording, query):
+    assert on_one_recording[query].result().count() == ROWS_FOR_ONE_RECORDING.get(query.__name__, 0)

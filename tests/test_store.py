@@ -20,7 +20,7 @@ def test_versions_are_written_once(spark, tmp_path):
     table.write_once(9, lambda: spark.range(2))
     table.publish(spark.range(5, 6))
     reopened = StoredTable(spark, str(tmp_path))
-    assert list(reopened.versions()) == [9, 10]
+    assert list(reopened.versions) == [9, 10]
     assert_rows(reopened.write_once(9, never), [(0,), (1,)])
     assert_rows(reopened.latest(), [(5,)])
     assert_rows(reopened.appended(), [(0,), (1,), (5,)])
@@ -32,7 +32,7 @@ def test_unfinished_writes_are_not_seen(spark, tmp_path):
         table.publish(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("stop")).otherwise(1).alias("id")))
     unmarked = spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     unmarked.parquet(f"{tmp_path}/version=0/write=rows-unfinished")
-    assert table.versions() == {}
+    assert table.versions == {}
     table.write_once(0, lambda: spark.range(1))
     assert_rows(table.appended(), [(0,)])
 

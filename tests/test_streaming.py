@@ -43,7 +43,7 @@ def test_feed_jobs_are_right_after_every_batch(spark, tmp_path, monkeypatch, job
         stream = spark.readStream.schema(load(spark, so_far, "gaze_feed").schema).parquet(str(inbox))
         if end == 400:
             dying = job_type(spark, folder, piece_ids=16)
-            monkeypatch.setattr(getattr(dying, last_table), "_write", stop)
+            monkeypatch.setattr(getattr(dying, last_table), "write", stop)
             with pytest.raises(StreamingQueryException, match="stopped for the test"):
                 dying.run(stream)
         job = job_type(spark, folder, piece_ids=16)
@@ -57,6 +57,13 @@ def test_feed_jobs_are_right_after_every_batch(spark, tmp_path, monkeypatch, job
         assert_matches_sql(job.quarantine.appended().select("sample_id"), set_aside, so_far)
 
 
+def test_a_feed_job_from_the_command_line(spark, small_study, tmp_path):
+    inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "job")
+    load(spark, small_study, "gaze_feed").write.parquet(inbox)
+    main(["feed", "tracking-loss", inbox, folder])
+    assert_matches_sql(feed.LiveTrackingLoss(spark, folder).result(), live_sql.STREAM_TRACKING_LOSS, small_study)
+
+
 def test_a_late_sample_splits_a_fixation_and_another_moves_its_start(spark, tmp_path):
     job = feed.LiveFixations(spark, str(tmp_path), piece_ids=4)
     names = {"participant": "P", "recording": "R"}
