@@ -5,6 +5,7 @@ import pytest
 from gazeloom.plans import models
 from gazeloom.plans.catalog import QUERIES
 from tests import made_up
+from tests.running import run_together, selected
 
 # Reports with one row per feature or pair of columns, whatever the data.
 ROWS_WITHOUT_DATA = {
