@@ -35,7 +35,8 @@ def sequence_features(
         values={"change": steps.change("level"), "run_value": run_start.then(steps.channel_number("level"))},
         counts={"n_runs": run_start, "n_transitions": steps.transition("phase")},
     )
-    return measures.measure(timeline.sliced, Layout(tuple(keys), (SLICE,), place)).select(
+    pieces = timeline.sliced.select(*rows.columns, F.col(SLICE).alias("piece_no"))
+    return measures.measure(pieces, Layout(tuple(keys), ("piece_no",), place)).select(
         *keys,
         F.col("n_rows").alias("n_events"),
         "mean_change",

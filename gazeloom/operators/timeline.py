@@ -41,6 +41,8 @@ class Timeline:
         Keys must not be null; without keys, all rows form one group. Pass ``has_copies`` if rows
         can tie in keys and order, so that a mass of copies is spread over slices too.
         """
+        if SLICE in rows.columns:
+            raise ValueError(f"The column name {SLICE} is reserved.")
         keys, order = tuple(keys), tuple(order)
         n_rows, limit = rows.count(), group_limit(rows.sparkSession)
         if n_rows <= limit and not keys:

@@ -14,10 +14,11 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gazeloom.operators.lookup import look_up
 from gazeloom.runtime import checkpoint
 from gazeloom.sources.folders import hadoop_path, without_wildcards
 
@@ -97,7 +98,7 @@ class KeyedTable(StoredTable):
     """A table in which each version replaces all earlier rows that share ``keys`` with its own.
 
     A version holds only what changed. Every :data:`SNAPSHOT_EVERY` versions one holds the whole
-    table, so that reading does not slow down with age.
+    table, so that reading does not slow down with age. A key must have a bounded number of rows.
     """
 
     keys: Sequence[str]
@@ -117,11 +118,13 @@ class KeyedTable(StoredTable):
         """The table as it stands, or just the rows that match distinct values of some of its keys."""
         live = self._since_snapshot()
         rows = self._scan(live)
-        wanted = rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+        columns = [name for name in rows.columns if name != "version"]
+        if matching is not None:
+            rows = look_up(rows, matching, matching.columns, "left_semi")
         if len(live) > 1:
-            newest = wanted.groupBy(*self.keys).agg(F.max("version").alias("version"))
-            wanted = rows.join(newest, [*self.keys, "version"], "left_semi")
-        return wanted.select(rows["*"]).drop("version")
+            newest = F.max("version").over(Window.partitionBy(*self.keys))
+            rows = rows.withColumn("_newest", newest).where("version = _newest")
+        return rows.selectExpr(*columns)
 
     def _since_snapshot(self) -> list[int]:
         snapshot = max((number for number, version in self.versions.items() if version.label == "snapshot"), default=0)

@@ -99,7 +99,7 @@ class LiveFixations(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, piece_ids: int = PIECE_IDS) -> None:
         super().__init__(spark, folder, piece_ids)
         self.fragments = KeyedTable(spark, f"{folder}/fragments", LIVE_RECORDING.piece_key)
-        self.edge_runs = KeyedTable(spark, f"{folder}/edge_runs", RECORDING)
+        self.edge_runs = KeyedTable(spark, f"{folder}/edge_runs", LIVE_RECORDING.piece_key)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.log.admit(batch, batch_id)
@@ -127,11 +127,13 @@ class LiveFixations(FeedJob):
         return run_fragments(rows, LIVE_RECORDING, "fixating").where("fixating OR at_edge")
 
     def _edge_runs(self, fresh: DataFrame) -> DataFrame:
-        # Runs of other movements are kept too, so a recording always has rows to replace its old ones.
         edges = checkpoint(self.fragments.current(fresh.select(*RECORDING).distinct()).where("at_edge"))
         ends = edges.groupBy(*RECORDING).agg(F.max("last_place").alias("end"))
-        joined = look_up(edge_runs(edges, LIVE_RECORDING, "fixating"), ends, RECORDING)
-        return joined.withColumn("is_open", F.expr("last_place = end")).drop("end")
+        joined = look_up(edge_runs(edges, LIVE_RECORDING, "fixating").where("fixating"), ends, RECORDING)
+        fixations = joined.withColumn("is_open", F.expr("last_place = end")).drop("end")
+        # A blank row per piece replaces its old fixations even when none starts in it any more.
+        blanks = edges.where("opens_piece").select(LIVE_RECORDING.piece_key)
+        return fixations.unionByName(blanks, allowMissingColumns=True)
 
 
 class LiveFeatures(FeedJob):
@@ -158,7 +160,10 @@ class LiveFeatures(FeedJob):
 
 
 class LiveScores(LiveFeatures):
-    """Keeps, beside each recording's features, the ``prediction`` of the model saved in ``model_dir``."""
+    """Keeps, beside each recording's features, the ``prediction`` of the model saved in ``model_dir``.
+
+    The model is loaded when the job opens. A newer one applies only to recordings that change later.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, model_dir: str, piece_ids: int = PIECE_IDS) -> None:
         super().__init__(spark, folder, piece_ids)

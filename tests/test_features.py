@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from gazeloom.features import pupil, recordings
+from gazeloom.features.events import sequence_features
 from gazeloom.features.scores import Pairing, UnequalCounts
 from gazeloom.jobs.ingest import clean_and_report
 from gazeloom.names import FEATURES, SCORES
@@ -59,6 +60,13 @@ def test_both_readings(spark, limit_groups, limit):
             assert [row[name] for row in rows] == pytest.approx(EXPECTED[name][reading], abs=1e-6), name
 
 
+def test_a_hot_user_is_stitched_together_in_order(spark, limit_groups):
+    limit_groups(100)
+    events = spark.range(3_000).selectExpr("1 AS user", "id", "double(id) AS value", "'view' AS type")
+    measured = sequence_features(events, ["user"], ["id"], "value", "type", run_of="view", followed_by="click").first()
+    assert (measured.n_events, measured.max_change, measured.n_view_runs) == (3_000, 1.0, 1)
+
+
 def test_bad_text_is_reported_or_stops_a_strict_run(spark, tmp_path):
     samples = spark.createDataFrame([*SAMPLES, ("p2.csv", 6, "P2", "R3", None, None, "2,00", "2,5 mm")], SCHEMA)
     assert clean_and_report(samples, str(tmp_path)).count() == 11

@@ -78,6 +78,7 @@ def test_a_late_sample_splits_a_fixation_and_another_moves_its_start(spark, tmp_
 
     assert_rows(deliver(0, dict.fromkeys([3, 4, 6, 20], "Fixation")), [(3, 20, 4, 3.0, True)])
     assert_rows(deliver(1, {5: "Saccade", 1: "Fixation"}), [(1, 4, 3, 1.0, False), (6, 20, 2, 6.0, True)])
+    assert_rows(deliver(2, {-9: "Fixation", 30: None}), [(-9, 4, 4, -9.0, False), (6, 20, 2, 6.0, False)])
 
 
 def test_the_highest_form_counts_whenever_it_arrives(spark, messy_study, tmp_path):
