@@ -9,10 +9,10 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import SparkSession
 
-from gazeloom.runtime import CHECKPOINT_SETTING, GROUP_LIMIT_SETTING
+from gazeloom.runtime import CHECKPOINT_SETTING
 from gazeloom.session import build_session
 from tests import made_up
-from tests.running import changed_setting
+from tests.running import changed_setting, small_groups
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +56,7 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 
 @pytest.fixture
-def limit_groups(setting: Callable[[str, object], None]) -> Callable[[int], None]:
-    """Lower the group limit for one test, so that small data takes the paths meant for huge groups."""
-    return lambda rows: setting(GROUP_LIMIT_SETTING, rows)
+def limit_groups(spark: SparkSession) -> Iterator[Callable[[int], None]]:
+    """Lower the group limit for one test."""
+    with ExitStack() as stack:
+        yield lambda rows: stack.enter_context(small_groups(spark, rows))

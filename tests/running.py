@@ -9,7 +9,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from gazeloom.runtime import checkpoint
+from gazeloom.runtime import GROUP_LIMIT_SETTING, checkpoint
 
 
 @contextmanager
@@ -25,6 +25,16 @@ def changed_setting(spark: SparkSession, name: str, value: object) -> Iterator[N
             spark.conf.set(name, earlier)
 
 
+@contextmanager
+def small_groups(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Make small data take the paths meant for huge groups, and keep it spread over several tasks."""
+    with (
+        changed_setting(spark, GROUP_LIMIT_SETTING, limit),
+        changed_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+    ):
+        yield
+
+
 def run_together(spark: SparkSession, queries: Iterable[Callable], data_dir: str) -> dict[Callable, Future]:
     """Run queries side by side, as tiny inputs leave most cores idle. Each future holds a DataFrame or an error."""
 

@@ -16,9 +16,8 @@ from gazeloom.plans import (
     scores,
     scores_sql,
 )
-from gazeloom.runtime import GROUP_LIMIT_SETTING
 from tests.compare import assert_matches_sql
-from tests.running import changed_setting, run_together, selected
+from tests.running import changed_setting, run_together, selected, small_groups
 
 SQL = {
     samples.sample_order: samples_sql.SAMPLE_ORDER,
@@ -75,10 +74,7 @@ def on_the_study(spark, small_study, request):
 
 @pytest.fixture(scope="module")
 def on_dirty_rows(spark, messy_study, request):
-    with (
-        changed_setting(spark, GROUP_LIMIT_SETTING, 16),
-        changed_setting(spark, "spark.sql.session.timeZone", "America/New_York"),
-    ):
+    with small_groups(spark, 16), changed_setting(spark, "spark.sql.session.timeZone", "America/New_York"):
         return run_together(spark, selected(request, test_on_dirty_rows_cut_into_many_slices), messy_study)
 
 
