@@ -8,5 +8,5 @@ and Bayardo, 2009) instead:
 * ``small_nodes`` finishes each such node in the task that Spark shuffles its rows to.
 
 The rows to predict travel down the trees with the training rows, so no tree is ever gathered.
-Boosted trees are shallow and few, and ``boosting`` leaves them to MLlib.
+Boosted trees are shallow and few, so ``boosting`` leaves them to MLlib when the rows span many tasks.
 """

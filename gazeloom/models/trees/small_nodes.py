@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +25,28 @@ ship_with_tasks(__name__)
 ROWS_AT_ONCE = 1 << 15
 
 
-@dataclass
-class _Level:
-    """The nodes at one depth of several trees. The first five arrays have one entry per tree and row."""
+class _Members(NamedTuple):
+    """One entry for each training row in each tree."""
 
     row: np.ndarray
     weight: np.ndarray
     amount: np.ndarray
     node: np.ndarray
     cell: np.ndarray
+
+
+class _Cuts(NamedTuple):
+    """One way to split each node. The purity is minus infinity where the feature does not vary."""
+
+    purity: np.ndarray
+    threshold: np.ndarray
+
+
+@dataclass
+class _Level:
+    """The nodes at one depth of several trees, and the best split found for each so far."""
+
+    members: _Members
     cell_node: np.ndarray
     cell_class: np.ndarray
     node_tree: np.ndarray
@@ -40,34 +54,50 @@ class _Level:
 
     def __post_init__(self) -> None:
         self.n_nodes = len(self.node_tree)
-        self.node_weight = np.bincount(self.node, self.weight, self.n_nodes)
-        self.cell_amount = np.bincount(self.cell, self.amount, len(self.cell_node))
-        self.node_squares = self.squares(self.cell_amount)
+        self.node_weight = np.bincount(self.members.node, self.members.weight, self.n_nodes)
+        self.cell_amount = np.bincount(self.members.cell, self.members.amount, len(self.cell_node))
+        self.node_squares = self.per_node(self.cell_amount**2)
         self.feature = np.zeros(self.n_nodes, np.intp)
-        self.threshold = np.zeros(self.n_nodes)
-        self.purity_after = np.full(self.n_nodes, -np.inf)
+        self.best = _Cuts(np.full(self.n_nodes, -np.inf), np.zeros(self.n_nodes))
 
-    def squares(self, cell_amount: np.ndarray) -> np.ndarray:
-        return np.bincount(self.cell_node, cell_amount**2, self.n_nodes)
+    def per_node(self, per_cell: np.ndarray) -> np.ndarray:
+        """Sum a figure over each node's cells."""
+        return np.bincount(self.cell_node, per_cell, self.n_nodes)
 
     @property
     def splits(self) -> np.ndarray:
-        return self.purity_after > -np.inf
+        """Whether each node has a split. The others are leaves."""
+        return self.best.purity > -np.inf
+
+    def consider(self, feature: np.ndarray, cuts: _Cuts) -> None:
+        """Keep the cuts that beat their node's best."""
+        better = cuts.purity > self.best.purity
+        self.feature = np.where(better, feature, self.feature)
+        self.best = _Cuts(*np.where(better, cuts, self.best))
 
-    def route(self, x: np.ndarray, row: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def route(self, x: np.ndarray, row: np.ndarray, node: np.ndarray) -> tuple[np.ndarray | slice, np.ndarray]:
         """Which of some rows are in nodes that split, and the children they go to."""
-        moving = np.flatnonzero(self.splits[node])
+        moving = _in_nodes(self.splits, node)
         row, node = row[moving], node[moving]
-        goes_right = x.ravel()[(self.feature * x.shape[1])[node] + row] > self.threshold[node]
-        return moving, (2 * np.cumsum(self.splits) - 2)[node] + goes_right
+        goes_right = x.ravel()[(self.feature * x.shape[1])[node] + row] > self.best.threshold[node]
+        return moving, self._left_child()[node] + goes_right
 
     def children(self, x: np.ndarray) -> _Level:
-        moving, node = self.route(x, self.row, self.node)
-        cell, halves = _renumber(2 * self.cell[moving] + (node & 1), 2 * len(self.cell_node))
-        cell_node = (2 * np.cumsum(self.splits) - 2)[self.cell_node[halves >> 1]] + (halves & 1)
-        node_tree, node_seed = np.repeat(self.node_tree[self.splits], 2), _draws(self.node_seed[self.splits], 2)
-        entries = self.row[moving], self.weight[moving], self.amount[moving], node, cell
-        return _Level(*entries, cell_node, self.cell_class[halves >> 1], node_tree, node_seed.ravel())
+        """The next level. Each cell falls into at most two halves, one in each child of its node."""
+        row, weight, amount, node, cell = self.members
+        moving, child = self.route(x, row, node)
+        child_cell, halves = _renumber(2 * cell[moving] + (child & 1), 2 * len(self.cell_node))
+        parent_cell, side = np.divmod(halves, 2)
+        return _Level(
+            _Members(row[moving], weight[moving], amount[moving], child, child_cell),
+            cell_node=self._left_child()[self.cell_node[parent_cell]] + side,
+            cell_class=self.cell_class[parent_cell],
+            node_tree=np.repeat(self.node_tree[self.splits], 2),
+            node_seed=_draws(self.node_seed[self.splits], 2).ravel(),
+        )
+
+    def _left_child(self) -> np.ndarray:
+        return 2 * np.cumsum(self.splits) - 2
 
 
 class Subtrees:
@@ -112,7 +142,7 @@ class Subtrees:
         gained = np.zeros((max(self.trees) + 1, len(self.x)))
         for trees in self._batches() if len(self.training) else ():
             for level in self._levels(trees):
-                gain = level.purity_after - level.node_squares / level.node_weight
+                gain = level.best.purity - level.node_squares / level.node_weight
                 np.add.at(gained, (level.node_tree, level.feature), np.maximum(gain, 0))
         tree, feature = np.nonzero(gained)
         return self._table(tree=tree, feature=feature, gain=gained[tree, feature])
@@ -153,7 +183,7 @@ class Subtrees:
         amount = weight if self.forest.classifies else weight * _on_grid(self.label)[row]
         cell, pairs = _renumber(node * len(self.classes) + self.row_class[row], len(trees) * len(self.classes))
         seed = _mixed(_mixed(trees.astype(np.uint64) + np.uint64(self.forest.seed << 32)) + np.uint64(self.root))
-        level = _Level(row, weight, amount, node, cell, *np.divmod(pairs, len(self.classes)), trees, seed)
+        level = _Level(_Members(row, weight, amount, node, cell), *np.divmod(pairs, len(self.classes)), trees, seed)
         for _ in range(self.root.bit_length() - 1, self.forest.max_depth):
             self._choose_splits(level)
             if not level.splits.any():
@@ -164,46 +194,50 @@ class Subtrees:
 
     def _choose_splits(self, level: _Level) -> None:
         """Try each impure node's features in a random order until enough of them have varied."""
-        n_features = len(self.x)
-        label = self.label[level.row]
+        node, label = level.members.node, self.label[level.members.row]
         some_label = np.empty(level.n_nodes)
-        some_label[level.node] = label
-        to_try = np.zeros(level.n_nodes, np.intp)
-        to_try[level.node[label != some_label[level.node]]] = self.forest.features_per_split(n_features)
-        draws = _draws(~level.node_seed, n_features)
-        find_cuts = self._random_cuts if self.forest.random_thresholds else self._best_cuts
-        trying = None
+        some_label[node] = label
+        is_impure = np.bincount(node, label != some_label[node], level.n_nodes) > 0
+        to_try = is_impure * self.forest.features_per_split(len(self.x))
+
+        draws = _draws(~level.node_seed, len(self.x))
+        members, n_trying = level.members, level.n_nodes
         for feature, draw in zip(np.argsort(draws, axis=1).T, draws.T):
-            if not np.array_equal(trying, to_try > 0):
-                trying = to_try > 0
-                if not trying.any():
-                    break
-                chosen = slice(None) if trying.all() else np.flatnonzero(trying[level.node])
-                entries = [values[chosen] for values in (level.row, level.weight, level.amount, level.node, level.cell)]
+            if not to_try.any():
+                break
+            if np.count_nonzero(to_try) < n_trying:
+                still_trying, n_trying = _in_nodes(to_try > 0, members.node), np.count_nonzero(to_try)
+                members = _Members(*[values[still_trying] for values in members])
+            place = (feature * len(self.label))[members.node] + members.row
             with np.errstate(divide="ignore", invalid="ignore"):
-                purity, threshold = find_cuts(level, feature * len(self.label), draw, *entries)
-            better = purity > level.purity_after
-            level.feature[better], level.threshold[better] = feature[better], threshold[better]
-            level.purity_after[better] = purity[better]
-            to_try -= purity > -np.inf
-
-    def _random_cuts(self, level, offset, draw, row, weight, amount, node, cell) -> tuple[np.ndarray, np.ndarray]:
-        """Purity and threshold of one cut per node, uniform between the feature's extremes there."""
-        value = self.x.ravel()[offset[node] + row]
+                if self.forest.random_thresholds:
+                    cuts = self._random_cuts(level, members, place, share=_mixed(draw) / 2.0**64)
+                else:
+                    cuts = self._best_cuts(level, members, place)
+            level.consider(feature, cuts)
+            to_try -= cuts.purity > -np.inf
+
+    def _random_cuts(self, level: _Level, members: _Members, place: np.ndarray, share: np.ndarray) -> _Cuts:
+        """Per node, the cut at ``share`` of the range of its members' values, found at ``place`` in ``x``."""
+        _, weight, amount, node, cell = members
+        value = self.x.ravel()[place]
         low, high = np.full(level.n_nodes, np.inf), np.full(level.n_nodes, -np.inf)
         np.minimum.at(low, node, value)
         np.maximum.at(high, node, value)
-        threshold = _between(low, high, _mixed(draw) / 2.0**64)
+        threshold = _between(low, high, share)
         is_left = value <= threshold[node]
         left = np.bincount(cell, amount * is_left, len(level.cell_node))
-        left_weight = np.bincount(node, weight * is_left, level.n_nodes)
-        right_squares = level.squares(level.cell_amount - left)
-        purity = level.squares(left) / left_weight + right_squares / (level.node_weight - left_weight)
-        return np.where(low < high, purity, -np.inf), threshold
-
-    def _best_cuts(self, level, offset, draw, row, weight, amount, node, cell) -> tuple[np.ndarray, np.ndarray]:
-        """Purity and threshold of the best cut per node, among all gaps between the feature's values."""
-        place = offset[node] + row
+        if self.forest.classifies:
+            left_weight = level.per_node(left)
+        else:
+            left_weight = np.bincount(node, weight * is_left, level.n_nodes)
+        right, right_weight = level.cell_amount - left, level.node_weight - left_weight
+        purity = level.per_node(left**2) / left_weight + level.per_node(right**2) / right_weight
+        return _Cuts(np.where(low < high, purity, -np.inf), threshold)
+
+    def _best_cuts(self, level: _Level, members: _Members, place: np.ndarray) -> _Cuts:
+        """Per node, the best cut among all gaps between its members' values, found at ``place`` in ``x``."""
+        _, weight, amount, node, cell = members
         key, order = _sorted(node * len(self.label) + self.rank.ravel()[place])
         node, amount = node[order], amount[order]
         starts, sizes = _stretches(node)
@@ -213,6 +247,7 @@ class Subtrees:
             sorted_cell, by_cell = _sorted(cell)
             left_in_cell = np.empty(len(cell))
             left_in_cell[by_cell] = _running(amount[by_cell], *_stretches(sorted_cell))
+            # Moving a member to the left changes only its own cell's square on either side.
             growth = amount * (2 * left_in_cell - amount)
             left_squares = _running(growth, starts, sizes)
             lost = _running(2 * amount * level.cell_amount[cell] - growth, starts, sizes)
@@ -227,7 +262,7 @@ class Subtrees:
         purity[node[starts]] = np.maximum.reduceat(at_cut, starts)
         best = np.flatnonzero((at_cut == purity[node]) & (at_cut > -np.inf))
         threshold[node[best]] = _between(*self.x.ravel()[place[order[[best, best + 1]]]], 0.5)
-        return purity, threshold
+        return _Cuts(purity, threshold)
 
 
 def _by_feature(rows: pa.Table) -> np.ndarray:
@@ -236,6 +271,11 @@ def _by_feature(rows: pa.Table) -> np.ndarray:
     return np.ascontiguousarray(values.reshape(len(rows), -1).T) if len(rows) else np.empty((0, 0))
 
 
+def _in_nodes(chosen: np.ndarray, node: np.ndarray) -> np.ndarray | slice:
+    """An index of the entries whose node is chosen; it copies nothing if all nodes are."""
+    return slice(None) if chosen.all() else np.flatnonzero(chosen[node])
+
+
 def _on_grid(values: np.ndarray) -> np.ndarray:
     """The values rounded to 34 bits of the largest. Their sums are exact, so rounding never breaks a tie."""
     step = np.spacing(np.abs(values).max()) * 2**19

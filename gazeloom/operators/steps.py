@@ -145,7 +145,7 @@ class Steps:
             .agg(*map(F.expr, aggregates), *extras)
         )
 
-    def closing_piece(self, linked: DataFrame, layout: Layout, channel: str) -> DataFrame:
+    def closing_piece(self, summaries: DataFrame, layout: Layout, channel: str) -> DataFrame:
         """An empty piece after the very last row, which ends a run of ``channel`` left open there.
 
         Channels that no step follows from row to row repeat the last row's values.
@@ -153,7 +153,7 @@ class Steps:
         followed = {step.channel for step in (*self.values.values(), *self.counts.values())}
         sums = [f"{part}_{name}" for name in self.values for part in ("n", "sum", "squares")]
         return (
-            linked.orderBy(*map(F.desc, layout.piece))
+            summaries.orderBy(*map(F.desc, layout.piece))
             .limit(1)
             .withColumns(
                 {
