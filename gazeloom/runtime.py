@@ -6,7 +6,9 @@ import atexit
 import shutil
 import sys
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -24,6 +26,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 GROUP_LIMIT_SETTING = "spark.gazeloom.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 200_000
 
+# By default Spark reckons 4 MB for opening a file and makes no smaller split. But exports are a few
+# kilobytes each, and 4 MB of Parquet hold almost a million samples.
+FINE_SPLITS = {"spark.sql.files.openCostInBytes": "128k"}
+
+_TUNING_LOCK = threading.Lock()
+_TUNERS: Counter[tuple[int, str]] = Counter()
+
 
 def group_limit(spark: SparkSession) -> int:
     """The most rows of one group that a task may hold. Larger groups are split first."""
@@ -59,7 +68,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with tuned(rows.sparkSession, FINE_SPLITS):
+        return rows.checkpoint()
 
 
 def written(rows: DataFrame) -> DataFrame:
@@ -68,7 +78,8 @@ def written(rows: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's size estimate, which grows without bound in a loop of joins.
     """
     folder = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    with tuned(rows.sparkSession, FINE_SPLITS):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -93,15 +104,23 @@ def concurrently(spark: SparkSession, calls: Iterable[Callable[[], T]]) -> list[
 
 @contextmanager
 def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply performance settings for a while, except those that the session sets itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Apply performance settings until the last thread that wants them is done.
+
+    Whatever the session sets itself is left alone.
+    """
+    with _TUNING_LOCK:
+        held = [name for name in settings if _TUNERS[id(spark), name] or spark.conf.get(name, None) is None]
+        for name in held:
+            spark.conf.set(name, settings[name])
+            _TUNERS[id(spark), name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _TUNING_LOCK:
+            for name in held:
+                _TUNERS[id(spark), name] -= 1
+                if not _TUNERS[id(spark), name]:
+                    spark.conf.unset(name)
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -6,7 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from gazeloom.runtime import FINE_SPLITS
+
 SETTINGS = {
+    **FINE_SPLITS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -14,7 +17,6 @@ SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     # Samples compress to a few bytes each, so even one megabyte of them is worth a task.
-    "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Long jobs repeat the same stages, whose compiled code would not fit the default cache.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -14,7 +14,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazeloom.runtime import ship_with_tasks, tuned
+from gazeloom.runtime import FINE_SPLITS, ship_with_tasks, tuned
 
 ship_with_tasks(__name__)
 
@@ -42,19 +42,9 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager:
-    """Settings for reading raw folders.
-
-    By default Spark reckons 4 MB for opening a file, which makes a task and an output file of every
-    32 small files, and it starts a task for each file that a stream looks up.
-    """
-    lookup_tasks = 4 * spark.sparkContext.defaultParallelism
-    return tuned(
-        spark,
-        {
-            "spark.sql.files.openCostInBytes": "128k",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(lookup_tasks),
-        },
-    )
+    """Settings for reading raw folders. By default Spark starts a task for each path that it looks up."""
+    lookup_tasks = str(4 * spark.sparkContext.defaultParallelism)
+    return tuned(spark, {**FINE_SPLITS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": lookup_tasks})
 
 
 def scanned_depth(spark: SparkSession, folder: str) -> Column:
