@@ -12,7 +12,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gazeloom.runtime import checkpoint, group_limit
@@ -67,45 +67,61 @@ class Timeline:
 
     def previous(self, **values: Column) -> Timeline:
         """Add the latest non-null value on the group's earlier rows."""
-        return self._look_back(values, lambda value: F.last(value, ignorenulls=True), F.coalesce)
+
+        def latest(value: Column) -> Column:
+            return F.last(value, ignorenulls=True)
+
+        def per_stretch() -> DataFrame:
+            so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            is_end = F.lead(SLICE).over(self._window()).isNull().alias("_is_end")
+            seen = [latest(value).over(so_far).alias(name) for name, value in values.items()]
+            return self._one_task_per_slice().select(*self.keys, SLICE, *seen, is_end).where("_is_end")
+
+        return self._look_back(values, latest, per_stretch, F.coalesce)
 
     def total_before(self, **amounts: Column) -> Timeline:
         """Add the sum over the group's earlier rows, 0 if there are none."""
-        return self._look_back(amounts, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+
+        def per_stretch() -> DataFrame:
+            totals = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+            return self.sliced.groupBy(*self.keys, SLICE).agg(*totals)
+
+        return self._look_back(amounts, F.sum, per_stretch, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
 
     def numbered(self, name: str) -> DataFrame:
         """The rows with a gapless bigint number from 1 within each group."""
         return self.total_before(**{name: F.lit(1)}).rows.withColumn(name, F.col(name) + 1)
 
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
+
+    def _one_task_per_slice(self) -> DataFrame:
+        return self.sliced.repartitionById(self.n_slices, F.col(SLICE))
+
     def _look_back(
         self,
         inputs: Mapping[str, Column],
         fold: Callable[[Column], Column],
+        per_stretch: Callable[[], DataFrame],
         combine: Callable[[Column, Column], Column],
     ) -> Timeline:
-        stretch = [*self.keys, SLICE]
-        in_slice = Window.partitionBy(*stretch).orderBy(*self.order)
-        earlier_rows = in_slice.rowsBetween(Window.unboundedPreceding, -1)
+        """Fold each input over the earlier rows of the slice, and combine that with the earlier slices'.
+
+        ``per_stretch`` gives the inputs folded over each group's whole stretch of each slice.
+        """
+        earlier_rows = self._window().rowsBetween(Window.unboundedPreceding, -1)
         near = {name: fold(value).over(earlier_rows) for name, value in inputs.items()}
         if self.n_slices == 1:
             added = {name: combine(near[name], F.lit(None)) for name in inputs}
             return replace(self, sliced=self.sliced.withColumns(added))
 
-        so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        stretch_ends = self.sliced.select(
-            *stretch,
-            *[fold(value).over(so_far).alias(name) for name, value in inputs.items()],
-            F.lead(SLICE).over(in_slice).isNull().alias("_is_end"),
-        ).where("_is_end")
         slices = Window.partitionBy(*self.keys).orderBy(SLICE)
         earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
-        carries = stretch_ends.select(
-            *stretch,
-            F.struct(*[fold(F.col(name)).over(earlier_slices).alias(name) for name in inputs]).alias("_carry"),
-            (F.row_number().over(slices) > 1).alias("_continues"),
-        ).where("_continues")
+        far = F.struct(*[fold(F.col(name)).over(earlier_slices).alias(name) for name in inputs])
+        carry = F.when(F.row_number().over(slices) > 1, far).alias("_carry")
+        carries = per_stretch().select(*self.keys, SLICE, carry).where("_carry IS NOT NULL")
         # Only one group can continue into a slice, so there are fewer than MAX_SLICES carries.
-        joined = self.sliced.join(F.broadcast(carries), stretch, "left")
+        joined = self._one_task_per_slice().join(F.broadcast(carries), [*self.keys, SLICE], "left")
         added = {name: combine(near[name], F.col("_carry")[name]) for name in inputs}
         return replace(self, sliced=joined.withColumns(added).select(*self.sliced.columns, *inputs))
 
