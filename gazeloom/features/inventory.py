@@ -103,7 +103,7 @@ def quality_report(samples: DataFrame) -> DataFrame:
 
 
 def monthly_reach(samples: DataFrame) -> DataFrame:
-    """Estimated distinct participants and recordings per cohort and month, and participants so far.
+    """Per cohort and month: its samples and recordings, and estimates of its participants and of those so far.
 
     The running figure is a union of the months' sketches, so the samples are scanned only once.
     """

@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 from gazeloom.features.order import PER_RECORDING, PIECE_ROWS, in_pieces, is_named
 from gazeloom.features.recordings import feature_steps, merge_summaries
-from gazeloom.names import FEATURES, RECORDING
+from gazeloom.names import FEATURES, FIXATION_FEATURES, PUPIL_FEATURES, RECORDING
 from gazeloom.operators.pieces import Layout
 from gazeloom.runtime import checkpoint, no_rows, written
 from gazeloom.sources.store import KeyedTable
 
-FEATURE_SCHEMA = (
-    f"participant string, recording string, {' double, '.join(FEATURES)} bigint,"
-    " n_batches bigint, last_exported_at timestamp_ntz"
+FEATURE_SCHEMA = ", ".join(
+    [
+        "participant string, recording string",
+        *[f"{name} double" for name in (*PUPIL_FEATURES, *FIXATION_FEATURES)],
+        "saccade_count bigint, n_batches bigint, last_exported_at timestamp_ntz",
+    ]
 )
 
 

@@ -86,8 +86,8 @@ def boosting_learner(boosting: Boosting, keys: Sequence[str] = RECORDING) -> Lea
     """
     across_tasks = mllib_learner(functools.partial(boosting.fit, keys=keys))
     vote = functools.partial(Subtrees.boosted_votes, n_stages=boosting.n_trees, learning_rate=boosting.learning_rate)
-    stump = settings.Forest(classifies=False, max_depth=boosting.max_depth, seed=boosting.seed)
-    within_tasks = forest_learner(stump, keys, vote)
+    one_tree = settings.Forest(classifies=False, max_depth=boosting.max_depth, seed=boosting.seed)
+    within_tasks = forest_learner(one_tree, keys, vote)
 
     def learn(folds: Folds, features: Sequence[str]) -> DataFrame:
         is_small = folds.rows.count() <= rows_per_task(folds.rows.sparkSession)

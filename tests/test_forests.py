@@ -140,3 +140,13 @@ def test_boosting_across_tasks_learns_the_signal(spark, limit_groups):
     predicted = boosting_learner(Boosting(n_trees=15), ["key"])(Folds(data.rows, 2, 400), NAMES).toPandas()
     assert sorted(predicted.key) == list(range(400))
     assert data.relative_error(predicted[predicted.fold == 0].sort_values("key").prediction) < 0.35
+
+
+def test_boosting_across_tasks_takes_steps_of_the_learning_rate(spark):
+    data = Planted(spark, classifies=False)
+    first = brute_force.tree(data.x, data.y, depth=1)
+    fitted = np.array([first(row) for row in data.x])
+    second = brute_force.tree(data.x, data.y - fitted, depth=1)
+    model = Boosting(n_trees=2, max_depth=1).fit(data.rows, NAMES, ["key"])
+    predicted = model.transform(data.rows).select("key", "prediction").toPandas().sort_values("key").prediction
+    assert predicted.to_numpy() == close(fitted + 0.1 * np.array([second(row) for row in data.x]))

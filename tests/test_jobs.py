@@ -116,5 +116,6 @@ def test_refresh_is_right_after_each_month_despite_stops_and_repeats(spark, mess
         current = job.catch_up(before=month + datetime.timedelta(days=1))
         assert_matches_sql(current, f"WITH gaze_samples AS ({so_far}) {REFRESH_RECORDING_FEATURES}", messy_study)
     assert job.finished_months() == months
+    assert FeatureRefresh(samples, str(tmp_path / "unused")).result().dtypes == job.result().dtypes
     with pytest.raises(ValueError, match="2023-10 cannot follow"):
         job.apply(datetime.date(2023, 10, 1))
