@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from gazeloom.runtime import checkpoint, group_limit
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left or semi join of ``rows`` with a ``table`` of one narrow row per key.
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", is_stored: bool = False
+) -> DataFrame:
+    """An inner, left, semi or anti join of ``rows`` with a ``table`` of one narrow row per key.
 
     A table within the group limit is broadcast. Otherwise only its entries for the hottest keys
     are, and the other rows take an ordinary shuffle join. Adaptive execution cannot be left to do
     this: it does not split a skewed join when one side has just been aggregated by the same keys.
+    The table is checkpointed first, unless it ``is_stored`` already.
     """
     keys, limit = list(keys), group_limit(rows.sparkSession)
-    table = checkpoint(table)
+    table = table if is_stored else checkpoint(table)
     if table.count() <= limit:
         return rows.join(F.broadcast(table), keys, how)
 

@@ -72,15 +72,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
         return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: slower to start, more compact, and with a known size.
 
     A checkpoint inherits its plan's size estimate, which grows without bound in a loop of joins.
+    ``reader`` is the session that goes on with the rows, if it is not their own.
     """
     folder = new_folder(rows.sparkSession, "rows")
     with tuned(rows.sparkSession, FINE_SPLITS):
         rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 def small_frame(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:

@@ -25,6 +25,8 @@ def watch_folder(
 class StreamJob(ABC):
     """A job whose tables and stream offsets live together in ``folder``."""
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
 
@@ -38,7 +40,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from where the job stopped: at an interval such as ``"1 minute"``, or until caught up."""
-        writer = stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", f"{self.folder}/offsets")
+        writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        writer = writer.option("checkpointLocation", f"{self.folder}/offsets")
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:
