@@ -29,6 +29,11 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(utf8()).alias("text_hash"))
 
 
+def key_and_text(docs: DataFrame) -> DataFrame:
+    """Just the ``row_key`` and ``text`` as bytes that are never null."""
+    return docs.select(row_key().alias("row_key"), utf8().alias("text"))
+
+
 def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``decisions`` (``row_key``, ``kept``) lets stay.
 
@@ -37,7 +42,8 @@ def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     verdicts = decisions.groupBy("row_key").agg(F.bool_or("kept").alias("some"), F.bool_and("kept").alias("all"))
     affected = written(verdicts.where(~F.col("all")))
     keyed = docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))
-    untouched = look_up(keyed, affected.select("row_key"), ["row_key"], "left_anti")
-    repeated = look_up(keyed, affected.where(F.col("some")).select("row_key"), ["row_key"], "left_semi")
+    untouched = look_up(keyed, affected.select("row_key"), ["row_key"], "left_anti", is_stored=True)
+    contested = affected.where(F.col("some")).select("row_key")
+    repeated = look_up(keyed, contested, ["row_key"], "left_semi", is_stored=True)
     one_each = repeated.groupBy("row_key").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
     return untouched.unionByName(one_each).select("row.*")

@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazeloom.llm import byte_bpe, language, packing, secret_scan
+from gazeloom.llm import byte_bpe, language, lm_scoring, packing, secret_scan, toxicity
 from gazeloom.llm.corpus import is_held_out
+from gazeloom.llm.embedding_dedup import StableHash, similar_vectors
+from gazeloom.llm.exact_dedup import duplicate_groups
+from gazeloom.llm.jaccard_join import similar_documents
+from gazeloom.llm.shingles import Similarity
 from gazeloom.llm.subwords import tokenizer_file
 from gazeloom.llm.token_store import TokenStore
+from gazeloom.llm.unigrams import UnigramModel
+from gazeloom.operators.lookup import look_up
 from gazeloom.runtime import new_folder
 from gazeloom.sources.tables import load
 
 SEQUENCE_TOKENS = 1024
+TOXIC_FROM = 0.5
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +45,18 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many have exactly its text, and which of them stays."""
+    groups = duplicate_groups(load(spark, data_dir, "documents"))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its links to those that share 90 percent of its three-word shingles, and its component."""
+    linked = similar_documents(load(spark, data_dir, "documents"), Similarity(words=3, percent=90))
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how often each plain rule hits, a digest of those hits, and all spans as ``kind:start:end``."""
 
@@ -76,3 +95,41 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding: its links at a cosine of 0.95 or more, its component, and whether it stays."""
+    return similar_vectors(load(spark, data_dir, "embeddings"), StableHash(min_cosine=0.95))
+
+
+def learned_toxicity(docs: DataFrame, data_dir: str) -> Column:
+    """The toxicity of ``text`` by a model of those ``docs`` that have a label and are not held out."""
+    labels = load(docs.sparkSession, data_dir, "labels").where(~is_held_out(5))
+    return toxicity.fit(docs, labels).score(docs.sparkSession)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic, learned from four fifths of the labels."""
+    docs = load(spark, data_dir, "documents")
+    scored = docs.select("doc_id", is_held_out(5).alias("held_out"), learned_toxicity(docs, data_dir).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under an attention model and a word baseline, both of nine tenths of them."""
+    docs, is_training = load(spark, data_dir, "documents"), ~is_held_out(10)
+    words = UnigramModel.fit(docs.where(is_training))
+    baseline = words.score(docs).withColumnRenamed("score", "base_score")
+    corpus = lm_scoring.SubwordCorpus.of(docs, tokenizer_file("word_bpe_49k.json"))
+    scores = lm_scoring.train(corpus.where(is_training)).score(corpus)
+    return look_up(baseline, scores.dropDuplicates(["row_key"]), ["row_key"]).select(
+        "doc_id",
+        is_held_out(10).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(words.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "n_subwords",
+        "perplexity",
+    )

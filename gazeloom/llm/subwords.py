@@ -143,7 +143,7 @@ def with_end(ids: pa.Array, end_id: int) -> pa.Array:
 
 
 def encoded(batches: Iterable[pa.RecordBatch], encode: Encoder, end_id: int | None = None) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``doc_id`` and ``text`` into bounded batches of ``doc_id`` and ``ids``."""
+    """The rows in bounded batches, with ``ids`` as their last column instead of ``text``."""
     for batch in sliced(batches, "text"):
         ids = encode(batch["text"])
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids if end_id is None else with_end(ids, end_id)})
+        yield batch.drop_columns("text").append_column("ids", ids if end_id is None else with_end(ids, end_id))

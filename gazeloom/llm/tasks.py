@@ -59,3 +59,30 @@ def unflatten(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes of ``values`` between consecutive ``bounds``, as binary values."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def matrices(rows: pa.Array, dtype: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length among some binary values: the places of those values, and their numbers as a matrix."""
+    lengths = pc.binary_length(rows).to_numpy()
+    for length in np.unique(lengths):
+        places = np.flatnonzero(lengths == length)
+        yield places, flatten(rows.take(places), dtype)[0].reshape(len(places), length // np.dtype(dtype).itemsize)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Recut non-empty batches that are sorted by ``key``, so that none splits the rows of a key."""
+    pending: list[pa.RecordBatch] = []
+    for batch in batches:
+        last_start = run_bounds(batch[key].to_numpy())[-2]
+        if last_start or (pending and pending[0][key][0] != batch[key][0]):
+            yield pa.concat_batches([*pending, batch.slice(0, last_start)])
+            pending = []
+        pending.append(batch.slice(last_start))
+    if pending:
+        yield pa.concat_batches(pending)
+
+
+def in_slices(values: pa.Array, function: Callable[[pa.Array], pa.Array | np.ndarray]) -> pa.Array:
+    """Apply a row-wise function to non-empty binary values, a bounded slice at a time."""
+    slices = sliced([pa.record_batch({"value": values})], "value")
+    return pa.concat_arrays([pa.array(function(some["value"])) for some in slices])
