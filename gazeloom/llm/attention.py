@@ -123,6 +123,10 @@ class Network:
         weights, squares = self.weights(parameters), np.full_like(parameters, 1e-7)
         n_dense, embedding_squares = len(parameters) - weights.embeddings.size, self.weights(squares).embeddings
         squares[:n_dense] = 1e-3
+        # Full steps on these matrices would saturate the attention and the hidden units at once.
+        steps = np.full_like(parameters, step)
+        self.weights(steps).query_key[:] /= 4 * self.width
+        self.weights(steps).value[:] /= math.sqrt(self.width)
         order = np.random.default_rng(seed).permutation(len(windows.tokens))
         tokens, counted, size = windows.tokens[order], windows.counted[order], max(1, BATCH_TOKENS // self.window)
         cells = np.arange(size * self.window * self.width).reshape(-1, self.width)
@@ -132,7 +136,7 @@ class Network:
             *dense, per_token = self.gradients(weights, tokens[batch], counted[batch])
             slope = np.concatenate(dense, axis=None)
             squares[:n_dense] += slope * slope
-            parameters[:n_dense] -= step * slope / np.sqrt(squares[:n_dense])
+            parameters[:n_dense] -= steps[:n_dense] * slope / np.sqrt(squares[:n_dense])
 
             inputs = tokens[batch, :-1].astype(np.intp).ravel()
             place_of[inputs] = places = np.arange(len(inputs))
