@@ -25,7 +25,7 @@ _GUESS = pa.struct({"closest": pa.string(), "margin": pa.float64()})
 
 
 def fit_dictionaries(labelled: DataFrame, sample_size: int = 1000, seed: int = 0) -> dict[str, bytes]:
-    """A dictionary for each ``lang`` of the rows that have one, and a ``text`` with a letter.
+    """A dictionary for each ``lang`` of the rows that have one, and a ``text`` with a letter; most frequent first.
 
     About ``sample_size`` documents per language are drawn by hash and cut into passages, and at most
     ``sample_size`` distinct passages of these make the dictionary. That bounds it at a megabyte.
@@ -46,16 +46,18 @@ def fit_dictionaries(labelled: DataFrame, sample_size: int = 1000, seed: int = 0
     shuffled = Window.partitionBy("lang").orderBy(uniform(seed, "passage"), "passage")
     chosen = passages.withColumn("place", F.row_number().over(shuffled)).where(F.col("place") <= sample_size)
     content = F.array_join(F.array_sort(F.collect_list(F.struct("place", "passage")))["passage"], "")
-    return {lang: text.encode() for lang, text in sorted(chosen.groupBy("lang").agg(content).collect())}
+    texts = dict(chosen.groupBy("lang").agg(content).collect())
+    return {lang: texts.get(lang, "").encode() for lang, _ in sorted(sizes, key=lambda size: (-size[1], size[0]))}
 
 
 class Compressors:
     """One compressor per language, each with its dictionary already digested."""
 
     def __init__(self, dictionaries: Mapping[str, bytes]) -> None:
-        # Words are short, so matches must be too. The window keeps the dictionary in reach of long texts.
+        # Words are short, so matches must be too. A target length makes the fast strategy store literals
+        # as they are; otherwise a small alphabet can cost less than the matches in its own dictionary.
         settings = zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_GREEDY, min_match=4, search_log=3, hash_log=18, chain_log=18, window_log=23
+            strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4, hash_log=18, chain_log=18, window_log=23
         )
         self._has_letter = regex.compile(r"\p{L}").search
         self._compressors = {}
@@ -68,15 +70,16 @@ class Compressors:
         """The language with the smallest encoding, and the share of the runner-up's size that it saves."""
         if not self._compressors or not self._has_letter(text.decode(errors="replace")):
             return UNDETERMINED, 0.0
-        (size, lang), *others = sorted((len(zstd.compress(text)), lang) for lang, zstd in self._compressors.items())
-        return lang, 1 - size / others[0][0] if others else 1.0
+        sizes = {lang: len(compressor.compress(text)) for lang, compressor in self._compressors.items()}
+        best, *others = sorted(sizes, key=sizes.get)
+        return best, 1 - sizes[best] / sizes[others[0]] if others else 1.0
 
 
 def identify(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02) -> DataFrame:
     """Per row: ``doc_id``, the ``closest`` language of its whole text, the ``margin`` from 0 to 1, and ``language``.
 
     ``language`` is the closest one, or ``und`` if the margin is below ``min_margin``. A tie has margin 0
-    and its closest language is the first by name; a sole language has margin 1. Without any dictionary,
+    and goes to the earlier dictionary; a sole language has margin 1. Without any dictionary,
     and for a text that is null or has no letter, both are ``und`` with margin 0.
     """
     compressors = PerWorker(docs.sparkSession, Compressors, dict(dictionaries))
