@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-import itertools
-import math
-
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gazeloom.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 
 def uniform(seed: int, *identity: str | Column) -> Column:
     """A number in [0, 1) that depends only on the seed and the identifying columns."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / float(1 << 53)
 
 
-def bootstrap_weight(draw: Column) -> Column:
-    """How often a row occurs in a bootstrap sample of a large table: Poisson with mean 1."""
-    chance_of_at_most = itertools.accumulate(math.exp(-1) / math.factorial(count) for count in range(12))
-    return sum((draw >= chance).cast("int") for chance in chance_of_at_most)
+def hashed(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 hash of integers, for draws inside tasks."""
+    values = values.astype(np.uint64, copy=False)
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> 31

@@ -1,12 +1,14 @@
-"""Tree ensembles that are grown and applied on the executors, many fits in one job.
+"""Tree ensembles that are grown level by level on Spark, many fits in one job.
 
-A full-depth tree has about as many nodes as it has training rows, and MLlib gathers all of them
-in one process; it also has no random thresholds. So forests follow PLANET (Panda, Herbach, Basu
-and Bayardo, 2009) instead:
+The rows stay where they are. For each level, tasks route their rows through the splits so far and
+shuffle partial histograms, from which other tasks pick the splits (PLANET: Panda, Herbach, Basu and
+Bayardo 2009). All sums are integers and all draws are hashes, so a forest does not depend on how its
+rows are stored or its work is divided.
 
-* ``large_nodes`` splits nodes with Spark aggregations until each is small enough for one task.
-* ``small_nodes`` finishes each such node in the task that Spark shuffles its rows to.
-
-The rows to predict travel down the trees with the training rows, so no tree is ever gathered.
-Boosted trees are shallow and few, so ``boosting`` leaves them to MLlib when the rows span many tasks.
+MLlib grows forests this way too, but one fit at a time, without random thresholds, and with dense
+histograms that are very slow for deep trees of many classes. Boosting is left to it.
 """
+
+from gazeloom.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)

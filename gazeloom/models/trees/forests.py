@@ -1,28 +1,26 @@
-"""Training many forests on the same rows in one Spark job, for their predictions or importances."""
+"""Training many forests on the same rows at once, for their predictions or importances."""
 
 from __future__ import annotations
 
+import functools
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gazeloom.models.trees.large_nodes import NODE, Crown, grow_crown
+from gazeloom.models.trees.binning import binnings
+from gazeloom.models.trees.histograms import MAX_TRIALS
+from gazeloom.models.trees.nodes import Nodes
+from gazeloom.models.trees.passes import TARGET_PARTS, Level, Passes
 from gazeloom.models.trees.settings import Forest
-from gazeloom.models.trees.small_nodes import Subtrees
-from gazeloom.runtime import checkpoint, group_limit, small_frame
+from gazeloom.runtime import checkpoint, group_limit, no_rows, small_frame
 
-Report = Callable[[Subtrees], pa.Table]
-
-VOTE_SCHEMA = "fit int, row_id bigint, label double, share double"
-GAIN_SCHEMA = "fit int, tree bigint, feature bigint, gain double"
-MEMBERS_PER_TASK = 4_000_000
-CROWN_BATCHES = 10
-MAX_TALLY = 1 << 25
-MAX_TASKS = 200_000
+NODE_LIMIT_SETTING = "spark.gazeloom.maxTreeNodes"
+DEFAULT_NODE_LIMIT = 8_000_000
+MEMBERS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -33,25 +31,30 @@ class Fit:
     held_out: Column
 
 
-def predict_held_out(
-    rows: DataFrame, keys: Sequence[str], fits: Sequence[Fit], forest: Forest, vote: Report = Subtrees.votes
-) -> DataFrame:
+def predict_held_out(rows: DataFrame, keys: Sequence[str], fits: Sequence[Fit], forest: Forest) -> DataFrame:
     """Each fit's held-out rows, with the fit's place in ``fits`` as ``fit`` and its ``prediction``.
 
     A classifier predicts the class with the highest mean leaf share, the lowest winning a tie; a
     regressor the mean of its trees. Random draws depend on the ``keys``, not on the order of rows.
     """
-    identified = _identify(rows, keys)
-    votes, crown = _grow(identified, fits, forest, vote, VOTE_SCHEMA)
-    if crown:
-        votes = votes.unionByName(crown.votes())
+    identified = checkpoint(rows.withColumn("row_id", F.monotonically_increasing_id()))
+    examples, passes = prepare(identified, keys, fits, forest)
+    votes = [growth.votes() for growth in _grow(examples, passes) if growth.ballots]
+    nothing = no_rows(rows.sparkSession, "fit int, row_id long, label double, parts long")
+    totals = functools.reduce(DataFrame.union, votes, nothing).groupBy("fit", "row_id", "label").sum("parts")
+    parts = F.col("sum(parts)")
     if forest.classifies:
-        votes = votes.groupBy("fit", "row_id", "label").agg(F.sum("share").alias("share"))
-        prediction = "max_by(label, struct(round(share, 9), -label))"
+        winner = F.max_by("label", F.struct(parts, -F.col("label")))
+        predicted = totals.groupBy("fit", "row_id").agg(winner.alias("prediction"))
     else:
-        prediction = "least(greatest(sum(label * share) / sum(share), min(label)), max(label))"
-    predicted = votes.groupBy("fit", "row_id").agg(F.expr(prediction).alias("prediction"))
-    return identified.join(predicted, "row_id").drop("row_id", "row_hash")
+        scales = [
+            {"fit": fit, "per_part": binning.step / TARGET_PARTS, "highest": binning.labels[-1]}
+            for fit, binning in passes.binnings.items()
+        ]
+        scales = F.broadcast(small_frame(rows.sparkSession, scales, "fit int, per_part double, highest double"))
+        mean = F.least(F.col("label") + parts / forest.n_trees * F.col("per_part"), "highest")
+        predicted = totals.join(scales, "fit").select("fit", "row_id", mean.alias("prediction"))
+    return identified.join(predicted, "row_id").drop("row_id")
 
 
 def importances(rows: DataFrame, keys: Sequence[str], features: Sequence[str], forest: Forest) -> DataFrame:
@@ -59,71 +62,126 @@ def importances(rows: DataFrame, keys: Sequence[str], features: Sequence[str], f
 
     Trees without a split are left out; if there are no others, all figures are 0.
     """
-    gains, crown = _grow(_identify(rows, keys), [Fit(features, F.lit(False))], forest, Subtrees.gains, GAIN_SCHEMA)
-    if crown:
-        gains = gains.unionByName(crown.splits.select(*gains.columns))
-    per_feature = ", ".join(f"sum(IF(feature = {place}, gain, 0))" for place in range(len(features)))
-    shares = (
-        gains.groupBy("tree")
-        .agg(F.expr(f"array({per_feature}) AS gains"), F.sum("gain").alias("total"))
-        .where("total > 0")
-        .selectExpr("posexplode(transform(gains, gain -> gain / total)) AS (place, share)")
-        .groupBy("place")
-        .agg(F.avg("share").alias("importance"), F.stddev_pop("share").alias("importance_std"))
+    gains = np.zeros((forest.n_trees, len(features)))
+    for growth in _grow(*prepare(rows.withColumn("row_id", F.lit(0)), keys, [Fit(features, F.lit(False))], forest)):
+        for tree, feature, gain in growth.gains:
+            np.add.at(gains, (tree, feature), gain)
+    gains = gains[gains.any(axis=1)]
+    shares = gains / gains.sum(axis=1, keepdims=True) if len(gains) else np.zeros((1, len(features)))
+    records = [
+        {"feature": name, "importance": share.mean(), "importance_std": share.std()}
+        for name, share in zip(features, shares.T)
+    ]
+    return small_frame(rows.sparkSession, records, "feature string, importance double, importance_std double")
+
+
+def prepare(rows: DataFrame, keys: Sequence[str], fits: Sequence[Fit], forest: Forest) -> tuple[DataFrame, Passes]:
+    """The examples, each row once and spread over several tasks, and the passes that will run over them."""
+    spark, n_rows = rows.sparkSession, rows.count()
+    worthwhile = min(spark.sparkContext.defaultParallelism, n_rows * len(fits) * forest.n_trees // MEMBERS_PER_TASK)
+    n_tasks = max(2, worthwhile, math.ceil(n_rows / group_limit(spark)))
+    names = list(dict.fromkeys(name for fit in fits for name in fit.features))
+    examples = rows.select(
+        "row_id",
+        F.xxhash64(*keys).alias("row_hash"),
+        F.col("label").cast("double"),
+        F.array(*names).cast("array<double>").alias("x"),
+        F.array(*[fit.held_out for fit in fits]).alias("held_out"),
     )
-    listed = [{"place": place, "feature": name} for place, name in enumerate(features)]
-    names = small_frame(rows.sparkSession, listed, "place int, feature string")
-    return names.join(shares, "place", "left").drop("place").fillna(0.0)
-
-
-def _identify(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return checkpoint(rows.withColumns({"row_id": F.monotonically_increasing_id(), "row_hash": F.xxhash64(*keys)}))
-
-
-def _grow(
-    rows: DataFrame, fits: Sequence[Fit], forest: Forest, report: Report, schema: str
-) -> tuple[DataFrame, Crown | None]:
-    """What ``report`` says of all small nodes, and the crown above them unless the roots are small."""
-    spark = rows.sparkSession
-    n_rows, n_labels = rows.select(F.count("*"), F.approx_count_distinct("label")).first()
-    limit = group_limit(spark)
-    if forest.classifies:
-        # A task tallies votes per row and class, and a node has no more classes than rows.
-        limit = min(limit, max(MAX_TALLY // max(n_labels, 1), math.isqrt(MAX_TALLY)))
-    n_members = n_rows * len(fits) * forest.n_trees
-    n_tasks = min(max(2 * spark.sparkContext.defaultParallelism, n_members // MEMBERS_PER_TASK), MAX_TASKS)
-
-    def finish(group: pa.Table) -> pa.Table:
-        return report(Subtrees(forest, group))
-
-    if n_rows <= limit:
-        n_batches = min(forest.n_trees, math.ceil(n_tasks / len(fits)))
-        return _examples(rows, fits, forest, n_batches, n_blocks=1).groupBy("task").applyInArrow(finish, schema), None
+    examples = checkpoint(examples.repartition(n_tasks))
+    columns = [[names.index(name) for name in fit.features] for fit in fits]
+    return examples, Passes(forest, binnings(examples, columns, forest.classifies, n_rows), n_tasks)
 
-    n_batches = min(forest.n_trees, CROWN_BATCHES)
-    n_blocks = math.ceil(n_tasks / (len(fits) * n_batches))
-    examples = checkpoint(_examples(rows, fits, forest, n_batches, n_blocks).drop("task"))
-    crown = grow_crown(examples, forest, max(len(fit.features) for fit in fits), limit)
-    return crown.in_small_nodes.repartition(n_tasks, *NODE).groupBy(*NODE).applyInArrow(finish, schema), crown
 
+@dataclass
+class _Growth:
+    """Part of a forest: the ``open`` nodes in order of their trees, and how many features each has ``tried``.
 
-def _examples(rows: DataFrame, fits: Sequence[Fit], forest: Forest, n_batches: int, n_blocks: int) -> DataFrame:
-    """The rows at the roots, with one task for each fit, batch of trees and block of rows.
+    ``ballots`` (leaf, target, parts) and ``gains`` (tree, feature, gain) gather what each level found.
+    """
 
-    All roots of a fit hold the same rows, so one copy serves every ``n_batches``-th tree. A task
-    sees many rows of few trees, which is what lets its histograms shrink before the shuffle.
+    examples: DataFrame
+    passes: Passes
+    nodes: Nodes
+    open: np.ndarray
+    tried: np.ndarray
+    ballots: list[np.ndarray] = field(default_factory=list)
+    gains: list[tuple[np.ndarray, ...]] = field(default_factory=list)
+
+    @property
+    def size(self) -> int:
+        return len(self.nodes.tree) + sum(ballots.shape[1] for ballots in self.ballots)
+
+    def deepen(self) -> None:
+        """Split, close or retry every open node."""
+        level, n_tried = self._level()
+        outcomes = self.passes.outcomes(self.examples, level).toArrow().sort_by("node")
+        node, slot, cut, gain, target, parts = (column.to_numpy() for column in outcomes.columns)
+        if (is_leaf := slot < 0).any():
+            self.ballots.append(np.stack([self.open[node], target, parts])[:, is_leaf])
+
+        parents, feature = self.open[node[~is_leaf]], level.features[node, slot][~is_leaf]
+        self.gains.append((self.nodes.tree[parents], feature, gain[~is_leaf]))
+        children = len(self.nodes.tree) + np.arange(2 * len(parents))
+        self.nodes = self.nodes.split(parents, feature, cut[~is_leaf])
+        still_open = np.concatenate([np.delete(self.open, node), children])
+        tried = np.concatenate([np.delete(n_tried, node), np.zeros_like(children)])
+        order = np.argsort(self.nodes.tree[still_open], kind="stable")
+        self.open, self.tried = still_open[order], tried[order]
+
+    def votes(self) -> DataFrame:
+        """The votes of the leaves found so far."""
+        ballots = np.concatenate(self.ballots, axis=1)
+        is_first = np.append(True, ballots[0, 1:] != ballots[0, :-1])
+        return self.passes.votes(self.examples, self.nodes.router(ballots[0, is_first]), ballots[0], ballots[1:])
+
+    def parts(self, most_open: int) -> Iterator[_Growth]:
+        """The open nodes in groups, each with just its ancestors."""
+        for start in range(0, len(self.open), most_open):
+            some = slice(start, start + most_open)
+            yield _Growth(self.examples, self.passes, *self.nodes.leading_to(self.open[some]), self.tried[some])
+
+    def _level(self) -> tuple[Level, np.ndarray]:
+        """The next trials of the open nodes, and how many features each will then have tried."""
+        forest, tree, number = self.passes.forest, self.nodes.tree[self.open], self.nodes.number[self.open]
+        fits, must_close = tree // forest.n_trees, number >> forest.max_depth > 0
+        widths = {fit: len(self.passes.binnings[fit].columns) for fit in np.unique(fits)}
+        n_slots = 1 if must_close.all() else forest.features_per_split(max(widths.values()))
+        features, n_tried, may_retry = np.zeros((len(tree), n_slots), np.int16), self.tried.copy(), ~must_close
+        for fit, width in widths.items():
+            some = slice(*np.searchsorted(fits, [fit, fit + 1]))
+            is_constant = [len(centres) == 1 for centres in self.passes.binnings[fit].centres]
+            order = np.argsort(forest.draws(tree[some], number[some], np.arange(width)) + is_constant, axis=1)
+            features[some] = np.take_along_axis(order, (self.tried[some, None] + np.arange(n_slots)) % width, axis=1)
+            n_tried[some] += forest.features_per_split(width)
+            may_retry[some] &= n_tried[some] < width
+
+        level = Level(self.nodes.router(self.open), features, must_close, may_retry)
+        if forest.random_thresholds and not must_close.all():
+            draws = forest.draws(tree, number, -1 - features)
+            level = level._replace(cuts=self.passes.random_cuts(self.examples, level, fits, draws))
+        elif must_close.all():
+            level = level._replace(cuts=np.full(features.shape, np.iinfo(np.uint8).max, np.uint8))
+        return level, n_tried
+
+
+def _grow(examples: DataFrame, passes: Passes) -> Iterator[_Growth]:
+    """Grow all trees in parts of bounded size, and hand over each part's findings before forgetting them.
+
+    A full-depth tree is as large as its training data. So when a part reaches the node limit, its open nodes
+    are divided into groups that go on one after the other. That bounds every broadcast and changes no tree.
     """
-    per_fit = [F.struct(F.array(*fit.features).alias("x"), fit.held_out.alias("held_out")) for fit in fits]
-    return (
-        rows.select("row_id", "row_hash", "label", F.posexplode(F.array(*per_fit)).alias("fit", "example"))
-        .selectExpr("*", "example.*", f"explode(sequence(0L, {n_batches - 1}L)) AS tree")
-        .drop("example")
-        .selectExpr(
-            "*",
-            f"{n_batches}L AS tree_step",
-            "1L AS node",
-            f"CAST({'NULL' if forest.bootstrap else 1} AS INT) AS weight",
-            f"CAST((fit * {n_batches} + tree) * {n_blocks} + pmod(row_hash, {n_blocks}) AS INT) AS task",
-        )
-        .repartitionById(len(fits) * n_batches * n_blocks, F.col("task"))
-    )
+    n_trees = passes.forest.n_trees
+    limit = int(examples.sparkSession.conf.get(NODE_LIMIT_SETTING, str(DEFAULT_NODE_LIMIT)))
+    widest = max((len(binning.columns) for binning in passes.binnings.values()), default=1)
+    most_open = max(1, min(limit // 8, MAX_TRIALS // widest))
+    trees = np.array([fit * n_trees + tree for fit in passes.binnings for tree in range(n_trees)], int)
+    roots = _Growth(examples, passes, Nodes.roots(trees), np.arange(len(trees)), np.zeros_like(trees))
+    waiting = list(roots.parts(most_open))
+    while waiting:
+        growth = waiting.pop()
+        growth.deepen()
+        while 0 < len(growth.open) <= most_open and growth.size < limit:
+            growth.deepen()
+        yield growth
+        waiting += growth.parts(most_open)

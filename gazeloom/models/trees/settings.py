@@ -5,27 +5,51 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from gazeloom.runtime import ship_with_tasks
+import numpy as np
 
-ship_with_tasks(__name__)
+from gazeloom.functions.draws import hashed
+
+MAX_DEPTH = 30
+# How often a row occurs in a bootstrap sample of a large table, Poisson with mean 1, for each 16-bit draw.
+_CHANCE_OF_AT_MOST = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(9)])
+_TIMES_DRAWN = np.searchsorted(_CHANCE_OF_AT_MOST, np.arange(1 << 16) / (1 << 16)).astype(np.uint8)
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A classifier splits by Gini impurity, each distinct label being a class; a regressor by squared error."""
+    """A classifier splits by Gini impurity, each distinct label being a class; a regressor by squared error.
+
+    A node becomes a leaf at ``max_depth``, or when no cut of any feature gains anything.
+    """
 
     classifies: bool
     n_trees: int = 1
-    max_depth: int = 30
+    max_depth: int = MAX_DEPTH
     bootstrap: bool = False
     samples_features: bool = False
     random_thresholds: bool = False
     seed: int = 50
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"The depth must be from 0 to {MAX_DEPTH}.")
+
     def features_per_split(self, n_features: int) -> int:
-        """How many features that vary in a node compete for its split: all, or their square root."""
+        """How many features compete for a split: all, or their square root. If none gains, the next ones do."""
         return math.isqrt(n_features) if self.samples_features else n_features
 
+    def times_drawn(self, trees: np.ndarray, row_hashes: np.ndarray) -> np.ndarray:
+        """How often the bootstrap sample of each tree holds each row."""
+        return _TIMES_DRAWN[hashed(self._seeds(trees)[:, None] + row_hashes.view(np.uint64)).astype(np.uint16)]
+
+    def draws(self, trees: np.ndarray, numbers: np.ndarray, purposes: np.ndarray) -> np.ndarray:
+        """For each node, a number from 0 to 1 for each of its ``purposes``."""
+        nodes = hashed(self._seeds(trees) + numbers.astype(np.uint64))
+        return (hashed(nodes[:, None] + purposes.astype(np.uint64)) >> 11) / 2.0**53
+
+    def _seeds(self, trees: np.ndarray) -> np.ndarray:
+        return hashed((trees % self.n_trees).astype(np.int64) + (self.seed << 32))
+
 
 EXTRA_TREES = Forest(classifies=True, n_trees=1000, max_depth=4, samples_features=True, random_thresholds=True)
 TREE_CLASSIFIER = Forest(classifies=True)

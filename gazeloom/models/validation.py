@@ -21,9 +21,8 @@ from gazeloom.models.metrics import is_lowest
 from gazeloom.models.ridge import bayesian_ridge
 from gazeloom.models.splits import Folds
 from gazeloom.models.trees import settings
-from gazeloom.models.trees.boosting import Boosting, rows_per_task
-from gazeloom.models.trees.forests import Fit, Report, predict_held_out
-from gazeloom.models.trees.small_nodes import Subtrees
+from gazeloom.models.trees.boosting import Boosting
+from gazeloom.models.trees.forests import Fit, predict_held_out
 from gazeloom.names import FEATURES, RECORDING
 from gazeloom.runtime import checkpoint, concurrently, small_frame
 
@@ -52,12 +51,12 @@ def linear_learner(solve: Callable[[Regression], LinearModel], scale_per_fold: b
     return learn
 
 
-def forest_learner(forest: settings.Forest, keys: Sequence[str] = RECORDING, vote: Report = Subtrees.votes) -> Learner:
+def forest_learner(forest: settings.Forest, keys: Sequence[str] = RECORDING) -> Learner:
     """A learner from a forest's settings. Scaling a feature changes no tree, so none is applied."""
 
     def learn(folds: Folds, features: Sequence[str]) -> DataFrame:
         fits = [Fit(features, F.col("fold") == fold) for fold in range(folds.n_folds)]
-        return checkpoint(predict_held_out(folds.rows, keys, fits, forest, vote).drop("fit"))
+        return checkpoint(predict_held_out(folds.rows, keys, fits, forest).drop("fit"))
 
     return learn
 
@@ -79,21 +78,8 @@ def mllib_learner(fit: Callable[[DataFrame, Sequence[str]], Transformer]) -> Lea
 
 
 def boosting_learner(boosting: Boosting, keys: Sequence[str] = RECORDING) -> Learner:
-    """A learner from boosting settings.
-
-    MLlib runs one Spark job per level of every tree. If the rows would make a single task anyway,
-    hundreds of jobs buy nothing, and each fold's trees are grown in one task instead.
-    """
-    across_tasks = mllib_learner(functools.partial(boosting.fit, keys=keys))
-    vote = functools.partial(Subtrees.boosted_votes, n_stages=boosting.n_trees, learning_rate=boosting.learning_rate)
-    one_tree = settings.Forest(classifies=False, max_depth=boosting.max_depth, seed=boosting.seed)
-    within_tasks = forest_learner(one_tree, keys, vote)
-
-    def learn(folds: Folds, features: Sequence[str]) -> DataFrame:
-        is_small = folds.rows.count() <= rows_per_task(folds.rows.sparkSession)
-        return (within_tasks if is_small else across_tasks)(folds, features)
-
-    return learn
+    """A learner from boosting settings."""
+    return mllib_learner(functools.partial(boosting.fit, keys=keys))
 
 
 # The earlier model wins a tie in a comparison.

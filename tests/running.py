@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -48,3 +49,9 @@ def run_together(spark: SparkSession, queries: Iterable[Callable], data_dir: str
 def selected(request: pytest.FixtureRequest, test: Callable) -> list[Callable]:
     """The ``query`` parameters of a test that this run of pytest has selected, last first."""
     return [item.callspec.params["query"] for item in reversed(request.session.items) if item.obj is test]
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()

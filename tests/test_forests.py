@@ -1,5 +1,7 @@
-"""Trees against an exhaustive recursive version, both inside tasks and split across them."""
+"""Trees against an exhaustive recursive version, and their independence of how the work is divided."""
 
+import functools
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -8,20 +10,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from gazeloom.models.splits import Folds
-from gazeloom.models.trees import forests, large_nodes, settings
+from gazeloom.models.trees import forests, settings
 from gazeloom.models.trees.boosting import Boosting
 from gazeloom.models.trees.forests import Fit, importances, predict_held_out
+from gazeloom.models.trees.nodes import Nodes
+from gazeloom.models.trees.passes import Level
 from gazeloom.models.trees.settings import Forest
 from gazeloom.models.validation import boosting_learner
+from gazeloom.names import FEATURES, RECORDING
+from gazeloom.plans.inputs import design
+from gazeloom.runtime import concurrently
 from tests import brute_force
-from tests.compare import close
+from tests.compare import close, in_key_order
+from tests.running import plan_of
 
 NAMES = ["strong", "weak", "noise", "flat"]
-LIMITS = pytest.mark.parametrize("limit", [10_000, 90], ids=["small nodes", "large nodes"])
+LIMITS = pytest.mark.parametrize("limit", [10_000, 90], ids=["two tasks", "five tasks"])
 
 
 class Planted:
-    """Features on a grid coarser than the histograms, so that large nodes find exact splits too."""
+    """Features on a grid coarser than the histograms, so that the splits are exact."""
 
     def __init__(self, spark, classifies, n_rows=400):
         rng = np.random.default_rng(1)
@@ -51,12 +59,24 @@ def test_a_tree_equals_the_exhaustive_one(spark, limit_groups, limit, classifies
     assert data.predict(Forest(classifies, max_depth=3)) == close([tree(row) for row in data.x[data.held_out]])
 
 
-def test_large_nodes_need_no_broadcast(spark, limit_groups, monkeypatch):
-    data, forest = Planted(spark, classifies=False), Forest(classifies=False, max_depth=2)
-    expected = data.predict(forest)
-    limit_groups(20)
-    monkeypatch.setattr(large_nodes, "BROADCAST_NODES", 0)
-    assert data.predict(forest) == close(expected)
+def test_forests_of_real_features_do_not_depend_on_limits_or_partitioning(spark, study, limit_groups, setting):
+    rows, fits = design(spark, study), [Fit(FEATURES, F.expr("pmod(hash(participant), 4) = 0"))]
+    kinds = settings.EXTRA_TREES, settings.FOREST_CLASSIFIER, settings.FOREST_REGRESSOR
+    few = [replace(forest, n_trees=4) for forest in kinds]
+
+    def predictions(rows, forest):
+        return in_key_order(predict_held_out(rows, RECORDING, fits, forest)).prediction.tolist()
+
+    def results(rows):
+        calls = [functools.partial(predictions, rows, forest) for forest in few]
+        return concurrently(spark, [*calls, lambda: importances(rows, RECORDING, FEATURES, few[1]).toPandas().importance])
+
+    *expected, shares = results(rows)
+    limit_groups(200)
+    setting(forests.NODE_LIMIT_SETTING, 1_600)
+    *predicted, same_shares = results(rows.repartition(7))
+    assert predicted == expected
+    assert same_shares.to_numpy() == close(shares, tolerance=1e-12)
 
 
 @LIMITS
@@ -89,7 +109,7 @@ def test_importance_is_the_share_of_the_gini_decrease(spark, limit_groups, limit
 def test_ensembles_learn_the_signal(spark, limit_groups, limit, forest):
     limit_groups(limit)
     data = Planted(spark, forest.classifies)
-    predicted = data.predict(replace(forest, n_trees=30))
+    predicted = data.predict(forest)
     assert data.relative_error(predicted) < 0.5
     assert not forest.classifies or set(predicted) <= set(data.training[1])
 
@@ -106,30 +126,34 @@ def test_a_full_tree_separates_all_training_rows(spark):
 def test_predictions_ignore_storage_batching_and_held_out_labels(spark, monkeypatch):
     data, forest = Planted(spark, classifies=False), replace(settings.FOREST_REGRESSOR, n_trees=40)
     expected = data.predict(forest)
-    monkeypatch.setattr(forests, "MAX_TASKS", 3)
+    monkeypatch.setattr(forests, "MEMBERS_PER_TASK", 5_000)
     tampered = data.rows.withColumn("label", F.expr("IF(fold = 0, 0, label)")).repartition(5)
     assert data.predict(forest, tampered) == close(expected)
     assert data.predict(replace(forest, seed=51)) != close(expected)
 
 
-def test_no_task_gets_more_than_the_limit_even_with_a_mass_of_copies(spark):
-    x = "IF(id % 3 = 0, array(0.5D, 0.5D), array(id % 101 / 101, id % 89 / 89)) AS x"
-    rows = spark.range(3_000).selectExpr("id AS row_id", "id AS row_hash", x, "id % 10 = 0 AS held_out")
-    label = "x[0] + x[1] + row_id % 2 / 10 AS label"
-    examples = rows.selectExpr("*", label, "0 AS fit", "0L AS tree", "1L AS tree_step", "1L AS node")
-    crown = large_nodes.grow_crown(examples, Forest(classifies=False), n_features=2, limit=700)
-    assert crown.in_small_nodes.groupBy(*large_nodes.NODE).count().agg(F.max("count")).first()[0] <= 700
-    assert (crown.in_small_nodes.count(), crown.in_large_leaves.count()) == (2_000, 1_000)
+def test_no_task_gets_more_than_the_limit_and_only_histograms_are_shuffled(spark, limit_groups):
+    limit_groups(700)
+    columns = ["id AS row_id", "IF(id % 3 = 0, 0, id) AS key", "id % 7 AS a", "id % 5 AS b", "id % 2 AS label"]
+    fits, forest = [Fit(["a", "b"], F.lit(False))], Forest(classifies=True, n_trees=50)
+    examples, passes = forests.prepare(spark.range(3_000).selectExpr(*columns), ["key"], fits, forest)
+    sizes = [size for _, size in examples.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3_000 and max(sizes) <= 700
+
+    roots, never = np.arange(50), np.zeros(50, bool)
+    level = Level(Nodes.roots(roots).router(roots), np.tile([0, 1], (50, 1)), never, never)
+    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(passes.outcomes(examples, level)))
+    assert re.findall(r"(\w+)#", shuffled) == ["stripe", "keys", "weights", "sums"]
 
 
 def test_boosting_equals_the_textbook_loop(spark):
     data = Planted(spark, classifies=False)
     x, y = data.training
-    fitted, expected = np.full(len(y), y.mean()), np.full(data.held_out.sum(), y.mean())
-    for _ in range(8):
+    fitted, expected = np.zeros(len(y)), np.zeros(data.held_out.sum())
+    for weight in [1, *[0.1] * 7]:
         tree = brute_force.tree(x, y - fitted, depth=2)
-        fitted += 0.1 * np.array([tree(row) for row in x])
-        expected += 0.1 * np.array([tree(row) for row in data.x[data.held_out]])
+        fitted += weight * np.array([tree(row) for row in x])
+        expected += weight * np.array([tree(row) for row in data.x[data.held_out]])
     predicted = boosting_learner(Boosting(n_trees=8, max_depth=2), ["key"])(Folds(data.rows, 2, 400), NAMES)
     assert predicted.where("fold = 0").toPandas().sort_values("key").prediction.to_numpy() == close(expected)
 

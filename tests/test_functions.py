@@ -4,12 +4,14 @@ import csv as python_csv
 import io
 import math
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gazeloom.functions import csv, draws, gaze, numbers
+from gazeloom.functions import csv, gaze, numbers
+from gazeloom.models.trees.settings import Forest
 from tests import brute_force
 
 
@@ -76,7 +78,7 @@ def test_every_windows_1252_character(spark):
     assert evaluate(spark, csv.decode_windows_1252, [text.encode("cp1252")], "binary") == [text]
 
 
-def test_bootstrap_weights_are_poisson(spark):
-    weights = spark.range(200_000).select(draws.bootstrap_weight(draws.uniform(1, "id")).alias("weight"))
-    figures = weights.selectExpr("avg(weight)", "var_pop(weight)", "avg(IF(weight = 0, 1, 0))").first()
-    assert list(figures) == pytest.approx([1, 1, math.exp(-1)], abs=0.02)
+def test_bootstrap_weights_are_poisson_and_independent_between_trees():
+    weights, others = Forest(classifies=True, n_trees=2).times_drawn(np.arange(2), np.arange(200_000))
+    figures = [weights.mean(), weights.var(), np.mean(weights == 0), np.corrcoef(weights, others)[0, 1]]
+    assert figures == pytest.approx([1, 1, math.exp(-1), 0], abs=0.02)
