@@ -9,7 +9,7 @@ from gazeloom.features.order import FILE_ORDER, PER_RECORDING, WHOLE_STUDY, in_p
 from gazeloom.functions.gaze import class_code, cohort_of_file, duration_class
 from gazeloom.functions.numbers import finite
 from gazeloom.names import DURATION_CLASSES, FIXATION, FIXATION_FEATURES, RECORDING, SAMPLE
-from gazeloom.operators.pieces import with_previous, with_row_number
+from gazeloom.operators.pieces import piece_ends, with_previous, with_row_number
 from gazeloom.operators.runs import runs
 from gazeloom.operators.steps import Steps, channel_number, number_channel, run_exit, run_start
 
@@ -50,12 +50,11 @@ def episode_exits(samples: DataFrame) -> DataFrame:
 
     A run that is still open at the very end is reported by its last row.
     """
-    rows = in_pieces(samples.select(*SAMPLE, *RECORDING, known_duration(), "movement_type"))
-    file_ends = rows.groupBy(*FILE_ORDER).agg(F.max("row_in_file").alias("row_in_file"))
-    position = F.struct(*FILE_ORDER, "row_in_file")
-    is_last = position == file_ends.select(F.max(position)).scalar()
+    rows = in_pieces(samples.select(*SAMPLE, *RECORDING, known_duration(), is_fixation().alias("fixating")))
+    ends, position = piece_ends(rows, WHOLE_STUDY, ["fixating"]), F.struct(*FILE_ORDER, "row_in_file")
+    is_last = position == ends.select(F.max(position)).scalar()
     is_exit = F.when(F.col("fixating"), is_last).otherwise(F.col("previous.fixating"))
-    paired = with_previous(rows, WHOLE_STUDY, {"fixating": is_fixation()})
+    paired = with_previous(rows, WHOLE_STUDY, {"fixating": F.col("fixating")}, ends)
     return paired.where(is_exit).select(*SAMPLE, *RECORDING, "duration")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gazeloom.features.order import PER_RECORDING, WHOLE_STUDY, in_pieces, is_named
 from gazeloom.functions.gaze import diameter, is_unparsable
 from gazeloom.names import EYES, PUPIL_FEATURES, RECORDING, SAMPLE
-from gazeloom.operators.pieces import with_previous
+from gazeloom.operators.pieces import piece_ends, with_previous
 from gazeloom.operators.steps import Steps, change, number_channel
 
 DIAMETERS = tuple(f"pupil_{eye}" for eye in EYES)
@@ -54,7 +54,8 @@ def pupil_changes(samples: DataFrame, literal: bool = False) -> DataFrame:
     """
     layout = WHOLE_STUDY if literal else PER_RECORDING
     diameters = {name: diameter(F.col(name)) for name in DIAMETERS}
-    paired = with_previous(in_pieces(samples.where(is_complete())), layout, diameters)
+    rows = in_pieces(samples.where(is_complete()))
+    paired = with_previous(rows, layout, diameters, piece_ends(rows, layout, DIAMETERS).withColumns(diameters))
     changes = [f"IF(previous IS NULL, 0, abs(pupil_{eye} - previous.pupil_{eye})) AS diff_{eye}" for eye in EYES]
     return paired.selectExpr(*SAMPLE, *RECORDING, *changes)
 

@@ -8,7 +8,7 @@ piece, however long a sequence is. Only one or two rows per piece go on to a
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -48,16 +48,27 @@ class Layout:
         return Timeline.of(pieces, self.keys, self.piece)
 
 
-def with_previous(rows: DataFrame, layout: Layout, columns: Mapping[str, Column]) -> DataFrame:
-    """Add ``columns`` and ``previous``, a struct of them from the row before or null on a first row."""
+def piece_ends(rows: DataFrame, layout: Layout, columns: Sequence[str]) -> DataFrame:
+    """The place and some columns of each piece's last row, checkpointed."""
     (place,) = layout.place
-    last_values = [F.max_by(value, place).alias(name) for name, value in columns.items()]
-    ends = checkpoint(rows.groupBy(*layout.piece_key).agg(*last_values))
+    last_values = [F.max_by(name, place).alias(name) for name in (place, *columns)]
+    return checkpoint(rows.groupBy(*layout.piece_key).agg(*last_values))
+
+
+def with_previous(
+    rows: DataFrame, layout: Layout, columns: Mapping[str, Column], ends: DataFrame | None = None
+) -> DataFrame:
+    """Add ``columns`` and ``previous``, a struct of them from the row before or null on a first row.
+
+    Pass ``ends``, the :func:`piece_ends` with those columns, if they are at hand or cheaper to get.
+    """
+    if ends is None:
+        ends = piece_ends(rows.withColumns(dict(columns)), layout, list(columns))
     handed_over = layout.timeline(ends).previous(_handed_over=F.struct(*columns)).rows
     extended = layout.gather(rows).withColumns(dict(columns))
     return (
         extended.withColumn("previous", F.lag(F.struct(*columns)).over(layout.window()))
-        .join(handed_over.where("_handed_over IS NOT NULL").drop(*columns), layout.piece_key, "left")
+        .join(handed_over.where("_handed_over IS NOT NULL").drop(*columns, *layout.place), layout.piece_key, "left")
         .select(*extended.columns, F.coalesce("previous", "_handed_over").alias("previous"))
     )
 

@@ -12,22 +12,23 @@ from gazeloom.names import FEATURES, SCORES
 from gazeloom.operators.correlation import correlate_all
 from gazeloom.plans.features import recording_features_literal
 from gazeloom.plans.inputs import design, labelled, labels
+from gazeloom.runtime import checkpoint
 from gazeloom.sources.tables import load
 
 
-def _pairing(spark: SparkSession, data_dir: str) -> Pairing:
-    participants = tracked_participants(load(spark, data_dir, "gaze_samples"))
-    return Pairing.of(participants, load(spark, data_dir, "questionnaire_post"), ["response_id"])
+def _pairing(tracked: DataFrame, data_dir: str) -> Pairing:
+    forms = load(tracked.sparkSession, data_dir, "questionnaire_post")
+    return Pairing.of(tracked_participants(tracked), forms, ["response_id"])
 
 
 def scores_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the i-th participant by name the i-th form of the sheet, refusing unequal counts."""
-    return _pairing(spark, data_dir).scores().select("participant", "place", "response_id", *SCORES)
+    return _pairing(load(spark, data_dir, "gaze_samples"), data_dir).scores().select("participant", "place", "response_id", *SCORES)
 
 
 def score_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the pairing by position against the typed names, to catch scores going to the wrong person."""
-    return _pairing(spark, data_dir).audit()
+    return _pairing(load(spark, data_dir, "gaze_samples"), data_dir).audit()
 
 
 def score_change_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,8 @@ def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_features_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the labelled table by the literal rules throughout: literal features, and scores by position."""
-    return attach_scores(recording_features_literal(spark, data_dir), _pairing(spark, data_dir).scores())
+    recordings = checkpoint(recording_features_literal(spark, data_dir))
+    return attach_scores(recordings, _pairing(recordings, data_dir).scores())
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
