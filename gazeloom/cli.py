@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from gazeloom.jobs.refresh import FeatureRefresh
 from gazeloom.jobs.study import run_study
 from gazeloom.plans.catalog import QUERIES
+from gazeloom.runtime import work_files
 from gazeloom.session import build_session
 from gazeloom.sources.store import publish
 from gazeloom.streaming import feed
-from gazeloom.streaming.exports import LiveExports, watch_exports
+from gazeloom.streaming.exports import LiveExportFeatures, LiveExports, watch_exports
 
 FEED_JOBS = {
     "pupils": feed.LivePupils,
@@ -32,7 +33,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    result = run_study(spark, options.export_dir, options.questionnaire_dir, options.output_dir, strict=True)
+    first, second = options.questionnaires, options.post_sheet
+    questionnaires = {"pre": first, "post": second} if second else first
+    result = run_study(spark, options.export_dir, questionnaires, options.output_dir, strict=True)
     return result.groupBy("split", "default_rmse", "tuned_rmse").count()
 
 
@@ -41,7 +44,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    job = LiveExports(spark, options.output_dir, options.export_dir)
+    job = (LiveExportFeatures if options.features else LiveExports)(spark, options.output_dir, options.export_dir)
     job.run(watch_exports(spark, options.export_dir), options.every)
     return job.result()
 
@@ -66,7 +69,8 @@ def _parser() -> argparse.ArgumentParser:
 
     study = commands.add_parser("study", help="run or resume the whole study on folders of raw files")
     study.add_argument("export_dir")
-    study.add_argument("questionnaire_dir", help="has the subfolders pre and post")
+    study.add_argument("questionnaires", help="a folder with the subfolders pre and post, or the pre sheet")
+    study.add_argument("post_sheet", nargs="?", help="the post sheet, if the pre sheet is named")
     study.add_argument("output_dir")
     study.set_defaults(run=_study)
 
@@ -84,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     watch = commands.add_parser("watch", help="append new export files to a stored sample table")
     watch.add_argument("export_dir")
     watch.add_argument("output_dir")
+    watch.add_argument("--features", action="store_true", help="also keep the feature table current")
     watch.set_defaults(run=_watch)
 
     live = commands.add_parser("feed", help="keep a stored table current from a folder of live Parquet samples")
@@ -106,4 +111,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("gazeloom").setLevel(logging.INFO)
-    options.run(build_session(options.master), options).show()
+    with work_files():
+        options.run(build_session(options.master), options).show()

@@ -12,8 +12,9 @@ from gazeloom.features.order import PER_RECORDING, PIECE_ROWS, in_pieces, is_nam
 from gazeloom.features.recordings import feature_steps, merge_summaries
 from gazeloom.names import FEATURES, FIXATION_FEATURES, PUPIL_FEATURES, RECORDING
 from gazeloom.operators.pieces import Layout
-from gazeloom.runtime import checkpoint, no_rows, written
-from gazeloom.sources.store import KeyedTable
+from gazeloom.runtime import checkpoint, no_rows, small_frame, work_files, written
+from gazeloom.sources.growing import KeyedTable
+from gazeloom.sources.store import StoredTable
 
 FEATURE_SCHEMA = ", ".join(
     [
@@ -30,6 +31,9 @@ class FeatureRefresh:
     Beside the features, the folder keeps a summary of each piece of each recording. A batch reads
     only its own month's samples, and a late file finds its place among the stored summaries, so
     a recording's earlier samples are not read again however long it is.
+
+    ``finished_batches`` records each month's number of rows, after its changes. Applying a month
+    again changes nothing unless it has grown, so one that was cut short is simply redone.
     """
 
     def __init__(self, samples: DataFrame, folder: str) -> None:
@@ -38,68 +42,72 @@ class FeatureRefresh:
         self.steps = feature_steps()
         self.summaries = KeyedTable(samples.sparkSession, f"{folder}/piece_summaries", PER_RECORDING.piece_key)
         self.features = KeyedTable(samples.sparkSession, f"{folder}/features", RECORDING)
+        self.batches = StoredTable(samples.sparkSession, f"{folder}/finished_batches")
 
     def finished_months(self) -> list[datetime.date]:
-        """The record of finished batches: the feature table has one version, such as 202403, for each."""
-        return [datetime.date(*divmod(version, 100), 1) for version in self.features.versions]
+        """The months that have been applied, oldest first."""
+        return sorted(self._finished_sizes())
 
     def catch_up(self, before: datetime.date = datetime.date.max) -> DataFrame:
-        """Apply the months that start before a date, and return the feature table.
-
-        A month is applied once, so leave out one whose files are still arriving.
-        """
-        months = self.samples.select(_month()).distinct().collect()
-        self.apply(*[month for (month,) in months if month < before])
+        """Apply the months that start before a date and are new or have grown, and return the feature table."""
+        self._apply_where(_month() < before)
         return self.result()
 
     def apply(self, *months: datetime.date) -> None:
-        """Upsert the recordings of each month that is not finished yet, oldest first.
-
-        The samples are scanned once for all these months; each is then committed on its own.
-        """
-        finished = self.finished_months()
-        pending = sorted({month.replace(day=1) for month in months} - set(finished))
-        if not pending:
-            return
-        if finished and pending[0] < finished[-1]:
-            raise ValueError(f"The batch of {pending[0]:%Y-%m} cannot follow that of {finished[-1]:%Y-%m}.")
-        by_month = replace(PER_RECORDING, piece=(*PER_RECORDING.piece, "month"))
-        backlog = self.pieces.where(_since(pending[0]) & _through(pending[-1])).withColumn("month", _month())
-        arrivals = written(self._summarise(backlog, by_month).drop("month"))
-        for month in pending:
-            self._commit(month, arrivals.where(_since(month) & _through(month)))
+        """Upsert the recordings of some months, unless they are up to date. New months must come in order."""
+        finished, months = self.finished_months(), [month.replace(day=1) for month in months]
+        if finished and (skipped := [month for month in months if month < finished[-1] and month not in finished]):
+            raise ValueError(f"The batch of {skipped[0]:%Y-%m} cannot follow that of {finished[-1]:%Y-%m}.")
+        self._apply_where(_month().isin(months))
 
     def result(self) -> DataFrame:
         """The stored features, with each recording's number of batches and its latest export time."""
-        if not self.features.versions:
+        if not self.features.runs:
             return no_rows(self.samples.sparkSession, FEATURE_SCHEMA)
         return self.features.current()
 
-    def _commit(self, month: datetime.date, arrived: DataFrame) -> None:
-        version = month.year * 100 + month.month
-        self.summaries.upsert(version, lambda: self._changed_pieces(month, arrived))
-        self.features.upsert(version, lambda: self._changed_recordings(arrived.select(*RECORDING).distinct()))
+    def _finished_sizes(self) -> dict[datetime.date, int]:
+        return dict(self.batches.latest().collect()) if self.batches.versions else {}
+
+    @work_files()
+    def _apply_where(self, is_wanted: Column) -> None:
+        """Summarise all pending months in one scan, and then commit each on its own, oldest first."""
+        sizes, finished = dict(self.samples.where(is_wanted).groupBy(_month()).count().collect()), self._finished_sizes()
+        pending = sorted(month for month, n_rows in sizes.items() if finished.get(month) != n_rows)
+        if not pending:
+            return
+        by_month = replace(PER_RECORDING, piece=(*PER_RECORDING.piece, "month"))
+        backlog = self.pieces.where(_since(pending[0]) & _through(pending[-1])).withColumn("month", _month())
+        arrivals = written(self._summarise(backlog.where(F.col("month").isin(pending)), by_month).drop("month"))
+        for month in pending:
+            finished[month] = sizes[month]
+            self._commit(arrivals.where(_since(month) & _through(month)), max(finished))
+            record = [{"month": each, "n_rows": n_rows} for each, n_rows in finished.items()]
+            self.batches.publish(small_frame(self.samples.sparkSession, record, "month date, n_rows bigint").coalesce(1))
+
+    @work_files()
+    def _commit(self, arrived: DataFrame, latest_month: datetime.date) -> None:
+        self.summaries.write(self.summaries.next_version(), self._changed_pieces(arrived, latest_month))
+        summaries = checkpoint(self.summaries.current(arrived.select(*RECORDING).distinct()))
+        extras = [
+            F.expr("CAST(size(array_distinct(flatten(collect_set(months)))) AS BIGINT) AS n_batches"),
+            F.max("exported_at").alias("last_exported_at"),
+        ]
+        merged = merge_summaries(summaries, self.steps, PER_RECORDING, extras)
+        changes = merged.select(*RECORDING, *FEATURES, "n_batches", "last_exported_at")
+        self.features.write(self.features.next_version(), changes)
 
     def _summarise(self, rows: DataFrame, layout: Layout) -> DataFrame:
-        return self.steps.summarise(layout.gather(rows), layout, [F.max("exported_at").alias("exported_at")])
+        extras = [F.max("exported_at").alias("exported_at"), F.collect_set(_month()).alias("months")]
+        return self.steps.summarise(layout.gather(rows), layout, extras)
 
-    def _changed_pieces(self, month: datetime.date, arrived: DataFrame) -> DataFrame:
+    def _changed_pieces(self, arrived: DataFrame, latest_month: datetime.date) -> DataFrame:
         piece = PER_RECORDING.piece_key
-        if not self.summaries.versions or (reopened := self.summaries.current(arrived.select(piece))).isEmpty():
+        if not self.summaries.runs or (reopened := self.summaries.current(arrived.select(piece))).isEmpty():
             return arrived
         # A file that arrives in parts adds rows to stored pieces, which are then summarised afresh.
-        redone = self._summarise(self.pieces.where(_through(month)).join(reopened, piece, "left_semi"), PER_RECORDING)
-        return arrived.join(reopened, piece, "left_anti").unionByName(redone)
-
-    def _changed_recordings(self, touched: DataFrame) -> DataFrame:
-        summaries = checkpoint(self.summaries.current(touched))
-        merged = merge_summaries(summaries, self.steps, PER_RECORDING, [F.max("exported_at").alias("last_exported_at")])
-        if self.features.versions:
-            stored = self.features.current(touched).select(*RECORDING, "n_batches")
-            merged = merged.join(stored, list(RECORDING), "left")
-        else:
-            merged = merged.withColumn("n_batches", F.lit(None))
-        return merged.selectExpr(*RECORDING, *FEATURES, "coalesce(n_batches, 0) + 1L AS n_batches", "last_exported_at")
+        their_rows = self.pieces.where(_through(latest_month)).join(reopened, piece, "left_semi")
+        return arrived.join(reopened, piece, "left_anti").unionByName(self._summarise(their_rows, PER_RECORDING))
 
 
 def _month() -> Column:

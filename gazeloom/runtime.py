@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -32,6 +33,7 @@ FINE_SPLITS = {"spark.sql.files.openCostInBytes": "128k"}
 
 _TUNING_LOCK = threading.Lock()
 _TUNERS: Counter[tuple[int, str]] = Counter()
+_WORK_FILES: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("work_files")
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -39,6 +41,13 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its fully qualified form."""
+    parsed = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    file_system = parsed.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(parsed)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -65,11 +74,33 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def remove_own_folders(spark: SparkSession, folders: Iterable[str]) -> None:
+    """Remove folders that this run has made under names of its own choosing."""
+    for folder in folders:
+        file_system, path = hadoop_path(spark, folder)
+        file_system.delete(path, True)
+
+
+@contextmanager
+def work_files() -> Iterator[None]:
+    """Remove the checkpoints and written rows that are made inside, at the end. Only stored tables may outlive it."""
+    token = _WORK_FILES.set(made := [])
+    try:
+        yield
+    finally:
+        _WORK_FILES.reset(token)
+        for spark, folder in made:
+            remove_own_folders(spark, [folder])
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
     with tuned(rows.sparkSession, FINE_SPLITS):
-        return rows.checkpoint()
+        kept = rows.checkpoint()
+    if (made := _WORK_FILES.get(None)) is not None:
+        made.append((rows.sparkSession, kept._jdf.logicalPlan().rdd().getCheckpointFile().get()))
+    return kept
 
 
 def written(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -79,6 +110,7 @@ def written(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     ``reader`` is the session that goes on with the rows, if it is not their own.
     """
     folder = new_folder(rows.sparkSession, "rows")
+    _WORK_FILES.get([]).append((rows.sparkSession, folder))
     with tuned(rows.sparkSession, FINE_SPLITS):
         rows.write.parquet(folder)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
@@ -99,7 +131,7 @@ def concurrently(spark: SparkSession, calls: Iterable[Callable[[], T]]) -> list[
     """Run independent Spark actions at the same time and return their results in order."""
     shared_folder(spark)
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(call)) for call in calls]
         return [future.result() for future in futures]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager
 from urllib.parse import quote
 
@@ -14,7 +14,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazeloom.runtime import FINE_SPLITS, ship_with_tasks, tuned
+from gazeloom.runtime import FINE_SPLITS, hadoop_path, ship_with_tasks, tuned
 
 ship_with_tasks(__name__)
 
@@ -23,18 +23,27 @@ _ESCAPE_MARK = "~escaped~"
 _NEEDS_ESCAPE = re.compile(rf"\A(?:[._]|{_ESCAPE_MARK}|\Z)|[:/\x00-\x1f]|\._COPYING_\Z")
 
 
-def hadoop_path(spark: SparkSession, path: str):
-    """The Hadoop file system that holds ``path``, and the path in its fully qualified form."""
-    parsed = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    file_system = parsed.getFileSystem(spark._jsc.hadoopConfiguration())
-    return file_system, file_system.makeQualified(parsed)
-
-
 def without_wildcards(path: str) -> str:
     """The path with its glob characters escaped, so that Spark takes it literally."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files and subfolders, also of those that Spark hides."""
+    file_system, path = hadoop_path(spark, folder)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    # As one text, so that a large folder does not cost a call to the JVM per file.
+    listing = spark._jvm.org.apache.hadoop.util.StringUtils.join("\0", spark._jvm.java.util.Arrays.asList(paths))
+    return [posixpath.basename(entry) for entry in listing.split("\0") if entry]
+
+
+def refuse_unreadable(paths: Iterable[str]) -> None:
+    """Raise an error that lists the files that Spark would silently skip or fail to open, if there are any."""
+    if unreadable := sorted(path for path in paths if re.search(r"\A[._]|:", posixpath.basename(path))):
+        problem = "Spark cannot read files whose names start with '_' or '.' or contain ':'. Rename these"
+        raise ValueError(f"{problem}: {', '.join(unreadable)}")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder if it is not there yet."""
     file_system, path = hadoop_path(spark, folder)

@@ -1,4 +1,4 @@
-"""Result tables kept as numbered Parquet versions, for jobs that rerun, resume and upsert.
+"""Result tables kept as numbered Parquet versions, for jobs that rerun and resume.
 
 Each write goes to a new folder, ``<table>/version=<n>/write=<id>``, and counts once Spark has
 left its ``_SUCCESS`` marker there. So a write that dies is never seen, a version that exists is
@@ -8,34 +8,40 @@ storage's retention rules.
 
 from __future__ import annotations
 
+import posixpath
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from gazeloom.operators.lookup import look_up
-from gazeloom.runtime import checkpoint
-from gazeloom.sources.folders import hadoop_path, without_wildcards
+from gazeloom.runtime import hadoop_path
+from gazeloom.sources.folders import without_wildcards
 
-SNAPSHOT_EVERY = 16
-_WRITE_FOLDER = re.compile(r"(.*/version=(\d+)/write=([^/]+)-\w+)/_SUCCESS", re.DOTALL)
+_MARKER = re.compile(r"(.*/version=(\d+)/write=([^/]+)-\w+)(/[^/]+)?/_SUCCESS", re.DOTALL)
 
 
-class Version(NamedTuple):
-    """Where a version lies, and the label in its folder's name that says what it holds."""
+def write_version(writer: DataFrameWriter, path: str, version: int, label: str, only_partition: str = "") -> str:
+    """Write to a new folder of the table at ``path``, or to the only partition in it, and return that folder."""
+    folder = f"{path}/version={version}/write={label}-{uuid.uuid4().hex}"
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{folder}/{only_partition}")
+    return folder
 
-    folder: str
-    label: str
+
+def finished_writes(spark: SparkSession, path: str, only_partition: str = "") -> list[tuple[int, str, str]]:
+    """The version, folder and label of each complete write."""
+    found = []
+    for marker in {"_SUCCESS", posixpath.join(only_partition, "_SUCCESS")}:
+        file_system, pattern = hadoop_path(spark, f"{without_wildcards(path)}/version=*/write=*/{marker}")
+        found += [_MARKER.fullmatch(status.getPath().toString()) for status in file_system.globStatus(pattern)]
+    return sorted((int(match[2]), match[1], match[3]) for match in found)
 
 
 @dataclass
 class StoredTable:
-    """A table whose versions are either whole results or batches of appended rows.
+    """A table whose versions are whole results.
 
     A table has one writer at a time. An instance sees the versions that were complete when it was
     made, and those it writes itself.
@@ -45,31 +51,28 @@ class StoredTable:
     path: str
 
     def __post_init__(self) -> None:
-        file_system, pattern = hadoop_path(self.spark, f"{without_wildcards(self.path)}/version=*/write=*/_SUCCESS")
-        found = [_WRITE_FOLDER.fullmatch(marker.getPath().toString()) for marker in file_system.globStatus(pattern)]
-        self.versions = dict(sorted((int(match[2]), Version(match[1], match[3])) for match in found))
+        self.versions = {version: folder for version, folder, _ in finished_writes(self.spark, self.path)}
         self._schema: StructType | None = None
 
     def next_version(self) -> int:
         """The number after that of the newest version; 0 for a new table."""
         return max(self.versions, default=-1) + 1
 
-    def write(self, version: int, rows: DataFrame, label: str = "rows") -> None:
+    def write(self, version: int, rows: DataFrame) -> None:
         """Write a version that does not exist yet."""
-        folder = f"{self.path}/version={version}/write={label}-{uuid.uuid4().hex}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        self.versions = {**self.versions, version: Version(folder, label)}
+        self.versions[version] = write_version(rows.write, self.path, version, "rows")
         self._schema = rows.schema
 
-    def read(self, versions: Iterable[int]) -> DataFrame:
-        """The rows of some versions together."""
-        return self._scan(versions).drop("version")
+    def read(self, version: int) -> DataFrame:
+        """The rows of a version."""
+        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
+        return reader.parquet(without_wildcards(self.versions[version]))
 
     def write_once(self, version: int, compute: Callable[[], DataFrame]) -> DataFrame:
         """Compute and write a version unless it exists, and return it as read back."""
         if version not in self.versions:
             self.write(version, compute())
-        return self.read([version])
+        return self.read(version)
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as the newest version and return them as read back."""
@@ -77,58 +80,9 @@ class StoredTable:
 
     def latest(self) -> DataFrame:
         """The newest version."""
-        return self.read(sorted(self.versions)[-1:])
-
-    def appended(self) -> DataFrame:
-        """The rows of all versions together."""
-        return self.read(self.versions)
-
-    def _scan(self, versions: Iterable[int]) -> DataFrame:
-        folders = [without_wildcards(self.versions[version].folder) for version in versions]
-        if not folders:
+        if not self.versions:
             raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
-        reader = self.spark.read.option("basePath", self.path)
-        if self._schema is not None:
-            reader = reader.schema(self._schema)
-        return reader.parquet(*folders).drop("write")
-
-
-@dataclass
-class KeyedTable(StoredTable):
-    """A table in which each version replaces all earlier rows that share ``keys`` with its own.
-
-    A version holds only what changed. Every :data:`SNAPSHOT_EVERY` versions one holds the whole
-    table, so that reading does not slow down with age. A key must have a bounded number of rows.
-    """
-
-    keys: Sequence[str]
-
-    def upsert(self, version: int, changes: Callable[[], DataFrame]) -> None:
-        """Compute and apply a version's changes unless it exists."""
-        if version in self.versions:
-            return
-        if len(self._since_snapshot()) < SNAPSHOT_EVERY:
-            self.write(version, changes(), "changes")
-        else:
-            changed = checkpoint(changes())
-            unchanged = self.current().join(changed.select(*self.keys).distinct(), list(self.keys), "left_anti")
-            self.write(version, changed.unionByName(unchanged), "snapshot")
-
-    def current(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it stands, or just the rows that match distinct values of some of its keys."""
-        live = self._since_snapshot()
-        rows = self._scan(live)
-        columns = [name for name in rows.columns if name != "version"]
-        if matching is not None:
-            rows = look_up(rows, matching, matching.columns, "left_semi")
-        if len(live) > 1:
-            newest = F.max("version").over(Window.partitionBy(*self.keys))
-            rows = rows.withColumn("_newest", newest).where("version = _newest")
-        return rows.selectExpr(*columns)
-
-    def _since_snapshot(self) -> list[int]:
-        snapshot = max((number for number, version in self.versions.items() if version.label == "snapshot"), default=0)
-        return [number for number in self.versions if number >= snapshot]
+        return self.read(max(self.versions))
 
 
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:

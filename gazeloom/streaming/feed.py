@@ -15,7 +15,7 @@ from gazeloom.names import FEATURES, RECORDING
 from gazeloom.operators.lookup import look_up
 from gazeloom.operators.runs import edge_runs, inner_runs, run_fragments
 from gazeloom.runtime import checkpoint
-from gazeloom.sources.store import KeyedTable, StoredTable
+from gazeloom.sources.growing import GrowingTable, KeyedTable
 from gazeloom.streaming.job import StreamJob, watch_folder
 from gazeloom.streaming.sample_log import LIVE_RECORDING, PIECE_IDS, SampleLog
 
@@ -44,16 +44,17 @@ class LivePupils(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, piece_ids: int = PIECE_IDS) -> None:
         super().__init__(spark, folder, piece_ids)
-        self.cleaned = StoredTable(spark, f"{folder}/clean_samples")
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine")
+        piece_no = F.expr(f"sample_id DIV {piece_ids}")
+        self.cleaned = GrowingTable(spark, f"{folder}/clean_samples", piece_no)
+        self.quarantine = GrowingTable(spark, f"{folder}/quarantine", piece_no)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.log.admit(batch, batch_id)
-        self.cleaned.write_once(batch_id, lambda: clean_diameters(fresh, ["sample_id", "sampled_at"]))
-        self.quarantine.write_once(batch_id, lambda: fresh.where(~is_complete()).select(batch.columns))
+        self.cleaned.append(batch_id, lambda: clean_diameters(fresh, ["sample_id", "sampled_at"]))
+        self.quarantine.append(batch_id, lambda: fresh.where(~is_complete()).select(batch.columns))
 
     def result(self) -> DataFrame:
-        return self.cleaned.appended().select("sample_id", *RECORDING, "sampled_at", *DIAMETERS)
+        return self.cleaned.current().select("sample_id", *RECORDING, "sampled_at", *DIAMETERS)
 
 
 class LiveTrackingLoss(FeedJob):
@@ -82,7 +83,7 @@ class LiveTrackingLoss(FeedJob):
         }
         timed = fresh.where(is_named() & F.col("sampled_at").isNotNull())
         counts = timed.groupBy(*RECORDING, minute).agg(*[tally.alias(name) for name, tally in tallies.items()])
-        if not self.minutes.versions:
+        if not self.minutes.runs:
             return counts
         stored = self.minutes.current(counts.select(*self.minutes.keys))
         totals = [F.sum(name).alias(name) for name in tallies]

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gazeloom.features.scores import attach_scores, latest_forms, model_input
 from gazeloom.models.linear import model_to_frame
 from gazeloom.models.ridge import train_ridge
-from gazeloom.sources.store import KeyedTable, StoredTable
+from gazeloom.sources.growing import KeyedTable
+from gazeloom.sources.store import StoredTable
 from gazeloom.streaming.job import StreamJob
 
 
@@ -33,7 +34,7 @@ class LiveRidge(StreamJob):
 
     def _changed_forms(self, batch: DataFrame) -> DataFrame:
         arrived = latest_forms(batch)
-        if not self.forms.versions:
+        if not self.forms.runs:
             return arrived
         return latest_forms(arrived.unionByName(self.forms.current(arrived.select("participant"))))
 

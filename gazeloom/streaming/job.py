@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from gazeloom.runtime import work_files
 from gazeloom.sources.folders import many_small_files, without_wildcards
 
 FILES_PER_BATCH = 20_000
@@ -40,7 +41,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from where the job stopped: at an interval such as ``"1 minute"``, or until caught up."""
-        writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(work_files()(self.apply))
         writer = writer.option("checkpointLocation", f"{self.folder}/offsets")
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 

@@ -2,70 +2,40 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazeloom.features.order import is_named
 from gazeloom.names import RECORDING
 from gazeloom.operators.pieces import Layout
-from gazeloom.sources.store import StoredTable
+from gazeloom.sources.growing import GrowingTable
 
 LIVE_RECORDING = Layout(keys=RECORDING, piece=("piece_no",), place=("sample_id",))
 PIECE_IDS = 4_096
-MAX_LISTED_PIECES = 2_000
 
 
 class SampleLog:
     """Samples by ``sample_id``, with ``piece_no`` naming each span of ``piece_ids`` ids.
 
-    A batch skips the history that it does not touch. Each version is labelled with the range of
-    its pieces, so others are never opened, and its files are sorted by id, so Parquet's statistics
-    rule out the rest. ``piece_ids`` must not change for a folder.
+    The log is placed by piece, so a batch skips the history that it does not touch. ``piece_ids`` must
+    not change for a folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str, piece_ids: int = PIECE_IDS) -> None:
-        self.table = StoredTable(spark, f"{folder}/sample_log")
+        self.table = GrowingTable(spark, f"{folder}/sample_log", F.col("piece_no"))
         self.piece_ids = piece_ids
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the batch's samples that no earlier batch had."""
-        if batch_id not in self.table.versions:
-            arrived = batch.withColumn("piece_no", F.expr(f"sample_id DIV {self.piece_ids}"))
-            span = _Span.of(arrived)
-            unseen = arrived.dropDuplicates(["sample_id"])
-            if versions := self._versions_in(span):
-                unseen = unseen.join(self.table.read(versions).where(span.condition), "sample_id", "left_anti")
-            self.table.write(batch_id, unseen.sortWithinPartitions("sample_id"), f"{span.first}_to_{span.last}")
-        return self.table.read([batch_id])
+        return self.table.append(batch_id, lambda: self._unseen(batch))
 
     def whole_pieces(self, admitted: DataFrame) -> DataFrame:
         """All stored samples of the recordings' pieces that some admitted samples fall into."""
-        span = _Span.of(admitted)
-        touched = admitted.where(is_named()).select(LIVE_RECORDING.piece_key).distinct()
-        versions = self._versions_in(span)
-        stored = self.table.read(versions).where(span.condition) if versions else admitted
-        return stored.join(touched, LIVE_RECORDING.piece_key, "left_semi")
-
-    def _versions_in(self, span: _Span) -> list[int]:
-        ranges = {number: version.label.split("_to_") for number, version in self.table.versions.items()}
-        return [number for number, (low, high) in ranges.items() if int(low) <= span.last and span.first <= int(high)]
-
-
-class _Span(NamedTuple):
-    """The lowest and highest piece number of some samples, and a condition that holds for all of theirs."""
-
-    first: int
-    last: int
-    condition: str
-
-    @classmethod
-    def of(cls, samples: DataFrame) -> _Span:
-        numbers = [number for (number,) in samples.select("piece_no").distinct().take(MAX_LISTED_PIECES + 1)]
-        if not numbers:
-            return cls(0, -1, "FALSE")
-        if len(numbers) <= MAX_LISTED_PIECES:
-            return cls(min(numbers), max(numbers), f"piece_no IN ({', '.join(map(str, numbers))})")
-        first, last = samples.selectExpr("min(piece_no)", "max(piece_no)").first()
-        return cls(first, last, f"piece_no BETWEEN {first} AND {last}")
+        return self.table.current(admitted.where(is_named()).select(LIVE_RECORDING.piece_key).distinct())
+
+    def _unseen(self, batch: DataFrame) -> DataFrame:
+        arrived = batch.withColumn("piece_no", F.expr(f"sample_id DIV {self.piece_ids}"))
+        distinct = arrived.dropDuplicates(["sample_id"])
+        if not self.table.runs:
+            return distinct
+        return distinct.join(self.table.current(arrived.select("piece_no").distinct()), "sample_id", "left_anti")

@@ -2,6 +2,7 @@
 
 import datetime
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -14,11 +15,12 @@ from gazeloom.names import FEATURES
 from gazeloom.plans import inputs
 from gazeloom.plans.live_sql import REFRESH_RECORDING_FEATURES
 from gazeloom.plans.samples_sql import COHORT_LABELS
+from gazeloom.runtime import shared_folder
 from gazeloom.sources.exports import unpack_exports
 from gazeloom.sources.questionnaires import unpack_questionnaires
 from gazeloom.sources.store import published
 from gazeloom.sources.tables import load
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.compare import Design, assert_matches_sql, assert_rows, close, in_key_order
 
 
@@ -119,3 +121,34 @@ def test_refresh_is_right_after_each_month_despite_stops_and_repeats(spark, mess
     assert FeatureRefresh(samples, str(tmp_path / "unused")).result().dtypes == job.result().dtypes
     with pytest.raises(ValueError, match="2023-10 cannot follow"):
         job.apply(datetime.date(2023, 10, 1))
+
+
+def test_refresh_takes_in_rows_that_reach_a_month_after_it_was_applied(spark, tmp_path):
+    def line(file_name, row, recording, day):
+        sample = {"participant": "P", "recording": recording, "pupil_right": f"{row},0", "pupil_left": "3,0"}
+        return {**sample, "file_name": file_name, "row_in_file": row, "exported_at": datetime.datetime(2024, *day)}
+
+    rows = [line("b.csv", 1, "R1", (3, 2)), line("b.csv", 5, "R1", (4, 1))]
+    for more in ([], [line("a.csv", 1, "R2", (3, 20)), line("b.csv", 2, "R1", (3, 21))]):
+        data_dir = made_up.write_tables(tmp_path, gaze_samples=(rows := rows + more))
+        job = FeatureRefresh(load(spark, data_dir, "gaze_samples"), str(tmp_path / "job"))
+        assert_matches_sql(job.catch_up(), REFRESH_RECORDING_FEATURES, data_dir)
+    job.catch_up()
+    assert job.features.next_version() == 3
+
+
+def test_a_finished_selection_leaves_only_its_tables_and_they_give_the_matrix(spark, small_study, tmp_path):
+    def shared_files():
+        return {path for path in Path(shared_folder(spark)).rglob("*") if path.is_file()}
+
+    before = shared_files()
+    report = training.run_feature_selection(spark, lambda: inputs.design(spark, small_study), str(tmp_path))
+    assert shared_files() <= before
+
+    names = [row.feature for row in report.where("selected").orderBy("feature_rank").collect()]
+    matrix, design = in_key_order(training.selected_matrix(spark, str(tmp_path))), Design(small_study)
+    values = matrix[[f"value_{rank}" for rank in range(1, 16)]]
+    assert set(zip(matrix.n_selected, matrix.features)) == {(len(names), ",".join(names))}
+    assert values.iloc[:, : len(names)].to_numpy() == close(design.scaled[:, list(map(FEATURES.index, names))])
+    assert values.iloc[:, len(names) :].isna().all(axis=None)
+    assert Counter(matrix.label[matrix.split == "test"]) == Counter(brute_force.held_out_quotas(design.y))

@@ -1,7 +1,5 @@
 """Properties of the plans that decide how the jobs behave on a large cluster."""
 
-import contextlib
-import io
 import re
 from types import SimpleNamespace
 
@@ -11,15 +9,11 @@ from pyspark.sql import functions as F
 from gazeloom import runtime
 from gazeloom.features.order import PER_RECORDING, in_pieces, is_named
 from gazeloom.features.recordings import feature_steps
+from gazeloom.plans import features, movements, samples, scores
 from gazeloom.sources.exports import read_exports
 from gazeloom.sources.tables import load
 from gazeloom.streaming import sample_log
-
-
-def plan_of(rows):
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+from tests.running import plan_of
 
 
 def n_shuffles(plan):
@@ -34,6 +28,24 @@ def test_features_scan_only_what_they_need_and_shuffle_once(spark, small_study):
     assert not re.search("event_value|gaze_x|sampled_at|Python|SortAggregate", plan)
 
 
+@pytest.mark.parametrize(
+    ("query", "n_scans"),
+    [
+        (features.recording_features, 1),
+        (scores.labelled_features_literal, 1),
+        (scores.correlation_matrix, 1),
+        (movements.fixation_episodes_literal, 2),
+        (samples.pupil_deltas, 2),
+    ],
+)
+def test_how_often_the_samples_are_scanned(spark, small_study, monkeypatch, query, n_scans):
+    frame, plans = type(spark.range(0)), []
+    plain_checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(plan_of(rows)) or plain_checkpoint(rows))
+    plans.append(plan_of(query(spark, small_study)))
+    assert "".join(plans).count("gaze_samples.parquet") == n_scans
+
+
 def test_one_recording_in_one_file_is_spread_over_all_tasks(spark, setting):
     setting("spark.sql.adaptive.enabled", False)
     names = ["'rig' AS participant", "'run' AS recording", "'rig.csv' AS file_name"]
@@ -48,9 +60,9 @@ def test_small_exports_are_read_without_a_shuffle(spark, tmp_path):
     assert n_shuffles(plan_of(read_exports(spark, str(tmp_path)))) == 0
 
 
-@pytest.mark.parametrize("max_listed", [10, 0])
-def test_a_live_batch_looks_up_only_its_own_span_of_the_log(spark, tmp_path, monkeypatch, max_listed):
-    monkeypatch.setattr(sample_log, "MAX_LISTED_PIECES", max_listed)
+@pytest.mark.parametrize("limit", [1000, 100])
+def test_a_live_batch_looks_up_only_its_own_span_of_the_log(spark, tmp_path, limit_groups, limit):
+    limit_groups(limit)
     log = sample_log.SampleLog(spark, str(tmp_path), piece_ids=100)
     for batch_id, (first, end) in enumerate([(-300, 0), (100, 450), (440, 460)]):
         batch = spark.range(first, end).selectExpr("id AS sample_id", "'P' AS participant", "'R' AS recording")

@@ -1,11 +1,10 @@
-"""Versioned tables: reruns, writes that die, upserts and snapshots."""
+"""Versioned tables: reruns, and writes that die."""
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from gazeloom.sources import store
-from gazeloom.sources.store import KeyedTable, Run, StoredTable
+from gazeloom.sources.store import Run, StoredTable
 from tests.compare import assert_rows
 
 
@@ -23,7 +22,6 @@ def test_versions_are_written_once(spark, tmp_path):
     assert list(reopened.versions) == [9, 10]
     assert_rows(reopened.write_once(9, never), [(0,), (1,)])
     assert_rows(reopened.latest(), [(5,)])
-    assert_rows(reopened.appended(), [(0,), (1,), (5,)])
 
 
 def test_unfinished_writes_are_not_seen(spark, tmp_path):
@@ -34,22 +32,7 @@ def test_unfinished_writes_are_not_seen(spark, tmp_path):
     unmarked.parquet(f"{tmp_path}/version=0/write=rows-unfinished")
     assert table.versions == {}
     table.write_once(0, lambda: spark.range(1))
-    assert_rows(table.appended(), [(0,)])
-
-
-def test_upserts_replace_all_rows_of_a_key_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "SNAPSHOT_EVERY", 2)
-    batches = [[("a", 1), ("a", 2), ("b", 3)], [("c", 4)], [("a", 5)], [], [("c", 6), ("c", 7)], [("d", 8)]]
-    expected = []
-    for version, batch in enumerate(batches):
-        table = KeyedTable(spark, str(tmp_path), ["key"])
-        changes = spark.createDataFrame(batch, "key string, value int")
-        table.upsert(version, changes.distinct)
-        table.upsert(version, never)
-        expected = [row for row in expected if row[0] not in dict(batch)] + batch
-        assert_rows(table.current(), expected)
-    assert_rows(table.current(spark.createDataFrame([("c",)], "key string")), [("c", 6), ("c", 7)])
-    assert not any("version=0/" in path for path in table.current().inputFiles())
+    assert_rows(StoredTable(spark, str(tmp_path)).latest(), [(0,)])
 
 
 def test_a_run_resumes_until_finished_and_then_starts_afresh(spark, tmp_path):

@@ -9,12 +9,14 @@ from pyspark.errors import StreamingQueryException
 
 from gazeloom.cli import main
 from gazeloom.features.recordings import features
-from gazeloom.plans import live_sql
+from gazeloom.jobs.training import save_model, with_predictions
+from gazeloom.models.ridge import train_ridge
+from gazeloom.plans import inputs, live_sql
 from gazeloom.plans.samples_sql import COMPLETE
 from gazeloom.runtime import checkpoint
 from gazeloom.sources.tables import load
 from gazeloom.streaming import feed
-from gazeloom.streaming.exports import LiveExports
+from gazeloom.streaming.exports import LiveExportFeatures, LiveExports, watch_exports
 from gazeloom.streaming.forms import LiveRidge
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_rows
@@ -54,7 +56,7 @@ def test_feed_jobs_are_right_after_every_batch(spark, tmp_path, monkeypatch, job
     assert_matches_sql(job.result(), sql, so_far)
     if job_type is feed.LivePupils:
         set_aside = f"SELECT DISTINCT sample_id FROM gaze_feed WHERE NOT ({COMPLETE})"
-        assert_matches_sql(job.quarantine.appended().select("sample_id"), set_aside, so_far)
+        assert_matches_sql(job.quarantine.current().select("sample_id"), set_aside, so_far)
 
 
 def test_a_feed_job_from_the_command_line(spark, small_study, tmp_path):
@@ -105,3 +107,48 @@ def test_a_file_counts_however_late_it_comes(spark, tmp_path):
     main(["watch", str(export_dir), folder])
     samples = LiveExports(spark, folder, str(export_dir)).result()
     assert_rows(samples.select("file_name"), [("new.csv",), ("years older.csv",)])
+
+
+def run_with_a_stop(open_job, last_table, stream, monkeypatch):
+    dying = open_job()
+    monkeypatch.setattr(getattr(dying, last_table), "write", stop)
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        dying.run(stream)
+    job = open_job()
+    job.run(stream)
+    return job
+
+
+@pytest.mark.parametrize(("job_type", "last_table"), [(LiveExports, "samples"), (LiveExportFeatures, "features")])
+def test_export_jobs_resume_in_mid_batch_and_put_late_files_in_order(spark, tmp_path, monkeypatch, job_type, last_table):
+    export_dir, folder = tmp_path / "exports", str(tmp_path / "job")
+    export_dir.mkdir()
+    for name, movement in [("b.csv", "Saccade"), ("a.csv", "Fixation")]:
+        (export_dir / name).write_text(f"Participant name,Recording name,Eye movement type\nP,R,{movement}\n")
+        stream = watch_exports(spark, str(export_dir))
+        job = run_with_a_stop(lambda: job_type(spark, folder, str(export_dir)), last_table, stream, monkeypatch)
+    assert_rows(job.samples.current().select("file_name"), [("a.csv",), ("b.csv",)])
+    if job_type is LiveExportFeatures:
+        assert_rows(job.result().select("n_samples", "n_files", "saccade_count"), [(2, 2, 1)])
+
+
+def test_the_live_ridge_resumes_in_mid_batch(spark, messy_study, tmp_path, monkeypatch):
+    recordings = checkpoint(features(load(spark, messy_study, "gaze_samples")))
+    forms, inbox, folder = load(spark, messy_study, "questionnaire_post"), str(tmp_path / "inbox"), str(tmp_path / "job")
+    forms.write.parquet(inbox)
+    stream = spark.readStream.schema(forms.schema).parquet(inbox)
+    job = run_with_a_stop(lambda: LiveRidge(spark, folder, recordings), "models", stream, monkeypatch)
+    expected = [(term["term"], term["coefficient"]) for term in train_ridge(inputs.design(spark, messy_study)).terms()]
+    assert_rows(job.result().select("term", "coefficient"), expected)
+
+
+def test_live_scores_resume_in_mid_batch(spark, messy_study, tmp_path, monkeypatch):
+    model, samples = train_ridge(inputs.design(spark, messy_study)), load(spark, messy_study, "gaze_feed")
+    inbox, folder, model_dir = (str(tmp_path / name) for name in ("inbox", "job", "model"))
+    save_model(spark, model, model_dir)
+    samples.write.parquet(inbox)
+    stream = feed.watch_feed(spark, inbox)
+    job = run_with_a_stop(lambda: feed.LiveScores(spark, folder, model_dir), "features", stream, monkeypatch)
+    as_one_file = samples.distinct().selectExpr("*", "'feed.csv' AS file_name", "sample_id AS row_in_file")
+    expected = with_predictions(features(as_one_file), model).select("participant", "recording", "prediction")
+    assert_rows(job.result().drop("n_samples"), expected.collect())
