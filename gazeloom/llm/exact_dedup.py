@@ -17,7 +17,7 @@ from gazeloom.llm.corpus import id_and_text, row_key, utf8
 from gazeloom.operators.lookup import look_up
 from gazeloom.runtime import new_folder, no_rows, tuned, written
 from gazeloom.sources.folders import without_wildcards
-from gazeloom.sources.store import StoredTable
+from gazeloom.sources.growing import GrowingTable
 from gazeloom.streaming.job import StreamJob, watch_folder
 
 DISK_BACKED_STATE = {
@@ -56,7 +56,7 @@ class ExactDedup(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.inbox, self.digest = inbox, digest
-        self.sightings = StoredTable(spark, f"{folder}/sightings")
+        self.sightings = GrowingTable(spark, f"{folder}/sightings", F.xxhash64("locator"))
 
     def catch_up(self, every: str | None = None) -> None:
         """Take in the new files: at an interval such as ``"1 minute"``, or until there are no more."""
@@ -72,7 +72,7 @@ class ExactDedup(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Log a batch that holds the new documents and the state of their digests."""
         batch = written(batch, self.spark)
-        self.sightings.write_once(batch_id, lambda: self._checked(batch))
+        self.sightings.append(batch_id, lambda: self._checked(batch))
 
     def result(self) -> DataFrame:
         """Per document so far: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest`` and ``row_key``.
@@ -80,7 +80,7 @@ class ExactDedup(StreamJob):
         Texts are equal if their bytes are, null counting as empty. Of equal texts the row with the largest
         id is ``kept``: just one if that id repeats, and one without an id only if none has any.
         """
-        log = self.sightings.appended() if self.sightings.versions else no_rows(self.spark, _LOG_SCHEMA)
+        log = self.sightings.current() if self.sightings.runs else no_rows(self.spark, _LOG_SCHEMA)
         rows = log.withColumns({"doc_id": F.col("row_key.doc_id"), "content": F.struct("first_locator", "other_bytes")})
         keeper = F.max(F.struct("doc_id", "locator")).alias("keeper")
         groups = rows.groupBy("content").agg(keeper, F.count("*").alias("size")).where("size > 1")
