@@ -47,3 +47,33 @@ def compare_readings(per_recording: DataFrame, literal: DataFrame) -> DataFrame:
         "avg(abs(a - b)) AS mean_gap",
         "max(abs(a - b)) AS max_gap",
     )
+
+
+def reliability(recordings: DataFrame) -> DataFrame:
+    """How well each feature repeats across a person's recordings: a one-way analysis of variance and its ``icc``."""
+    people = (
+        recordings.unpivot("participant", list(FEATURES), "feature", "value")
+        .dropna(subset="value")
+        .groupBy("feature", "participant")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("avg(value) AS mean"),
+            F.expr("var_pop(value) * count(*) AS squares"),
+            F.expr("min(value) AS low"),
+            F.expr("max(value) AS high"),
+        )
+    )
+    # Covariances give sum(n * (mean - overall mean)^2) in one pass without subtracting raw squares.
+    between = "count(n) * (covar_pop(n * mean, mean) - sum(n * mean) / sum(n) * covar_pop(n, mean))"
+    return _by_feature(
+        people,
+        "coalesce(sum(n), 0) AS n_recordings",
+        "count(n) AS n_participants",
+        f"CASE WHEN count(n) > 1 THEN greatest({between}, 0) / (count(n) - 1) END AS between_ms",
+        "try_divide(sum(squares), sum(n) - count(n)) AS within_ms",
+        "try_divide(sum(n) - sum(pow(n, 2)) / sum(n), count(n) - 1) AS typical_count",
+        "min(low) < max(high) AS varies",
+    ).selectExpr(
+        "* EXCEPT (typical_count, varies)",
+        "IF(varies, try_divide(between_ms - within_ms, between_ms + (typical_count - 1) * within_ms), NULL) AS icc",
+    )

@@ -38,9 +38,12 @@ DEFAULT_SETTINGS = RidgeSettings()
 
 
 def maximise_evidence(problem: Regression, candidates: Sequence[RidgeSettings]) -> tuple[np.ndarray, ...]:
-    """Weights, noise precision and weight precision for many settings at once, one row each."""
+    """Weights, noise precision and weight precision for many settings at once, one row each.
+
+    The problem has one label for all candidates, or a row of ``y`` for each.
+    """
     max_rounds, alpha_1, alpha_2, lambda_1, lambda_2, noise, prior = np.array(candidates, dtype=float).T
-    noise = np.nan_to_num(noise, nan=1 / (problem.y @ problem.y / problem.n_rows + VARIANCE_FLOOR))
+    noise = np.where(np.isnan(noise), 1 / (np.square(problem.y).sum(axis=-1) / problem.n_rows + VARIANCE_FLOOR), noise)
     prior = np.nan_to_num(prior, nan=1.0)
 
     left, singular, right = np.linalg.svd(problem.x, full_matrices=False)

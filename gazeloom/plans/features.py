@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gazeloom.features import recordings
-from gazeloom.features.comparisons import compare_cohorts, compare_readings
+from gazeloom.features.comparisons import compare_cohorts, compare_readings, reliability
 from gazeloom.sources.tables import load
 
 
@@ -32,3 +32,8 @@ def cohort_feature_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_mode_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the literal reading moves each feature from its per-recording value."""
     return compare_readings(*recordings.both_readings(load(spark, data_dir, "gaze_samples")))
+
+
+def feature_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well each feature repeats across one person's recordings, which all share one score."""
+    return reliability(recording_features(spark, data_dir))

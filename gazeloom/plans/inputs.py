@@ -1,4 +1,4 @@
-"""Intermediate tables that many queries start from."""
+"""Intermediate tables and folders that many queries start from."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from gazeloom.features.order import is_named
 from gazeloom.features.recordings import features_with_cohort
 from gazeloom.features.scores import attach_scores, latest_forms, model_input, with_label
 from gazeloom.names import RECORDING
-from gazeloom.runtime import checkpoint
+from gazeloom.runtime import checkpoint, new_folder
+from gazeloom.sources.exports import unpack_exports
+from gazeloom.sources.questionnaires import unpack_questionnaires
 from gazeloom.sources.tables import load
 
 
@@ -30,3 +32,17 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Just the keys and labels of the model input, checkpointed. They need no feature computed."""
     recordings = load(spark, data_dir, "gaze_samples").where(is_named()).select(*RECORDING).distinct()
     return checkpoint(with_label(_with_post_scores(recordings, data_dir)))
+
+
+def export_folder(spark: SparkSession, data_dir: str) -> str:
+    """A new folder with the files of the archive ``export_files``."""
+    folder = new_folder(spark, "exports")
+    unpack_exports(load(spark, data_dir, "export_files"), folder)
+    return folder
+
+
+def questionnaire_folder(spark: SparkSession, data_dir: str) -> str:
+    """A new folder with the files of the archive ``questionnaire_files``."""
+    folder = new_folder(spark, "questionnaires")
+    unpack_questionnaires(load(spark, data_dir, "questionnaire_files"), folder)
+    return folder

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gazeloom.jobs import training
 from gazeloom.models import comparison, metrics, selection, splits, studies, tuning, validation
 from gazeloom.models.linear import model_to_frame
+from gazeloom.models.permutation import permutation_test
 from gazeloom.models.ridge import DEFAULT_SETTINGS, train_ridge
 from gazeloom.names import RECORDING
 from gazeloom.plans.features import recording_features
@@ -67,6 +68,13 @@ def feature_selection_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.run_feature_selection(spark, lambda: design(spark, data_dir), new_folder(spark, "selection"))
 
 
+def selected_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the final model's input: the scaled features that the forest selects, most important first."""
+    output_dir = new_folder(spark, "selection")
+    training.run_feature_selection(spark, lambda: design(spark, data_dir), output_dir)
+    return training.selected_matrix(spark, output_dir)
+
+
 def single_feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate a straight line on each feature alone, and pick the best single predictor."""
     return validation.screen_features(splits.contiguous_folds(design(spark, data_dir), validation.REGRESSION_FOLDS))
@@ -142,6 +150,11 @@ def participant_ridge_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated.select(*_PREDICTED, "participant_prediction", "fold_rmse")
 
 
+def score_permutation_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether gaze predicts the score better than it does 999 shuffles of the participants' scores."""
+    return permutation_test(design(spark, data_dir))
+
+
 def nested_study_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the whole recipe's error without leaks, by redoing it inside each fold of participants."""
     validated = studies.validate_whole_recipe(design(spark, data_dir))

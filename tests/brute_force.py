@@ -8,12 +8,24 @@ import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
+from types import SimpleNamespace
 
 import numpy as np
 
-from gazeloom.functions.csv import MISSING_TOKENS
-from gazeloom.models.ridge import DEFAULT_SETTINGS, RidgeSettings
-from gazeloom.sources import exports, questionnaires
+MISSING_TOKENS = "|NA|N/A|n/a|<NA>|NaN|nan|-NaN|-nan|NULL|null|#NA|#N/A|#N/A N/A|1.#IND|-1.#IND|1.#QNAN|-1.#QNAN".split("|")
+EXPORT_HEADERS = [
+    "Participant name",
+    "Recording name",
+    "Pupil diameter right",
+    "Pupil diameter left",
+    "Eye movement type",
+    "Gaze event duration",
+    "Event",
+]
+FORM_HEADERS = ["Total Score original", "Total Score extended", "Remarks"]
+DEFAULT_RIDGE = SimpleNamespace(
+    max_rounds=300, alpha_1=1e-6, alpha_2=1e-6, lambda_1=1e-6, lambda_2=1e-6, alpha_init=None, lambda_init=None
+)
 
 
 def number(text: str | None) -> float | None:
@@ -40,7 +52,7 @@ def export_samples(files: Iterable[dict]) -> list[tuple]:
         if "/" not in name and name.endswith(".csv"):
             cohort = "Test group experiment" if "letter" in name else "Control group experiment"
             lines = export_lines(file["file_text"])
-            for place, (*texts, duration, event) in _by_header(lines, exports.HEADERS.values()):
+            for place, (*texts, duration, event) in _by_header(lines, EXPORT_HEADERS):
                 rows.append((name, place, cohort, *texts, number(duration), event))
     return rows
 
@@ -50,7 +62,7 @@ def forms(files: Iterable[dict]) -> list[tuple]:
     for file in files:
         parsed = csv.reader(io.StringIO(file["file_bytes"].decode("cp1252"), newline=""))
         records = [record for record in parsed if len(record) > 1 or "".join(record).strip()]
-        for place, (original, extended, remarks) in _by_header(records, questionnaires.HEADERS.values()):
+        for place, (original, extended, remarks) in _by_header(records, FORM_HEADERS):
             rows.append((file["file_name"], place, file["wave"], number(original), number(extended), remarks))
     return rows
 
@@ -80,7 +92,7 @@ def least_squares(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
 
 
 def ridge(
-    x: np.ndarray, y: np.ndarray, settings: RidgeSettings = DEFAULT_SETTINGS
+    x: np.ndarray, y: np.ndarray, settings: SimpleNamespace = DEFAULT_RIDGE
 ) -> tuple[np.ndarray, float, float, float]:
     """Weights, intercept, noise precision and weight precision, from the rows themselves."""
     centred, target = x - x.mean(axis=0), y - y.mean()
