@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazeloom.functions.numbers import finite
 from gazeloom.operators import steps
+from gazeloom.operators.lookup import look_up
 from gazeloom.operators.pieces import Layout
 from gazeloom.operators.timeline import SLICE, Timeline
+from gazeloom.runtime import checkpoint, group_limit
 
 
 def sequence_features(
@@ -23,8 +25,7 @@ def sequence_features(
     """
     rows = events.dropna(subset=list(keys)).select(*dict.fromkeys([*keys, *order, value, state]))
     place = tuple(F.asc_nulls_last(name) for name in order)
-    # Nothing in an event names a bounded piece, so the pieces are the timeline's slices.
-    timeline = Timeline.of(rows.withColumn(value, finite(F.col(value))), keys, place, has_copies=True)
+    pieces = _in_pieces(rows.withColumn(value, finite(F.col(value))), keys, place)
     run_start = steps.run_start("in_run")
     measures = steps.Steps(
         channels={
@@ -35,7 +36,6 @@ def sequence_features(
         values={"change": steps.change("level"), "run_value": run_start.then(steps.channel_number("level"))},
         counts={"n_runs": run_start, "n_transitions": steps.transition("phase")},
     )
-    pieces = timeline.sliced.select(*rows.columns, F.col(SLICE).alias("piece_no"))
     return measures.measure(pieces, Layout(tuple(keys), ("piece_no",), place)).select(
         *keys,
         F.col("n_rows").alias("n_events"),
@@ -46,3 +46,14 @@ def sequence_features(
         F.col("mean_run_value").alias(f"mean_{run_of}_{value}"),
         F.col("n_transitions").alias(f"n_{run_of}_to_{followed_by}"),
     )
+
+
+def _in_pieces(rows: DataFrame, keys: Sequence[str], place: Sequence[Column]) -> DataFrame:
+    """Add ``piece_no``. Nothing in an event names a bounded piece, so the keys that are too large get sliced."""
+    hot_keys = checkpoint(rows.groupBy(*keys).count().where(F.col("count") > group_limit(rows.sparkSession)))
+    whole = rows.withColumn("piece_no", F.lit(0))
+    if hot_keys.isEmpty():
+        return whole
+    hot = Timeline.of(look_up(rows, hot_keys, keys, "left_semi", is_stored=True), keys, place, has_copies=True)
+    sliced = hot.sliced.select(*rows.columns, F.col(SLICE).alias("piece_no"))
+    return look_up(whole, hot_keys, keys, "left_anti", is_stored=True).unionByName(sliced)

@@ -72,7 +72,8 @@ class FeatureRefresh:
     @work_files()
     def _apply_where(self, is_wanted: Column) -> None:
         """Summarise all pending months in one scan, and then commit each on its own, oldest first."""
-        sizes, finished = dict(self.samples.where(is_wanted).groupBy(_month()).count().collect()), self._finished_sizes()
+        sizes = dict(self.samples.where(is_wanted).groupBy(_month()).count().collect())
+        finished = self._finished_sizes()
         pending = sorted(month for month, n_rows in sizes.items() if finished.get(month) != n_rows)
         if not pending:
             return
@@ -83,7 +84,7 @@ class FeatureRefresh:
             finished[month] = sizes[month]
             self._commit(arrivals.where(_since(month) & _through(month)), max(finished))
             record = [{"month": each, "n_rows": n_rows} for each, n_rows in finished.items()]
-            self.batches.publish(small_frame(self.samples.sparkSession, record, "month date, n_rows bigint").coalesce(1))
+            self.batches.publish(small_frame(self.samples.sparkSession, record, "month date, n_rows bigint"))
 
     @work_files()
     def _commit(self, arrived: DataFrame, latest_month: datetime.date) -> None:

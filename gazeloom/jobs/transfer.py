@@ -15,6 +15,8 @@ from gazeloom.runtime import checkpoint, concurrently, work_files
 from gazeloom.sources.questionnaires import Questionnaires
 from gazeloom.sources.store import publish
 
+_PERSON = ("participant", "n_recordings", "label", "prediction")
+
 
 @work_files()
 def validate_on_site(
@@ -39,5 +41,5 @@ def validate_on_site(
     scored = with_label(attach_scores(people, scores_in_order(recordings, forms, output_dir, strict)))
     scored = checkpoint(scored.withColumn("baseline", design.select(F.avg("label")).scalar()))
     errors = {"rmse": rmse(), "bias": F.expr("avg(prediction - label)"), "baseline_rmse": rmse("baseline")}
-    report = with_metrics(scored, "baseline", **errors)
-    return publish(report.select("participant", "n_recordings", "label", "prediction", *errors), output_dir, "validation")
+    report = with_metrics(scored, "baseline", **errors).select(*_PERSON, *errors)
+    return publish(report, output_dir, "validation")

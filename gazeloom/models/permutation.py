@@ -91,7 +91,8 @@ def _label_sums(rows: DataFrame, whole: Factor, n_trials: int) -> np.ndarray:
                 sums[fold, :, -1] += labels**2 @ some["n_rows"].to_numpy()
         yield pd.DataFrame({"place": np.flatnonzero(sums), "part": sums[sums != 0]})
 
-    parts = number_rows(people, "number", ["participant"]).repartition("number").mapInPandas(add_up, "place long, part double")
+    numbered = number_rows(people, "number", ["participant"]).repartition("number")
+    parts = numbered.mapInPandas(add_up, "place long, part double")
     place, total = parts.groupBy("place").sum("part").toArrow().columns
     sums = np.zeros(shape)
     sums.put(place.to_numpy(), total.to_numpy())

@@ -48,7 +48,9 @@ class Binning:
         return np.rint((labels - self.labels[0]) / self.step).astype(np.int64)
 
 
-def binnings(examples: DataFrame, columns: Sequence[Sequence[int]], classifies: bool, n_rows: int) -> dict[int, Binning]:
+def binnings(
+    examples: DataFrame, columns: Sequence[Sequence[int]], classifies: bool, n_rows: int
+) -> dict[int, Binning]:
     """The binning of each fit that has training rows. ``columns`` gives each fit's places in ``x``."""
     training = examples.selectExpr("posexplode(held_out) AS (fit, is_held_out)", "*").where("NOT is_held_out")
     picks = f"transform(sequence(0L, {N_BINS - 1}L), i -> sorted[CAST(i * (size(sorted) - 1) div {N_BINS - 1} AS INT)])"

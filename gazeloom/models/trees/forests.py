@@ -11,10 +11,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gazeloom.models.trees.binning import binnings
+from gazeloom.models.trees.binning import N_BINS, binnings
 from gazeloom.models.trees.histograms import MAX_TRIALS
 from gazeloom.models.trees.nodes import Nodes
-from gazeloom.models.trees.passes import TARGET_PARTS, Level, Passes
+from gazeloom.models.trees.passes import TARGET_PARTS, VOTE_SCHEMA, Level, Passes
 from gazeloom.models.trees.settings import Forest
 from gazeloom.runtime import checkpoint, group_limit, no_rows, small_frame
 
@@ -40,7 +40,7 @@ def predict_held_out(rows: DataFrame, keys: Sequence[str], fits: Sequence[Fit],
     identified = checkpoint(rows.withColumn("row_id", F.monotonically_increasing_id()))
     examples, passes = prepare(identified, keys, fits, forest)
     votes = [growth.votes() for growth in _grow(examples, passes) if growth.ballots]
-    nothing = no_rows(rows.sparkSession, "fit int, row_id long, label double, parts long")
+    nothing = no_rows(rows.sparkSession, VOTE_SCHEMA)
     totals = functools.reduce(DataFrame.union, votes, nothing).groupBy("fit", "row_id", "label").sum("parts")
     parts = F.col("sum(parts)")
     if forest.classifies:
@@ -115,7 +115,7 @@ class _Growth:
     def deepen(self) -> None:
         """Split, close or retry every open node."""
         level, n_tried = self._level()
-        outcomes = self.passes.outcomes(self.examples, level).toArrow().sort_by("node")
+        outcomes = self.passes.outcomes(self.examples, level)
         node, slot, cut, gain, target, parts = (column.to_numpy() for column in outcomes.columns)
         if (is_leaf := slot < 0).any():
             self.ballots.append(np.stack([self.open[node], target, parts])[:, is_leaf])
@@ -157,11 +157,12 @@ class _Growth:
             may_retry[some] &= n_tried[some] < width
 
         level = Level(self.nodes.router(self.open), features, must_close, may_retry)
-        if forest.random_thresholds and not must_close.all():
+        if must_close.all():
+            # With a cut above every bin, the histograms shrink to the totals that leaves need.
+            level = level._replace(cuts=np.full(features.shape, N_BINS - 1, np.uint8))
+        elif forest.random_thresholds:
             draws = forest.draws(tree, number, -1 - features)
             level = level._replace(cuts=self.passes.random_cuts(self.examples, level, fits, draws))
-        elif must_close.all():
-            level = level._replace(cuts=np.full(features.shape, np.iinfo(np.uint8).max, np.uint8))
         return level, n_tried
 
 

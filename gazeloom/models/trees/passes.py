@@ -16,8 +16,9 @@ from gazeloom.models.trees.binning import N_BINS, Binning
 from gazeloom.models.trees.histograms import TRIAL_SHIFT, Histogram, Runs
 from gazeloom.models.trees.nodes import Router
 from gazeloom.models.trees.settings import Forest
-from gazeloom.runtime import written
+from gazeloom.runtime import broadcast, written
 
+VOTE_SCHEMA = "fit int, row_id long, label double, parts long"
 # A leaf's class shares and mean target are counted in such parts, so that votes add up exactly.
 SHARE_PARTS, TARGET_PARTS = 1 << 30, 1 << 12
 _MEMBERS_AT_ONCE = 1 << 16
@@ -36,8 +37,8 @@ class Members(NamedTuple):
 class Level(NamedTuple):
     """The open nodes in order of their trees: the way to them, and the ``features`` that each tries.
 
-    A node tries one feature, and is not split, if it ``must_close``. One that ``may_retry`` has further
-    features left. With random thresholds, ``cuts`` holds the only cut of each trial.
+    A node that ``must_close`` is not split, and one that ``may_retry`` has further features left. With
+    random thresholds, ``cuts`` holds the only cut of each trial.
     """
 
     router: Router
@@ -47,6 +48,10 @@ class Level(NamedTuple):
     cuts: np.ndarray | None = None
 
 
+Count = Callable[[Level, np.ndarray, np.ndarray, np.ndarray], Histogram]
+Finish = Callable[[Level, Histogram], Iterator[pa.RecordBatch]]
+
+
 @dataclass(frozen=True)
 class Passes:
     """The passes of one forest's fits. Tree ``t`` of fit ``f`` has the number ``f * n_trees + t``.
@@ -59,56 +64,18 @@ class Passes:
     binnings: Mapping[int, Binning]
     n_tasks: int
 
-    def outcomes(self, examples: DataFrame, level: Level) -> DataFrame:
+    def outcomes(self, examples: DataFrame, level: Level) -> pa.Table:
         """Per open ``node``, its best ``slot`` of ``features``, ``cut`` and ``gain``; or, with slot -1, its ballots.
 
         A ballot is a ``target`` with its ``parts``. An impure node that gains nothing but may retry has no row.
         """
-        shared, n_slots = examples.sparkSession.sparkContext.broadcast(level), level.features.shape[1]
-
-        def count(trials: np.ndarray, bins: np.ndarray, targets: np.ndarray) -> Histogram:
-            if shared.value.cuts is not None:
-                bins = bins > shared.value.cuts.take(trials)
-            return Histogram.of(trials, bins, targets, self.forest.classifies)
-
-        def decide(histogram: Histogram) -> Iterator[pa.RecordBatch]:
-            _, _, must_close, may_retry, cuts = shared.value
-            (node, slot), bins = np.divmod(histogram.trials, n_slots), histogram.bins
-            gaps, gain = histogram.gains()
-            is_best = (gain == Runs.of(node[gaps]).overall(np.maximum, gain)) & (gain > 0) & ~must_close[node[gaps]]
-            first = Runs.of(node[gaps[is_best]]).starts
-            best, gain = gaps[is_best][first], gain[is_best][first]
-            cut = (bins[best] + bins[best + 1]) // 2 if cuts is None else cuts[node[best], slot[best]]
-            yield _outcome(node[best], slot=slot[best], cut=cut, gain=gain)
-
-            totals = histogram.without_bins((slot == 0) & ~np.isin(node, node[best]))
-            nodes = Runs.of(node := totals.trials // n_slots)
-            weight = nodes.overall(np.add, totals.weights)
-            is_pure = (totals.weights == weight) & self.forest.classifies
-            mean = totals.weights / weight * SHARE_PARTS if self.forest.classifies else totals.sums / weight * TARGET_PARTS
-            yield _outcome(node, slot=-1, target=totals.classes, parts=np.rint(mean)).filter(is_pure | ~may_retry[node])
-
         schema = "node int, slot short, cut short, gain double, target int, parts long"
-        return self._reduced(examples, lambda: shared.value, count, decide, schema)
+        return self._reduced(examples, level, self._count_targets, self._decide, schema).sort_by("node")
 
     def random_cuts(self, examples: DataFrame, level: Level, fits: np.ndarray, draws: np.ndarray) -> np.ndarray:
         """Per trial, the cut at the share ``draws`` of the range that its feature has in its node."""
-        shared = examples.sparkSession.sparkContext.broadcast(level)
-
-        def extremes(trials: np.ndarray, bins: np.ndarray, _: np.ndarray) -> Histogram:
-            first = trials.min()
-            occurs = np.zeros((trials.max() - first + 1, N_BINS), bool)
-            occurs.put((trials - first) * N_BINS + bins, True)
-            trials = np.flatnonzero(occurs.any(axis=1))
-            ends = [occurs[trials].argmax(axis=1), N_BINS - 1 - occurs[trials, ::-1].argmax(axis=1)]
-            return Histogram.of(trials + first, np.array(ends), 0, classifies=True)
-
-        def ranges(histogram: Histogram) -> Iterator[pa.RecordBatch]:
-            (starts, sizes), bins = Runs.of(histogram.trials), histogram.bins
-            yield pa.record_batch({"trial": histogram.trials[starts], "low": bins[starts], "high": bins[starts + sizes - 1]})
-
-        found = self._reduced(examples, lambda: shared.value, extremes, ranges, "trial long, low long, high long")
-        trial, low, high = (column.to_numpy() for column in found.toArrow().columns)
+        ranges = self._reduced(examples, level, _count_extremes, _ranges, "trial long, low long, high long")
+        trial, low, high = (column.to_numpy() for column in ranges.columns)
         cuts, feature = np.zeros(level.features.shape, np.uint8), level.features.take(trial)
         for fit, binning in self.binnings.items():
             in_fit = np.flatnonzero(fits[trial // cuts.shape[1]] == fit)
@@ -124,22 +91,49 @@ class Passes:
 
         ``ballots`` has a line of targets and one of parts, sorted by ``leaf``.
         """
-        shared = examples.sparkSession.sparkContext.broadcast((router, Runs.of(leaf), ballots))
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            router, leaves, (target, parts) = shared.value
             for fit, rows in self._rows_by_fit(batches, held_out=True):
-                labels = self.binnings[fit].labels
-                totals = np.zeros((rows.num_rows, len(labels)), np.int64)
-                for _, row, leaf in self._members(fit, rows, router, _ENTRIES_AT_ONCE // leaves.sizes.max(), False):
-                    sizes = leaves.sizes[leaf]
-                    ballot = np.arange(sizes.sum()) + np.repeat(leaves.starts[leaf] + sizes - np.cumsum(sizes), sizes)
-                    np.add.at(totals.ravel(), np.repeat(row * len(labels), sizes) + target[ballot], parts[ballot])
-                row, place = np.nonzero(totals if self.forest.classifies else totals[:, :1] >= 0)
-                columns = [np.full(len(row), fit, np.int32), rows["row_id"].take(row), labels[place], totals[row, place]]
-                yield pa.record_batch(columns, ["fit", "row_id", "label", "parts"])
-
-        return written(examples.mapInArrow(tally, "fit int, row_id long, label double, parts long"))
+                yield self._tally(fit, rows, *shared.value)
+
+        with broadcast(examples.sparkSession, (router, Runs.of(leaf), *ballots)) as shared:
+            return written(examples.mapInArrow(tally, VOTE_SCHEMA))
+
+    def _count_targets(self, level: Level, trials: np.ndarray, bins: np.ndarray, targets: np.ndarray) -> Histogram:
+        sides_or_bins = bins if level.cuts is None else bins > level.cuts.take(trials)
+        return Histogram.of(trials, sides_or_bins, targets, self.forest.classifies)
+
+    def _decide(self, level: Level, histogram: Histogram) -> Iterator[pa.RecordBatch]:
+        n_slots = level.features.shape[1]
+        (node, slot), bins = np.divmod(histogram.trials, n_slots), histogram.bins
+        gaps, gain = histogram.gains()
+        is_best = (gain == Runs.of(node[gaps]).overall(np.maximum, gain)) & (gain > 0) & ~level.must_close[node[gaps]]
+        first = Runs.of(node[gaps[is_best]]).starts
+        best, gain = gaps[is_best][first], gain[is_best][first]
+        cut = (bins[best] + bins[best + 1]) // 2 if level.cuts is None else level.cuts[node[best], slot[best]]
+        yield _outcome(node[best], slot=slot[best], cut=cut, gain=gain)
+
+        totals = histogram.without_bins((slot == 0) & ~np.isin(node, node[best]))
+        unsplit = totals.trials // n_slots
+        weight, is_leaf = Runs.of(unsplit).overall(np.add, totals.weights), ~level.may_retry[unsplit]
+        if self.forest.classifies:
+            parts, is_leaf = totals.weights / weight * SHARE_PARTS, is_leaf | (totals.weights == weight)
+        else:
+            parts = totals.sums / weight * TARGET_PARTS
+        yield _outcome(unsplit, slot=-1, target=totals.classes, parts=np.rint(parts)).filter(is_leaf)
+
+    def _tally(
+        self, fit: int, rows: pa.RecordBatch, router: Router, leaves: Runs, target: np.ndarray, parts: np.ndarray
+    ) -> pa.RecordBatch:
+        labels = self.binnings[fit].labels
+        totals = np.zeros((rows.num_rows, len(labels)), np.int64)
+        for _, row, leaf in self._members(fit, rows, router, _ENTRIES_AT_ONCE // leaves.sizes.max(), resamples=False):
+            sizes = leaves.sizes[leaf]
+            ballot = np.arange(sizes.sum()) + np.repeat(leaves.starts[leaf] + sizes - np.cumsum(sizes), sizes)
+            np.add.at(totals.ravel(), np.repeat(row * len(labels), sizes) + target[ballot], parts[ballot])
+        row, place = np.nonzero(totals if self.forest.classifies else totals[:, :1] >= 0)
+        columns = [np.full(len(row), fit, np.int32), rows["row_id"].take(row), labels[place], totals[row, place]]
+        return pa.record_batch(columns, ["fit", "row_id", "label", "parts"])
 
     def _rows_by_fit(self, batches: Iterator[pa.RecordBatch], held_out: bool) -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:
@@ -167,21 +161,20 @@ class Passes:
                 arrived = np.repeat(arrived, times.take(drawn[arrived])) if resamples else arrived
                 yield Members(bins, row[arrived], node[arrived])
 
-    def _reduced(
-        self, examples: DataFrame, level: Callable[[], Level], count: Callable, finish: Callable, schema: str
-    ) -> DataFrame:
-        """``count`` each task's members into histograms, merge those by stripes of nodes, and ``finish`` each stripe."""
-        n_nodes, n_slots = level().features.shape
+    def _reduced(self, examples: DataFrame, level: Level, count: Count, finish: Finish, schema: str) -> pa.Table:
+        """``count`` each task's members into histograms, merge those by stripes of nodes, and ``finish`` each."""
+        n_nodes, n_slots = level.features.shape
         stripe_keys = min(_NODES_PER_STRIPE, math.ceil(n_nodes / (8 * self.n_tasks))) * n_slots << TRIAL_SHIFT
 
         def partial_histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            router, features, *_ = level()
+            router, features, *_ = shared.value
             for fit, rows in self._rows_by_fit(batches, held_out=False):
                 targets = self.binnings[fit].targets(rows["label"].to_numpy())
                 slots = np.arange(n_slots)[: self.forest.features_per_split(len(self.binnings[fit].columns)), None]
                 for bins, row, node in self._members(fit, rows, router, _MEMBERS_AT_ONCE, self.forest.bootstrap):
                     trials = node * n_slots + slots
-                    histogram = count(trials, bins.take(row * bins.shape[1] + features.take(trials)), targets[row])
+                    tried_bins = bins.take(row * bins.shape[1] + features.take(trials))
+                    histogram = count(shared.value, trials, tried_bins, targets[row])
                     starts, _ = Runs.of(stripe := histogram.keys // stripe_keys)
                     columns = [[part.tobytes() for part in np.split(values, starts[1:])] for values in histogram]
                     yield pa.record_batch([stripe[starts].astype(np.int32), *columns], ["stripe", *Histogram._fields])
@@ -193,10 +186,27 @@ class Passes:
                     parts.append(Histogram(*[np.frombuffer(value.as_py(), np.int64) for value in values]))
                     if (n_unmerged := n_unmerged + len(parts[-1].keys)) > _ENTRIES_AT_ONCE + len(parts[0].keys):
                         parts, n_unmerged = [Histogram.merged(parts)], 0
-            yield from finish(Histogram.merged(parts))
+            yield from finish(shared.value, Histogram.merged(parts))
+
+        with broadcast(examples.sparkSession, level) as shared:
+            partial = examples.mapInArrow(partial_histograms, "stripe int, keys binary, weights binary, sums binary")
+            stripes = partial.repartitionById(self.n_tasks, F.col("stripe")).groupBy("stripe")
+            return stripes.applyInArrow(merge, schema).toArrow()
+
+
+def _count_extremes(level: Level, trials: np.ndarray, bins: np.ndarray, targets: np.ndarray) -> Histogram:
+    """A histogram of just the lowest and the highest bin of each trial."""
+    first = trials.min()
+    occurs = np.zeros((trials.max() - first + 1, N_BINS), bool)
+    occurs.put((trials - first) * N_BINS + bins, True)
+    seen = np.flatnonzero(occurs.any(axis=1))
+    ends = [occurs[seen].argmax(axis=1), N_BINS - 1 - occurs[seen, ::-1].argmax(axis=1)]
+    return Histogram.of(seen + first, np.array(ends), np.zeros_like(seen), classifies=True)
+
 
-        partial = examples.mapInArrow(partial_histograms, "stripe int, keys binary, weights binary, sums binary")
-        return partial.repartitionById(self.n_tasks, F.col("stripe")).groupBy("stripe").applyInArrow(merge, schema)
+def _ranges(level: Level, histogram: Histogram) -> Iterator[pa.RecordBatch]:
+    (starts, sizes), bins = Runs.of(histogram.trials), histogram.bins
+    yield pa.record_batch({"trial": histogram.trials[starts], "low": bins[starts], "high": bins[starts + sizes - 1]})
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:

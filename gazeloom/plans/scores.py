@@ -23,7 +23,8 @@ def _pairing(tracked: DataFrame, data_dir: str) -> Pairing:
 
 def scores_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the i-th participant by name the i-th form of the sheet, refusing unequal counts."""
-    return _pairing(load(spark, data_dir, "gaze_samples"), data_dir).scores().select("participant", "place", "response_id", *SCORES)
+    pairing = _pairing(load(spark, data_dir, "gaze_samples"), data_dir)
+    return pairing.scores().select("participant", "place", "response_id", *SCORES)
 
 
 def score_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -116,6 +116,16 @@ def written(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def broadcast(spark: SparkSession, value: T) -> Iterator[Broadcast[T]]:
+    """Share a value of bounded size with the jobs that run inside, and free it afterwards."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def small_frame(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
     """A DataFrame of a few records, such as a model's terms. Absent fields are null."""
     struct = StructType.fromDDL(schema)

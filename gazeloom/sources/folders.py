@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import AbstractContextManager
 from urllib.parse import quote
 
@@ -28,20 +28,19 @@ def without_wildcards(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's files and subfolders, also of those that Spark hides."""
-    file_system, path = hadoop_path(spark, folder)
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
-    # As one text, so that a large folder does not cost a call to the JVM per file.
-    listing = spark._jvm.org.apache.hadoop.util.StringUtils.join("\0", spark._jvm.java.util.Arrays.asList(paths))
-    return [posixpath.basename(entry) for entry in listing.split("\0") if entry]
+def refuse_unreadable(spark: SparkSession, folder: str, names: str) -> None:
+    """Raise an error that lists the files matching the glob ``names`` that Spark would skip or fail to open."""
+    (file_system, path), glob = hadoop_path(spark, folder), spark._jvm.org.apache.hadoop.fs.GlobFilter
+    found = file_system.listStatus(path, glob(names, glob("{_*,.*,*:*}"))) if file_system.exists(path) else []
+    if unreadable := sorted(status.getPath().getName() for status in found):
+        problem = "Spark cannot read files whose names start with '_' or '.' or contain ':'"
+        raise ValueError(f"{problem}. Rename these in {folder}: {', '.join(unreadable)}")
 
 
-def refuse_unreadable(paths: Iterable[str]) -> None:
-    """Raise an error that lists the files that Spark would silently skip or fail to open, if there are any."""
-    if unreadable := sorted(path for path in paths if re.search(r"\A[._]|:", posixpath.basename(path))):
-        problem = "Spark cannot read files whose names start with '_' or '.' or contain ':'. Rename these"
-        raise ValueError(f"{problem}: {', '.join(unreadable)}")
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, qualified = hadoop_path(spark, path)
+    return file_system.exists(qualified)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

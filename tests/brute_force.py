@@ -12,7 +12,8 @@ from types import SimpleNamespace
 
 import numpy as np
 
-MISSING_TOKENS = "|NA|N/A|n/a|<NA>|NaN|nan|-NaN|-nan|NULL|null|#NA|#N/A|#N/A N/A|1.#IND|-1.#IND|1.#QNAN|-1.#QNAN".split("|")
+MISSING_TOKENS = ["", "NA", "N/A", "n/a", "<NA>", "NaN", "nan", "-NaN", "-nan", "NULL", "null", "#NA", "#N/A"]
+MISSING_TOKENS += ["#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"]
 EXPORT_HEADERS = [
     "Participant name",
     "Recording name",

@@ -13,8 +13,6 @@ from gazeloom.models.splits import Folds
 from gazeloom.models.trees import forests, settings
 from gazeloom.models.trees.boosting import Boosting
 from gazeloom.models.trees.forests import Fit, importances, predict_held_out
-from gazeloom.models.trees.nodes import Nodes
-from gazeloom.models.trees.passes import Level
 from gazeloom.models.trees.settings import Forest
 from gazeloom.models.validation import boosting_learner
 from gazeloom.names import FEATURES, RECORDING
@@ -69,7 +67,8 @@ def test_forests_of_real_features_do_not_depend_on_limits_or_partitioning(spark,
 
     def results(rows):
         calls = [functools.partial(predictions, rows, forest) for forest in few]
-        return concurrently(spark, [*calls, lambda: importances(rows, RECORDING, FEATURES, few[1]).toPandas().importance])
+        calls.append(lambda: importances(rows, RECORDING, FEATURES, few[1]).toPandas().importance)
+        return concurrently(spark, calls)
 
     *expected, shares = results(rows)
     limit_groups(200)
@@ -132,18 +131,20 @@ def test_predictions_ignore_storage_batching_and_held_out_labels(spark, monkeypa
     assert data.predict(replace(forest, seed=51)) != close(expected)
 
 
-def test_no_task_gets_more_than_the_limit_and_only_histograms_are_shuffled(spark, limit_groups):
+def test_no_task_gets_more_than_the_limit_and_only_histograms_are_shuffled(spark, limit_groups, monkeypatch):
     limit_groups(700)
     columns = ["id AS row_id", "IF(id % 3 = 0, 0, id) AS key", "id % 7 AS a", "id % 5 AS b", "id % 2 AS label"]
-    fits, forest = [Fit(["a", "b"], F.lit(False))], Forest(classifies=True, n_trees=50)
-    examples, passes = forests.prepare(spark.range(3_000).selectExpr(*columns), ["key"], fits, forest)
+    fits, forest = [Fit(["a", "b"], F.lit(False))], Forest(classifies=True, n_trees=50, max_depth=2)
+    rows = spark.range(3_000).selectExpr(*columns)
+    examples, _ = forests.prepare(rows, ["key"], fits, forest)
     sizes = [size for _, size in examples.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 3_000 and max(sizes) <= 700
 
-    roots, never = np.arange(50), np.zeros(50, bool)
-    level = Level(Nodes.roots(roots).router(roots), np.tile([0, 1], (50, 1)), never, never)
-    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(passes.outcomes(examples, level)))
-    assert re.findall(r"(\w+)#", shuffled) == ["stripe", "keys", "weights", "sums"]
+    plans, plain_to_arrow = [], type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", lambda level: plans.append(plan_of(level)) or plain_to_arrow(level))
+    importances(rows, ["key"], ["a", "b"], forest)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", "".join(plans))
+    assert [re.findall(r"(\w+)#", columns) for columns in shuffled] == [["stripe", "keys", "weights", "sums"]] * 3
 
 
 def test_boosting_equals_the_textbook_loop(spark):

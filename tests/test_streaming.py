@@ -120,7 +120,7 @@ def run_with_a_stop(open_job, last_table, stream, monkeypatch):
 
 
 @pytest.mark.parametrize(("job_type", "last_table"), [(LiveExports, "samples"), (LiveExportFeatures, "features")])
-def test_export_jobs_resume_in_mid_batch_and_put_late_files_in_order(spark, tmp_path, monkeypatch, job_type, last_table):
+def test_export_jobs_resume_in_mid_batch_and_order_late_files(spark, tmp_path, monkeypatch, job_type, last_table):
     export_dir, folder = tmp_path / "exports", str(tmp_path / "job")
     export_dir.mkdir()
     for name, movement in [("b.csv", "Saccade"), ("a.csv", "Fixation")]:
@@ -134,7 +134,8 @@ def test_export_jobs_resume_in_mid_batch_and_put_late_files_in_order(spark, tmp_
 
 def test_the_live_ridge_resumes_in_mid_batch(spark, messy_study, tmp_path, monkeypatch):
     recordings = checkpoint(features(load(spark, messy_study, "gaze_samples")))
-    forms, inbox, folder = load(spark, messy_study, "questionnaire_post"), str(tmp_path / "inbox"), str(tmp_path / "job")
+    forms = load(spark, messy_study, "questionnaire_post")
+    inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "job")
     forms.write.parquet(inbox)
     stream = spark.readStream.schema(forms.schema).parquet(inbox)
     job = run_with_a_stop(lambda: LiveRidge(spark, folder, recordings), "models", stream, monkeypatch)
