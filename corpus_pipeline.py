@@ -41,7 +41,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     changed = F.col("row").withField("text", F.col("clean"))
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length("clean").cast(docs.schema["n_chars"].dataType))
-    return both.select(F.when(F.expr("clean != row.text"), changed).otherwise(F.col("row")).alias("row")).select("row.*")
+    row = F.when(F.expr("clean != row.text"), changed).otherwise(F.col("row"))
+    return both.select(row.alias("row")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
