@@ -119,7 +119,7 @@ def _with_packed_vectors(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _close_pairs(members: pa.RecordBatch, vectors: np.ndarray, min_cosine: float) -> Iterator[linking.Pairs]:
-    """The pairs that meet in a tile and reach the cosine. One product covers many small tiles or part of a large one."""
+    """The pairs that meet in a tile and reach the cosine. A product covers small tiles or part of a large one."""
     tile, side = members["tile"].to_numpy(), members["side"].to_numpy()
     vectors, lengths = _scaled(vectors)
     for start in range(0, len(tile), _ROWS_AT_ONCE):
@@ -133,7 +133,7 @@ def _close_pairs(members: pa.RecordBatch, vectors: np.ndarray, min_cosine: float
 
 
 def _first_found(members: pa.RecordBatch, vectors: np.ndarray, hashing: StableHash) -> Iterator[linking.Pairs]:
-    """The close pairs that share no bucket in an earlier table. Rehashing the linked vectors saves shuffling all keys."""
+    """The close pairs that share no bucket in an earlier table. Hashing them again saves shuffling all keys."""
     table = members["block"].to_numpy() >> _HASH_BITS
     buckets, is_hashed = np.zeros((len(table), hashing.n_tables), np.int64), np.zeros(len(table), bool)
     for first, second in _close_pairs(members, vectors, hashing.min_cosine):

@@ -39,7 +39,9 @@ _PROFILE = (
 )
 
 
-def similar_documents(docs: DataFrame, similarity: Similarity = Similarity(), chunk_sets: int = CHUNK_SETS) -> DataFrame:
+def similar_documents(
+    docs: DataFrame, similarity: Similarity = Similarity(), chunk_sets: int = CHUNK_SETS
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links``, ``kept`` and ``row_key``.
 
     ``n_links`` counts the other rows that are similar, copies and repeated rows included, and exactly at

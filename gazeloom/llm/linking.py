@@ -50,7 +50,9 @@ def tiled(members: DataFrame, share_of_chunk: Column) -> DataFrame:
 
     Any two members of a block meet in exactly one tile with sides that add up to 0.
     """
-    large = members.groupBy("block").agg(F.ceil(F.sum(share_of_chunk)).alias("n_chunks")).where("n_chunks > 1")
+    # A huge member cannot be divided, so more chunks would only make more copies of it.
+    n_chunks = F.ceil(F.sum(F.least(share_of_chunk, F.lit(0.5))))
+    large = members.groupBy("block").agg(n_chunks.alias("n_chunks")).where("n_chunks > 1")
     return (
         look_up(members, large, ["block"], "left")
         .fillna(1, "n_chunks")
@@ -97,7 +99,7 @@ def findings(members: pa.RecordBatch, links: Iterable[Pairs]) -> pa.RecordBatch:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges between ``node`` and ``root``: each node with the lowest of its component as ``root``, but for that one.
+    """Turn edges between ``node`` and ``root`` into stars around the lowest node of each component.
 
     Each round hangs every node under its lowest neighbour, hands its other edges up to that parent,
     and halves the way to the root (Liu and Tarjan 2019). The number of edges never grows.

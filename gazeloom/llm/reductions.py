@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazeloom.llm.tasks import matrices, unflatten
+from gazeloom.runtime import broadcast
 
 STRIPES = "stripe_start long, numbers binary"
 _STRIPE_SIZE = 1 << 12
@@ -49,7 +50,6 @@ def train_round(
     shard ``improve`` changes a copy of the parameters, and the mean of the copies is returned. Examples
     with equal draws are repeats and count once, so that a mass of them cannot swell a shard.
     """
-    shared = examples.sparkSession.sparkContext.broadcast(parameters)
 
     def once_each(batch: pa.RecordBatch) -> pa.RecordBatch:
         return batch.take(np.unique(batch["draw"].to_numpy(), return_index=True)[1])
@@ -60,7 +60,7 @@ def train_round(
         yield stripes(np.append(np.rint((copy - shared.value) * _FIXED_POINT), 1))
 
     dealt = examples.withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
-    changes = dealt.repartitionById(n_shards, F.col("shard")).groupBy("shard").applyInArrow(train_shard, STRIPES)
-    summed = total(changes, len(parameters) + 1)
-    shared.unpersist()
+    shards = dealt.repartitionById(n_shards, F.col("shard")).groupBy("shard")
+    with broadcast(examples.sparkSession, parameters) as shared:
+        summed = total(shards.applyInArrow(train_shard, STRIPES), len(parameters) + 1)
     return parameters + (summed[:-1] / (_FIXED_POINT * max(summed[-1], 1))).astype(parameters.dtype)

@@ -68,8 +68,9 @@ class TokenStore:
                 levels = direct_codes.encode(ids, widths)
                 yield pa.record_batch([[len(ids)], [documents["doc_id"].to_pylist()], [bounds], [levels]], schema)
 
-        order = ["doc_id", "text"]
-        in_order = id_and_text(docs).repartitionByRange("doc_id").sortWithinPartitions(*order)
+        # The start of the text lets a range end among many rows that share an id, and keeps the bounds short.
+        ranged = id_and_text(docs).repartitionByRange("doc_id", F.substring("text", 1, 64))
+        in_order = ranged.sortWithinPartitions("doc_id", "text")
         segments = in_order.mapInArrow(to_segments, _CONTENT).withColumn("segment", F.monotonically_increasing_id())
         segments.write.options(**_FILE_OPTIONS).parquet(f"{folder}/segments")
 

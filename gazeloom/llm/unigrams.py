@@ -60,7 +60,7 @@ class UnigramModel:
         return cls(counts, n_ends, n_words + n_ends, n_distinct + (n_ends > 0))
 
     def score(self, docs: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-        """Per row: ``row_key``, ``n_tokens``, ``n_known`` (those seen in training) and the log10 probability, ``score``."""
+        """Per row: ``row_key``, ``n_tokens``, ``n_known`` (seen in training) and the log10 probability, ``score``."""
         common = docs.sparkSession.sparkContext.broadcast(self._most_frequent(broadcast_bytes))
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

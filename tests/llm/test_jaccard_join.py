@@ -27,7 +27,8 @@ def assert_equals_all_pairs(found, rows, similarity):
         overlap = len(one & other)
         return 100 * overlap >= similarity.percent * (len(one) + len(other) - overlap)
 
-    assert Counter((row.doc_id, row.n_links, row.component_id) for row in found) == brute_force.linked(ids, sets, is_link)
+    expected = brute_force.linked(ids, sets, is_link)
+    assert Counter((row.doc_id, row.n_links, row.component_id) for row in found) == expected
     assert Counter((row.doc_id, row.n_shingles) for row in found) == Counter(zip(ids, map(len, sets)))
 
 
@@ -86,7 +87,7 @@ def test_the_tree_lists_exactly_the_pairs_within_the_bound(n_points):
         (first, second)
         for first, second in itertools.combinations(range(n_points), 2)
         if tiles[first] == tiles[second]
-        and 100 * np.minimum(counts[first], counts[second]).sum() >= 85 * np.maximum(counts[first], counts[second]).sum()
+        and 100 * counts[[first, second]].min(axis=0).sum() >= 85 * counts[[first, second]].max(axis=0).sum()
     ]
     tree = CountTree(counts.astype(np.uint16), tiles, 85)
     assert sorted(tuple(sorted(pair)) for pairs in tree.surviving_pairs() for pair in zip(*pairs)) == expected

@@ -60,7 +60,8 @@ def test_gradients_match_finite_differences():
 
     *dense, per_token = NETWORK.gradients(NETWORK.weights(parameters), tokens, counted)
     embeddings = np.eye(7)[tokens[:, :-1].ravel()].T @ per_token
-    expected = [(loss(parameters + nudge) - loss(parameters - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(parameters))]
+    nudges = 1e-6 * np.eye(len(parameters))
+    expected = [(loss(parameters + nudge) - loss(parameters - nudge)) / 2e-6 for nudge in nudges]
     assert np.concatenate([*dense, embeddings], axis=None) == pytest.approx(expected, abs=1e-6)
 
 
@@ -87,9 +88,7 @@ def test_the_baseline_equals_plain_counting_whatever_is_broadcast(spark, broadca
     rows = [*training, (300, "never seen, never one")]
     counts = Counter(token for _, text in training for token in [*brute_force.words(text), None])
     total = counts.total() + 0.1 * (len(counts) + 1)
-    expected = [
-        (len(tokens), sum(token in counts for token in tokens), sum(math.log10((counts[t] + 0.1) / total) for t in tokens))
-        for tokens in ([*brute_force.words(text), None] for _, text in rows)
-    ]
+    seen = [np.array([counts[token] for token in [*brute_force.words(text), None]]) for _, text in rows]
+    expected = [(len(times), np.count_nonzero(times), np.log10((times + 0.1) / total).sum()) for times in seen]
     found = UnigramModel.fit(documents(spark, training)).score(documents(spark, rows), broadcast_bytes).collect()
     assert np.array(sorted(row[1:] for row in found)) == pytest.approx(np.array(sorted(expected)))

@@ -18,7 +18,8 @@ NOISE = random.Random(0).randbytes(256)
 
 def der(tag, *parts):
     content = b"".join(parts)
-    return bytes([tag]) + (bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2)) + content
+    size = bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2)
+    return bytes([tag]) + size + content
 
 
 def strings(*parts):
@@ -49,7 +50,7 @@ KEYS = {
     "ec_private_key": der(0x30, der(2, b"\1"), der(4, NOISE[:32]), der(0xA0, der(6, b"\x2b\x81\x04\x00\x0a"))),
     "pkcs8_private_key": der(0x30, der(2, b"\0"), CURVE, der(4, der(4, NOISE[:32]))),
     "encrypted_private_key": der(0x30, der(0x30, der(6, bytes.fromhex("2a864886f70d01050d"))), der(4, NOISE[:64])),
-    "openssh_private_key": b"openssh-key-v1\0" + strings(b"none", b"none", b"") + b"\0\0\0\1" + strings(b"public", NOISE),
+    "openssh_private_key": b"openssh-key-v1\0" + strings(b"none", b"none", b"") + b"\0\0\0\1" + strings(b"key", NOISE),
 }
 ENCODINGS = [
     b64,
