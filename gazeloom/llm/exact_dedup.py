@@ -97,7 +97,8 @@ class ExactDedup(StreamJob):
 
     def _checked(self, batch: DataFrame) -> DataFrame:
         arrivals = batch.where("n_seen IS NULL").drop("first", "n_seen")
-        sightings = look_up(arrivals, batch.where("n_seen > 1").select("digest", "first"), ["digest"], "left").selectExpr(
+        repeated = batch.where("n_seen > 1").select("digest", "first")
+        sightings = look_up(arrivals, repeated, ["digest"], "left").selectExpr(
             *arrivals.columns,
             "IF(first IS NULL, row_key.doc_id, first.doc_id) AS first_id",
             "coalesce(first.locator, locator) AS first_locator",
@@ -111,8 +112,9 @@ class ExactDedup(StreamJob):
         # Only the files with hits are opened. Their names are fewer than those that Spark lists anyway.
         files = [name for (name,) in wanted.select("locator.file").distinct().collect()]
         stored = self.spark.read.schema(_FILE_SCHEMA).parquet(without_wildcards(self.inbox))
-        stored = _located(stored.where(F.col("_metadata.file_name").isin(files))).select("locator", utf8().alias("bytes"))
-        contents = written(look_up(stored, wanted, ["locator"], "left_semi", is_stored=True))
+        stored = _located(stored.where(F.col("_metadata.file_name").isin(files)))
+        texts = stored.select("locator", utf8().alias("bytes"))
+        contents = written(look_up(texts, wanted, ["locator"], "left_semi", is_stored=True))
 
         # Each lane gets its own copy of a first text, so the copies of one text are compared in many tasks.
         hits = hits.withColumn("lane", F.pmod(F.xxhash64("locator"), F.lit(COMPARISON_LANES)))
