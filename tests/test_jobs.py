@@ -109,7 +109,7 @@ def test_refresh_is_right_after_each_month_despite_stops_and_repeats(spark, mess
     months = [datetime.date(2023, 11, 1), datetime.date(2023, 12, 1), datetime.date(2024, 1, 1)]
     for month in months:
         stopped = FeatureRefresh(samples, str(tmp_path))
-        monkeypatch.setattr(stopped.features, "upsert", stop)
+        monkeypatch.setattr(stopped.features, "write", stop)
         with pytest.raises(Stopped):
             stopped.apply(month)
         job = FeatureRefresh(samples, str(tmp_path))
