@@ -11,6 +11,7 @@ from tests.running import run_together, selected
 ROWS_WITHOUT_DATA = {
     "cohort_feature_comparison": 15,
     "feature_mode_gap": 15,
+    "feature_reliability": 15,
     "rank_features": 15,
     "correlation_matrix": 289,
     "export_folder_correlations": 289,
