@@ -20,15 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazeloom.llm import factorization
-from gazeloom.llm.corpus import utf8
+from gazeloom.llm.corpus import id_and_text, utf8
 from gazeloom.llm.reductions import train_round
 from gazeloom.llm.tasks import bounds_of, flatten, in_slices, unflatten
 from gazeloom.runtime import written
 
 N_SLOTS, SLOT_TYPE = 1 << 16, "<u2"
 MOST_MARKED = 4_096
-# The likelihood-ratio statistic that one in a thousand unrelated terms reaches.
-LEAST_EVIDENCE = 10.83
 FULL_STRENGTH = 4
 SHARD_ROWS = 4_096
 _WORD = re.compile(r"\w+")
@@ -96,13 +94,15 @@ def fit(
 ) -> ToxicityModel:
     """Train on the documents that ``labels`` (``doc_id``, ``toxic``) covers, at most ``max_labels`` drawn by hash.
 
-    Labels with a null are ignored, an id with several labels is toxic if any says so, and repeated rows
-    count once. Without any example, the model gives every text a score near 0.
+    Labels with a null are ignored, an id with several labels is toxic if any says so, and copies of a
+    text count once. Without any example, the model gives every text a score near 0.
     """
     usable = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna()
     verdicts = usable.groupBy("doc_id").agg(F.bool_or(F.col("toxic") > 0).cast("int").alias("label"))
-    drawn = F.broadcast(written(verdicts.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_labels)))
-    examples = docs.select(F.col("doc_id").cast("long"), utf8().alias("text")).join(drawn, "doc_id")
+    drawn = written(verdicts.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_labels))
+    copies = id_and_text(docs).join(F.broadcast(drawn), "doc_id").groupBy(F.xxhash64("text"), "label")
+    firsts = written(copies.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "label").distinct())
+    examples = id_and_text(docs).join(F.broadcast(firsts), "doc_id")
 
     n_rows, n_toxic = examples.select(F.count("*"), F.count_if(F.col("label") == 1)).first()
     slots, start = _mark_terms(examples, n_rows, n_toxic), factorization.initial(N_SLOTS, n_factors, seed)
@@ -141,12 +141,13 @@ def _mark_terms(examples: DataFrame, n_rows: int, n_toxic: int) -> Slots:
         (n_rows - n_toxic - seen + toxic, (n_rows - seen) * (1 - share)),
     ]
     evidence = 2 * sum(F.when(n > 0, n * F.log(n / expected)).otherwise(0) for n, expected in observed_and_expected)
-    lift = (toxic - seen * share) / ((seen + 2) * (1 - share))
+    # More texts hold more rare terms that look toxic by chance, and a long clean text would collect many.
+    lift = (toxic - seen * share) / ((seen + math.sqrt(n_toxic) / 4) * (1 - share))
     marked = (
         examples.select(F.explode_outer(terms_of("text")).alias("term"), "label")
         .groupBy("term")
         .agg(F.count("term").alias("seen"), F.sum("label").alias("toxic"))
-        .where(F.when((seen > 0) & (toxic > seen * share), evidence >= LEAST_EVIDENCE))
+        .where(F.when((seen > 0) & (toxic > seen * share), evidence >= 2 * math.log(n_rows)))
         .orderBy(evidence.desc(), "term")
         .limit(MOST_MARKED)
         .select("term", (FULL_STRENGTH * lift * lift).alias("strength"))
