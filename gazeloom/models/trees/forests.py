@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from gazeloom.models.trees.binning import N_BINS, binnings
 from gazeloom.models.trees.histograms import MAX_TRIALS
+from gazeloom.models.trees.kernels import TARGET_PARTS, Kernels, Level
 from gazeloom.models.trees.nodes import Nodes
-from gazeloom.models.trees.passes import TARGET_PARTS, VOTE_SCHEMA, Level, Passes
+from gazeloom.models.trees.passes import VOTE_SCHEMA, Passes
 from gazeloom.models.trees.settings import Forest
 from gazeloom.runtime import checkpoint, group_limit, no_rows, small_frame
 
@@ -38,8 +39,8 @@ def predict_held_out(rows: DataFrame, keys: Sequence[str], fits: Sequence[Fit],
     regressor the mean of its trees. Random draws depend on the ``keys``, not on the order of rows.
     """
     identified = checkpoint(rows.withColumn("row_id", F.monotonically_increasing_id()))
-    examples, passes = prepare(identified, keys, fits, forest)
-    votes = [growth.votes() for growth in _grow(examples, passes) if growth.ballots]
+    passes = prepare(identified, keys, fits, forest)
+    votes = [growth.votes() for growth in _grow(passes) if growth.ballots]
     nothing = no_rows(rows.sparkSession, VOTE_SCHEMA)
     totals = functools.reduce(DataFrame.union, votes, nothing).groupBy("fit", "row_id", "label").sum("parts")
     parts = F.col("sum(parts)")
@@ -49,7 +50,7 @@ def predict_held_out(rows: DataFrame, keys: Sequence[str], fits: Sequence[Fit],
     else:
         scales = [
             {"fit": fit, "per_part": binning.step / TARGET_PARTS, "highest": binning.labels[-1]}
-            for fit, binning in passes.binnings.items()
+            for fit, binning in passes.kernels.binnings.items()
         ]
         scales = F.broadcast(small_frame(rows.sparkSession, scales, "fit int, per_part double, highest double"))
         mean = F.least(F.col("label") + parts / forest.n_trees * F.col("per_part"), "highest")
@@ -63,7 +64,7 @@ def importances(rows: DataFrame, keys: Sequence[str], features: Sequence[str], f
     Trees without a split are left out; if there are no others, all figures are 0.
     """
     gains = np.zeros((forest.n_trees, len(features)))
-    for growth in _grow(*prepare(rows.withColumn("row_id", F.lit(0)), keys, [Fit(features, F.lit(False))], forest)):
+    for growth in _grow(prepare(rows.withColumn("row_id", F.lit(0)), keys, [Fit(features, F.lit(False))], forest)):
         for tree, feature, gain in growth.gains:
             np.add.at(gains, (tree, feature), gain)
     gains = gains[gains.any(axis=1)]
@@ -75,8 +76,8 @@ def importances(rows: DataFrame, keys: Sequence[str], features: Sequence[str], f
     return small_frame(rows.sparkSession, records, "feature string, importance double, importance_std double")
 
 
-def prepare(rows: DataFrame, keys: Sequence[str], fits: Sequence[Fit], forest: Forest) -> tuple[DataFrame, Passes]:
-    """The examples, each row once and spread over several tasks, and the passes that will run over them."""
+def prepare(rows: DataFrame, keys: Sequence[str], fits: Sequence[Fit], forest: Forest) -> Passes:
+    """Spread the rows over several tasks, each row once, and find each fit's bins."""
     spark, n_rows = rows.sparkSession, rows.count()
     worthwhile = min(spark.sparkContext.defaultParallelism, n_rows * len(fits) * forest.n_trees // MEMBERS_PER_TASK)
     n_tasks = max(2, worthwhile, math.ceil(n_rows / group_limit(spark)))
@@ -90,7 +91,7 @@ def prepare(rows: DataFrame, keys: Sequence[str], fits: Sequence[Fit], forest: F
     )
     examples = checkpoint(examples.repartition(n_tasks))
     columns = [[names.index(name) for name in fit.features] for fit in fits]
-    return examples, Passes(forest, binnings(examples, columns, forest.classifies, n_rows), n_tasks)
+    return Passes(examples, Kernels(forest, binnings(examples, columns, forest.classifies, n_rows)), n_tasks)
 
 
 @dataclass
@@ -100,7 +101,6 @@ class _Growth:
     ``ballots`` (leaf, target, parts) and ``gains`` (tree, feature, gain) gather what each level found.
     """
 
-    examples: DataFrame
     passes: Passes
     nodes: Nodes
     open: np.ndarray
@@ -115,7 +115,7 @@ class _Growth:
     def deepen(self) -> None:
         """Split, close or retry every open node."""
         level, n_tried = self._level()
-        outcomes = self.passes.outcomes(self.examples, level)
+        outcomes = self.passes.outcomes(level)
         node, slot, cut, gain, target, parts = (column.to_numpy() for column in outcomes.columns)
         if (is_leaf := slot < 0).any():
             self.ballots.append(np.stack([self.open[node], target, parts])[:, is_leaf])
@@ -133,24 +133,24 @@ class _Growth:
         """The votes of the leaves found so far."""
         ballots = np.concatenate(self.ballots, axis=1)
         is_first = np.append(True, ballots[0, 1:] != ballots[0, :-1])
-        return self.passes.votes(self.examples, self.nodes.router(ballots[0, is_first]), ballots[0], ballots[1:])
+        return self.passes.votes(self.nodes.router(ballots[0, is_first]), ballots[0], ballots[1:])
 
     def parts(self, most_open: int) -> Iterator[_Growth]:
         """The open nodes in groups, each with just its ancestors."""
         for start in range(0, len(self.open), most_open):
             some = slice(start, start + most_open)
-            yield _Growth(self.examples, self.passes, *self.nodes.leading_to(self.open[some]), self.tried[some])
+            yield _Growth(self.passes, *self.nodes.leading_to(self.open[some]), self.tried[some])
 
     def _level(self) -> tuple[Level, np.ndarray]:
         """The next trials of the open nodes, and how many features each will then have tried."""
-        forest, tree, number = self.passes.forest, self.nodes.tree[self.open], self.nodes.number[self.open]
+        forest, tree, number = self.passes.kernels.forest, self.nodes.tree[self.open], self.nodes.number[self.open]
         fits, must_close = tree // forest.n_trees, number >> forest.max_depth > 0
-        widths = {fit: len(self.passes.binnings[fit].columns) for fit in np.unique(fits)}
+        widths = {fit: len(self.passes.kernels.binnings[fit].columns) for fit in np.unique(fits)}
         n_slots = 1 if must_close.all() else forest.features_per_split(max(widths.values()))
         features, n_tried, may_retry = np.zeros((len(tree), n_slots), np.int16), self.tried.copy(), ~must_close
         for fit, width in widths.items():
             some = slice(*np.searchsorted(fits, [fit, fit + 1]))
-            is_constant = [len(centres) == 1 for centres in self.passes.binnings[fit].centres]
+            is_constant = [len(centres) == 1 for centres in self.passes.kernels.binnings[fit].centres]
             order = np.argsort(forest.draws(tree[some], number[some], np.arange(width)) + is_constant, axis=1)
             features[some] = np.take_along_axis(order, (self.tried[some, None] + np.arange(n_slots)) % width, axis=1)
             n_tried[some] += forest.features_per_split(width)
@@ -162,22 +162,22 @@ class _Growth:
             level = level._replace(cuts=np.full(features.shape, N_BINS - 1, np.uint8))
         elif forest.random_thresholds:
             draws = forest.draws(tree, number, -1 - features)
-            level = level._replace(cuts=self.passes.random_cuts(self.examples, level, fits, draws))
+            level = level._replace(cuts=self.passes.random_cuts(level, fits, draws))
         return level, n_tried
 
 
-def _grow(examples: DataFrame, passes: Passes) -> Iterator[_Growth]:
+def _grow(passes: Passes) -> Iterator[_Growth]:
     """Grow all trees in parts of bounded size, and hand over each part's findings before forgetting them.
 
     A full-depth tree is as large as its training data. So when a part reaches the node limit, its open nodes
     are divided into groups that go on one after the other. That bounds every broadcast and changes no tree.
     """
-    n_trees = passes.forest.n_trees
-    limit = int(examples.sparkSession.conf.get(NODE_LIMIT_SETTING, str(DEFAULT_NODE_LIMIT)))
-    widest = max((len(binning.columns) for binning in passes.binnings.values()), default=1)
+    n_trees = passes.kernels.forest.n_trees
+    limit = int(passes.examples.sparkSession.conf.get(NODE_LIMIT_SETTING, str(DEFAULT_NODE_LIMIT)))
+    widest = max((len(binning.columns) for binning in passes.kernels.binnings.values()), default=1)
     most_open = max(1, min(limit // 8, MAX_TRIALS // widest))
-    trees = np.array([fit * n_trees + tree for fit in passes.binnings for tree in range(n_trees)], int)
-    roots = _Growth(examples, passes, Nodes.roots(trees), np.arange(len(trees)), np.zeros_like(trees))
+    trees = np.array([fit * n_trees + tree for fit in passes.kernels.binnings for tree in range(n_trees)], int)
+    roots = _Growth(passes, Nodes.roots(trees), np.arange(len(trees)), np.zeros_like(trees))
     waiting = list(roots.parts(most_open))
     while waiting:
         growth = waiting.pop()

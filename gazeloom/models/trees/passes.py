@@ -1,83 +1,47 @@
-"""The passes over the rows: for a level's splits, for random thresholds, and for the votes of leaves."""
+"""The Spark jobs over the rows: for a level's splits, for random thresholds, and for the votes of leaves."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gazeloom.models.trees.binning import N_BINS, Binning
 from gazeloom.models.trees.histograms import TRIAL_SHIFT, Histogram, Runs
+from gazeloom.models.trees.kernels import Count, Finish, Kernels, Level, count_extremes, merged, ranges
 from gazeloom.models.trees.nodes import Router
-from gazeloom.models.trees.settings import Forest
 from gazeloom.runtime import broadcast, written
 
 VOTE_SCHEMA = "fit int, row_id long, label double, parts long"
-# A leaf's class shares and mean target are counted in such parts, so that votes add up exactly.
-SHARE_PARTS, TARGET_PARTS = 1 << 30, 1 << 12
-_MEMBERS_AT_ONCE = 1 << 16
-_ENTRIES_AT_ONCE = 1 << 21
 _NODES_PER_STRIPE = 1 << 12
 
 
-class Members(NamedTuple):
-    """Rows of one fit in a few trees: the rows' ``bins``, and for each member its ``row`` and its wanted ``node``."""
-
-    bins: np.ndarray
-    row: np.ndarray
-    node: np.ndarray
-
-
-class Level(NamedTuple):
-    """The open nodes in order of their trees: the way to them, and the ``features`` that each tries.
-
-    A node that ``must_close`` is not split, and one that ``may_retry`` has further features left. With
-    random thresholds, ``cuts`` holds the only cut of each trial.
-    """
-
-    router: Router
-    features: np.ndarray
-    must_close: np.ndarray
-    may_retry: np.ndarray
-    cuts: np.ndarray | None = None
-
-
-Count = Callable[[Level, np.ndarray, np.ndarray, np.ndarray], Histogram]
-Finish = Callable[[Level, Histogram], Iterator[pa.RecordBatch]]
-
-
 @dataclass(frozen=True)
 class Passes:
-    """The passes of one forest's fits. Tree ``t`` of fit ``f`` has the number ``f * n_trees + t``.
+    """Jobs over ``examples``: ``row_id``, ``row_hash``, ``label``, the features ``x`` and ``held_out`` flags by fit."""
 
-    They run over *examples* with ``row_id``, ``row_hash``, ``label``, the features ``x`` and a ``held_out``
-    flag per fit.
-    """
-
-    forest: Forest
-    binnings: Mapping[int, Binning]
+    examples: DataFrame
+    kernels: Kernels
     n_tasks: int
 
-    def outcomes(self, examples: DataFrame, level: Level) -> pa.Table:
+    def outcomes(self, level: Level) -> pa.Table:
         """Per open ``node``, its best ``slot`` of ``features``, ``cut`` and ``gain``; or, with slot -1, its ballots.
 
         A ballot is a ``target`` with its ``parts``. An impure node that gains nothing but may retry has no row.
         """
         schema = "node int, slot short, cut short, gain double, target int, parts long"
-        return self._reduced(examples, level, self._count_targets, self._decide, schema).sort_by("node")
+        return self._reduced(level, self.kernels.count_targets, self.kernels.decide, schema).sort_by("node")
 
-    def random_cuts(self, examples: DataFrame, level: Level, fits: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    def random_cuts(self, level: Level, fits: np.ndarray, draws: np.ndarray) -> np.ndarray:
         """Per trial, the cut at the share ``draws`` of the range that its feature has in its node."""
-        ranges = self._reduced(examples, level, _count_extremes, _ranges, "trial long, low long, high long")
-        trial, low, high = (column.to_numpy() for column in ranges.columns)
+        found = self._reduced(level, count_extremes, ranges, "trial long, low long, high long")
+        trial, low, high = (column.to_numpy() for column in found.columns)
         cuts, feature = np.zeros(level.features.shape, np.uint8), level.features.take(trial)
-        for fit, binning in self.binnings.items():
+        for fit, binning in self.kernels.binnings.items():
             in_fit = np.flatnonzero(fits[trial // cuts.shape[1]] == fit)
             for place, centres in enumerate(binning.centres):
                 some = in_fit[feature[in_fit] == place]
@@ -86,134 +50,35 @@ class Passes:
                 cuts.put(trial[some], np.searchsorted(centres, threshold, "right") - 1)
         return cuts
 
-    def votes(self, examples: DataFrame, router: Router, leaf: np.ndarray, ballots: np.ndarray) -> DataFrame:
+    def votes(self, router: Router, leaf: np.ndarray, ballots: np.ndarray) -> DataFrame:
         """Per ``fit``, held-out ``row_id`` and ``label``, the ``parts`` of the ballots of the leaves that it reaches.
 
         ``ballots`` has a line of targets and one of parts, sorted by ``leaf``.
         """
+        kernels = self.kernels
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for fit, rows in self._rows_by_fit(batches, held_out=True):
-                yield self._tally(fit, rows, *shared.value)
-
-        with broadcast(examples.sparkSession, (router, Runs.of(leaf), *ballots)) as shared:
-            return written(examples.mapInArrow(tally, VOTE_SCHEMA))
-
-    def _count_targets(self, level: Level, trials: np.ndarray, bins: np.ndarray, targets: np.ndarray) -> Histogram:
-        sides_or_bins = bins if level.cuts is None else bins > level.cuts.take(trials)
-        return Histogram.of(trials, sides_or_bins, targets, self.forest.classifies)
-
-    def _decide(self, level: Level, histogram: Histogram) -> Iterator[pa.RecordBatch]:
-        n_slots = level.features.shape[1]
-        (node, slot), bins = np.divmod(histogram.trials, n_slots), histogram.bins
-        gaps, gain = histogram.gains()
-        is_best = (gain == Runs.of(node[gaps]).overall(np.maximum, gain)) & (gain > 0) & ~level.must_close[node[gaps]]
-        first = Runs.of(node[gaps[is_best]]).starts
-        best, gain = gaps[is_best][first], gain[is_best][first]
-        cut = (bins[best] + bins[best + 1]) // 2 if level.cuts is None else level.cuts[node[best], slot[best]]
-        yield _outcome(node[best], slot=slot[best], cut=cut, gain=gain)
-
-        totals = histogram.without_bins((slot == 0) & ~np.isin(node, node[best]))
-        unsplit = totals.trials // n_slots
-        weight, is_leaf = Runs.of(unsplit).overall(np.add, totals.weights), ~level.may_retry[unsplit]
-        if self.forest.classifies:
-            parts, is_leaf = totals.weights / weight * SHARE_PARTS, is_leaf | (totals.weights == weight)
-        else:
-            parts = totals.sums / weight * TARGET_PARTS
-        yield _outcome(unsplit, slot=-1, target=totals.classes, parts=np.rint(parts)).filter(is_leaf)
-
-    def _tally(
-        self, fit: int, rows: pa.RecordBatch, router: Router, leaves: Runs, target: np.ndarray, parts: np.ndarray
-    ) -> pa.RecordBatch:
-        labels = self.binnings[fit].labels
-        totals = np.zeros((rows.num_rows, len(labels)), np.int64)
-        for _, row, leaf in self._members(fit, rows, router, _ENTRIES_AT_ONCE // leaves.sizes.max(), resamples=False):
-            sizes = leaves.sizes[leaf]
-            ballot = np.arange(sizes.sum()) + np.repeat(leaves.starts[leaf] + sizes - np.cumsum(sizes), sizes)
-            np.add.at(totals.ravel(), np.repeat(row * len(labels), sizes) + target[ballot], parts[ballot])
-        row, place = np.nonzero(totals if self.forest.classifies else totals[:, :1] >= 0)
-        columns = [np.full(len(row), fit, np.int32), rows["row_id"].take(row), labels[place], totals[row, place]]
-        return pa.record_batch(columns, ["fit", "row_id", "label", "parts"])
-
-    def _rows_by_fit(self, batches: Iterator[pa.RecordBatch], held_out: bool) -> Iterator[tuple[int, pa.RecordBatch]]:
-        for batch in batches:
-            flags = _matrix(batch["held_out"])
-            for fit, binning in self.binnings.items():
-                rows, step = batch.filter(flags[:, fit] == held_out), _ENTRIES_AT_ONCE // len(binning.labels)
-                yield from ((fit, rows.slice(start, step)) for start in range(0, rows.num_rows, step))
-
-    def _members(self, fit: int, rows: pa.RecordBatch, router: Router, most: int, resamples: bool) -> Iterator[Members]:
-        """Route rows through a fit's trees, about ``most`` members at a time. Resampling repeats and omits rows."""
-        first, end = np.searchsorted(router.trees, [fit * self.forest.n_trees, (fit + 1) * self.forest.n_trees])
-        if first == end:
-            return
-        bins, step = self.binnings[fit].bins(_matrix(rows["x"])), max(1, most // rows.num_rows)
-        for start in range(first, end, step):
-            trees = router.trees[start : min(start + step, end)]
-            if resamples:
-                times = self.forest.times_drawn(trees, rows["row_hash"].to_numpy())
-            else:
-                times = np.ones((len(trees), rows.num_rows), np.uint8)
-            tree, row = np.divmod(drawn := np.flatnonzero(times > 0), rows.num_rows)
-            node = router.route(bins, row, router.starts[start + tree])
-            arrived = np.flatnonzero(node >= 0)
-            if len(arrived):
-                arrived = np.repeat(arrived, times.take(drawn[arrived])) if resamples else arrived
-                yield Members(bins, row[arrived], node[arrived])
-
-    def _reduced(self, examples: DataFrame, level: Level, count: Count, finish: Finish, schema: str) -> pa.Table:
-        """``count`` each task's members into histograms, merge those by stripes of nodes, and ``finish`` each."""
-        n_nodes, n_slots = level.features.shape
-        stripe_keys = min(_NODES_PER_STRIPE, math.ceil(n_nodes / (8 * self.n_tasks))) * n_slots << TRIAL_SHIFT
-
-        def partial_histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            router, features, *_ = shared.value
-            for fit, rows in self._rows_by_fit(batches, held_out=False):
-                targets = self.binnings[fit].targets(rows["label"].to_numpy())
-                slots = np.arange(n_slots)[: self.forest.features_per_split(len(self.binnings[fit].columns)), None]
-                for bins, row, node in self._members(fit, rows, router, _MEMBERS_AT_ONCE, self.forest.bootstrap):
-                    trials = node * n_slots + slots
-                    tried_bins = bins.take(row * bins.shape[1] + features.take(trials))
-                    histogram = count(shared.value, trials, tried_bins, targets[row])
-                    starts, _ = Runs.of(stripe := histogram.keys // stripe_keys)
-                    columns = [[part.tobytes() for part in np.split(values, starts[1:])] for values in histogram]
-                    yield pa.record_batch([stripe[starts].astype(np.int32), *columns], ["stripe", *Histogram._fields])
-
-        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts, n_unmerged = [], 0
-            for batch in batches:
-                for values in zip(*batch.select(Histogram._fields).columns):
-                    parts.append(Histogram(*[np.frombuffer(value.as_py(), np.int64) for value in values]))
-                    if (n_unmerged := n_unmerged + len(parts[-1].keys)) > _ENTRIES_AT_ONCE + len(parts[0].keys):
-                        parts, n_unmerged = [Histogram.merged(parts)], 0
-            yield from finish(shared.value, Histogram.merged(parts))
-
-        with broadcast(examples.sparkSession, level) as shared:
-            partial = examples.mapInArrow(partial_histograms, "stripe int, keys binary, weights binary, sums binary")
-            stripes = partial.repartitionById(self.n_tasks, F.col("stripe")).groupBy("stripe")
-            return stripes.applyInArrow(merge, schema).toArrow()
-
+            for fit, rows in kernels.rows_by_fit(batches, held_out=True):
+                yield kernels.tally(fit, rows, *shared.value)
 
-def _count_extremes(level: Level, trials: np.ndarray, bins: np.ndarray, targets: np.ndarray) -> Histogram:
-    """A histogram of just the lowest and the highest bin of each trial."""
-    first = trials.min()
-    occurs = np.zeros((trials.max() - first + 1, N_BINS), bool)
-    occurs.put((trials - first) * N_BINS + bins, True)
-    seen = np.flatnonzero(occurs.any(axis=1))
-    ends = [occurs[seen].argmax(axis=1), N_BINS - 1 - occurs[seen, ::-1].argmax(axis=1)]
-    return Histogram.of(seen + first, np.array(ends), np.zeros_like(seen), classifies=True)
-
-
-def _ranges(level: Level, histogram: Histogram) -> Iterator[pa.RecordBatch]:
-    (starts, sizes), bins = Runs.of(histogram.trials), histogram.bins
-    yield pa.record_batch({"trial": histogram.trials[starts], "low": bins[starts], "high": bins[starts + sizes - 1]})
+        with broadcast(self.examples.sparkSession, (router, Runs.of(leaf), *ballots)) as shared:
+            return written(self.examples.mapInArrow(tally, VOTE_SCHEMA))
 
+    def _reduced(self, level: Level, count: Count, finish: Finish, schema: str) -> pa.Table:
+        """``count`` each task's rows into histograms, merge those by stripes of nodes, and ``finish`` each stripe."""
+        kernels, (n_nodes, n_slots) = self.kernels, level.features.shape
+        stripe_keys = min(_NODES_PER_STRIPE, math.ceil(n_nodes / (8 * self.n_tasks))) * n_slots << TRIAL_SHIFT
 
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+        def in_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for histogram in kernels.histograms(batches, shared.value, count):
+                starts, _ = Runs.of(stripe := histogram.keys // stripe_keys)
+                columns = [[part.tobytes() for part in np.split(values, starts[1:])] for values in histogram]
+                yield pa.record_batch([stripe[starts].astype(np.int32), *columns], ["stripe", *Histogram._fields])
 
+        def finish_stripe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from finish(shared.value, merged(batches))
 
-def _outcome(node: np.ndarray, **given: np.ndarray | int) -> pa.RecordBatch:
-    types = {"node": "i4", "slot": "i2", "cut": "i2", "gain": "f8", "target": "i4", "parts": "i8"}
-    given["node"] = node
-    return pa.record_batch({name: np.full(len(node), given.get(name, 0), kind) for name, kind in types.items()})
+        with broadcast(self.examples.sparkSession, level) as shared:
+            partial = self.examples.mapInArrow(in_stripes, "stripe int, keys binary, weights binary, sums binary")
+            stripes = partial.repartitionById(self.n_tasks, F.col("stripe")).groupBy("stripe")
+            return stripes.applyInArrow(finish_stripe, schema).toArrow()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import pickle
 import shutil
 import sys
 import tempfile
@@ -71,7 +72,9 @@ def _single_machine_folder(master: str) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    _WORK_FILES.get([]).append((spark, folder))
+    return folder
 
 
 def remove_own_folders(spark: SparkSession, folders: Iterable[str]) -> None:
@@ -83,7 +86,7 @@ def remove_own_folders(spark: SparkSession, folders: Iterable[str]) -> None:
 
 @contextmanager
 def work_files() -> Iterator[None]:
-    """Remove the checkpoints and written rows that are made inside, at the end. Only stored tables may outlive it."""
+    """At the end, remove what the code inside has put into the shared folder. Results must be stored elsewhere."""
     token = _WORK_FILES.set(made := [])
     try:
         yield
@@ -110,16 +113,25 @@ def written(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     ``reader`` is the session that goes on with the rows, if it is not their own.
     """
     folder = new_folder(rows.sparkSession, "rows")
-    _WORK_FILES.get([]).append((rows.sparkSession, folder))
     with tuned(rows.sparkSession, FINE_SPLITS):
         rows.write.parquet(folder)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
+class _WithCode:
+    """Unpickles to ``value``. Broadcasts use plain pickling, which would expect its classes on the executors."""
+
+    def __init__(self, value: object) -> None:
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
 @contextmanager
 def broadcast(spark: SparkSession, value: T) -> Iterator[Broadcast[T]]:
     """Share a value of bounded size with the jobs that run inside, and free it afterwards."""
-    shared = spark.sparkContext.broadcast(value)
+    shared = spark.sparkContext.broadcast(_WithCode(value))
     try:
         yield shared
     finally:

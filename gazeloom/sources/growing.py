@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gazeloom.operators.lookup import look_up
-from gazeloom.runtime import checkpoint, group_limit, remove_own_folders
+from gazeloom.runtime import checkpoint, group_limit, hadoop_path, remove_own_folders
 from gazeloom.sources.folders import without_wildcards
 from gazeloom.sources.store import finished_writes, write_version
 
@@ -71,8 +71,7 @@ class GrowingTable:
         """Add a new batch. Merging comes first, so that the newest batch is always a run of its own."""
         rows = checkpoint(rows)
         if self._is_due():
-            remove_own_folders(self.spark, [run.folder for run in self._own_runs if run not in self.runs])
-            self._own_runs = [run for run in self._own_runs if run in self.runs]
+            self._remove_merged_runs()
         while self._is_due():
             due = self.runs[-FAN_IN:]
             merged = self._resolved(self._scan(due), len(due))
@@ -99,6 +98,15 @@ class GrowingTable:
     def _is_due(self) -> bool:
         return len(self.runs) >= FAN_IN and self.runs[-FAN_IN].tier == self.runs[-1].tier
 
+    def _remove_merged_runs(self) -> None:
+        for run in set(self._own_runs) - set(self.runs):
+            self._own_runs.remove(run)
+            remove_own_folders(self.spark, [run.folder])
+            # A version's folder is empty now only if this writer made it and all that was in it.
+            file_system, path = hadoop_path(self.spark, run.folder)
+            if not file_system.listStatus(path.getParent()):
+                file_system.delete(path.getParent(), False)
+
     def _write_run(self, rows: DataFrame, first: int, last: int, tier: int) -> Run:
         n_rows, low, high = rows.select(F.count("*"), F.min(self.place), F.max(self.place)).first()
         # With powers of two, a place's bucket in a small run follows from its bucket in a large one.

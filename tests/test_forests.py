@@ -136,7 +136,7 @@ def test_no_task_gets_more_than_the_limit_and_only_histograms_are_shuffled(spark
     columns = ["id AS row_id", "IF(id % 3 = 0, 0, id) AS key", "id % 7 AS a", "id % 5 AS b", "id % 2 AS label"]
     fits, forest = [Fit(["a", "b"], F.lit(False))], Forest(classifies=True, n_trees=50, max_depth=2)
     rows = spark.range(3_000).selectExpr(*columns)
-    examples, _ = forests.prepare(rows, ["key"], fits, forest)
+    examples = forests.prepare(rows, ["key"], fits, forest).examples
     sizes = [size for _, size in examples.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 3_000 and max(sizes) <= 700
 

@@ -34,6 +34,7 @@ def test_folders_stay_bounded_over_fifty_batches(spark, tmp_path):
     for version in range(50):
         table.write(version, spark.range(version, version + 1, numPartitions=1))
         assert len(table.runs) <= 13 and len(list(tmp_path.glob("version=*/write=*"))) <= 21
+    assert len(list(tmp_path.iterdir())) <= 21
     reopened = GrowingTable(spark, str(tmp_path), F.col("id"))
     assert_rows(reopened.append(49, never), [(49,)])
     assert_rows(reopened.current(), [(version,) for version in range(50)])
