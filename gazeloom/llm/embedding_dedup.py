@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazeloom.llm import linking
+from gazeloom.llm.linking import Pairs, findings
 from gazeloom.llm.tasks import bounds_of, matrices, sliced, unflatten
 
 CHUNK_VECTORS = 2_048
@@ -97,7 +98,7 @@ def similar_vectors(
     def check(tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for places, vectors in matrices(tiles["vector"], dtype):
             members = tiles.drop_columns("vector").take(places)
-            yield linking.findings(members, _first_found(members, vectors, hashing))
+            yield findings(members, _first_found(members, vectors, hashing))
 
     is_usable = "forall(v, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(v, x -> x != 0)"
     given = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{element}>").alias("v"))
@@ -118,7 +119,7 @@ def _with_packed_vectors(batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch.set_column(1, "vector", packed)
 
 
-def _close_pairs(members: pa.RecordBatch, vectors: np.ndarray, min_cosine: float) -> Iterator[linking.Pairs]:
+def _close_pairs(members: pa.RecordBatch, vectors: np.ndarray, min_cosine: float) -> Iterator[Pairs]:
     """The pairs that meet in a tile and reach the cosine. A product covers small tiles or part of a large one."""
     tile, side = members["tile"].to_numpy(), members["side"].to_numpy()
     vectors, lengths = _scaled(vectors)
@@ -132,7 +133,7 @@ def _close_pairs(members: pa.RecordBatch, vectors: np.ndarray, min_cosine: float
             yield first[meets], second[meets]
 
 
-def _first_found(members: pa.RecordBatch, vectors: np.ndarray, hashing: StableHash) -> Iterator[linking.Pairs]:
+def _first_found(members: pa.RecordBatch, vectors: np.ndarray, hashing: StableHash) -> Iterator[Pairs]:
     """The close pairs that share no bucket in an earlier table. Hashing them again saves shuffling all keys."""
     table = members["block"].to_numpy() >> _HASH_BITS
     buckets, is_hashed = np.zeros((len(table), hashing.n_tables), np.int64), np.zeros(len(table), bool)

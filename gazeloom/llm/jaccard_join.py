@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from gazeloom.llm import linking
 from gazeloom.llm.corpus import key_and_text
 from gazeloom.llm.count_tree import CELLS_AT_ONCE, CountTree
+from gazeloom.llm.linking import Pairs, findings
 from gazeloom.llm.reductions import STRIPES, stripes, total
 from gazeloom.llm.shingles import COUNT_TYPE, LEVEL_MASK, SKETCH_CELLS, Similarity, count_vector, sketch_cells
 from gazeloom.llm.tasks import matrices, run_bounds, sliced
@@ -125,7 +126,7 @@ def _verified_links(texts: DataFrame, members: DataFrame, similarity: Similarity
             for start, end in pairwise(run_bounds(tiles["tile"].to_numpy()))
             for first, second in _similar_pairs(sets[start:end], sides[start:end], similarity)
         )
-        yield linking.findings(tiles, links)
+        yield findings(tiles, links)
 
     wanted = members.select("row_key", "node", "copies")
     contents = look_up(texts, wanted, ["row_key"], is_stored=True).drop("row_key").dropDuplicates(["node"])
@@ -133,7 +134,7 @@ def _verified_links(texts: DataFrame, members: DataFrame, similarity: Similarity
     return linking.search_tiles(tiles.join(contents, "node"), "text", verify)
 
 
-def _similar_pairs(sets: list[np.ndarray], sides: np.ndarray, similarity: Similarity) -> Iterator[linking.Pairs]:
+def _similar_pairs(sets: list[np.ndarray], sides: np.ndarray, similarity: Similarity) -> Iterator[Pairs]:
     """The similar pairs of one tile."""
     sizes = np.array(list(map(len, sets)))
     level = similarity.level(int(sizes.mean()))
