@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -18,7 +18,7 @@ from pathlib import Path
 import ahocorasick
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazeloom.llm.corpus import id_and_text
@@ -28,6 +28,9 @@ from gazeloom.llm.tasks import PerWorker, flatten, sliced, unflatten
 # The GPT-2 pattern, whose matches are encoded one by one.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 REMEMBERED_PAIRS = 1 << 18
+_DECODED = "doc_id long, ids binary, decoded binary"
+
+BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -97,15 +100,28 @@ class BacktrackingEncoder:
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id`` and the packed ``ids`` of every row, without special tokens. Null and empty texts have no ids."""
-    encoder = PerWorker(
-        docs.sparkSession, lambda tokens: WordwiseEncoder(BacktrackingEncoder(tokens)), read_ranks(ranks_path)
-    )
-    return id_and_text(docs).mapInArrow(lambda batches: encoded(batches, encoder.get()), "doc_id long, ids binary")
+    return id_and_text(docs).mapInArrow(_encoding(docs.sparkSession, ranks_path), "doc_id long, ids binary")
 
 
 def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id``, ``ids`` and the ``decoded`` bytes of every row. Null ids count as none; an unknown id is an error."""
-    vocabulary = PerWorker(rows.sparkSession, lambda tokens: pa.array(tokens, pa.binary()), read_ranks(ranks_path))
+    known = rows.select(F.col("doc_id").cast("long"), F.coalesce("ids", F.lit(b"")).alias("ids"))
+    return known.mapInArrow(_decoding(rows.sparkSession, ranks_path), _DECODED)
+
+
+def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two."""
+    to_ids, to_bytes = _encoding(docs.sparkSession, ranks_path), _decoding(docs.sparkSession, ranks_path)
+    return id_and_text(docs).mapInArrow(lambda batches: to_bytes(to_ids(batches)), _DECODED)
+
+
+def _encoding(spark: SparkSession, ranks_path: str) -> BatchStep:
+    encoder = PerWorker(spark, lambda tokens: WordwiseEncoder(BacktrackingEncoder(tokens)), read_ranks(ranks_path))
+    return lambda batches: encoded(batches, encoder.get())
+
+
+def _decoding(spark: SparkSession, ranks_path: str) -> BatchStep:
+    vocabulary = PerWorker(spark, lambda tokens: pa.array(tokens, pa.binary()), read_ranks(ranks_path))
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "ids"):
@@ -113,5 +129,4 @@ def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
             data, token_bounds = flatten(vocabulary.get().take(ids))
             yield batch.append_column("decoded", unflatten(data, token_bounds[row_bounds]))
 
-    known = rows.select(F.col("doc_id").cast("long"), F.coalesce("ids", F.lit(b"")).alias("ids"))
-    return known.mapInArrow(spell_out, "doc_id long, ids binary, decoded binary")
+    return spell_out

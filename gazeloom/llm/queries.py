@@ -89,7 +89,7 @@ def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of the ids and of the decoded bytes."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    return byte_bpe.decode(byte_bpe.encode(load(spark, data_dir, "documents"), ranks), ranks).select(
+    return byte_bpe.round_trip(load(spark, data_dir, "documents"), ranks).select(
         "doc_id",
         F.expr("length(ids) div 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
