@@ -6,6 +6,7 @@ high bits down, the trial, the bin and the class. Regressors have a single class
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -16,6 +17,22 @@ from gazeloom.models.trees.binning import BIN_BITS, N_BINS, TARGET_BITS
 TRIAL_SHIFT = BIN_BITS + TARGET_BITS
 MAX_TRIALS = 1 << (63 - TRIAL_SHIFT)
 _TARGET_MASK = (1 << TARGET_BITS) - 1
+_HEADER = "<qii"
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Non-negative integers in few bytes: counted from the least, without shared low zero bits, in a narrow type."""
+    least = values.min() if len(values) else 0
+    used_bits = int(np.bitwise_or.reduce(values := values - least)) or 1
+    shift = (used_bits & -used_bits).bit_length() - 1
+    narrow = (values >> shift).astype(np.min_scalar_type(used_bits >> shift))
+    return struct.pack(_HEADER, least, shift, narrow.itemsize) + narrow.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The integers that were :func:`packed`."""
+    least, shift, size = struct.unpack_from(_HEADER, data)
+    return (np.frombuffer(data, f"u{size}", offset=struct.calcsize(_HEADER)).astype(np.int64) << shift) + least
 
 
 class Runs(NamedTuple):

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from gazeloom.models.trees.binning import N_BINS, Binning
-from gazeloom.models.trees.histograms import Histogram, Runs
+from gazeloom.models.trees.histograms import Histogram, Runs, unpacked
 from gazeloom.models.trees.nodes import Router
 from gazeloom.models.trees.settings import Forest
 
@@ -135,7 +135,7 @@ def merged(batches: Iterator[pa.RecordBatch]) -> Histogram:
     parts, n_unmerged = [], 0
     for batch in batches:
         for values in zip(*batch.select(Histogram._fields).columns):
-            parts.append(Histogram(*[np.frombuffer(value.as_py(), np.int64) for value in values]))
+            parts.append(Histogram(*[unpacked(value.as_py()) for value in values]))
             if (n_unmerged := n_unmerged + len(parts[-1].keys)) > _ENTRIES_AT_ONCE + len(parts[0].keys):
                 parts, n_unmerged = [Histogram.merged(parts)], 0
     return Histogram.merged(parts)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gazeloom.models.trees.histograms import TRIAL_SHIFT, Histogram, Runs
+from gazeloom.models.trees.histograms import TRIAL_SHIFT, Histogram, Runs, packed
 from gazeloom.models.trees.kernels import Count, Finish, Kernels, Level, count_extremes, merged, ranges
 from gazeloom.models.trees.nodes import Router
 from gazeloom.runtime import broadcast, written
@@ -72,7 +72,7 @@ class Passes:
         def in_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for histogram in kernels.histograms(batches, shared.value, count):
                 starts, _ = Runs.of(stripe := histogram.keys // stripe_keys)
-                columns = [[part.tobytes() for part in np.split(values, starts[1:])] for values in histogram]
+                columns = [[packed(part) for part in np.split(values, starts[1:])] for values in histogram]
                 yield pa.record_batch([stripe[starts].astype(np.int32), *columns], ["stripe", *Histogram._fields])
 
         def finish_stripe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
