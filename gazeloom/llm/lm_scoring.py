@@ -151,9 +151,13 @@ def _context_counts(corpus: SubwordCorpus) -> np.ndarray:
 def _classes(contexts: np.ndarray, n_classes: int) -> np.ndarray:
     """Cluster the tokens that follow similar contexts, by k-means under cross-entropy from the most frequent ones."""
     contexts = contexts.astype(np.float64)
-    centres = contexts[np.argsort(-contexts.sum(axis=1), kind="stable")[:n_classes]]
+    most_frequent = np.argsort(-contexts.sum(axis=1), kind="stable")[:n_classes]
+    centres = contexts[most_frequent]
     for _ in range(_CLUSTERING_PASSES):
         centres += SMOOTHING
         token_class = (contexts @ np.log(centres / centres.sum(axis=1, keepdims=True)).T).argmax(axis=1)
         centres = np.stack([np.bincount(token_class, bucket, n_classes) for bucket in contexts.T], axis=1)
+    # Classes that ran empty go to single frequent tokens, which the network can then tell apart.
+    spare = np.setdiff1d(np.arange(len(most_frequent)), token_class)
+    token_class[most_frequent[: len(spare)]] = spare
     return np.unique(token_class, return_inverse=True)[1]

@@ -67,6 +67,8 @@ def test_query(spark, small_study):
 @settings(deadline=None, max_examples=300)
 @given(st.integers(1, 100), st.integers(1, 400), st.floats(0, 1), st.integers(0, 1000))
 def test_sets_right_at_the_threshold_share_a_block(percent, n_shared, split, seed):
+    # The number of groups grows with the inverse square of the threshold, so low ones get small sets.
+    n_shared = min(n_shared, percent**2 // 8 + 1)
     similarity, n_own = Similarity(1, percent), n_shared * (100 - percent) // percent
     words = [f"{seed}w{number}" for number in range(n_shared + n_own)]
     n_first = round(split * n_own)
