@@ -30,6 +30,8 @@ DISK_BACKED_STATE = {
     # Otherwise each state partition reserves megabytes of disk, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+# A run that only catches up would otherwise leave its state stores open on the executors for the next jobs.
+_CLOSE_AFTER_USE = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 COMPARISON_LANES = 1_024
 _FILE_SCHEMA = "doc_id long, text string"
 _LOCATOR = "struct<file: string, row: long>"
@@ -68,7 +70,7 @@ class ExactDedup(StreamJob):
         sighting = F.struct(F.current_timestamp().alias("seen_at"), "row_key.doc_id", "locator")
         by_digest = arrivals.withColumn("sighting", sighting).groupBy("digest")
         state = by_digest.agg(F.min("sighting").alias("first"), F.count("*").alias("n_seen"))
-        with tuned(self.spark, DISK_BACKED_STATE):
+        with tuned(self.spark, DISK_BACKED_STATE if every else DISK_BACKED_STATE | _CLOSE_AFTER_USE):
             self.run(arrivals.unionByName(state, allowMissingColumns=True), every)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

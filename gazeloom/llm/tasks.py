@@ -44,6 +44,8 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = BATC
             starts = bounds_of(pc.binary_length(batch[column]).to_numpy())[:-1]
             for first, end in pairwise(run_bounds(starts // max_bytes)):
                 yield batch.slice(first, end - first)
+        # Workers outlive their tasks, and Arrow would keep its largest buffers for good.
+        pa.default_memory_pool().release_unused()
 
 
 def flatten(rows: pa.Array, dtype: str = "u1") -> tuple[np.ndarray, np.ndarray]:
