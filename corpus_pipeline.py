@@ -7,6 +7,8 @@ return the columns that they were given. A stage without rows returns none.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,18 @@ from gazeloom.llm.jaccard_join import similar_documents
 from gazeloom.llm.queries import TOXIC_FROM, learned_toxicity, packing_plan_of
 from gazeloom.llm.secret_scan import redacted
 from gazeloom.llm.shingles import Similarity
-from gazeloom.runtime import written
+from gazeloom.runtime import new_folder, work_files, written
 from gazeloom.sources.tables import load
 
 
+def _keep_chosen(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that an operator marks as kept. Its work files, which can be as large as the corpus, go at once."""
+    decisions = new_folder(docs.sparkSession, "decisions")
+    with work_files():
+        choose(docs).select("row_key", "kept").write.parquet(decisions)
+    return keep_rows(docs, docs.sparkSession.read.parquet(decisions))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the table ``labels`` finds toxic. Null texts count as empty; without labels all stay."""
     return docs.where(learned_toxicity(docs, sf_dir) < TOXIC_FROM)
@@ -27,12 +37,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, null counting as empty, keep one row: that with the largest id."""
-    return keep_rows(docs, duplicate_groups(docs))
+    return _keep_chosen(docs, duplicate_groups)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each connected group of similar texts keep one row: that with the lowest id. Texts without words stay."""
-    return keep_rows(docs, similar_documents(docs, Similarity(words=5, percent=80)))
+    return _keep_chosen(docs, lambda rows: similar_documents(rows, Similarity(words=5, percent=80)))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
