@@ -34,6 +34,7 @@ DISK_BACKED_STATE = {
 _CLOSE_AFTER_USE = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 COMPARISON_LANES = 1_024
 _FILE_SCHEMA = "doc_id long, text string"
+_LISTING = {"recursiveFileLookup": True}
 _LOCATOR = "struct<file: string, row: long>"
 _LOG_SCHEMA = (
     f"row_key struct<doc_id: long, text_hash: long>, digest string, locator {_LOCATOR},"
@@ -47,7 +48,7 @@ def sha256(content: Column) -> Column:
 
 
 class ExactDedup(StreamJob):
-    """Deduplicates the Parquet files that appear in the flat folder ``inbox``. They must stay there unchanged.
+    """Deduplicates the Parquet files at ``inbox``, a file or a growing folder. They must stay there unchanged.
 
     The table ``sightings`` logs each document with the first one of its digest. ``other_bytes`` holds
     its text in the rare case that the two differ.
@@ -64,7 +65,7 @@ class ExactDedup(StreamJob):
 
     def catch_up(self, every: str | None = None) -> None:
         """Take in the new files: at an interval such as ``"1 minute"``, or until there are no more."""
-        documents = _located(watch_folder(self.spark, self.inbox, "parquet", _FILE_SCHEMA))
+        documents = _located(watch_folder(self.spark, self.inbox, "parquet", _FILE_SCHEMA, **_LISTING))
         arrivals = documents.select(row_key().alias("row_key"), self.digest(utf8()).alias("digest"), "locator")
         # The batch time is logged with the offsets, so a batch that is run again picks the same first documents.
         sighting = F.struct(F.current_timestamp().alias("seen_at"), "row_key.doc_id", "locator")
@@ -105,35 +106,40 @@ class ExactDedup(StreamJob):
             "IF(first IS NULL, row_key.doc_id, first.doc_id) AS first_id",
             "coalesce(first.locator, locator) AS first_locator",
         )
-        hits = written(sightings.where("locator != first_locator").select("locator", "first_locator"))
+        hits = sightings.where("locator != first_locator").select("locator", "first_locator")
         return sightings.join(self._differing(hits), "locator", "left")
 
     def _differing(self, hits: DataFrame) -> DataFrame:
         """``locator`` and ``other_bytes`` of the hits whose bytes are not those of their first document."""
-        wanted = written(hits.selectExpr("explode(array(locator, first_locator)) AS locator").distinct())
-        # Only the files with hits are opened. Their names are fewer than those that Spark lists anyway.
-        files = [name for (name,) in wanted.select("locator.file").distinct().collect()]
-        stored = self.spark.read.schema(_FILE_SCHEMA).parquet(without_wildcards(self.inbox))
-        stored = _located(stored.where(F.col("_metadata.file_name").isin(files)))
-        texts = stored.select("locator", utf8().alias("bytes"))
-        contents = written(look_up(texts, wanted, ["locator"], "left_semi", is_stored=True))
-
         # Each lane gets its own copy of a first text, so the copies of one text are compared in many tasks.
-        hits = hits.withColumn("lane", F.pmod(F.xxhash64("locator"), F.lit(COMPARISON_LANES)))
-        lanes = hits.select("first_locator", "lane").distinct()
-        firsts = lanes.join(contents.toDF("first_locator", "first_bytes"), "first_locator")
-        compared = hits.join(contents, "locator").join(firsts, ["first_locator", "lane"])
-        return compared.where("bytes != first_bytes").selectExpr("locator", "bytes AS other_bytes")
+        lane = F.pmod(F.xxhash64("locator"), F.lit(COMPARISON_LANES)).alias("lane")
+        both = hits.select("first_locator", lane, F.explode(F.array("locator", "first_locator")).alias("locator"))
+        wanted = written(both.groupBy("locator", "first_locator").agg(F.collect_set("lane").alias("lanes")))
+
+        # Only the files with hits are opened. Their paths are fewer than those that Spark lists anyway.
+        files = [path for (path,) in wanted.select("locator.file").distinct().collect()]
+        stored = self.spark.read.load(without_wildcards(self.inbox), "parquet", _FILE_SCHEMA, **_LISTING)
+        texts = _located(stored.where(F.col("_metadata.file_path").isin(files))).select("locator", utf8().alias("text"))
+        contents = written(look_up(texts, wanted, ["locator"], is_stored=True)).withColumn("lane", F.explode("lanes"))
+
+        firsts = contents.where("locator = first_locator").selectExpr("first_locator", "lane", "text AS first_text")
+        compared = contents.where("locator != first_locator").join(firsts, ["first_locator", "lane"])
+        return compared.where("text != first_text").selectExpr("locator", "text AS other_bytes")
 
 
 def _located(files: DataFrame) -> DataFrame:
-    return files.selectExpr("*", "named_struct('file', _metadata.file_name, 'row', _metadata.row_index) AS locator")
+    return files.selectExpr("*", "struct(_metadata.file_path AS file, _metadata.row_index AS row) AS locator")
 
 
-def duplicate_groups(docs: DataFrame) -> DataFrame:
-    """Deliver a table to a new :class:`ExactDedup` in the shared folder, and return its result."""
-    folder = new_folder(docs.sparkSession, "dedup")
-    id_and_text(docs).write.parquet(f"{folder}/inbox")
-    job = ExactDedup(docs.sparkSession, folder, f"{folder}/inbox")
+def stored_duplicate_groups(spark: SparkSession, path: str) -> DataFrame:
+    """Stream stored documents, where they lie, through a new :class:`ExactDedup`, and return its result."""
+    job = ExactDedup(spark, new_folder(spark, "dedup"), path)
     job.catch_up()
     return job.result()
+
+
+def duplicate_groups(docs: DataFrame) -> DataFrame:
+    """The same for any DataFrame, which is first written to the shared folder so that its rows have locators."""
+    inbox = new_folder(docs.sparkSession, "documents")
+    id_and_text(docs).write.parquet(inbox)
+    return stored_duplicate_groups(docs.sparkSession, inbox)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gazeloom.llm import byte_bpe, language, lm_scoring, packing, secret_scan, toxicity
 from gazeloom.llm.corpus import is_held_out
 from gazeloom.llm.embedding_dedup import StableHash, similar_vectors
-from gazeloom.llm.exact_dedup import duplicate_groups
+from gazeloom.llm.exact_dedup import stored_duplicate_groups
 from gazeloom.llm.jaccard_join import similar_documents
 from gazeloom.llm.shingles import Similarity
 from gazeloom.llm.subwords import tokenizer_file
@@ -47,7 +47,7 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many have exactly its text, and which of them stays."""
-    groups = duplicate_groups(load(spark, data_dir, "documents"))
+    groups = stored_duplicate_groups(spark, f"{data_dir}/documents.parquet")
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
