@@ -28,16 +28,15 @@ EncodeEach = Callable[[list[str]], list[list[int]]]
 
 # The tokenizer settings under which no token reaches across the cuts of ``word_bounds``.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+_BYTE_LEVEL_SPACE = "Ġ"
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORDS = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
 _FOLDING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
-_WORDWISE_SETTINGS = [
-    (None, _BYTE_LEVEL),
-    (
-        {"type": "Sequence", "normalizers": _FOLDING},
-        {"type": "Sequence", "pretokenizers": [_WORDS, {**_BYTE_LEVEL, "use_regex": False}]},
-    ),
-]
+_KEEPS_SPACES = (None, _BYTE_LEVEL)
+_FOLDS_WORDS = (
+    {"type": "Sequence", "normalizers": _FOLDING},
+    {"type": "Sequence", "pretokenizers": [_WORDS, {**_BYTE_LEVEL, "use_regex": False}]},
+)
 
 # Kinds of bytes. From _VISIBLE on, the byte starts a character that cannot be white space.
 _OTHER, _SPACE, _NEWLINE, _VISIBLE, _LETTER, _STOP = range(6)
@@ -121,10 +120,23 @@ def library_encoder(definition: str) -> Encoder:
         return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     settings = json.loads(definition)
-    only_special = all(token["special"] for token in settings["added_tokens"])
-    if only_special and (settings["normalizer"], settings["pre_tokenizer"]) in _WORDWISE_SETTINGS:
-        return WordwiseEncoder(encode_each)
-    return lambda texts: _packed_ids(encode_each, texts)
+    steps = settings["normalizer"], settings["pre_tokenizer"]
+    if steps not in (_KEEPS_SPACES, _FOLDS_WORDS) or not all(token["special"] for token in settings["added_tokens"]):
+        return lambda texts: _packed_ids(encode_each, texts)
+    merge, folds = tokenizer.model.tokenize, steps == _FOLDS_WORDS
+
+    def encode_words(words: list[str]) -> list[list[int]]:
+        """Words of ASCII letters go straight to the model; the steps before it would take most of the time."""
+        bare = [word.removeprefix(" ") for word in words]
+        are_plain = [letters.isascii() and letters.isalpha() for letters in bare]
+        others = iter(encode_each([word for word, is_plain in zip(words, are_plain) if not is_plain]))
+        spelled = map(str.lower, bare) if folds else (word.replace(" ", _BYTE_LEVEL_SPACE) for word in words)
+        return [
+            [token.id for token in merge(word)] if is_plain else next(others)
+            for word, is_plain in zip(spelled, are_plain)
+        ]
+
+    return WordwiseEncoder(encode_words)
 
 
 def shipped_encoder(spark: SparkSession, tokenizer_path: str) -> PerWorker:
