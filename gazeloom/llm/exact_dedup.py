@@ -33,6 +33,7 @@ DISK_BACKED_STATE = {
 # A run that only catches up would otherwise leave its state stores open on the executors for the next jobs.
 _CLOSE_AFTER_USE = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 COMPARISON_LANES = 1_024
+MOST_NAMED_FILES = 10_000
 _FILE_SCHEMA = "doc_id long, text string"
 _LISTING = {"recursiveFileLookup": True}
 _LOCATOR = "struct<file: string, row: long>"
@@ -116,16 +117,19 @@ class ExactDedup(StreamJob):
         both = hits.select("first_locator", lane, F.explode(F.array("locator", "first_locator")).alias("locator"))
         wanted = written(both.groupBy("locator", "first_locator").agg(F.collect_set("lane").alias("lanes")))
 
-        # Only the files with hits are opened. Their paths are fewer than those that Spark lists anyway.
-        files = [path for (path,) in wanted.select("locator.file").distinct().collect()]
-        stored = self.spark.read.load(without_wildcards(self.inbox), "parquet", _FILE_SCHEMA, **_LISTING)
-        texts = _located(stored.where(F.col("_metadata.file_path").isin(files))).select("locator", utf8().alias("text"))
+        texts = _located(self._files_holding(wanted)).select("locator", utf8().alias("text"))
         contents = written(look_up(texts, wanted, ["locator"], is_stored=True)).withColumn("lane", F.explode("lanes"))
 
         firsts = contents.where("locator = first_locator").selectExpr("first_locator", "lane", "text AS first_text")
         compared = contents.where("locator != first_locator").join(firsts, ["first_locator", "lane"])
         return compared.where("text != first_text").selectExpr("locator", "text AS other_bytes")
 
+    def _files_holding(self, wanted: DataFrame) -> DataFrame:
+        """The rows of the files that some ``locator`` points to, or of all files if those are too many to name."""
+        stored = self.spark.read.load(without_wildcards(self.inbox), "parquet", _FILE_SCHEMA, **_LISTING)
+        files = [path for (path,) in wanted.select("locator.file").distinct().take(MOST_NAMED_FILES + 1)]
+        return stored if len(files) > MOST_NAMED_FILES else stored.where(F.col("_metadata.file_path").isin(files))
+
 
 def _located(files: DataFrame) -> DataFrame:
     return files.selectExpr("*", "struct(_metadata.file_path AS file, _metadata.row_index AS row) AS locator")
