@@ -26,6 +26,14 @@ _ROWS_AT_ONCE = 128
 _INTERVAL_IN_RADII = 4
 # A bucket's number holds its table above these bits.
 _HASH_BITS = 48
+FEWEST_PROJECTIONS, MOST_PROJECTIONS = 12, 30
+# A bucket's members travel with their vectors, so a vector should have company by chance in few of its buckets.
+_STRANGERS_PER_BUCKET = 0.1
+
+
+def _agreement(ratio: float) -> float:
+    """The chance that a projection puts two points into one interval that is ``ratio`` times their distance."""
+    return math.erf(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))
 
 
 def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -38,20 +46,32 @@ def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class StableHash:
     """As many tables of ``projections`` each as miss a pair right at ``min_cosine`` with chance ``miss_rate``.
 
-    Closer pairs are missed far less often. Each further projection cuts chance collisions to about a
-    third and takes a quarter more tables, so add one whenever the number of vectors triples.
+    Closer pairs are missed far less often. Each further projection takes a quarter more tables and, at a
+    cosine of 0.95, cuts the chance collisions in a table to a third.
     """
 
-    def __init__(self, min_cosine: float = 0.95, projections: int = 12, miss_rate: float = 1e-3, seed: int = 0) -> None:
-        if not (0 < min_cosine < 1 and 0 < miss_rate < 1 and 0 < projections <= 30):
-            raise ValueError("The cosine and the miss rate must lie between 0 and 1, and projections from 1 to 30.")
-        ratio = _INTERVAL_IN_RADII
-        agreement = math.erf(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))
-        self.min_cosine, self.projections, self.seed = min_cosine, projections, seed
-        self.interval = ratio * math.sqrt(2 - 2 * min_cosine)
-        self.n_tables = math.ceil(math.log(miss_rate) / math.log1p(-(agreement**projections)))
+    def __init__(
+        self, min_cosine: float = 0.95, projections: int = FEWEST_PROJECTIONS, miss_rate: float = 1e-3, seed: int = 0
+    ) -> None:
+        if not (0 < min_cosine < 1 and 0 < miss_rate < 1):
+            raise ValueError("The cosine and the miss rate must lie between 0 and 1.")
+        if not 0 < projections <= MOST_PROJECTIONS:
+            raise ValueError(f"A table takes from 1 to {MOST_PROJECTIONS} projections.")
+        self.min_cosine, self.projections, self.miss_rate, self.seed = min_cosine, projections, miss_rate, seed
+        self.interval = _INTERVAL_IN_RADII * math.sqrt(2 - 2 * min_cosine)
+        self.n_tables = math.ceil(math.log(miss_rate) / math.log1p(-(_agreement(_INTERVAL_IN_RADII) ** projections)))
         self._drawn: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
 
+    def sized_for(self, n_vectors: int) -> StableHash:
+        """The same miss rate, with enough further projections to keep so many unrelated vectors apart.
+
+        With a fixed number, chance collisions would grow with the square of the number of vectors.
+        """
+        by_chance = _agreement(self.interval / math.sqrt(2))
+        needed = math.ceil(math.log(_STRANGERS_PER_BUCKET / max(n_vectors, 1), by_chance))
+        projections = min(max(self.projections, needed), MOST_PROJECTIONS)
+        return StableHash(self.min_cosine, projections, self.miss_rate, self.seed)
+
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's bucket in each table."""
         directions, offsets, weights = self._draws(vectors.shape[1])
@@ -78,22 +98,20 @@ def similar_vectors(
     ``n_links`` counts the other rows found at or above the cosine, copies and repeated rows included.
     ``component_id`` is the lowest id reachable by links, and one row with that id is ``kept``; null ids
     come last. A vector that is null, empty or zero, or has a null or non-finite component, links with
-    nothing, and vectors of different lengths never link. ``chunk_vectors`` only bounds a task's memory.
+    nothing, and vectors of different lengths never link. ``hashing`` is sized for the number of distinct
+    vectors, at the same miss rate, and ``chunk_vectors`` only bounds a task's memory.
     """
-    hashing = hashing or StableHash()
     is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
     element, dtype = ("float", "<f4") if is_single else ("double", "<f8")
 
     def to_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(map(_with_packed_vectors, batches), "vector"):
-            buckets = np.zeros((batch.num_rows, hashing.n_tables), np.int64)
+        for batch in sliced(batches, "vector"):
             for places, vectors in matrices(batch["vector"], dtype):
-                for start in range(0, len(places) if vectors.size else 0, _ROWS_AT_ONCE):
+                node = batch["node"].to_numpy()[places]
+                for start in range(0, len(places), _ROWS_AT_ONCE):
                     some = slice(start, start + _ROWS_AT_ONCE)
-                    buckets[places[some]] = hashing.buckets(vectors[some])
-            prints = [xxhash.xxh3_128_digest(vector) if vector else None for vector in batch["vector"].to_pylist()]
-            batch = batch.append_column("fingerprint", pa.array(prints, pa.binary()))
-            yield batch.append_column("buckets", pa.array(list(buckets)))
+                    buckets = hashing.buckets(vectors[some]).ravel()
+                    yield pa.record_batch({"block": buckets, "node": np.repeat(node[some], hashing.n_tables)})
 
     def check(tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for places, vectors in matrices(tiles["vector"], dtype):
@@ -103,20 +121,24 @@ def similar_vectors(
     is_usable = "forall(v, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(v, x -> x != 0)"
     given = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{element}>").alias("v"))
     usable = given.selectExpr("vec_id", f"IF({is_usable}, v, array()) AS vector")
-    hashed = usable.mapInArrow(to_buckets, "vec_id long, vector binary, fingerprint binary, buckets array<long>")
-
-    items = linking.with_copies(hashed)
+    items = linking.with_copies(usable.mapInArrow(_packed, "vec_id long, vector binary, fingerprint binary"))
     nodes = items.where("row = node AND fingerprint IS NOT NULL")
-    postings = linking.shared_blocks(nodes.select(F.explode("buckets").alias("block"), "node"))
+
+    hashing = (hashing or StableHash()).sized_for(nodes.count())
+    # A vector's buckets are several times its size, so they are computed for each use instead of stored.
+    postings = linking.shared_blocks(nodes.select("node", "vector").mapInArrow(to_buckets, "block long, node long"))
     tiles = linking.tiled(postings, F.lit(1 / chunk_vectors)).join(nodes.select("node", "copies", "vector"), "node")
     links = linking.search_tiles(tiles, "vector", check)
     return linking.with_components(items, links, "vec_id").select("vec_id", "n_links", "component_id", "kept")
 
 
-def _with_packed_vectors(batch: pa.RecordBatch) -> pa.RecordBatch:
-    lists = batch["vector"]
-    packed = unflatten(lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy()))
-    return batch.set_column(1, "vector", packed)
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each ``vector`` as bytes, with a ``fingerprint`` unless it is empty."""
+    for batch in batches:
+        lists = batch["vector"]
+        vectors = unflatten(lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy()))
+        prints = [xxhash.xxh3_128_digest(vector) if vector else None for vector in vectors.to_pylist()]
+        yield batch.set_column(1, "vector", vectors).append_column("fingerprint", pa.array(prints, pa.binary()))
 
 
 def _close_pairs(members: pa.RecordBatch, vectors: np.ndarray, min_cosine: float) -> Iterator[Pairs]:

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from gazeloom.llm import queries
 from gazeloom.llm.embedding_dedup import StableHash, similar_vectors
@@ -56,3 +57,17 @@ def test_the_query_finds_pairs_just_above_the_threshold_and_none_below(spark, tm
 def test_unrelated_vectors_rarely_share_a_bucket():
     one, other = map(StableHash().buckets, pairs_at(0.0, 5000, seed=3))
     assert (one == other).any(axis=1).mean() < 0.002
+
+
+@pytest.mark.parametrize("n_vectors", [0, 10**6, 10**9])
+def test_hashing_for_any_size_finds_pairs_at_the_threshold(n_vectors):
+    one, other = map(StableHash().sized_for(n_vectors).buckets, pairs_at(0.95, 500, seed=4))
+    assert (one == other).any(axis=1).mean() >= 0.99
+
+
+def test_unrelated_vectors_stay_alone_in_their_buckets_as_their_number_grows():
+    for n_vectors in (200, 2_000, 20_000):
+        hashing = StableHash(projections=1, miss_rate=0.1).sized_for(n_vectors)
+        buckets = hashing.buckets(np.random.default_rng(5).normal(size=(n_vectors, 256)))
+        _, sizes = np.unique(buckets, return_counts=True)
+        assert (sizes * (sizes - 1)).sum() / buckets.size < 0.15
