@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, chain
 from pathlib import Path
@@ -28,7 +29,6 @@ EncodeEach = Callable[[list[str]], list[list[int]]]
 
 # The tokenizer settings under which no token reaches across the cuts of ``word_bounds``.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
-_BYTE_LEVEL_SPACE = "Ġ"
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORDS = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
 _FOLDING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
@@ -38,6 +38,12 @@ _FOLDS_WORDS = (
     {"type": "Sequence", "pretokenizers": [_WORDS, {**_BYTE_LEVEL, "use_regex": False}]},
 )
 
+# Latin and Cyrillic letters that composition leaves alone and that stay one letter in lower case, unlike U+0130.
+_PLAIN_WORD = re.compile(r" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u017f\u0400-\u045f]+")
+# Byte-level vocabularies spell the bytes that are blank or invisible in Latin-1 by the characters from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = [0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
+
 # Kinds of bytes. From _VISIBLE on, the byte starts a character that cannot be white space.
 _OTHER, _SPACE, _NEWLINE, _VISIBLE, _LETTER, _STOP = range(6)
 
@@ -125,16 +131,15 @@ def library_encoder(definition: str) -> Encoder:
         return lambda texts: _packed_ids(encode_each, texts)
     merge, folds = tokenizer.model.tokenize, steps == _FOLDS_WORDS
 
+    def encode_plain(word: str) -> list[int]:
+        normalised = word.removeprefix(" ").lower() if folds else word
+        return [token.id for token in merge(normalised.encode().decode("latin-1").translate(_SPELLING))]
+
     def encode_words(words: list[str]) -> list[list[int]]:
-        """Words of ASCII letters go straight to the model; the steps before it would take most of the time."""
-        bare = [word.removeprefix(" ") for word in words]
-        are_plain = [letters.isascii() and letters.isalpha() for letters in bare]
+        """Words of plain letters go straight to the model; the steps before it would take most of the time."""
+        are_plain = list(map(_PLAIN_WORD.fullmatch, words))
         others = iter(encode_each([word for word, is_plain in zip(words, are_plain) if not is_plain]))
-        spelled = map(str.lower, bare) if folds else (word.replace(" ", _BYTE_LEVEL_SPACE) for word in words)
-        return [
-            [token.id for token in merge(word)] if is_plain else next(others)
-            for word, is_plain in zip(spelled, are_plain)
-        ]
+        return [encode_plain(word) if is_plain else next(others) for word, is_plain in zip(words, are_plain)]
 
     return WordwiseEncoder(encode_words)
 

@@ -48,6 +48,13 @@ def test_remembered_words_give_the_ids_of_whole_texts(name, texts):
     assert found.to_pylist() == [packed(library_ids(name, text)) for text in texts]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_every_european_character_keeps_its_ids_in_any_place_of_a_word(name):
+    texts = [f"{sign} {sign}{sign} A{sign} {sign}b" for sign in map(chr, range(0x530))]
+    found = encoder(name)(pa.array(texts, pa.binary()))
+    assert found.to_pylist() == [packed(library_ids(name, text)) for text in texts]
+
+
 def test_unfamiliar_tokenizers_get_whole_texts():
     definition = json.loads(Path(vocabulary("byte_bpe_50k.json")).read_bytes())
     definition["pre_tokenizer"]["add_prefix_space"] = True
