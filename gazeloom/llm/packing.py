@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gazeloom.llm.corpus import id_and_text
 from gazeloom.llm.subwords import ID_TYPE, encoded, shipped_encoder
@@ -103,21 +102,23 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIECES) ->
     """Give every piece a ``sequence_id`` and an ``offset``, gapless from 0. Other columns ride along.
 
     Pieces of equal length are placed in order of ``doc_id`` and ``piece``. Sequence ids have gaps.
+    A task packs by these three columns alone, so its memory does not depend on the size of the others.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    schema = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
     stored = written(pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_no")))
     n_shards = max(1, math.ceil(stored.count() / shard_pieces))
 
-    def pack_shard(key: tuple, rows: pa.Table) -> pa.Table:
-        shard = pa.Table.from_struct_array(rows["row"])
+    def pack_shard(key: tuple, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
         bins, offsets = np.array(best_fit(shard["length"].to_pylist(), capacity), np.int64)
-        return shard.append_column("sequence_id", [bins * n_shards + key[0].as_py()]).append_column("offset", [offsets])
+        sequence_ids = bins * n_shards + key[0].as_py()
+        return pa.table({"row_no": shard["row_no"], "sequence_id": sequence_ids, "offset": offsets})
 
     # Dealing by stored row number rather than by id also spreads a mass of rows that share one id.
-    shard = F.pmod(F.xxhash64("row_no"), F.lit(n_shards))
-    return stored.select(shard.alias("shard"), "row").groupBy("shard").applyInArrow(pack_shard, schema)
+    shard = F.pmod(F.xxhash64("row_no"), F.lit(n_shards)).alias("shard")
+    shards = stored.select(shard, "row_no", "row.length", "row.doc_id", "row.piece").groupBy("shard")
+    places = shards.applyInArrow(pack_shard, "row_no long, sequence_id long, offset long")
+    return stored.join(places, "row_no").select("row.*", "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Best fit against a linear search, and packed sequences against the documents' ids."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -10,6 +11,7 @@ from gazeloom.llm import packing
 from gazeloom.runtime import checkpoint
 from tests.llm.brute_force import library_ids, packed, vocabulary
 from tests.llm.made_up import documents, odd_rows, prose
+from tests.running import plan_of
 
 
 @given(st.integers(1, 70).flatmap(lambda most: st.tuples(st.lists(st.integers(1, most), max_size=80), st.just(most))))
@@ -49,3 +51,14 @@ def test_odd_rows_are_cut_and_packed_without_loss(spark):
     assert max(map(len, contents.values())) == 4 * 64
     assert len(contents) <= 1.01 * sum(row.length for row in found) / 64
     assert dict(packing.sequences(placed).select("sequence_id", "ids").collect()) == contents
+
+
+def test_other_columns_ride_along_without_entering_the_packing_tasks(spark):
+    columns = ["CAST(NULL AS BIGINT) AS doc_id", "0 AS piece", "4L AS length"]
+    clashing = ["id AS row_no", "-id AS shard", "'old' AS offset"]
+    placed = packing.pack(spark.range(6).selectExpr(*columns, *clashing), capacity=8)
+    [sent] = re.findall(r"\) FlatMapGroupsInArrow\nInput \[\d+\]: \[(.*)\]", plan_of(placed))
+    assert set(re.findall(r"(\w+)#", sent)) == {"shard", "row_no", "length", "doc_id", "piece"}
+    found = placed.collect()
+    assert sorted((row.row_no, row.shard) for row in found) == [(number, -number) for number in range(6)]
+    assert sorted((row.sequence_id, row.offset) for row in found) == [(0, 0), (0, 4), (1, 0), (1, 4), (2, 0), (2, 4)]
