@@ -79,7 +79,7 @@ def test_secret_report_equals_plain_patterns(spark, study, tmp_path):
     rows, expected = [*texts_of(study).items(), *odd_rows()], []
     for doc_id, text in rows:
         matches = [(kind, match) for kind, (pattern, _) in rules.items() for match in re.finditer(pattern, text or "")]
-        spans = [(kind, *match.span(1)) for kind, match in matches if len(match[1]) >= rules[kind][1]]
+        spans = [(kind, *match.span()) for kind, match in matches if len(match[1]) >= rules[kind][1]]
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda span: span[1]))
         expected.append((doc_id, *map(listed.count, rules), hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert any(row[-1] for row in expected)

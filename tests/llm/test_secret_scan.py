@@ -86,10 +86,16 @@ def test_a_token_needs_a_header_whose_algorithm_fits_its_signature():
 
 def test_plain_rules_by_hand():
     text = f'😀 API_KEY" : "{"ab" * 12}" passwd=short AKIA{"A" * 15} xAKIA{"7" * 16} {"f" * 23} toKen=abcdef'
-    assert find_secrets(text) == [("assign", 14, 38), ("hex", 14, 38), ("access", 74, 94)]
+    assert find_secrets(text) == [("assign", 2, 38), ("hex", 14, 38), ("access", 74, 94)]
     assert without_secrets(text, "#") == f"{text[:14]}#{text[38:74]}#{text[94:]}"
 
 
+def test_an_assignment_is_reported_whole_but_only_its_value_is_replaced():
+    text = f"é {'0' * 23}api_key='hunter22'"
+    assert find_secrets(text) == [("hex", 2, 26), ("assign", 25, 42)]
+    assert without_secrets(text, "#") == "é #pi_key='#'"
+
+
 @given(st.sampled_from(list(KEYS.values())), st.integers(0, 47), st.binary(max_size=4))
 def test_damaged_keys_never_crash_the_parser(key, place, damage):
     assert private_key_kind(key[:place] + damage + key[place + 2 :]) in (None, *KEYS)
@@ -99,5 +105,5 @@ def test_odd_rows_and_a_secret_at_the_end_of_a_long_text(spark):
     long_text = prose(0, 50_000) + " password = hunter22"
     docs = documents(spark, [*odd_rows(), (1000, long_text)])
     found = scan(docs).collect()
-    assert [row.spans for row in found] == [[]] * len(odd_rows()) + [[("assign", len(long_text) - 8, len(long_text))]]
+    assert [row.spans for row in found] == [[]] * len(odd_rows()) + [[("assign", len(long_text) - 19, len(long_text))]]
     assert docs.select("doc_id", redacted("text")).collect() == [*odd_rows(), (1000, long_text[:-8] + "<SECRET>")]
