@@ -1,7 +1,8 @@
 """Tree ensembles that are grown level by level on Spark, many fits in one job.
 
-The rows stay where they are. For each level, tasks route their rows through the splits so far and
-shuffle partial histograms, from which other tasks pick the splits (PLANET: Panda, Herbach, Basu and
+While nodes are large, the rows stay where they are. For each level, tasks route their rows through the
+splits so far and shuffle partial histograms, from which other tasks pick the splits. Once a node of a deep
+tree is small, its binned rows are shuffled to a task that finishes it (PLANET: Panda, Herbach, Basu and
 Bayardo 2009). All sums are integers and all draws are hashes, so a forest does not depend on how its
 rows are stored or its work is divided.
 

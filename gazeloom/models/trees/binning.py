@@ -16,6 +16,8 @@ N_BINS = 1 << BIN_BITS
 # The bins are quantiles of about this many rows, drawn by hash. All rows are then binned and trained on.
 QUANTILE_ROWS = 20_000
 MAX_CLASSES = 1 << 16
+# A leaf's class shares and mean target are counted in such parts, so that votes add up exactly.
+SHARE_PARTS, TARGET_PARTS = 1 << 30, 1 << 12
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,11 @@ class Binning:
         """The smallest power of two that spans the labels in :data:`TARGET_BITS` bits. Whole numbers stay exact."""
         return float(np.ldexp(1.0, np.frexp(self.labels[-1] - self.labels[0])[1] + 1 - TARGET_BITS))
 
+    @property
+    def is_constant(self) -> list[bool]:
+        """For each feature, whether it has a single bin."""
+        return [len(centres) == 1 for centres in self.centres]
+
     def bins(self, values: np.ndarray) -> np.ndarray:
         """For each row and feature, the bin with the nearest centre."""
         edges = (centres[:-1] / 2 + centres[1:] / 2 for centres in self.centres)

@@ -17,11 +17,16 @@ from gazeloom.models.trees.kernels import TARGET_PARTS, Kernels, Level
 from gazeloom.models.trees.nodes import Nodes
 from gazeloom.models.trees.passes import VOTE_SCHEMA, Passes
 from gazeloom.models.trees.settings import Forest
+from gazeloom.models.trees.subtrees import MAX_ROWS, SmallNodes
 from gazeloom.runtime import checkpoint, group_limit, no_rows, small_frame
 
 NODE_LIMIT_SETTING = "spark.gazeloom.maxTreeNodes"
 DEFAULT_NODE_LIMIT = 8_000_000
 MEMBERS_PER_TASK = 100_000
+# Deep trees grow in waves, which bounds the shuffle files that exist at once. A member is one row in one tree.
+WAVE_MEMBERS_PER_CORE = 4_000_000
+FEWEST_TREES_PER_WAVE = 20
+MEMBERS_PER_BUNDLE = 50_000
 
 
 @dataclass(frozen=True)
@@ -40,7 +45,7 @@ def predict_held_out(rows: DataFrame, keys: Sequence[str], fits: Sequence[Fit],
     """
     identified = checkpoint(rows.withColumn("row_id", F.monotonically_increasing_id()))
     passes = prepare(identified, keys, fits, forest)
-    votes = [growth.votes() for growth in _grow(passes) if growth.ballots]
+    votes = [votes for growth in _grow(passes) for votes in growth.votes()]
     nothing = no_rows(rows.sparkSession, VOTE_SCHEMA)
     totals = functools.reduce(DataFrame.union, votes, nothing).groupBy("fit", "row_id", "label").sum("parts")
     parts = F.col("sum(parts)")
@@ -65,7 +70,7 @@ def importances(rows: DataFrame, keys: Sequence[str], features: Sequence[str], f
     """
     gains = np.zeros((forest.n_trees, len(features)))
     for growth in _grow(prepare(rows.withColumn("row_id", F.lit(0)), keys, [Fit(features, F.lit(False))], forest)):
-        for tree, feature, gain in growth.gains:
+        for tree, feature, gain in growth.all_gains():
             np.add.at(gains, (tree, feature), gain)
     gains = gains[gains.any(axis=1)]
     shares = gains / gains.sum(axis=1, keepdims=True) if len(gains) else np.zeros((1, len(features)))
@@ -91,14 +96,15 @@ def prepare(rows: DataFrame, keys: Sequence[str], fits: Sequence[Fit], forest: F
     )
     examples = checkpoint(examples.repartition(n_tasks))
     columns = [[names.index(name) for name in fit.features] for fit in fits]
-    return Passes(examples, Kernels(forest, binnings(examples, columns, forest.classifies, n_rows)), n_tasks)
+    return Passes(examples, Kernels(forest, binnings(examples, columns, forest.classifies, n_rows)), n_tasks, n_rows)
 
 
 @dataclass
 class _Growth:
     """Part of a forest: the ``open`` nodes in order of their trees, and how many features each has ``tried``.
 
-    ``ballots`` (leaf, target, parts) and ``gains`` (tree, feature, gain) gather what each level found.
+    ``ballots`` (leaf, target, parts) and ``gains`` (tree, feature, gain) gather what each level found,
+    and ``small`` (node, rows) the nodes that are left for tasks to finish.
     """
 
     passes: Passes
@@ -107,6 +113,7 @@ class _Growth:
     tried: np.ndarray
     ballots: list[np.ndarray] = field(default_factory=list)
     gains: list[tuple[np.ndarray, ...]] = field(default_factory=list)
+    small: list[np.ndarray] = field(default_factory=list)
 
     @property
     def size(self) -> int:
@@ -116,7 +123,7 @@ class _Growth:
         """Split, close or retry every open node."""
         level, n_tried = self._level()
         outcomes = self.passes.outcomes(level)
-        node, slot, cut, gain, target, parts = (column.to_numpy() for column in outcomes.columns)
+        node, slot, cut, gain, target, parts, *sides = (column.to_numpy() for column in outcomes.columns)
         if (is_leaf := slot < 0).any():
             self.ballots.append(np.stack([self.open[node], target, parts])[:, is_leaf])
 
@@ -124,16 +131,29 @@ class _Growth:
         self.gains.append((self.nodes.tree[parents], feature, gain[~is_leaf]))
         children = len(self.nodes.tree) + np.arange(2 * len(parents))
         self.nodes = self.nodes.split(parents, feature, cut[~is_leaf])
+        sizes = np.stack(sides, axis=1)[~is_leaf].ravel()
+        if self.passes.kernels.forest.finishes_in_tasks and (is_small := sizes <= self._most_small_rows).any():
+            self.small.append(np.stack([children, sizes])[:, is_small])
+            children = children[~is_small]
         still_open = np.concatenate([np.delete(self.open, node), children])
         tried = np.concatenate([np.delete(n_tried, node), np.zeros_like(children)])
         order = np.argsort(self.nodes.tree[still_open], kind="stable")
         self.open, self.tried = still_open[order], tried[order]
 
-    def votes(self) -> DataFrame:
-        """The votes of the leaves found so far."""
-        ballots = np.concatenate(self.ballots, axis=1)
-        is_first = np.append(True, ballots[0, 1:] != ballots[0, :-1])
-        return self.passes.votes(self.nodes.router(ballots[0, is_first]), ballots[0], ballots[1:])
+    def votes(self) -> Iterator[DataFrame]:
+        """The votes of the leaves found so far, and of those below the small nodes."""
+        if self.ballots:
+            ballots = np.concatenate(self.ballots, axis=1)
+            is_first = np.append(True, ballots[0, 1:] != ballots[0, :-1])
+            yield self.passes.votes(self.nodes.router(ballots[0, is_first]), ballots[0], ballots[1:])
+        if self.small:
+            yield self.passes.subtree_votes(*self._bundled())
+
+    def all_gains(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """The gains of the splits found so far, and of those below the small nodes."""
+        yield from self.gains
+        if self.small:
+            yield tuple(column.to_numpy() for column in self.passes.subtree_gains(*self._bundled()).columns)
 
     def parts(self, most_open: int) -> Iterator[_Growth]:
         """The open nodes in groups, each with just its ancestors."""
@@ -141,6 +161,22 @@ class _Growth:
             some = slice(start, start + most_open)
             yield _Growth(self.passes, *self.nodes.leading_to(self.open[some]), self.tried[some])
 
+    @property
+    def _most_small_rows(self) -> int:
+        return min(group_limit(self.passes.examples.sparkSession), MAX_ROWS, self.passes.n_rows // 2)
+
+    def _bundled(self) -> tuple[SmallNodes, int]:
+        """The small nodes in bundles of one fit that stay within the group limit, and their number of members."""
+        small = np.concatenate(self.small, axis=1)
+        places, sizes = small[:, np.argsort(self.nodes.tree[small[0]], kind="stable")]
+        tree, most = self.nodes.tree[places], min(MEMBERS_PER_BUNDLE, group_limit(self.passes.examples.sparkSession))
+        is_first, filled = np.diff(tree // self.passes.kernels.forest.n_trees, prepend=-1) > 0, 0
+        for place, size in enumerate(sizes.tolist()):
+            is_first[place] |= filled + size > most
+            filled = size if is_first[place] else filled + size
+        bundle = np.cumsum(is_first, dtype=np.int32) - 1
+        return SmallNodes(self.nodes.router(places), tree, self.nodes.number[places], bundle), int(sizes.sum())
+
     def _level(self) -> tuple[Level, np.ndarray]:
         """The next trials of the open nodes, and how many features each will then have tried."""
         forest, tree, number = self.passes.kernels.forest, self.nodes.tree[self.open], self.nodes.number[self.open]
@@ -150,8 +186,7 @@ class _Growth:
         features, n_tried, may_retry = np.zeros((len(tree), n_slots), np.int16), self.tried.copy(), ~must_close
         for fit, width in widths.items():
             some = slice(*np.searchsorted(fits, [fit, fit + 1]))
-            is_constant = [len(centres) == 1 for centres in self.passes.kernels.binnings[fit].centres]
-            order = np.argsort(forest.draws(tree[some], number[some], np.arange(width)) + is_constant, axis=1)
+            order = forest.feature_order(tree[some], number[some], self.passes.kernels.binnings[fit].is_constant)
             features[some] = np.take_along_axis(order, (self.tried[some, None] + np.arange(n_slots)) % width, axis=1)
             n_tried[some] += forest.features_per_split(width)
             may_retry[some] &= n_tried[some] < width
@@ -169,7 +204,7 @@ class _Growth:
 def _grow(passes: Passes) -> Iterator[_Growth]:
     """Grow all trees in parts of bounded size, and hand over each part's findings before forgetting them.
 
-    A full-depth tree is as large as its training data. So when a part reaches the node limit, its open nodes
+    Even the top of a deep tree grows with its training data. So when a part reaches the node limit, its open nodes
     are divided into groups that go on one after the other. That bounds every broadcast and changes no tree.
     """
     n_trees = passes.kernels.forest.n_trees
@@ -178,7 +213,7 @@ def _grow(passes: Passes) -> Iterator[_Growth]:
     most_open = max(1, min(limit // 8, MAX_TRIALS // widest))
     trees = np.array([fit * n_trees + tree for fit in passes.kernels.binnings for tree in range(n_trees)], int)
     roots = _Growth(passes, Nodes.roots(trees), np.arange(len(trees)), np.zeros_like(trees))
-    waiting = list(roots.parts(most_open))
+    waiting = list(roots.parts(min(most_open, _trees_per_wave(passes, len(trees)))))
     while waiting:
         growth = waiting.pop()
         growth.deepen()
@@ -186,3 +221,11 @@ def _grow(passes: Passes) -> Iterator[_Growth]:
             growth.deepen()
         yield growth
         waiting += growth.parts(most_open)
+
+
+def _trees_per_wave(passes: Passes, n_trees: int) -> int:
+    """How many of all fits' trees grow at once. Waves are of equal size."""
+    if not n_trees or not passes.kernels.forest.finishes_in_tasks:
+        return max(n_trees, 1)
+    n_members = WAVE_MEMBERS_PER_CORE * passes.examples.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(n_trees / math.ceil(n_trees / max(FEWEST_TREES_PER_WAVE, n_members // passes.n_rows)))

@@ -35,6 +35,20 @@ def unpacked(data: bytes) -> np.ndarray:
     return (np.frombuffer(data, f"u{size}", offset=struct.calcsize(_HEADER)).astype(np.int64) << shift) + least
 
 
+def squared_error_gain(left: np.ndarray, total: np.ndarray, left_sum: np.ndarray, total_sum: np.ndarray) -> np.ndarray:
+    """The decrease in squared error, from the weights and sums of targets on the left and in all."""
+    right = total - left
+    return (left_sum / left - (total_sum - left_sum) / right) ** 2 * (left * right) / total
+
+
+def gini_gain(
+    left: np.ndarray, total: np.ndarray, left_squares: np.ndarray, products: np.ndarray, total_squares: np.ndarray
+) -> np.ndarray:
+    """The decrease in Gini impurity. Squares and products are of the classes' weights on the left and in all."""
+    right_squares = total_squares - 2 * products + left_squares
+    return left_squares / left + right_squares / (total - left) - total_squares / total
+
+
 class Runs(NamedTuple):
     """Where the runs of equal values in an array start and how long they are."""
 
@@ -105,10 +119,9 @@ class Histogram(NamedTuple):
         left, total = trials.so_far(self.weights), trials.overall(np.add, self.weights)
         gaps = np.flatnonzero((np.diff(self.keys >> TARGET_BITS) != 0) & (left < total)[:-1])
         left, total = left[gaps].astype(float), total[gaps]
-        right = total - left
         if len(self.sums):
             left_sum, total_sum = trials.so_far(self.sums)[gaps], trials.overall(np.add, self.sums)[gaps]
-            return gaps, (left_sum / left - (total_sum - left_sum) / right) ** 2 * (left * right) / total
+            return gaps, squared_error_gain(left, total, left_sum, total_sum)
 
         by_class = np.argsort(self.classes.astype(np.uint16), kind="stable")
         classes, weights = Runs.of(self.keys[by_class] & ~((N_BINS - 1) << TARGET_BITS)), self.weights[by_class]
@@ -118,5 +131,4 @@ class Histogram(NamedTuple):
         left_squares = trials.so_far(self.weights * (2 * class_left - self.weights))[gaps]
         products = self.weights * class_total
         total_squares = trials.overall(np.add, products)[gaps]
-        right_squares = total_squares - 2 * trials.so_far(products)[gaps] + left_squares
-        return gaps, left_squares / left + right_squares / right - total_squares / total
+        return gaps, gini_gain(left, total, left_squares, trials.so_far(products)[gaps], total_squares)

@@ -2,30 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+import itertools
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from gazeloom.models.trees.binning import N_BINS, Binning
-from gazeloom.models.trees.histograms import Histogram, Runs, unpacked
+from gazeloom.models.trees.binning import N_BINS, SHARE_PARTS, TARGET_PARTS, Binning
+from gazeloom.models.trees.histograms import Histogram, Runs, packed, unpacked
 from gazeloom.models.trees.nodes import Router
 from gazeloom.models.trees.settings import Forest
+from gazeloom.models.trees.subtrees import Sample, SmallNodes, Subtrees, grow
 
-# A leaf's class shares and mean target are counted in such parts, so that votes add up exactly.
-SHARE_PARTS, TARGET_PARTS = 1 << 30, 1 << 12
+# A block holds rows of one bundle. Their ``values`` are targets, or the ids of held-out rows.
+BLOCK_COLUMNS = ("bundle", "held_out", "nodes", "values", "weights", "bins")
 _MEMBERS_AT_ONCE = 1 << 16
 _ENTRIES_AT_ONCE = 1 << 21
 
 
 class Members(NamedTuple):
-    """Rows of one fit in a few trees: the rows' ``bins``, and for each member its ``row`` and its wanted ``node``."""
+    """Rows of one fit in a few trees: the rows' ``bins``, and each member's ``row``, wanted ``node`` and ``weight``."""
 
     bins: np.ndarray
     row: np.ndarray
     node: np.ndarray
+    weight: np.ndarray
 
 
 class Level(NamedTuple):
@@ -56,10 +59,14 @@ class Kernels:
     def histograms(self, batches: Iterator[pa.RecordBatch], level: Level, count: Count) -> Iterator[Histogram]:
         """Route the training rows to the open nodes, and ``count`` them a few trees at a time."""
         n_slots = level.features.shape[1]
-        for fit, rows in self.rows_by_fit(batches, held_out=False):
+        for fit, rows in self.rows_by_fit(batches, level.router, held_out=False):
             targets = self.binnings[fit].targets(rows["label"].to_numpy())
             slots = np.arange(n_slots)[: self.forest.features_per_split(len(self.binnings[fit].columns)), None]
-            for bins, row, node in self._members(fit, rows, level.router, _MEMBERS_AT_ONCE, self.forest.bootstrap):
+            members = self._members(fit, rows, level.router, _MEMBERS_AT_ONCE, self.forest.bootstrap)
+            for bins, row, node, weight in members:
+                if self.forest.bootstrap:
+                    drawn = np.repeat(np.arange(len(row)), weight)
+                    row, node = row.take(drawn), node.take(drawn)
                 trials = node * n_slots + slots
                 yield count(level, trials, bins.take(row * bins.shape[1] + level.features.take(trials)), targets[row])
 
@@ -77,7 +84,9 @@ class Kernels:
         first = Runs.of(node[gaps[is_best]]).starts
         best, gain = gaps[is_best][first], gain[is_best][first]
         cut = (bins[best] + bins[best + 1]) // 2 if level.cuts is None else level.cuts[node[best], slot[best]]
-        yield _outcome(node[best], slot=slot[best], cut=cut, gain=gain)
+        trials = Runs.of(histogram.trials)
+        n_low, n_rows = trials.so_far(histogram.weights)[best], trials.overall(np.add, histogram.weights)[best]
+        yield _outcome(node[best], slot=slot[best], cut=cut, gain=gain, n_low=n_low, n_high=n_rows - n_low)
 
         totals = histogram.without_bins((slot == 0) & ~np.isin(node, node[best]))
         unsplit = totals.trials // n_slots
@@ -94,27 +103,78 @@ class Kernels:
         """Add up, for each of a fit's rows, the ballots of the leaves that it reaches."""
         labels = self.binnings[fit].labels
         totals = np.zeros((rows.num_rows, len(labels)), np.int64)
-        for _, row, leaf in self._members(fit, rows, router, _ENTRIES_AT_ONCE // leaves.sizes.max(), resamples=False):
-            sizes = leaves.sizes[leaf]
-            ballot = np.arange(sizes.sum()) + np.repeat(leaves.starts[leaf] + sizes - np.cumsum(sizes), sizes)
+        most = _ENTRIES_AT_ONCE // leaves.sizes.max()
+        for _, row, leaf, _ in self._members(fit, rows, router, most, resamples=False):
+            ballot, sizes = _ballots_of(leaves, leaf)
             np.add.at(totals.ravel(), np.repeat(row * len(labels), sizes) + target[ballot], parts[ballot])
         row, place = np.nonzero(totals if self.forest.classifies else totals[:, :1] >= 0)
-        columns = [np.full(len(row), fit, np.int32), rows["row_id"].take(row), labels[place], totals[row, place]]
-        return pa.record_batch(columns, ["fit", "row_id", "label", "parts"])
-
-    def rows_by_fit(self, batches: Iterator[pa.RecordBatch], held_out: bool) -> Iterator[tuple[int, pa.RecordBatch]]:
-        """Each fit with its held-out or its training rows, a bounded number at a time."""
-        for batch in batches:
+        return _votes(fit, rows["row_id"].to_numpy()[row], labels[place], totals[row, place])
+
+    def blocks(self, batches: Iterator[pa.RecordBatch], small: SmallNodes) -> Iterator[pa.RecordBatch]:
+        """The training and held-out rows that reach the small nodes, binned and packed by bundle."""
+        for batch in _enlarged(batches):
+            for held_out in (False, True):
+                for fit, rows in self.rows_by_fit([batch], small.router, held_out):
+                    labels, resamples = rows["label"].to_numpy(), self.forest.bootstrap and not held_out
+                    values = rows["row_id"].to_numpy() if held_out else self.binnings[fit].targets(labels)
+                    for members in self._members(fit, rows, small.router, _MEMBERS_AT_ONCE, resamples):
+                        yield _in_blocks(members, values, small.bundle, held_out)
+
+    def subtree_votes(self, batches: Iterator[pa.RecordBatch], small: SmallNodes) -> Iterator[pa.RecordBatch]:
+        """Finish each bundle, and give its held-out rows the ballots of their leaves, a block at a time."""
+        for fit, first, (router, (leaf_of, target, parts), _), blocks in self._subtrees(batches, small):
+            leaves = Runs.of(leaf_of)
+            step = _ENTRIES_AT_ONCE // leaves.sizes.max()
+            for block in blocks:
+                root, row_id = unpacked(block["nodes"]) - first, unpacked(block["values"])
+                bins = np.frombuffer(block["bins"], np.uint8).reshape(len(root), -1)
+                leaf = router.route(bins, np.arange(len(root)), router.starts[root])
+                for start in range(0, len(leaf), step):
+                    ballot, sizes = _ballots_of(leaves, leaf[start : start + step])
+                    voted = np.repeat(row_id[start : start + step], sizes)
+                    yield _votes(fit, voted, self.binnings[fit].labels[target[ballot]], parts[ballot])
+
+    def subtree_gains(self, batches: Iterator[pa.RecordBatch], small: SmallNodes) -> Iterator[pa.RecordBatch]:
+        """Finish each bundle, and give what each feature gains below each of its nodes."""
+        for _, _, (router, _, gains), _ in self._subtrees(batches, small):
+            root, feature = np.nonzero(gains)
+            yield pa.record_batch({"tree": router.trees[root], "feature": feature, "gain": gains[root, feature]})
+
+    def rows_by_fit(
+        self, batches: Iterable[pa.RecordBatch], router: Router, held_out: bool
+    ) -> Iterator[tuple[int, pa.RecordBatch]]:
+        """Each fit of a router with its held-out or its training rows, a bounded number at a time."""
+        for batch in _enlarged(batches):
             flags = _matrix(batch["held_out"])
-            for fit, binning in self.binnings.items():
-                rows, step = batch.filter(flags[:, fit] == held_out), _ENTRIES_AT_ONCE // len(binning.labels)
+            for fit in np.unique(router.trees // self.forest.n_trees).tolist():
+                rows = batch.filter(flags[:, fit] == held_out)
+                step = _ENTRIES_AT_ONCE // len(self.binnings[fit].labels) if held_out else 2 * _MEMBERS_AT_ONCE
                 yield from ((fit, rows.slice(start, step)) for start in range(0, rows.num_rows, step))
 
+    def _subtrees(
+        self, batches: Iterator[pa.RecordBatch], small: SmallNodes
+    ) -> Iterator[tuple[int, int, Subtrees, Iterable[dict]]]:
+        """Per bundle: its fit, its first node, its subtrees, and its held-out blocks, which follow the others."""
+        blocks = (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(batch.num_rows))
+        for bundle, rest in itertools.groupby(blocks, lambda block: block["bundle"]):
+            training, held_out = [], []
+            for block in rest:
+                if block["held_out"]:
+                    held_out = itertools.chain([block], rest)
+                    break
+                training.append(block)
+            node, target, weight = (
+                np.concatenate([unpacked(block[name]) for block in training]) for name in ("nodes", "values", "weights")
+            )
+            bins = np.frombuffer(b"".join(block["bins"] for block in training), np.uint8).reshape(len(node), -1)
+            first, end = np.searchsorted(small.bundle, [bundle, bundle + 1])
+            trees, numbers = small.tree[first:end], small.number[first:end]
+            fit, sample = trees[0] // self.forest.n_trees, Sample(node - first, np.arange(len(node)), target, weight)
+            yield fit, first, grow(self.forest, self.binnings[fit], trees, numbers, bins, sample), held_out
+
     def _members(self, fit: int, rows: pa.RecordBatch, router: Router, most: int, resamples: bool) -> Iterator[Members]:
-        """Route rows through a fit's trees, about ``most`` members at a time. Resampling repeats and omits rows."""
+        """Route rows through a fit's trees, about ``most`` members at a time. Resampling weighs and omits rows."""
         first, end = np.searchsorted(router.trees, [fit * self.forest.n_trees, (fit + 1) * self.forest.n_trees])
-        if first == end:
-            return
         bins, step = self.binnings[fit].bins(_matrix(rows["x"])), max(1, most // rows.num_rows)
         for start in range(first, end, step):
             trees = router.trees[start : min(start + step, end)]
@@ -122,12 +182,12 @@ class Kernels:
                 times = self.forest.times_drawn(trees, rows["row_hash"].to_numpy())
             else:
                 times = np.ones((len(trees), rows.num_rows), np.uint8)
-            tree, row = np.divmod(drawn := np.flatnonzero(times > 0), rows.num_rows)
+            tree = (drawn := np.flatnonzero(times > 0)) // rows.num_rows
+            row = drawn - tree * rows.num_rows
             node = router.route(bins, row, router.starts[start + tree])
             arrived = np.flatnonzero(node >= 0)
             if len(arrived):
-                arrived = np.repeat(arrived, times.take(drawn[arrived])) if resamples else arrived
-                yield Members(bins, row[arrived], node[arrived])
+                yield Members(bins, row[arrived], node[arrived], times.take(drawn[arrived]))
 
 
 def merged(batches: Iterator[pa.RecordBatch]) -> Histogram:
@@ -135,7 +195,8 @@ def merged(batches: Iterator[pa.RecordBatch]) -> Histogram:
     parts, n_unmerged = [], 0
     for batch in batches:
         for values in zip(*batch.select(Histogram._fields).columns):
-            parts.append(Histogram(*[unpacked(value.as_py()) for value in values]))
+            key_steps, weights, sums = (unpacked(value.as_py()) for value in values)
+            parts.append(Histogram(np.cumsum(key_steps), weights, sums))
             if (n_unmerged := n_unmerged + len(parts[-1].keys)) > _ENTRIES_AT_ONCE + len(parts[0].keys):
                 parts, n_unmerged = [Histogram.merged(parts)], 0
     return Histogram.merged(parts)
@@ -156,11 +217,45 @@ def ranges(level: Level, histogram: Histogram) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"trial": histogram.trials[starts], "low": bins[starts], "high": bins[starts + sizes - 1]})
 
 
+def _enlarged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join small batches, as a histogram of many rows is hardly larger than one of few."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= _MEMBERS_AT_ONCE:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _in_blocks(members: Members, values: np.ndarray, bundle_of: np.ndarray, held_out: bool) -> pa.RecordBatch:
+    rank = members.node - members.node.min()
+    order = np.argsort(rank.astype(np.min_scalar_type(rank.max())), kind="stable")
+    row, node, weight = (column.take(order) for column in members[1:])
+    starts, _ = Runs.of(bundle := bundle_of.take(node))
+    numbers = [[packed(part) for part in np.split(column, starts[1:])] for column in (node, values.take(row), weight)]
+    bins = [part.tobytes() for part in np.split(members.bins.take(row, axis=0), starts[1:])]
+    return pa.record_batch([bundle[starts], np.full(len(starts), held_out), *numbers, bins], BLOCK_COLUMNS)
+
+
+def _ballots_of(leaves: Runs, leaf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the ballots of some leaves, one leaf after the other, and how many each has."""
+    sizes = leaves.sizes[leaf]
+    return np.arange(sizes.sum()) + np.repeat(leaves.starts[leaf] + sizes - np.cumsum(sizes), sizes), sizes
+
+
+def _votes(fit: int, row_id: np.ndarray, label: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
+    fits = np.full(len(row_id), fit, np.int32)
+    return pa.record_batch({"fit": fits, "row_id": row_id, "label": label, "parts": parts})
+
+
 def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
 def _outcome(node: np.ndarray, **given: np.ndarray | int) -> pa.RecordBatch:
     types = {"node": "i4", "slot": "i2", "cut": "i2", "gain": "f8", "target": "i4", "parts": "i8"}
+    types |= {"n_low": "i8", "n_high": "i8"}
     given["node"] = node
     return pa.record_batch({name: np.full(len(node), given.get(name, 0), kind) for name, kind in types.items()})

@@ -1,23 +1,28 @@
-"""The Spark jobs over the rows: for a level's splits, for random thresholds, and for the votes of leaves."""
+"""The Spark jobs over the rows: for a level's splits, for random thresholds, for small nodes, and for votes."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazeloom.models.trees.histograms import TRIAL_SHIFT, Histogram, Runs, packed
 from gazeloom.models.trees.kernels import Count, Finish, Kernels, Level, count_extremes, merged, ranges
 from gazeloom.models.trees.nodes import Router
-from gazeloom.runtime import broadcast, written
+from gazeloom.models.trees.subtrees import SmallNodes
+from gazeloom.runtime import broadcast, tuned, written
 
 VOTE_SCHEMA = "fit int, row_id long, label double, parts long"
 _NODES_PER_STRIPE = 1 << 12
+_MEMBERS_PER_TASK = 1_000_000
+# Otherwise the files of each pass stay until the driver happens to collect its garbage.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -27,13 +32,15 @@ class Passes:
     examples: DataFrame
     kernels: Kernels
     n_tasks: int
+    n_rows: int
 
     def outcomes(self, level: Level) -> pa.Table:
         """Per open ``node``, its best ``slot`` of ``features``, ``cut`` and ``gain``; or, with slot -1, its ballots.
 
         A ballot is a ``target`` with its ``parts``. An impure node that gains nothing but may retry has no row.
+        ``n_low`` and ``n_high`` count the rows on the two sides of a cut.
         """
-        schema = "node int, slot short, cut short, gain double, target int, parts long"
+        schema = "node int, slot short, cut short, gain double, target int, parts long, n_low long, n_high long"
         return self._reduced(level, self.kernels.count_targets, self.kernels.decide, schema).sort_by("node")
 
     def random_cuts(self, level: Level, fits: np.ndarray, draws: np.ndarray) -> np.ndarray:
@@ -58,12 +65,42 @@ class Passes:
         kernels = self.kernels
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for fit, rows in kernels.rows_by_fit(batches, held_out=True):
+            for fit, rows in kernels.rows_by_fit(batches, shared.value[0], held_out=True):
                 yield kernels.tally(fit, rows, *shared.value)
 
         with broadcast(self.examples.sparkSession, (router, Runs.of(leaf), *ballots)) as shared:
             return written(self.examples.mapInArrow(tally, VOTE_SCHEMA))
 
+    def subtree_votes(self, small: SmallNodes, n_members: int) -> DataFrame:
+        """Like :meth:`votes`, for all the leaves that grow below small nodes with ``n_members`` rows in all."""
+        spark = self.examples.sparkSession
+        with tuned(spark, _DROP_SHUFFLES), broadcast(spark, small) as shared:
+            votes = self._finished(small, shared, n_members, self.kernels.subtree_votes, VOTE_SCHEMA)
+            return written(votes.groupBy("fit", "row_id", "label").agg(F.sum("parts").alias("parts")))
+
+    def subtree_gains(self, small: SmallNodes, n_members: int) -> pa.Table:
+        """Per ``tree`` and ``feature``, the ``gain`` of all the splits that grow below small nodes."""
+        spark = self.examples.sparkSession
+        with tuned(spark, _DROP_SHUFFLES), broadcast(spark, small) as shared:
+            schema = "tree int, feature long, gain double"
+            gains = self._finished(small, shared, n_members, self.kernels.subtree_gains, schema)
+            # Adding in a fixed order makes every run round alike.
+            total = F.expr("aggregate(sort_array(collect_list(gain)), 0D, (total, gain) -> total + gain) AS gain")
+            return gains.groupBy("tree", "feature").agg(total).toArrow()
+
+    def _finished(
+        self, small: SmallNodes, shared: Broadcast[SmallNodes], n_members: int, finish: Callable, schema: str
+    ) -> DataFrame:
+        """Shuffle the rows of small nodes by bundle, the training rows first, and ``finish`` the bundles."""
+        kernels, n_cores = self.kernels, self.examples.sparkSession.sparkContext.defaultParallelism
+        n_tasks = min(int(small.bundle[-1]) + 1, n_cores * math.ceil(n_members / (n_cores * _MEMBERS_PER_TASK)))
+        blocks = self.examples.mapInArrow(
+            lambda batches: kernels.blocks(batches, shared.value),
+            "bundle int, held_out boolean, nodes binary, values binary, weights binary, bins binary",
+        )
+        bundles = blocks.repartitionById(n_tasks, F.col("bundle")).sortWithinPartitions("bundle", "held_out")
+        return bundles.mapInArrow(lambda batches: finish(batches, shared.value), schema)
+
     def _reduced(self, level: Level, count: Count, finish: Finish, schema: str) -> pa.Table:
         """``count`` each task's rows into histograms, merge those by stripes of nodes, and ``finish`` each stripe."""
         kernels, (n_nodes, n_slots) = self.kernels, level.features.shape
@@ -72,13 +109,17 @@ class Passes:
         def in_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for histogram in kernels.histograms(batches, shared.value, count):
                 starts, _ = Runs.of(stripe := histogram.keys // stripe_keys)
-                columns = [[packed(part) for part in np.split(values, starts[1:])] for values in histogram]
+                keys, weights, sums = (np.split(values, starts[1:]) for values in histogram)
+                # The steps between sorted keys compress far better than the keys.
+                key_steps = [np.diff(part, prepend=0) for part in keys]
+                columns = [list(map(packed, parts)) for parts in (key_steps, weights, sums)]
                 yield pa.record_batch([stripe[starts].astype(np.int32), *columns], ["stripe", *Histogram._fields])
 
         def finish_stripe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from finish(shared.value, merged(batches))
 
-        with broadcast(self.examples.sparkSession, level) as shared:
+        spark = self.examples.sparkSession
+        with tuned(spark, _DROP_SHUFFLES), broadcast(spark, level) as shared:
             partial = self.examples.mapInArrow(in_stripes, "stripe int, keys binary, weights binary, sums binary")
             stripes = partial.repartitionById(self.n_tasks, F.col("stripe")).groupBy("stripe")
             return stripes.applyInArrow(finish_stripe, schema).toArrow()

@@ -10,6 +10,8 @@ import numpy as np
 from gazeloom.functions.draws import hashed
 
 MAX_DEPTH = 30
+# Down to this depth, a tree has so few nodes that its histograms stay small.
+SHALLOW_DEPTH = 6
 # How often a row occurs in a bootstrap sample of a large table, Poisson with mean 1, for each 16-bit draw.
 _CHANCE_OF_AT_MOST = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(9)])
 _TIMES_DRAWN = np.searchsorted(_CHANCE_OF_AT_MOST, np.arange(1 << 16) / (1 << 16)).astype(np.uint8)
@@ -34,6 +36,11 @@ class Forest:
         if not 0 <= self.max_depth <= MAX_DEPTH:
             raise ValueError(f"The depth must be from 0 to {MAX_DEPTH}.")
 
+    @property
+    def finishes_in_tasks(self) -> bool:
+        """Whether small nodes are finished from their shuffled rows instead of from histograms."""
+        return self.max_depth > SHALLOW_DEPTH and not self.random_thresholds
+
     def features_per_split(self, n_features: int) -> int:
         """How many features compete for a split: all, or their square root. If none gains, the next ones do."""
         return math.isqrt(n_features) if self.samples_features else n_features
@@ -47,6 +54,10 @@ class Forest:
         nodes = hashed(self._seeds(trees) + numbers.astype(np.uint64))
         return (hashed(nodes[:, None] + purposes.astype(np.uint64)) >> 11) / 2.0**53
 
+    def feature_order(self, trees: np.ndarray, numbers: np.ndarray, is_constant: list[bool]) -> np.ndarray:
+        """For each node, the order in which it tries the features: random, with constant ones last."""
+        return np.argsort(self.draws(trees, numbers, np.arange(len(is_constant))) + is_constant, axis=1)
+
     def _seeds(self, trees: np.ndarray) -> np.ndarray:
         return hashed((trees % self.n_trees).astype(np.int64) + (self.seed << 32))
 
