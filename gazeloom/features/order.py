@@ -45,7 +45,8 @@ def number_samples(samples: DataFrame) -> DataFrame:
         .rows.select(*WHOLE_STUDY.piece, "samples_before", (F.col("files_before") + opens_file).alias("file_rank"))
     )
     return (
-        rows.withColumn("row_in_piece", F.row_number().over(WHOLE_STUDY.window()))
+        WHOLE_STUDY.gather(rows)
+        .withColumn("row_in_piece", F.row_number().over(WHOLE_STUDY.window()))
         .join(offsets, WHOLE_STUDY.piece_key)
         .select(
             *SAMPLE,

@@ -83,7 +83,7 @@ def _in_stretches(samples: DataFrame) -> DataFrame:
     """Cut pieces wherever the names change, so that each is unbroken in the study and in its recording."""
     piece = WHOLE_STUDY.window()
     same_names = [F.col(name).eqNullSafe(F.lag(name).over(piece)) for name in RECORDING]
-    marked = in_pieces(samples).withColumn("renamed", ~(same_names[0] & same_names[1]))
+    marked = WHOLE_STUDY.gather(in_pieces(samples)).withColumn("renamed", ~(same_names[0] & same_names[1]))
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return marked.withColumn("stretch_no", F.count_if("renamed").over(so_far))
 

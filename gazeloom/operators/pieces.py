@@ -1,7 +1,7 @@
 """Row-level sequence operators for tables too large to range-partition.
 
 The rows of a sequence are cut into *pieces*: bounded stretches of consecutive rows that can be
-named from the row alone, such as "lines 0 to 16383 of this file". The rows are shuffled once, by
+named from the row alone, such as "lines 0 to 16383 of this file". The rows are shuffled only by
 piece, however long a sequence is. Only one or two rows per piece go on to a
 :class:`~gazeloom.operators.timeline.Timeline`, which connects neighbouring pieces.
 """
@@ -13,9 +13,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from gazeloom.operators.timeline import Timeline
-from gazeloom.runtime import checkpoint
+from gazeloom.runtime import checkpoint, spread
 
 
 @dataclass(frozen=True)
@@ -35,9 +36,12 @@ class Layout:
         """The columns that identify a piece in the whole table."""
         return [*self.keys, *self.piece]
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Bring each piece's rows together. Windows and aggregates on pieces then need no shuffle."""
-        return rows.repartition(*self.piece_key)
+    def gather(self, rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+        """Bring each piece's rows together. Windows and aggregates on pieces then need no shuffle.
+
+        The number of tasks follows ``n_rows``, which is counted unless it, or a bound on it, is given.
+        """
+        return spread(rows, self.piece_key, rows.count() if n_rows is None else n_rows)
 
     def window(self) -> WindowSpec:
         """The rows of one piece, in order."""
@@ -52,6 +56,9 @@ def piece_ends(rows: DataFrame, layout: Layout, columns: Sequence[str]) -> DataF
     """The place and some columns of each piece's last row, checkpointed."""
     (place,) = layout.place
     last_values = [F.max_by(name, place).alias(name) for name in (place, *columns)]
+    if not all(isinstance(rows.schema[name].dataType, NumericType | BooleanType) for name in columns):
+        # To aggregate values of varying width Spark sorts the rows, which would otherwise be a whole input split.
+        rows = layout.gather(rows)
     return checkpoint(rows.groupBy(*layout.piece_key).agg(*last_values))
 
 
@@ -78,7 +85,8 @@ def with_row_number(rows: DataFrame, layout: Layout, name: str) -> DataFrame:
     sizes = checkpoint(rows.groupBy(*layout.piece_key).count())
     offsets = layout.timeline(sizes).total_before(_offset=F.col("count")).rows.where("_offset > 0").drop("count")
     return (
-        rows.withColumn(name, F.row_number().over(layout.window()))
+        layout.gather(rows, sizes.select(F.zeroifnull(F.sum("count"))).first()[0])
+        .withColumn(name, F.row_number().over(layout.window()))
         .join(offsets, layout.piece_key, "left")
         .select(*rows.columns, (F.col(name) + F.zeroifnull("_offset")).alias(name))
     )

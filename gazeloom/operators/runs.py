@@ -67,5 +67,5 @@ def edge_runs(fragments: DataFrame, layout: Layout, state: str) -> DataFrame:
 def runs(rows: DataFrame, layout: Layout, state: str) -> DataFrame:
     """All runs whose state is not null."""
     has_state = F.col(state).isNotNull()
-    fragments = checkpoint(run_fragments(rows, layout, state).where(has_state | F.col("at_edge")))
+    fragments = checkpoint(run_fragments(layout.gather(rows), layout, state).where(has_state | F.col("at_edge")))
     return inner_runs(fragments).unionByName(edge_runs(fragments, layout, state)).where(has_state)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import math
 import pickle
 import shutil
 import sys
@@ -27,6 +28,8 @@ T = TypeVar("T")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 GROUP_LIMIT_SETTING = "spark.gazeloom.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 200_000
+TASK_ROWS_SETTING = "spark.gazeloom.rowsPerTask"
+DEFAULT_TASK_ROWS = 500_000
 
 # By default Spark reckons 4 MB for opening a file and makes no smaller split. But exports are a few
 # kilobytes each, and 4 MB of Parquet hold almost a million samples.
@@ -42,6 +45,18 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
+def spread(rows: DataFrame, keys: Iterable[str], n_rows: int) -> DataFrame:
+    """Shuffle ``n_rows`` rows by their keys, into so many tasks that a task's share does not grow with the table.
+
+    Adaptive execution only merges partitions, and by their compressed size, so it cannot bound a sort's memory.
+    """
+    spark = rows.sparkSession
+    n_tasks = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    if n_tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its fully qualified form."""
     parsed = spark._jvm.org.apache.hadoop.fs.Path(str(path))
