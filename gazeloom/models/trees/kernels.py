@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from gazeloom.models.trees.binning import N_BINS, SHARE_PARTS, TARGET_PARTS, Binning
+from gazeloom.models.trees.bitsets import RowSets
 from gazeloom.models.trees.histograms import Histogram, Runs, packed, unpacked
 from gazeloom.models.trees.nodes import Router
 from gazeloom.models.trees.settings import Forest
@@ -20,6 +21,8 @@ from gazeloom.models.trees.subtrees import Sample, SmallNodes, Subtrees, grow
 BLOCK_COLUMNS = ("bundle", "held_out", "nodes", "values", "weights", "bins")
 _MEMBERS_AT_ONCE = 1 << 16
 _ENTRIES_AT_ONCE = 1 << 21
+# Each class takes at least a word in every set of bits.
+_MOST_CLASSES_IN_BITS = 1 << 10
 
 
 class Members(NamedTuple):
@@ -62,6 +65,10 @@ class Kernels:
         for fit, rows in self.rows_by_fit(batches, level.router, held_out=False):
             targets = self.binnings[fit].targets(rows["label"].to_numpy())
             slots = np.arange(n_slots)[: self.forest.features_per_split(len(self.binnings[fit].columns)), None]
+            if self.forest.counts_in_bits and len(self.binnings[fit].labels) <= _MOST_CLASSES_IN_BITS:
+                row_sets = RowSets(self.binnings[fit].bins(_matrix(rows["x"])), targets)
+                yield from self._counted_in_bits(fit, row_sets, level, slots.ravel())
+                continue
             members = self._members(fit, rows, level.router, _MEMBERS_AT_ONCE, self.forest.bootstrap)
             for bins, row, node, weight in members:
                 if self.forest.bootstrap:
@@ -103,10 +110,18 @@ class Kernels:
         """Add up, for each of a fit's rows, the ballots of the leaves that it reaches."""
         labels = self.binnings[fit].labels
         totals = np.zeros((rows.num_rows, len(labels)), np.int64)
-        most = _ENTRIES_AT_ONCE // leaves.sizes.max()
-        for _, row, leaf, _ in self._members(fit, rows, router, most, resamples=False):
-            ballot, sizes = _ballots_of(leaves, leaf)
-            np.add.at(totals.ravel(), np.repeat(row * len(labels), sizes) + target[ballot], parts[ballot])
+        most_labels = max(len(binning.labels) for binning in self.binnings.values())
+        if self.forest.counts_in_bits and len(leaves.sizes) * most_labels <= 4 * _ENTRIES_AT_ONCE:
+            # A shallow leaf holds most classes, so its ballots are added as a whole line, tree by tree.
+            lines = np.zeros((len(leaves.sizes), most_labels), np.int64)
+            lines[np.repeat(np.arange(len(lines)), leaves.sizes), target] = parts
+            for _, row, leaf, _ in self._members(fit, rows, router, 1, resamples=False):
+                totals[slice(None) if len(row) == len(totals) else row] += lines.take(leaf, axis=0)[:, : len(labels)]
+        else:
+            most = _ENTRIES_AT_ONCE // leaves.sizes.max()
+            for _, row, leaf, _ in self._members(fit, rows, router, most, resamples=False):
+                ballot, sizes = _ballots_of(leaves, leaf)
+                np.add.at(totals.ravel(), np.repeat(row * len(labels), sizes) + target[ballot], parts[ballot])
         row, place = np.nonzero(totals if self.forest.classifies else totals[:, :1] >= 0)
         return _votes(fit, rows["row_id"].to_numpy()[row], labels[place], totals[row, place])
 
@@ -151,6 +166,18 @@ class Kernels:
                 step = _ENTRIES_AT_ONCE // len(self.binnings[fit].labels) if held_out else 2 * _MEMBERS_AT_ONCE
                 yield from ((fit, rows.slice(start, step)) for start in range(0, rows.num_rows, step))
 
+    def _counted_in_bits(self, fit: int, row_sets: RowSets, level: Level, slots: np.ndarray) -> Iterator[Histogram]:
+        """The extremes of a level's trials or, once the cuts are drawn, the classes on their sides."""
+        starts = level.router.starts[level.router.trees // self.forest.n_trees == fit]
+        for nodes, sets in row_sets.of_nodes(level.router, starts, len(level.features)):
+            trials = nodes[:, None] * level.features.shape[1] + slots
+            if level.cuts is None:
+                histogram = row_sets.extremes(trials, sets, level.features.take(trials))
+            else:
+                histogram = row_sets.sides(trials, sets, level.features.take(trials), level.cuts.take(trials))
+            if len(histogram.keys):
+                yield histogram
+
     def _subtrees(
         self, batches: Iterator[pa.RecordBatch], small: SmallNodes
     ) -> Iterator[tuple[int, int, Subtrees, Iterable[dict]]]:

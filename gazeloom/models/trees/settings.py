@@ -41,6 +41,11 @@ class Forest:
         """Whether small nodes are finished from their shuffled rows instead of from histograms."""
         return self.max_depth > SHALLOW_DEPTH and not self.random_thresholds
 
+    @property
+    def counts_in_bits(self) -> bool:
+        """Whether the nodes are few and share their rows, so that these are best held as sets of bits."""
+        return self.max_depth <= SHALLOW_DEPTH and self.random_thresholds and self.classifies and not self.bootstrap
+
     def features_per_split(self, n_features: int) -> int:
         """How many features compete for a split: all, or their square root. If none gains, the next ones do."""
         return math.isqrt(n_features) if self.samples_features else n_features
