@@ -84,3 +84,10 @@ def test_passes_leave_no_shuffle_files(spark, rows):
     while shuffle_files() - earlier and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not shuffle_files() - earlier
+
+
+def test_the_ballots_of_shallow_leaves_count_towards_the_node_limit(rows, monkeypatch, setting):
+    setting(forests.NODE_LIMIT_SETTING, 800)
+    levels = calls_of(monkeypatch, "outcomes")
+    predictions(rows, replace(settings.EXTRA_TREES, n_trees=15, max_depth=0))
+    assert max(outcomes.num_rows for _, outcomes in levels) <= 800 // 3
