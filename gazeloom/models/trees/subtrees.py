@@ -6,6 +6,7 @@ of once per level, and its subtree never leaves the task. Draws, gains and ties
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,8 +24,13 @@ _NODE_SHIFT = BIN_BITS + _BIN_SHIFT
 _WEIGHT_MASK, _AMOUNT_MASK = (1 << _WEIGHT_BITS) - 1, (1 << _AMOUNT_BITS) - 1
 MAX_ROWS = 1 << (63 - _NODE_SHIFT)
 
-# For one feature per node: the sorted nodes and bins of the rows, the places of possible cuts, and their gains.
-_Cuts = tuple[np.ndarray, np.ndarray, np.ndarray]
+# From this size on, counting a regressor's node into all bins is cheaper than sorting its rows.
+FEWEST_COUNTED_ROWS = 192
+
+# For one feature per node: the bins of the rows, sorted within each node, and the gain of a cut after each, or 0.
+_Cuts = tuple[np.ndarray, np.ndarray]
+# Per node: the highest gain, with its slot and cut. The earlier slot and then the lower cut win ties.
+_Choices = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class SmallNodes(NamedTuple):
@@ -63,7 +69,10 @@ def grow(
     sample = sample.take(np.argsort(sample.node << TARGET_BITS | sample.target))
     root, gains = np.arange(len(trees)), np.zeros((len(trees), bins.shape[1]))
     entries, features, cuts, ballots, n_splits, n_leaves = [], [], [], [], 0, 0
+    bins = np.pad(bins, [(0, 0), (0, (1 << (bins.shape[1] - 1).bit_length()) - bins.shape[1])])
     while len(root):
+        # The bins move with their rows, so that they are read in order. Lines of a power of two copy fastest.
+        bins, sample = bins.take(sample.row, axis=0), sample._replace(row=np.arange(len(sample.row)))
         gain, feature, cut = _best_splits(forest, binning, trees[root], number, bins, sample)
         is_split = gain > 0
         parents, rank = np.flatnonzero(is_split), np.cumsum(is_split) - 1
@@ -71,7 +80,7 @@ def grow(
         entries.append(np.where(is_split, n_splits + rank, -2 - leaf))
         features.append(feature[parents])
         cuts.append(cut[parents])
-        np.add.at(gains.ravel(), root * bins.shape[1] + feature, gain)
+        np.add.at(gains.ravel(), root * gains.shape[1] + feature, gain)
         n_splits, n_leaves = n_splits + len(parents), n_leaves + len(root) - len(parents)
 
         goes_on = is_split.take(sample.node)
@@ -92,76 +101,119 @@ def _best_splits(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The gain, feature and cut of each node; the gain is 0 at a leaf."""
     gain, feature, cut = np.zeros(len(tree)), np.zeros(len(tree), np.intp), np.zeros(len(tree), np.uint8)
-    (starts, sizes), width = Runs.of(sample.node), bins.shape[1]
+    (starts, sizes), width = Runs.of(sample.node), len(binning.columns)
     is_open = (sample.target[starts] != sample.target[starts + sizes - 1]) & (number >> forest.max_depth == 0)
     n_slots = forest.features_per_split(width)
-    for tried in range(0, width, n_slots):
-        if not len(nodes := np.flatnonzero(is_open)):
-            break
-        rows = sample
+    is_counted = (sizes >= FEWEST_COUNTED_ROWS) & (not forest.classifies)
+    for tried, counted in itertools.product(range(0, width, n_slots), (False, True)):
+        if not len(nodes := np.flatnonzero(is_due := is_open & (is_counted == counted))):
+            continue
+        rows, n_rows = sample, sizes[nodes]
         if len(nodes) < len(tree):
-            rows = sample.take(np.flatnonzero(is_open.take(sample.node)))
-            rows = rows._replace(node=(np.cumsum(is_open) - 1).take(rows.node))
+            places = np.flatnonzero(is_due.repeat(sizes))
+            rows = Sample(np.arange(len(nodes)).repeat(n_rows), *[values.take(places) for values in sample[1:]])
         order = forest.feature_order(tree[nodes], number[nodes], binning.is_constant)
-        slots, offset = order.T[(tried + np.arange(n_slots)) % width], rows.row * width
-        columns = (bins.take(offset + slot.take(rows.node)).astype(np.int64) << _BIN_SHIFT for slot in slots)
-        candidates = (_gini_cuts if forest.classifies else _squared_error_cuts)(rows, columns)
-        gain[nodes], slot, cut[nodes] = _best_of(candidates, rows.node)
+        slots, offset = order.T[(tried + np.arange(n_slots)) % width], rows.row * bins.shape[1]
+        columns = (bins.take(offset + slot.repeat(n_rows)) for slot in slots)
+        if counted:
+            gain[nodes], slot, cut[nodes] = _best_counted(rows, columns)
+        else:
+            runs = Runs(np.cumsum(n_rows) - n_rows, n_rows)
+            candidates = (_gini_cuts if forest.classifies else _squared_error_cuts)(rows, runs, columns)
+            gain[nodes], slot, cut[nodes] = _best_of(list(candidates), runs, rows.node)
         feature[nodes] = slots[slot, np.arange(len(nodes))]
         is_open &= gain == 0
     return gain, feature, cut
 
 
-def _best_of(candidates: Iterator[_Cuts], node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node the highest gain with its slot and cut, the earlier slot and then the lower cut winning ties."""
-    best, hopefuls = np.zeros(node[-1] + 1), []
-    for slot, (cells, gaps, gain) in enumerate(candidates):
-        np.maximum.at(best, at := node.take(gaps), gain)
-        leading = np.flatnonzero(gain == best.take(at))
-        cut = (cells.take(gaps[leading]) + cells.take(gaps[leading] + 1)) >> 1 & (N_BINS - 1)
-        hopefuls.append((at[leading], gain[leading], slot << BIN_BITS | cut))
-    at, gain, choices = map(np.concatenate, zip(*hopefuls))
-    choice, winners = np.full(len(best), len(hopefuls) * N_BINS - 1), np.flatnonzero(gain == best.take(at))
-    np.minimum.at(choice, at[winners], choices[winners])
+def _best_of(candidates: list[_Cuts], runs: Runs, node: np.ndarray) -> _Choices:
+    """A place belongs to the same node however the rows are sorted, so the slots are first compared place by place."""
+    highest = np.zeros(len(node))
+    for _, gain in candidates:
+        np.maximum(highest, gain, out=highest)
+    best = np.maximum.reduceat(highest, runs.starts)
+    wanted = np.where(best > 0, best, np.inf).repeat(runs.sizes)
+    choice = np.full(len(best), len(candidates) * N_BINS - 1)
+    for slot, (bins, gain) in enumerate(candidates):
+        winners = np.flatnonzero(gain == wanted)
+        cut = (bins.take(winners).astype(np.intp) + bins.take(winners + 1)) >> 1
+        np.minimum.at(choice, node.take(winners), slot << BIN_BITS | cut)
     return best, choice >> BIN_BITS, choice & (N_BINS - 1)
 
 
-def _squared_error_cuts(rows: Sample, columns: Iterator[np.ndarray]) -> Iterator[_Cuts]:
-    starts, amount = Runs.of(rows.node).starts, rows.weight * rows.target
+def _best_counted(rows: Sample, columns: Iterator[np.ndarray]) -> _Choices:
+    """The best cuts by squared error, from a line of bins per node. Its sums are exact even as floats."""
+    n_nodes, first_cell = rows.node[-1] + 1, rows.node << BIN_BITS
+    weight, amount = rows.weight.astype(float), (rows.weight * rows.target).astype(float)
+    best, best_slot, best_cut = np.zeros(n_nodes), np.zeros(n_nodes, np.intp), np.zeros(n_nodes, np.intp)
+    for slot, column in enumerate(columns):
+        cell = first_cell + column
+        weights, sums = (np.bincount(cell, values, n_nodes * N_BINS).reshape(-1, N_BINS) for values in (weight, amount))
+        left, left_sum, is_filled = weights.cumsum(axis=1), sums.cumsum(axis=1), weights > 0
+        with np.errstate(invalid="ignore"):
+            gains = squared_error_gain(left, left[:, -1:], left_sum, left_sum[:, -1:])
+        # An empty side gives no number, and an empty bin repeats the gain before it.
+        low = np.fmax(gains, 0, out=gains).argmax(axis=1)
+        better = np.flatnonzero((gain := gains[np.arange(n_nodes), low]) > best)
+        high = (is_filled[better] & (np.arange(N_BINS) > low[better, None])).argmax(axis=1)
+        best[better], best_slot[better], best_cut[better] = gain[better], slot, (low[better] + high) >> 1
+    return best, best_slot, best_cut
+
+
+def _squared_error_cuts(rows: Sample, runs: Runs, columns: Iterator[np.ndarray]) -> Iterator[_Cuts]:
+    (starts, sizes), amount = runs, rows.weight * rows.target
     total, total_sum = np.add.reduceat(rows.weight, starts), np.add.reduceat(amount, starts)
-    unbinned, has_next = rows.node << _NODE_SHIFT | amount << _WEIGHT_BITS | rows.weight, np.diff(rows.node) == 0
-    for keys in columns:
-        keys |= unbinned
-        keys.sort()
-        cells = keys >> _BIN_SHIFT
-        at = rows.node.take(gaps := np.flatnonzero((cells[1:] != cells[:-1]) & has_next))
-        left = _so_far(keys & _WEIGHT_MASK, starts, total).take(gaps).astype(float)
-        left_sum = _so_far(keys >> _WEIGHT_BITS & _AMOUNT_MASK, starts, total_sum).take(gaps)
-        yield cells, gaps, squared_error_gain(left, total.take(at), left_sum, total_sum.take(at))
-
-
-def _gini_cuts(rows: Sample, columns: Iterator[np.ndarray]) -> Iterator[_Cuts]:
-    starts, classes = Runs.of(rows.node).starts, Runs.of(rows.node << TARGET_BITS | rows.target)
-    class_no = np.repeat(np.arange(len(classes.starts)), classes.sizes)
-    total, per_class = np.add.reduceat(rows.weight, starts), np.bincount(class_no, rows.weight).astype(np.int64)
-    class_total = per_class.take(class_no)
+    (node_total, has_next), node_sum = _beside_rows(total, runs), total_sum.astype(float).repeat(sizes)
+    unbinned = rows.node << _NODE_SHIFT | amount << _WEIGHT_BITS | rows.weight
+    for column in columns:
+        keys, bins = _sorted_by_bin(column, unbinned)
+        left = _so_far(keys & _WEIGHT_MASK, starts, total).astype(float)
+        left_sum = _so_far(keys >> _WEIGHT_BITS & _AMOUNT_MASK, starts, total_sum).astype(float)
+        yield _between_bins(bins, squared_error_gain(left, node_total, left_sum, node_sum), has_next)
+
+
+def _gini_cuts(rows: Sample, runs: Runs, columns: Iterator[np.ndarray]) -> Iterator[_Cuts]:
+    (starts, sizes), classes = runs, Runs.of(rows.node << TARGET_BITS | rows.target)
+    total, per_class = np.add.reduceat(rows.weight, starts), np.add.reduceat(rows.weight, classes.starts)
+    class_total = per_class.repeat(classes.sizes)
     squares = np.add.reduceat(rows.weight * class_total, starts)
-    in_class, has_next = class_no << _NODE_SHIFT | rows.weight, np.diff(rows.node) == 0
-    to_node = (rows.node ^ class_no) << _NODE_SHIFT | np.arange(len(class_no)) << _WEIGHT_BITS
-    for keys in columns:
+    (node_total, has_next), node_squares = _beside_rows(total, runs), squares.repeat(sizes)
+    class_no = np.arange(len(per_class), dtype=np.int32).repeat(classes.sizes)
+    in_class = class_no << BIN_BITS + _WEIGHT_BITS | rows.weight.astype(np.int32)
+    in_node = rows.node << _NODE_SHIFT | np.arange(len(class_no)) << _WEIGHT_BITS
+    for column in columns:
         # Sorted within its class, a row learns how much it adds to the squares on the left.
-        keys |= in_class
-        keys.sort()
-        weight = keys & _WEIGHT_MASK
+        by_class = column.astype(np.int32) << _WEIGHT_BITS | in_class
+        by_class.sort()
+        weight = (by_class & _WEIGHT_MASK).astype(np.int64)
         added = weight * (2 * _so_far(weight.copy(), classes.starts, per_class) - weight)
-        keys ^= to_node
-        keys.sort()
-        cells, place, weight = keys >> _BIN_SHIFT, keys >> _WEIGHT_BITS & _AMOUNT_MASK, keys & _WEIGHT_MASK
-        at = rows.node.take(gaps := np.flatnonzero((cells[1:] != cells[:-1]) & has_next))
-        left_squares = _so_far(added.take(place), starts, squares).take(gaps)
-        products = _so_far(weight * class_total.take(place), starts, squares).take(gaps)
-        left = _so_far(weight, starts, total).take(gaps).astype(float)
-        yield cells, gaps, gini_gain(left, total.take(at), left_squares, products, squares.take(at))
+        keys, bins = _sorted_by_bin(by_class >> _WEIGHT_BITS & (N_BINS - 1), in_node | weight)
+        place, weight = keys >> _WEIGHT_BITS & _AMOUNT_MASK, keys & _WEIGHT_MASK
+        left_squares = _so_far(added.take(place), starts, squares)
+        products = _so_far(weight * class_total.take(place), starts, squares)
+        left = _so_far(weight, starts, total).astype(float)
+        yield _between_bins(bins, gini_gain(left, node_total, left_squares, products, node_squares), has_next)
+
+
+def _sorted_by_bin(column: np.ndarray, unbinned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys = column.astype(np.int64)
+    keys <<= _BIN_SHIFT
+    keys |= unbinned
+    keys.sort()
+    return keys, (keys >> _BIN_SHIFT).astype(np.uint8)
+
+
+def _beside_rows(total: np.ndarray, runs: Runs) -> tuple[np.ndarray, np.ndarray]:
+    """Per row: its node's weight, and whether a row follows. Last rows get one more, so that no right side is empty."""
+    node_total, has_next = total.astype(float).repeat(runs.sizes), np.ones(runs.sizes.sum(), bool)
+    node_total[last := runs.starts + runs.sizes - 1] += 1
+    has_next[last] = False
+    return node_total, has_next
+
+
+def _between_bins(bins: np.ndarray, gain: np.ndarray, has_next: np.ndarray) -> _Cuts:
+    gain *= np.append(bins[1:] != bins[:-1], False) & has_next
+    return bins, gain
 
 
 def _so_far(amounts: np.ndarray, starts: np.ndarray, totals: np.ndarray) -> np.ndarray:
