@@ -1,5 +1,6 @@
 """What growing a forest sends to the driver, shuffles and keeps on disk, and that none of it changes a tree."""
 
+import re
 import time
 from dataclasses import replace
 from pathlib import Path
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 from gazeloom.models.trees import forests, settings
 from gazeloom.models.trees.forests import Fit, importances, predict_held_out
 from gazeloom.models.trees.passes import Passes
+from gazeloom.runtime import TASK_ROWS_SETTING
 from tests.compare import close
+from tests.running import plan_of
 
 NAMES = ["a", "b", "c", "coarse", "flat"]
 
@@ -91,3 +94,12 @@ def test_the_ballots_of_shallow_leaves_count_towards_the_node_limit(rows, monkey
     levels = calls_of(monkeypatch, "outcomes")
     predictions(rows, replace(settings.EXTRA_TREES, n_trees=15, max_depth=0))
     assert max(outcomes.num_rows for _, outcomes in levels) <= 800 // 3
+
+
+def test_votes_are_added_up_in_one_shuffle_that_grows_with_them(spark, rows, setting):
+    setting(TASK_ROWS_SETTING, 10)
+    stump = replace(settings.TREE_CLASSIFIER, max_depth=0)
+    two_labels = rows.withColumn("label", F.col("key") % 2)
+    plan = plan_of(predict_held_out(two_labels, ["key"], [Fit(NAMES, F.expr("key % 3 = 0"))], stump))
+    assert re.search(rf"hashpartitioning\(row_id#\w+, {max(60, spark.sparkContext.defaultParallelism)}\)", plan)
+    assert "hashpartitioning(fit" not in plan
