@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gazeloom.runtime import checkpoint, group_limit
+from gazeloom.runtime import checkpoint, group_limit, spread
 
 SLICE = "_slice"
 MAX_SLICES = 50_000
@@ -47,8 +47,10 @@ class Timeline:
         n_rows, limit = rows.count(), group_limit(rows.sparkSession)
         if n_rows <= limit and not keys:
             return cls(rows.coalesce(1).withColumn(SLICE, F.spark_partition_id()), keys, order, 1, n_rows)
-        if n_rows <= limit or (keys and rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()):
+        if n_rows <= limit:
             return cls(rows.withColumn(SLICE, F.lit(0)), keys, order, 1, n_rows)
+        if keys and rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty():
+            return cls(spread(rows, keys, n_rows).withColumn(SLICE, F.lit(0)), keys, order, 1, n_rows)
 
         n_slices = min(math.ceil(n_rows / limit), MAX_SLICES)
         spread_by = [*keys, *order]

@@ -6,6 +6,7 @@ import pytest
 
 from gazeloom.features import fixations, movements, order, recordings
 from gazeloom.operators.pieces import Layout, piece_ends
+from gazeloom.operators.timeline import number_rows
 from gazeloom.runtime import TASK_ROWS_SETTING
 from tests.running import plan_of
 
@@ -49,3 +50,11 @@ def test_the_last_text_of_each_piece_is_found_without_sorting_a_whole_split(spar
     ends = piece_ends(rows, Layout((), ("piece_no",), ("id",)), ["text"])
     assert sorted(ends.collect()) == [(0, 9, "t9"), (1, 19, "t19"), (2, 29, "t29")]
     assert re.findall(r"^\(\d+\) (Sort|Exchange)\b", plans[0], re.MULTILINE)[0] == "Exchange"
+
+
+def test_many_short_timelines_are_sorted_in_tasks_of_a_set_size(spark, setting, limit_groups):
+    setting(TASK_ROWS_SETTING, 100)
+    limit_groups(50)
+    numbered = number_rows(spark.range(1_300).selectExpr("id", "id DIV 4 AS key"), "number", ["id"], ["key"])
+    assert sorted(numbered.collect()) == [(row, row // 4, row % 4 + 1) for row in range(1_300)]
+    assert numbered.rdd.getNumPartitions() == max(13, spark.sparkContext.defaultParallelism)
