@@ -47,3 +47,17 @@ def test_large_regression_nodes_are_not_sorted_and_split_alike(monkeypatch):
     assert max(sizes) < N_BINS
     monkeypatch.setattr(subtrees, "FEWEST_COUNTED_ROWS", subtrees.MAX_ROWS)
     np.testing.assert_equal(counted, grown(settings.TREE_REGRESSOR, 3_000)[0])
+
+
+def test_large_classifier_nodes_are_not_sorted_and_split_alike(monkeypatch):
+    sizes, plain = [], subtrees._gini_cuts
+
+    def recorded(rows, runs, columns):
+        sizes.append(runs.sizes.max())
+        return plain(rows, runs, columns)
+
+    monkeypatch.setattr(subtrees, "_gini_cuts", recorded)
+    counted, _, _ = grown(settings.FOREST_CLASSIFIER, 3_000)
+    assert max(sizes) < N_BINS
+    monkeypatch.setattr(subtrees, "FEWEST_COUNTED_ROWS", subtrees.MAX_ROWS)
+    np.testing.assert_equal(counted, grown(settings.FOREST_CLASSIFIER, 3_000)[0])
