@@ -61,3 +61,17 @@ def test_large_classifier_nodes_are_not_sorted_and_split_alike(monkeypatch):
     assert max(sizes) < N_BINS
     monkeypatch.setattr(subtrees, "FEWEST_COUNTED_ROWS", subtrees.MAX_ROWS)
     np.testing.assert_equal(counted, grown(settings.FOREST_CLASSIFIER, 3_000)[0])
+
+
+def test_nodes_that_gain_nothing_try_all_other_features_in_one_pass(monkeypatch):
+    passes, plain = [], subtrees._gini_cuts
+    monkeypatch.setattr(subtrees, "_gini_cuts", lambda *arguments: passes.append(1) or plain(*arguments))
+    # Each of 60 roots has two rows, which differ in their class and in two of fifteen features.
+    forest, trees, row = settings.FOREST_CLASSIFIER, np.arange(60), np.arange(120)
+    bins, binning = np.zeros((120, 15), np.uint8), Binning(range(15), [np.arange(2)] * 15, np.arange(2), True)
+    bins[1::2, [4, 11]] = 1
+    sample = subtrees.Sample(row // 2, row, row % 2, np.ones_like(row))
+    router = subtrees.grow(forest, binning, trees, np.ones_like(trees), bins, sample).router
+    orders = forest.feature_order(trees, np.ones_like(trees), binning.is_constant)
+    assert router.feature[router.starts].tolist() == [order[np.isin(order, [4, 11])][0] for order in orders]
+    assert len(passes) == 2
