@@ -75,3 +75,12 @@ def test_nodes_that_gain_nothing_try_all_other_features_in_one_pass(monkeypatch)
     orders = forest.feature_order(trees, np.ones_like(trees), binning.is_constant)
     assert router.feature[router.starts].tolist() == [order[np.isin(order, [4, 11])][0] for order in orders]
     assert len(passes) == 2
+
+
+def test_classifiers_sort_narrow_keys_while_these_fit(monkeypatch):
+    types, plain = set(), subtrees._key_type
+    monkeypatch.setattr(subtrees, "_key_type", lambda n_keys: types.add(plain(n_keys)) or plain(n_keys))
+    narrow, _, _ = grown(settings.FOREST_CLASSIFIER, 3_000)
+    assert (types, plain(2**32), plain(2**32 + 1)) == ({np.uint32}, np.uint32, np.int64)
+    monkeypatch.setattr(subtrees, "_key_type", lambda n_keys: np.int64)
+    np.testing.assert_equal(narrow, grown(settings.FOREST_CLASSIFIER, 3_000)[0])
