@@ -22,7 +22,7 @@ from gazeloom.functions.gaze import cohort_label
 from gazeloom.names import FEATURES, RECORDING
 from gazeloom.operators.pieces import Layout
 from gazeloom.operators.steps import Steps, link
-from gazeloom.runtime import checkpoint
+from gazeloom.runtime import checkpoint, condensed
 
 _STUDY_STRETCHES = replace(WHOLE_STUDY, piece=(*WHOLE_STUDY.piece, "stretch_no"))
 _RECORDING_STRETCHES = replace(_STUDY_STRETCHES, keys=RECORDING)
@@ -42,7 +42,7 @@ def features_with_cohort(samples: DataFrame) -> DataFrame:
     """The features of each recording and its cohort, which is test if any of its files is."""
     steps = feature_steps()
     pieces = PER_RECORDING.gather(in_pieces(samples.where(is_named())))
-    summaries = checkpoint(steps.summarise(pieces, PER_RECORDING))
+    summaries = condensed(steps.summarise(pieces, PER_RECORDING))
     cohort = cohort_label(~F.bool_and("is_control")).alias("cohort")
     return merge_summaries(summaries, steps, PER_RECORDING, [cohort]).select(*RECORDING, "cohort", *FEATURES)
 

@@ -16,13 +16,11 @@ from gazeloom.models.trees.histograms import TRIAL_SHIFT, Histogram, Runs, packe
 from gazeloom.models.trees.kernels import Count, Finish, Kernels, Level, count_extremes, merged, ranges
 from gazeloom.models.trees.nodes import Router
 from gazeloom.models.trees.subtrees import SmallNodes
-from gazeloom.runtime import broadcast, tuned, written
+from gazeloom.runtime import DROP_SHUFFLES, broadcast, tuned, written
 
 VOTE_SCHEMA = "fit int, row_id long, label double, parts long"
 _NODES_PER_STRIPE = 1 << 12
 _MEMBERS_PER_TASK = 1_000_000
-# Otherwise the files of each pass stay until the driver happens to collect its garbage.
-_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -74,14 +72,14 @@ class Passes:
     def subtree_votes(self, small: SmallNodes, n_members: int) -> DataFrame:
         """Like :meth:`votes`, for all the leaves that grow below small nodes with ``n_members`` rows in all."""
         spark = self.examples.sparkSession
-        with tuned(spark, _DROP_SHUFFLES), broadcast(spark, small) as shared:
+        with tuned(spark, DROP_SHUFFLES), broadcast(spark, small) as shared:
             votes = self._finished(small, shared, n_members, self.kernels.subtree_votes, VOTE_SCHEMA)
             return written(votes.groupBy("fit", "row_id", "label").agg(F.sum("parts").alias("parts")))
 
     def subtree_gains(self, small: SmallNodes, n_members: int) -> pa.Table:
         """Per ``tree`` and ``feature``, the ``gain`` of all the splits that grow below small nodes."""
         spark = self.examples.sparkSession
-        with tuned(spark, _DROP_SHUFFLES), broadcast(spark, small) as shared:
+        with tuned(spark, DROP_SHUFFLES), broadcast(spark, small) as shared:
             schema = "tree int, feature long, gain double"
             gains = self._finished(small, shared, n_members, self.kernels.subtree_gains, schema)
             # Adding in a fixed order makes every run round alike.
@@ -119,7 +117,7 @@ class Passes:
             yield from finish(shared.value, merged(batches))
 
         spark = self.examples.sparkSession
-        with tuned(spark, _DROP_SHUFFLES), broadcast(spark, level) as shared:
+        with tuned(spark, DROP_SHUFFLES), broadcast(spark, level) as shared:
             partial = self.examples.mapInArrow(in_stripes, "stripe int, keys binary, weights binary, sums binary")
             stripes = partial.repartitionById(self.n_tasks, F.col("stripe")).groupBy("stripe")
             return stripes.applyInArrow(finish_stripe, schema).toArrow()

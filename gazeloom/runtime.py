@@ -34,6 +34,8 @@ DEFAULT_TASK_ROWS = 500_000
 # By default Spark reckons 4 MB for opening a file and makes no smaller split. But exports are a few
 # kilobytes each, and 4 MB of Parquet hold almost a million samples.
 FINE_SPLITS = {"spark.sql.files.openCostInBytes": "128k"}
+# Otherwise a job's shuffle files stay until the driver happens to collect its garbage.
+DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _TUNING_LOCK = threading.Lock()
 _TUNERS: Counter[tuple[int, str]] = Counter()
@@ -121,6 +123,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return kept
 
 
+def condensed(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, for few rows that sum up a large shuffle. The shuffle's files are removed."""
+    with tuned(rows.sparkSession, DROP_SHUFFLES):
+        # A DataFrame takes that setting when it is made.
+        return checkpoint(rows.select("*"))
+
+
 def written(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: slower to start, more compact, and with a known size.
 
