@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from gazeloom.models.selection import errors_by_feature_count
 from gazeloom.models.trees import forests, settings
 from gazeloom.models.trees.forests import Fit, importances, predict_held_out
 from gazeloom.models.trees.passes import Passes
@@ -103,3 +104,13 @@ def test_votes_are_added_up_in_one_shuffle_that_grows_with_them(spark, rows, set
     plan = plan_of(predict_held_out(two_labels, ["key"], [Fit(NAMES, F.expr("key % 3 = 0"))], stump))
     assert re.search(rf"hashpartitioning\(row_id#\w+, {max(60, spark.sparkContext.defaultParallelism)}\)", plan)
     assert "hashpartitioning(fit" not in plan
+
+
+def test_the_forests_of_all_feature_counts_fetch_their_bins_once(spark, rows, monkeypatch):
+    found, plain = [], forests.binnings
+    monkeypatch.setattr(forests, "binnings", lambda *arguments: found.append(plain(*arguments)) or found[-1])
+    split = rows.withColumn("split", F.expr("IF(key % 3 = 0, 'test', 'train')"))
+    ranking = spark.createDataFrame(list(enumerate(NAMES, start=1)), "feature_rank int, feature string")
+    errors = errors_by_feature_count(split, ranking, replace(settings.TREE_CLASSIFIER, max_depth=1), ["key"])
+    assert sorted(row.n_features for row in errors.collect()) == [2, 3, 4, 5]
+    assert len({id(centres) for binning in found[0].values() for centres in binning.centres}) == len(NAMES)
