@@ -12,7 +12,7 @@ from gazeloom.features.order import PER_RECORDING, PIECE_ROWS, in_pieces, is_nam
 from gazeloom.features.recordings import feature_steps, merge_summaries
 from gazeloom.names import FEATURES, FIXATION_FEATURES, PUPIL_FEATURES, RECORDING
 from gazeloom.operators.pieces import Layout
-from gazeloom.runtime import checkpoint, no_rows, small_frame, work_files, written
+from gazeloom.runtime import DROP_SHUFFLES, checkpoint, no_rows, small_frame, tuned, work_files, written
 from gazeloom.sources.growing import KeyedTable
 from gazeloom.sources.store import StoredTable
 
@@ -79,7 +79,11 @@ class FeatureRefresh:
             return
         by_month = replace(PER_RECORDING, piece=(*PER_RECORDING.piece, "month"))
         backlog = self.pieces.where(_since(pending[0]) & _through(pending[-1])).withColumn("month", _month())
-        arrivals = written(self._summarise(backlog.where(F.col("month").isin(pending)), by_month).drop("month"))
+        backlog = by_month.gather(backlog.where(F.col("month").isin(pending)), sum(sizes[month] for month in pending))
+        # Each of these pieces has one month. Collecting it instead would make Spark sort all samples a second time.
+        summaries = self._summarise(backlog, by_month, F.array_compact(F.array("month")))
+        with tuned(self.samples.sparkSession, DROP_SHUFFLES):
+            arrivals = written(summaries.drop("month"))
         for month in pending:
             finished[month] = sizes[month]
             self._commit(arrivals.where(_since(month) & _through(month)), max(finished))
@@ -98,9 +102,9 @@ class FeatureRefresh:
         changes = merged.select(*RECORDING, *FEATURES, "n_batches", "last_exported_at")
         self.features.write(self.features.next_version(), changes)
 
-    def _summarise(self, rows: DataFrame, layout: Layout) -> DataFrame:
-        extras = [F.max("exported_at").alias("exported_at"), F.collect_set(_month()).alias("months")]
-        return self.steps.summarise(layout.gather(rows), layout, extras)
+    def _summarise(self, gathered: DataFrame, layout: Layout, months: Column) -> DataFrame:
+        extras = [F.max("exported_at").alias("exported_at"), months.alias("months")]
+        return self.steps.summarise(gathered, layout, extras)
 
     def _changed_pieces(self, arrived: DataFrame, latest_month: datetime.date) -> DataFrame:
         piece = PER_RECORDING.piece_key
@@ -108,7 +112,8 @@ class FeatureRefresh:
             return arrived
         # A file that arrives in parts adds rows to stored pieces, which are then summarised afresh.
         their_rows = self.pieces.where(_through(latest_month)).join(reopened, piece, "left_semi")
-        return arrived.join(reopened, piece, "left_anti").unionByName(self._summarise(their_rows, PER_RECORDING))
+        afresh = self._summarise(PER_RECORDING.gather(their_rows), PER_RECORDING, F.collect_set(_month()))
+        return arrived.join(reopened, piece, "left_anti").unionByName(afresh)
 
 
 def _month() -> Column:
