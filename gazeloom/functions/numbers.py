@@ -17,5 +17,7 @@ def finite(value: Column) -> Column:
 def decimal_number(text: Column, decimal_comma: bool = False) -> Column:
     """The finite number that ASCII digits spell, with an optional sign, exponent and outer spaces; else null."""
     pointed = F.replace(text, F.lit(","), F.lit(".")) if decimal_comma else text
-    # The cast checks the form, but on its own it would also take "1d", "0x1p3" and "Infinity".
-    return finite(F.when(text.rlike(r"\A[0-9.,eE +-]*+\z"), pointed.try_cast("double")))
+    # The cast checks the form, but on its own it would also take "1d", "0x1p3" and outer control characters.
+    bare, is_hexadecimal = F.trim(text), text.contains("x") | text.contains("X")
+    has_plain_ends = (bare >= "+") & F.substring(bare, -1, 1).between(",", "9")
+    return finite(F.when(has_plain_ends & ~is_hexadecimal, pointed.try_cast("double")))
