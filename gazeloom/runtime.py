@@ -30,6 +30,9 @@ GROUP_LIMIT_SETTING = "spark.gazeloom.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 200_000
 TASK_ROWS_SETTING = "spark.gazeloom.rowsPerTask"
 DEFAULT_TASK_ROWS = 500_000
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+# Spark's default split of 128 MB holds over ten million samples, which take gigabytes once they are decoded.
+BUFFERED_SPLIT = "16m"
 
 # By default Spark reckons 4 MB for opening a file and makes no smaller split. But exports are a few
 # kilobytes each, and 4 MB of Parquet hold almost a million samples.
@@ -51,11 +54,17 @@ def spread(rows: DataFrame, keys: Iterable[str], n_rows: int) -> DataFrame:
     """Shuffle ``n_rows`` rows by their keys, into so many tasks that a task's share does not grow with the table.
 
     Adaptive execution only merges partitions, and by their compressed size, so it cannot bound a sort's memory.
+
+    Beyond 200 tasks, by default, Spark also sorts each input split in memory to write the shuffle, so the splits
+    are made small. That stays set in the session, as the rows are scanned later; a session's own split size wins.
     """
     spark = rows.sparkSession
     n_tasks = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
     if n_tasks <= 1:
         return rows.repartition(*keys)
+    buffers_splits = n_tasks > int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    if buffers_splits and spark.conf.get(SPLIT_SETTING, None) is None:
+        spark.conf.set(SPLIT_SETTING, BUFFERED_SPLIT)
     return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *keys)
 
 

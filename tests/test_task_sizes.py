@@ -58,3 +58,19 @@ def test_many_short_timelines_are_sorted_in_tasks_of_a_set_size(spark, setting,
     numbered = number_rows(spark.range(1_300).selectExpr("id", "id DIV 4 AS key"), "number", ["id"], ["key"])
     assert sorted(numbered.collect()) == [(row, row // 4, row % 4 + 1) for row in range(1_300)]
     assert numbered.rdd.getNumPartitions() == max(13, spark.sparkContext.defaultParallelism)
+
+
+@pytest.mark.parametrize(("n_tasks", "own_size", "n_splits"), [(200, None, 1), (201, None, 4), (201, "32m", 2)])
+def test_a_shuffle_that_buffers_its_input_reads_small_splits(spark, tmp_path, n_tasks, own_size, n_splits):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, 1)
+    # Each of the sixteen tiny files counts as 4 MB, however many cores there are.
+    session.conf.set("spark.sql.files.openCostInBytes", "4m")
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    if own_size:
+        session.conf.set("spark.sql.files.maxPartitionBytes", own_size)
+    session.range(n_tasks, numPartitions=16).write.parquet(folder := str(tmp_path / "rows"))
+    rows = session.read.parquet(folder).selectExpr("id AS piece_no", "id", "spark_partition_id() AS split")
+    gathered = Layout((), ("piece_no",), ("id",)).gather(rows).collect()
+    assert sorted(row.id for row in gathered) == list(range(n_tasks))
+    assert len({row.split for row in gathered}) == n_splits
