@@ -19,6 +19,8 @@ from gazeloom.runtime import checkpoint, group_limit, spread
 
 SLICE = "_slice"
 MAX_SLICES = 50_000
+# A task's share is counted in rows of this many columns, so that wider rows take more tasks.
+COLUMNS_PER_ROW = 8
 _EVERYTHING = "_everything"
 
 
@@ -50,7 +52,8 @@ class Timeline:
         if n_rows <= limit:
             return cls(rows.withColumn(SLICE, F.lit(0)), keys, order, 1, n_rows)
         if keys and rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty():
-            return cls(spread(rows, keys, n_rows).withColumn(SLICE, F.lit(0)), keys, order, 1, n_rows)
+            weight = math.ceil(len(rows.columns) / COLUMNS_PER_ROW)
+            return cls(spread(rows, keys, weight * n_rows).withColumn(SLICE, F.lit(0)), keys, order, 1, n_rows)
 
         n_slices = min(math.ceil(n_rows / limit), MAX_SLICES)
         spread_by = [*keys, *order]

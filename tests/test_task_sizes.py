@@ -74,3 +74,13 @@ def test_a_shuffle_that_buffers_its_input_reads_small_splits(spark, tmp_path, n_
     gathered = Layout((), ("piece_no",), ("id",)).gather(rows).collect()
     assert sorted(row.id for row in gathered) == list(range(n_tasks))
     assert len({row.split for row in gathered}) == n_splits
+
+
+def test_wide_timelines_take_more_tasks_than_narrow_ones(spark, setting, limit_groups):
+    setting(TASK_ROWS_SETTING, 100)
+    limit_groups(50)
+    figures = [f"id + {place} AS figure_{place}" for place in range(22)]
+    rows = spark.range(1_300).selectExpr("id", "id DIV 4 AS key", *figures)
+    numbered = number_rows(rows, "number", ["id"], ["key"])
+    assert sorted(numbered.select("id", "number").collect()) == [(row, row % 4 + 1) for row in range(1_300)]
+    assert numbered.rdd.getNumPartitions() == max(3 * 13, spark.sparkContext.defaultParallelism)
