@@ -72,10 +72,11 @@ def both_readings(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _merge_literally(summaries: DataFrame, steps: Steps) -> DataFrame:
     carried = link(summaries, _STUDY_STRETCHES, ["right_mm", "left_mm", "fixating"])
-    # Saccades are counted within a recording in both readings.
-    linked = link(carried.where(is_named()), _RECORDING_STRETCHES, ["movement"])
-    closing = steps.closing_piece(summaries, _STUDY_STRETCHES, "fixating").where(is_named())
-    pooled = steps.pool(linked.unionByName(closing, allowMissingColumns=True), RECORDING)
+    # The closing piece ties with the last one in order, so it must have no movement to hand on.
+    closing = steps.closing_piece(summaries, _STUDY_STRETCHES, "fixating").drop("last_movement")
+    closed = carried.unionByName(closing, allowMissingColumns=True).where(is_named())
+    # Saccades are counted within a recording in both readings. Pooling stays in the tasks of that link.
+    pooled = steps.pool(link(closed, _RECORDING_STRETCHES, ["movement"]), RECORDING)
     return with_class_statistics(pooled).select(*RECORDING, *FEATURES)
 
 

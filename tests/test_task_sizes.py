@@ -84,3 +84,24 @@ def test_wide_timelines_take_more_tasks_than_narrow_ones(spark, setting, limit_g
     numbered = number_rows(rows, "number", ["id"], ["key"])
     assert sorted(numbered.select("id", "number").collect()) == [(row, row % 4 + 1) for row in range(1_300)]
     assert numbered.rdd.getNumPartitions() == max(3 * 13, spark.sparkContext.defaultParallelism)
+
+
+def test_literal_features_are_pooled_in_tasks_of_a_set_size(spark, setting, limit_groups):
+    setting(TASK_ROWS_SETTING, 20)
+    limit_groups(50)
+    # Made-up samples: 60 recordings of two files each. Their only saccade opens the second file.
+    samples = spark.range(240).selectExpr(
+        "'P' AS participant",
+        "format_string('R%02d', id DIV 4) AS recording",
+        "format_string('%03d.csv', id DIV 2) AS file_name",
+        "id % 2 AS row_in_file",
+        "'3,1' AS pupil_right",
+        "'3,2' AS pupil_left",
+        "IF(id % 4 = 2, 'Saccade', 'Fixation') AS movement_type",
+        "IF(id = 239, 500D, 200D) AS duration",
+    )
+    features = recordings.literal_features(samples)
+    last_shuffle = re.findall(r"hashpartitioning\(.*, (\d+)\), (\w+)", plan_of(features))[-1]
+    assert int(last_shuffle[0]) > 8 and last_shuffle[1] == "REPARTITION_BY_NUM"
+    expected = [(f"R{number:02}", 1, 350 if number == 59 else 200) for number in range(60)]
+    assert sorted(features.select("recording", "saccade_count", "mean_duration").collect()) == expected
