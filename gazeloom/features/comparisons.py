@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazeloom.names import CONTROL_COHORT, FEATURES, RECORDING, TEST_COHORT
-from gazeloom.runtime import small_frame
+from gazeloom.runtime import checkpoint, small_frame, spread
 
 _POOLED_VARIANCE = """
     ((n_test - 1) * pow(std_test, 2) + (n_control - 1) * pow(std_control, 2)) / (n_test + n_control - 2)"""
@@ -37,7 +37,11 @@ def compare_cohorts(recordings: DataFrame) -> DataFrame:
 def compare_readings(per_recording: DataFrame, literal: DataFrame) -> DataFrame:
     """How far the literal reading moves each feature from its per-recording value."""
     sides = ", ".join(f"'{name}', CAST(own.{name} AS DOUBLE), CAST(carried.{name} AS DOUBLE)" for name in FEATURES)
-    paired = per_recording.alias("own").join(literal.alias("carried"), list(RECORDING))
+    # Without the checkpoints, a task of the join would also hold the sorts and aggregates of both readings.
+    readings = checkpoint(per_recording), checkpoint(literal)
+    n_rows = sum(reading.count() for reading in readings)
+    own, carried = (spread(reading, RECORDING, n_rows) for reading in readings)
+    paired = own.alias("own").join(carried.alias("carried"), list(RECORDING))
     return _by_feature(
         paired.selectExpr(f"stack({len(FEATURES)}, {sides}) AS (feature, a, b)"),
         "count(a - b) AS n_both",

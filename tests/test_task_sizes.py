@@ -5,6 +5,8 @@ import re
 import pytest
 
 from gazeloom.features import fixations, movements, order, recordings
+from gazeloom.features.comparisons import compare_readings
+from gazeloom.names import FEATURES
 from gazeloom.operators.pieces import Layout, piece_ends
 from gazeloom.operators.timeline import number_rows
 from gazeloom.runtime import TASK_ROWS_SETTING
@@ -105,3 +107,15 @@ def test_literal_features_are_pooled_in_tasks_of_a_set_size(spark, setting, limi
     assert int(last_shuffle[0]) > 8 and last_shuffle[1] == "REPARTITION_BY_NUM"
     expected = [(f"R{number:02}", 1, 350 if number == 59 else 200) for number in range(60)]
     assert sorted(features.select("recording", "saccade_count", "mean_duration").collect()) == expected
+
+
+def test_readings_are_compared_in_tasks_of_a_set_size(spark, setting):
+    setting(TASK_ROWS_SETTING, 100)
+    names = ["concat('P', id % 5) AS participant", "concat('R', id) AS recording"]
+    own, literal = (
+        spark.range(650).selectExpr(*names, *[f"id + {gap} AS {name}" for name in FEATURES]) for gap in (0, 2)
+    )
+    gaps = compare_readings(own, literal)
+    n_tasks = max(13, spark.sparkContext.defaultParallelism)
+    assert len(re.findall(rf"recording#\w+, {n_tasks}\), REPARTITION_BY_NUM", plan_of(gaps))) == 2
+    assert gaps.select("n_both", "mean_gap", "max_gap").collect() == [(650, 2, 2)] * len(FEATURES)
